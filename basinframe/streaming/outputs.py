@@ -1,0 +1,76 @@
+"""Where streams write to, in ways that survive a stop."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from basinframe.runtime import empty_table, session_settings
+from basinframe.sinks import Artifacts, MergedTable
+
+# No reading is too late to count, so there is no watermark and no state is ever dropped. RocksDB
+# keeps that state on disk, and a checkpoint uploads only what a batch changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_POLL_SECONDS = 1
+
+
+class StreamOutputs(Artifacts):
+    """An output folder for streaming queries, each with its checkpoint beside its table.
+
+    Queries are started inside a ``with`` block. Leaving it waits until they have processed what
+    has landed so far or, with an interval such as ``every="10 minutes"``, until they are stopped.
+    Started again on the same folder, they resume where they left off.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, every: str | None = None
+    ) -> None:
+        super().__init__(spark, folder)
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._queries: list[StreamingQuery] = []
+
+    def __enter__(self) -> StreamOutputs:
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        running = [] if error_type else self._queries
+        try:
+            # Polling in turn lets the failure of any one query stop the others.
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        finally:
+            for query in self._queries:
+                query.stop()
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Append a stream to a Parquet table, each row exactly once."""
+        self._start(name, rows.writeStream.format("parquet").option("path", self.path(name)))
+
+    def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame], None]) -> None:
+        """Pass each batch of new or revised rows to ``handle``, which may see a batch twice."""
+        # A stateful query plans without adaptive execution. Starting from a table of the job's
+        # own session gives the handler ordinary batch plans.
+        blank = empty_table(self.spark, rows.schema)
+        writer = rows.writeStream.outputMode("update")
+        self._start(name, writer.foreachBatch(lambda batch, _: handle(blank.unionByName(batch))))
+
+    def keep_current(
+        self, name: str, totals: DataFrame, keys: Sequence[str], partition: Column | None = None
+    ) -> MergedTable:
+        """Keep a stored table equal to a streaming aggregate."""
+        table = self.table(name, totals, partition)
+        self.each_batch(name, totals, lambda revised: table.upsert(revised, keys))
+        return table
+
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", self.path(f"{name}_checkpoint"))
+        with session_settings(self.spark, _STATE_SETTINGS):
+            self._queries.append(writer.trigger(**self._trigger).start())
