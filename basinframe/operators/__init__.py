@@ -23,6 +23,7 @@ from basinframe.operators.conform import (
     conform_columns,
     stack_series,
     union_all,
+    with_finite,
 )
 from basinframe.operators.correlation import (
     correlate,
@@ -107,7 +108,7 @@ from basinframe.operators.similarity import (
     near_identical_series,
     redundant_series_groups,
 )
-from basinframe.operators.skew import lookup, with_group_stats
+from basinframe.operators.skew import Lookup, lookup, with_group_stats
 from basinframe.operators.spatial import Box, assign_boxes, touching_boxes
 from basinframe.operators.training import sliding_windows, train_validation_split
 
@@ -115,6 +116,7 @@ __all__ = [
     "QUARTILES",
     "Box",
     "Likeness",
+    "Lookup",
     "Rule",
     "Series",
     "Stage",
@@ -199,6 +201,7 @@ __all__ = [
     "unpivot_months",
     "unrevised",
     "value_range",
+    "with_finite",
     "with_group_stats",
     "zscore_scale",
 ]

@@ -6,6 +6,11 @@ never multiply, and long chains shrink geometrically.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +24,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     That id is called ``lead``. Leads themselves have no row.
     """
     downhill = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("lead"))
-    edges = materialize(downhill.where(F.col("id") != F.col("lead")).distinct())
+    edges = materialize(downhill.hint("rebalance", "lead").mapInArrow(_contract, downhill.schema))
     while not _all_stars(edges):
         edges = materialize(_small_star(_large_star(edges)).distinct())
     return edges
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of each batch with stars. Small components need no further step."""
+    for batch in batches:
+        ends = pa.concat_arrays(batch.columns)
+        fields = ends.flatten() if pa.types.is_struct(ends.type) else [ends]
+        ranks = [pc.rank(field, null_placement="at_start", tiebreaker="dense") for field in fields]
+        _, first_end, numbers = np.unique(ranks, axis=1, return_index=True, return_inverse=True)
+        a, b = numbers.reshape(2, -1)
+        lead = np.arange(len(first_end))
+        while (lead[a] != lead[b]).any() or (lead[lead] != lead).any():
+            np.minimum.at(lead, np.maximum(lead[a], lead[b]), np.minimum(lead[a], lead[b]))
+            lead = lead[lead]
+        led = np.flatnonzero(lead != np.arange(len(lead)))
+        yield pa.record_batch({"id": ends.take(first_end[led]), "lead": ends.take(first_end[lead[led]])})
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge on to the least lead of its lead."""
     parents = edges.groupBy("id").agg(F.min("lead")).toDF("lead", "parent")

@@ -45,6 +45,13 @@ def coerce_types(
     return compute_once(df, converted) if converted else df
 
 
+def with_finite(df: DataFrame, measures: Sequence[str], default: float | None = None) -> DataFrame:
+    """Make numeric columns doubles in which null, NaN and infinities all become ``default``."""
+    return df.withColumns(
+        {name: fn.finite(fn.column(name).cast("double")).otherwise(default) for name in measures}
+    )
+
+
 def compute_once(df: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later filters refer to.
 

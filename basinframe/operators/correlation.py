@@ -21,7 +21,7 @@ from basinframe.operators.resample import complete_periods
 from basinframe.operators.reshape import melt
 from basinframe.operators.skew import lookup, with_group_stats
 from basinframe.operators.tiles import TILE_SIZE, cut_into_tiles, tiles_within_groups
-from basinframe.runtime import parallelism
+from basinframe.runtime import materialize, parallelism
 
 # Takes the n and r matrices of two tiles and whether they are the same tile; picks cells of them.
 PairChooser = Callable[[np.ndarray, np.ndarray, bool], tuple[np.ndarray, np.ndarray]]
@@ -166,7 +166,7 @@ def series_correlations(
     """
     packed = pack_series(df, [*keys, series], month, measure)
     group = F.struct(*[F.col("id")[key].alias(key) for key in keys])
-    members = packed.select(group.alias("group"), F.struct("*").alias("member"))
+    members = materialize(packed.select(group.alias("group"), F.struct("*").alias("member")))
     pairs = compare_tiles(tiles_within_groups(cut_into_tiles(members, tile_size)), _every_pair)
     one, other = F.col("a")[series], F.col("b")[series]
     return pairs.select(

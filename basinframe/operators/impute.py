@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
+from basinframe.operators.conform import with_finite
 from basinframe.operators.skew import with_group_stats
 from basinframe.runtime import parallelism
 
@@ -113,22 +114,21 @@ def impute_chained(
     """
     names = [*predictors, *measures]
 
-    def fill(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values(period)
-        usable = series[names].dropna(axis="columns", how="all")
-        gaps = usable.isna().to_numpy()
-        values = usable.fillna(usable.mean()).to_numpy(dtype=float, copy=True)
+    def fill(series: pa.Table) -> pa.Table:
+        series = series.sort_by(period)
+        usable = [name for name in names if series[name].null_count < len(series)]
+        values = np.stack([series[name].to_numpy() for name in usable], axis=1)
+        gaps = np.isnan(values)
+        values = np.where(gaps, np.nanmean(values, axis=0), values)
         for _ in range(sweeps):
             for target in np.flatnonzero(gaps.any(axis=0)):
                 gap = gaps[:, target]
                 others = np.delete(values, target, axis=1)
                 values[gap, target] = _least_squares(others, values[:, target], ~gap)[gap]
-        series[usable.columns] = values
-        return series
+        return pa.table(dict(zip(series.column_names, series.columns)) | dict(zip(usable, values.T)))
 
-    cleaned = df.withColumns({name: fn.finite(fn.column(name).cast("double")) for name in names})
-    spread = cleaned.repartition(parallelism(df.sparkSession), *fn.columns(keys))
-    return spread.groupBy(*fn.columns(keys)).applyInPandas(fill, cleaned.schema)
+    spread = with_finite(df, names).repartition(parallelism(df.sparkSession), *fn.columns(keys))
+    return spread.groupBy(*fn.columns(keys)).applyInArrow(fill, spread.schema)
 
 
 def _least_squares(predictors: np.ndarray, target: np.ndarray, known: np.ndarray) -> np.ndarray:

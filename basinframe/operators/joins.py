@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
@@ -12,38 +12,51 @@ from basinframe import functions as fn
 from basinframe.operators.conform import union_all
 from basinframe.operators.resample import period_mean
 from basinframe.operators.skew import lookup
+from basinframe.runtime import parallelism
+
+# A monthly table with the name of its time column.
+Layer = tuple[DataFrame, str]
 
 
 def fuse_monthly(
-    layers: Sequence[tuple[DataFrame, str]], month: str, keys: Sequence[str] = ()
+    layers: Sequence[Layer], month: str, keys: Sequence[str] = (), *, extras: Sequence[Layer] = ()
 ) -> DataFrame:
-    """Full outer join of monthly tables, each given with the name of its own time column.
+    """Full outer join of monthly tables, to which any ``extras`` are left joined.
 
     ``month`` holds the first day of every month that any layer has. A layer with two rows for
     one key and month fails the job. The layers are stacked and grouped, which is one shuffle for
     any number of them, and leaves the result partitioned for windows over each key's months.
     """
     index, parts, measures = [*keys, month], [], []
-    for number, (layer, time) in enumerate(layers):
+    for number, (layer, time) in enumerate([*layers, *extras]):
         if not isinstance(layer.schema[time].dataType, (DateType, TimestampNTZType, TimestampType)):
             raise TypeError(f"{time} must be a date or time; convert period keys and text first")
         own = [name for name in layer.columns if name not in (*keys, time)]
         if clash := set(own) & {*index, *measures}:
             raise ValueError(f"Columns occur in more than one layer: {sorted(clash)}")
         measures += own
-        start = fn.month_start(fn.column(time)).alias(month)
-        parts.append(layer.select(*fn.columns([*keys, *own]), start, F.lit(1 << number).alias("_bit")))
+        placed = {month: fn.month_start(fn.column(time)), "_layer": F.lit(1 << number)}
+        parts.append(layer.select(*fn.columns([*keys, *own]), *fn.named(placed)))
 
     stacked = union_all(parts)
     if keys:
-        stacked = stacked.repartition(*fn.columns(keys))
+        stacked = stacked.repartition(parallelism(stacked.sparkSession), *fn.columns(keys))
     fused = stacked.groupBy(*fn.columns(index)).agg(
-        (F.sum("_bit") == F.bit_or("_bit")).alias("_once"),
+        F.bit_or("_layer").alias("_layers"),
+        F.sum("_layer").alias("_sum"),
         *[F.max(fn.column(name)).alias(name) for name in measures],
     )
     place = F.to_json(F.struct(*fn.columns(index)))
     repeated = F.raise_error(F.concat(F.lit("A layer has two rows at "), place))
-    return fused.where(F.when(F.col("_once"), True).otherwise(repeated)).drop("_once")
+    in_a_layer = F.col("_layers") % (1 << len(layers)) > 0
+    checked = F.when(F.col("_sum") == F.col("_layers"), in_a_layer).otherwise(repeated)
+    return fused.where(checked).drop("_layers", "_sum")
+
+
+def _join_by_period(df: DataFrame, period: Column, means: DataFrame, time: str) -> DataFrame:
+    """Left join a table with one row per period, which the calendar keeps fit to broadcast."""
+    by_period = F.broadcast(means.withColumnRenamed(time, "_period"))
+    return df.join(by_period, period == F.col("_period"), "left").drop("_period")
 
 
 def enrich_monthly_mean(
@@ -55,9 +68,11 @@ def enrich_monthly_mean(
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add the source's means for the month that column ``month`` lies in. Gaps stay null."""
-    means = period_mean(source, time, measures, keys).withColumnRenamed(time, "_month")
-    keyed = df.withColumn("_month", fn.month_start(fn.column(month)))
-    return lookup(keyed, means, [*keys, "_month"]).drop("_month")
+    means, start = period_mean(source, time, measures, keys), fn.month_start(fn.column(month))
+    if not keys:
+        return _join_by_period(df, start, means, time)
+    keyed = df.withColumn("_period", start)
+    return lookup(keyed, means.withColumnRenamed(time, "_period"), [*keys, "_period"]).drop("_period")
 
 
 def enrich_mean_fill(
@@ -74,5 +89,5 @@ def enrich_yearly_mean(
     df: DataFrame, year: str, source: DataFrame, time: str, measures: Sequence[str]
 ) -> DataFrame:
     """Add the source's means for each row's ``year``; null where the year has no values."""
-    means = period_mean(source, time, measures, grain="year").withColumnRenamed(time, year)
-    return lookup(df, means, [year])
+    means = period_mean(source, time, measures, grain="year")
+    return _join_by_period(df, fn.column(year), means, time)

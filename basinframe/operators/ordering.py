@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,73 +48,93 @@ class Series:
         return Window.partitionBy(*fn.columns(self.keys)).orderBy(*self.sort_order)
 
 
+@dataclass(frozen=True)
+class Nearest:
+    """The closest earlier or later non-null ``value`` of a series, or with ``position`` its place."""
+
+    side: Literal["before", "after"]
+    value: Column
+    position: bool = False
+
+    @property
+    def source(self) -> Column:
+        return F.when(self.value.isNotNull(), F.col(POSITION)) if self.position else self.value
+
+    def find(self, source: Column, window: WindowSpec) -> Column:
+        # Lag and lead that ignore nulls take one sort and linear time for both sides, whereas a
+        # frame that ends at the last row is scanned again for every row.
+        one_step_ignoring_nulls = (F.lit(1), F.lit(None), F.lit(True))
+        function = "lag" if self.side == "before" else "lead"
+        return F.call_function(function, source, *one_step_ignoring_nulls).over(window)
+
+    def at_edge(self) -> Column:
+        """Aggregate: what a block offers to the blocks that look at it from this side."""
+        pick = F.max_by if self.side == "before" else F.min_by
+        return pick(self.source, F.when(self.value.isNotNull(), F.col(POSITION)))
+
+    def in_series(self, found: Column) -> Column:
+        """Turn what was found within a block into terms of the whole series."""
+        return found + F.col("_offset") if self.position else found
+
+
 @dataclass(frozen=True)
 class Walk:
-    """What to find out for each row of a series. Every mapping names its output columns.
+    """What to find out for each row of a series. The mappings name their output columns.
 
     ``POSITION`` is always added: the row number from 1, or the running sum of ``weight``.
-    ``totals`` are summed over the whole series. ``before`` and ``after`` give a struct with the
-    ``position`` and ``value`` of the nearest earlier or later row where the value is not null.
+    ``totals`` are summed over the whole series.
     """
 
-    before: Mapping[str, Column] = field(default_factory=dict)
-    after: Mapping[str, Column] = field(default_factory=dict)
+    nearest: Mapping[str, Nearest] = field(default_factory=dict)
     totals: Mapping[str, Column] = field(default_factory=dict)
     weight: Column | None = None
 
     def along(self, df: DataFrame, series: Series) -> DataFrame:
         """Add the requested columns to ``df``."""
         if not series.heavy:
-            return self._within(df, series)
+            return self._within(df, series.window)
         is_long = series.heavy.match(series.keys)
-        short = self._within(df.where(~is_long), series)
+        short = self._within(df.where(~is_long), series.window)
         return short.unionByName(self._across_blocks(df.where(is_long), series))
 
-    def _within(self, df: DataFrame, series: Series) -> DataFrame:
-        window = series.window
+    def _within(self, df: DataFrame, window: WindowSpec) -> DataFrame:
         if self.weight is None:
             position = F.row_number().over(window)
         else:
             position = F.sum(self.weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
-        return df.withColumn(POSITION, position.cast("long")).withColumns(
-            _surroundings(
-                window,
-                before={name: _sighting(value) for name, value in self.before.items()},
-                after={name: _sighting(value) for name, value in self.after.items()},
-                totals=self.totals,
-            )
-        )
+        found = {name: near.find(near.source, window) for name, near in self.nearest.items()}
+        totals = {name: _total(value, window) for name, value in self.totals.items()}
+        return df.withColumn(POSITION, position.cast("long")).withColumns({**found, **totals})
 
     def _across_blocks(self, df: DataFrame, series: Series) -> DataFrame:
-        blocks = materialize(self._within(_cut(df, series), Series(["_block"], series.order)))
+        block_window = Series(["_block"], series.order).window
+        blocks = materialize(self._within(_cut(df, series), block_window))
+        carried = F.col("_carried")
+        stitched = {name: carried[name] for name in self.totals}
+        stitched[POSITION] = F.col(POSITION) + F.col("_offset")
+        for name, near in self.nearest.items():
+            stitched[name] = F.coalesce(near.in_series(F.col(name)), carried[name])
         joined = blocks.join(F.broadcast(self._carries(blocks)), "_block")
-        carried, offset = F.col("_carried"), F.col("_offset")
-        neighbours = {
-            name: F.coalesce(_shifted(F.col(name), offset), carried[name])
-            for name in (*self.before, *self.after)
-        }
-        totals = {name: carried[name] for name in self.totals}
-        stitched = joined.withColumns({POSITION: F.col(POSITION) + offset, **neighbours, **totals})
-        return stitched.drop("_block", "_offset", "_carried")
+        return joined.withColumns(stitched).drop("_block", "_offset", "_carried")
 
     def _carries(self, blocks: DataFrame) -> DataFrame:
         """What each block needs from the others: a few rows per task, whatever the data size."""
         edges = blocks.groupBy("_block").agg(
             F.max(POSITION).alias("_length"),
-            *[F.max(_sighting(value)).alias(name) for name, value in self.before.items()],
-            *[F.min(_sighting(value)).alias(name) for name, value in self.after.items()],
+            *[near.at_edge().alias(name) for name, near in self.nearest.items()],
             *[F.sum(value).alias(name) for name, value in self.totals.items()],
         )
         window = Window.partitionBy("_block.series").orderBy("_block.number")
+        carried = {name: _total(F.col(name), window) for name in self.totals}
+        for name, near in self.nearest.items():
+            carried[name] = near.find(near.in_series(F.col(name)), window)
         placed = edges.withColumn("_offset", F.sum("_length").over(window) - F.col("_length"))
-        offset = F.col("_offset")
-        carried = _surroundings(
-            window,
-            before={name: _shifted(F.col(name), offset) for name in self.before},
-            after={name: _shifted(F.col(name), offset) for name in self.after},
-            totals={name: F.col(name) for name in self.totals},
-        )
-        return placed.select("_block", offset, F.struct(*fn.named(carried)).alias("_carried"))
+        return placed.select("_block", "_offset", F.struct(*fn.named(carried)).alias("_carried"))
+
+
+def _total(value: Column, window: WindowSpec) -> Column:
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(value).over(whole)
 
 
 def _cut(df: DataFrame, series: Series) -> DataFrame:
@@ -124,34 +145,5 @@ def _cut(df: DataFrame, series: Series) -> DataFrame:
     count = _BLOCKS_PER_TASK * parallelism(df.sparkSession)
     block = F.struct(F.struct(*keys).alias("series"), F.spark_partition_id().alias("number"))
     ranges = numbered.repartitionByRange(count, *keys, *series.sort_order, "_id")
-    return ranges.withColumn("_block", block).drop("_id")
-
-
-def _surroundings(
-    window: WindowSpec,
-    before: Mapping[str, Column],
-    after: Mapping[str, Column],
-    totals: Mapping[str, Column],
-) -> dict[str, Column]:
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Skipping nulls with lag and lead takes one sort and linear time in both directions, whereas
-    # a frame that ends at the last row is scanned again for every row.
-    one_step_ignoring_nulls = (F.lit(1), F.lit(None), F.lit(True))
-
-    def nearest(direction: str, value: Column) -> Column:
-        return F.call_function(direction, value, *one_step_ignoring_nulls).over(window)
-
-    return {
-        **{name: nearest("lag", value) for name, value in before.items()},
-        **{name: nearest("lead", value) for name, value in after.items()},
-        **{name: F.sum(value).over(whole) for name, value in totals.items()},
-    }
-
-
-def _sighting(value: Column) -> Column:
-    seen = F.struct(F.col(POSITION).alias("position"), value.alias("value"))
-    return F.when(value.isNotNull(), seen)
-
-
-def _shifted(sighting: Column, offset: Column) -> Column:
-    return sighting.withField("position", sighting["position"] + offset)
+    # With a fixed count, blocks that compress well are not coalesced into one task again.
+    return ranges.withColumn("_block", block).drop("_id").repartition(count, "_block")

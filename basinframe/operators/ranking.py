@@ -45,21 +45,11 @@ def top_categories(df: DataFrame, category: str, k: int, keys: Sequence[str] = (
 
 
 def keep_top_categories(
-    df: DataFrame, category: str, k: int, keys: Sequence[str] = (), *, count: str | None = None
+    df: DataFrame, category: str, k: int, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows whose category is among the ``k`` most frequent of their key.
-
-    If ``df`` has been reduced to a row per period, name the ``count`` of raw rows behind each.
-    The choice then needs neither a second pass nor a join.
-    """
-    if count is None:
-        leaders = top_categories(df, category, k, keys).drop("row_count", "ranking")
-        return lookup(df, leaders, [*keys, category], "inner")
-    total = {"_total": F.sum(fn.column(count))}
-    counted = with_group_stats(filter_present(df, [category]), [*keys, category], total, bounded=True)
-    by_total = Window.partitionBy(*fn.columns(keys)).orderBy(F.desc("_total"), fn.column(category))
-    ranked = counted.withColumn("_rank", F.dense_rank().over(by_total))
-    return ranked.where(F.col("_rank") <= k).drop("_total", "_rank")
+    """The rows whose category is among the ``k`` most frequent of their key."""
+    leaders = top_categories(df, category, k, keys).drop("row_count", "ranking")
+    return lookup(df, leaders, [*keys, category], "inner")
 
 
 def frequent_items(df: DataFrame, names: Sequence[str], share: float) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
+from basinframe.operators.conform import with_finite
 from basinframe.operators.filters import filter_present
 from basinframe.operators.ordering import Series
 from basinframe.operators.skew import with_group_stats
@@ -51,20 +52,15 @@ def period_mean(
 
 
 def monthly_mean_of_means(
-    df: DataFrame, time: str, measure: str, keys: Sequence[str], *, count: str
+    df: DataFrame, time: str, measure: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Average per exact time and then per month, so that replicates weigh as one sample.
 
-    ``count`` names a column for the number of rows. So that it adds up to the whole table, undated
-    rows stay, under a null month, as do months without a value.
+    Rows without a time or a value drop.
     """
-    value = fn.column(measure)
-    per_time = df.groupBy(*fn.columns([*keys, time])).agg(
-        fn.mean(fn.finite(value)).alias(measure), F.count("*").alias(count)
-    )
-    return per_time.groupBy(*fn.columns(keys), fn.month_start(fn.column(time)).alias(time)).agg(
-        fn.mean(value).alias(measure), F.sum(fn.column(count)).alias(count)
-    )
+    usable = filter_present(with_finite(df, [measure]), [time, measure])
+    per_time = usable.groupBy(*fn.columns([*keys, time]))
+    return period_mean(per_time.agg(fn.mean(fn.column(measure)).alias(measure)), time, [measure], keys)
 
 
 def complete_periods(

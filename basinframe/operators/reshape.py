@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
-from basinframe.operators.filters import filter_present
+from basinframe.operators.filters import filter_values
 from basinframe.operators.resample import complete_periods, monthly_mean_of_means
 
 ColumnNamer = Callable[[str, str], str]
@@ -102,9 +102,6 @@ def pivot_monthly_mean(
 
     Rows without a time or a value do not extend the calendar. Empty cells are null.
     """
-    usable = df.where(fn.column(label).isin(list(labels)) & fn.finite(fn.column(measure)).isNotNull())
-    means = monthly_mean_of_means(
-        filter_present(usable, [time]), time, measure, [*keys, label], count="_rows"
-    )
+    means = monthly_mean_of_means(filter_values(df, label, labels), time, measure, [*keys, label])
     wide = pivot_series(means, [*keys, time], label, labels, [measure], name=lambda _, value: value)
     return complete_periods(wide, keys, time).withColumn(time, F.last_day(fn.column(time)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from basinframe import functions as fn
+from basinframe.operators.conform import with_finite
 from basinframe.operators.distribution import exact_quantiles
 from basinframe.operators.skew import lookup, with_group_stats
 
@@ -26,12 +27,6 @@ def _limits(measures: Sequence[str], fit_on: Column | None = None) -> dict[str,
     return limits
 
 
-def _as_finite(df: DataFrame, measures: Sequence[str], default: float | None = None) -> DataFrame:
-    return df.withColumns(
-        {name: fn.finite(fn.column(name).cast("double")).otherwise(default) for name in measures}
-    )
-
-
 def _scaled(with_limits: DataFrame, measures: Sequence[str]) -> DataFrame:
     limits = {name: (f"_min_{name}", f"_max_{name}") for name in measures}
     scaled = {name: fn.unit_scale(*fn.columns([name, *pair])) for name, pair in limits.items()}
@@ -40,7 +35,7 @@ def _scaled(with_limits: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def fit_minmax(df: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The extremes of each measure per key, to be stored and passed to ``apply_minmax``."""
-    return _as_finite(df, measures).groupBy(*fn.columns(keys)).agg(*fn.named(_limits(measures)))
+    return with_finite(df, measures).groupBy(*fn.columns(keys)).agg(*fn.named(_limits(measures)))
 
 
 def apply_minmax(
@@ -75,7 +70,7 @@ def minmax_scale(
     """
     if nulls not in ("zero", "keep"):
         raise ValueError(f"nulls must be 'zero' or 'keep', not {nulls!r}")
-    cleaned = _as_finite(df, measures, 0.0 if nulls == "zero" else None)
+    cleaned = with_finite(df, measures, 0.0 if nulls == "zero" else None)
     fitted = with_group_stats(cleaned, keys, _limits(measures, fit_on), bounded=bounded)
     return _scaled(fitted, measures)
 
@@ -109,7 +104,7 @@ def zscore_scale(
         sample = _sample(name, fit_on)
         stats.update({centre: F.avg(sample), sigma: F.stddev_pop(sample)})
         scores[name] = fn.standard_score(value, fn.column(centre), fn.column(sigma))
-    fitted = with_group_stats(_as_finite(df, measures), keys, stats, bounded=bounded)
+    fitted = with_group_stats(with_finite(df, measures), keys, stats, bounded=bounded)
     return fitted.withColumns(scores).drop(*stats)
 
 
@@ -128,7 +123,7 @@ def cap_outliers(
     """
     if mode not in ("cap", "drop"):
         raise ValueError(f"mode must be 'cap' or 'drop', not {mode!r}")
-    cleaned = _as_finite(df, [measure])
+    cleaned = with_finite(df, [measure])
     if limit is None:
         with_cap = lookup(cleaned, exact_quantiles(df, measure, {"cap_value": quantile}, keys), keys)
     else:

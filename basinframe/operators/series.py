@@ -6,14 +6,15 @@ first add the absent periods with ``complete_periods``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
-from basinframe.operators.ordering import POSITION, Series, Walk
+from basinframe.operators.conform import with_finite
+from basinframe.operators.ordering import POSITION, Nearest, Series, Walk
 
 
 def add_lags(
@@ -25,8 +26,8 @@ def add_lags(
     """
     # A struct is never null, so the nearest one is the previous row's even if its value is.
     previous = F.struct(*[fn.column(source).alias(name) for name, source in lags.items()])
-    walked = Walk(before={"_previous": previous}).along(df, series)
-    added = {name: F.col("_previous.value")[name] for name in lags}
+    walked = Walk({"_previous": Nearest("before", previous)}).along(df, series)
+    added = {name: F.col("_previous")[name] for name in lags}
     if row_number:
         added[row_number] = F.col(POSITION)
     return walked.withColumns(added).drop(POSITION, "_previous")
@@ -44,37 +45,38 @@ def interpolate_linear(df: DataFrame, series: Series, measures: Sequence[str]) -
 
     Leading and trailing gaps take the nearest value. A series without any value stays missing.
     """
-
-    def on_line(before: Column, after: Column) -> Column:
-        share = (F.col(POSITION) - before["position"]) / (after["position"] - before["position"])
-        start, end = before["value"], after["value"]
-        return F.coalesce(start + (end - start) * share, start, end)
-
-    return _fill_gaps(df, series, measures, on_line)
+    nearest, filled = {}, {}
+    for index, name in enumerate(measures):
+        value = fn.column(name)
+        ends = {
+            f"_y0_{index}": Nearest("before", value),
+            f"_x0_{index}": Nearest("before", value, position=True),
+            f"_y1_{index}": Nearest("after", value),
+            f"_x1_{index}": Nearest("after", value, position=True),
+        }
+        y0, x0, y1, x1 = fn.columns(ends)
+        on_line = y0 + (y1 - y0) * ((F.col(POSITION) - x0) / (x1 - x0))
+        filled[name] = F.coalesce(value, on_line, y0, y1)
+        nearest.update(ends)
+    return _fill_gaps(df, series, nearest, filled)
 
 
 def fill_forward_backward(df: DataFrame, series: Series, measures: Sequence[str]) -> DataFrame:
     """Carry the last value forward without limit, then fill leading gaps from the first one."""
-    return _fill_gaps(
-        df, series, measures, lambda before, after: F.coalesce(before["value"], after["value"])
-    )
+    nearest, filled = {}, {}
+    for index, name in enumerate(measures):
+        value = fn.column(name)
+        sides = {f"_{side}_{index}": Nearest(side, value) for side in ("before", "after")}
+        filled[name] = F.coalesce(value, *sides)
+        nearest.update(sides)
+    return _fill_gaps(df, series, nearest, filled)
 
 
 def _fill_gaps(
-    df: DataFrame,
-    series: Series,
-    measures: Sequence[str],
-    estimate: Callable[[Column, Column], Column],
+    df: DataFrame, series: Series, nearest: Mapping[str, Nearest], filled: Mapping[str, Column]
 ) -> DataFrame:
-    values = [fn.finite(value) for value in fn.columns(measures)]
-    before = {f"_before{index}": value for index, value in enumerate(values)}
-    after = {f"_after{index}": value for index, value in enumerate(values)}
-    filled = {
-        name: F.coalesce(value, estimate(F.col(earlier), F.col(later)))
-        for name, value, earlier, later in zip(measures, values, before, after)
-    }
-    walked = Walk(before=before, after=after).along(df, series)
-    return walked.withColumns(filled).drop(POSITION, *before, *after)
+    walked = Walk(nearest).along(with_finite(df, list(filled)), series)
+    return walked.withColumns(filled).drop(POSITION, *nearest)
 
 
 def assign_calendar(

@@ -26,7 +26,7 @@ from basinframe.operators.tiles import (
     tiles_between_groups,
     tiles_within_groups,
 )
-from basinframe.runtime import materialize, materialize_measured
+from basinframe.runtime import materialize, materialize_measured, parallelism
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,8 @@ def near_identical_series(
     buckets = cut_into_tiles(
         _SignHash.tuned(likeness, **shape).buckets(shapes), tile_size, singles=False
     )
-    proposals = member_pairs(tiles_within_groups(buckets)).select("a", "b").distinct()
+    proposals = member_pairs(tiles_within_groups(buckets)).select("a", "b")
+    proposals = proposals.repartition(parallelism(df.sparkSession), "a", "b").distinct()
     alike = _correlate_pairs(proposals, shapes).where(likeness.holds(F.col("n"), F.col("r")))
 
     owners = series.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ BROADCAST_BYTES = "spark.basinframe.broadcastBytes"
 HEAVY_KEY_ROWS = "spark.basinframe.heavyKeyRows"
 _DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HEAVY_KEY_ROWS: 100_000}
 
+Join = Literal["left", "inner"]
+
 _WORD_BYTES = 8
 _STREAM_SALTS = 32
 
@@ -79,38 +82,48 @@ def _size_in_bytes(value: Column, data_type: T.DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows (``left`` or ``inner``) to a table that has few rows per key.
+class Lookup:
+    """A table with few rows per key, computed once and measured, for joining many rows to.
 
-    The table is computed once and measured. If it is small it is broadcast. Otherwise only its
-    entries for heavy keys are, and the other rows are shuffled; a stream, whose keys cannot be
-    counted ahead, is salted instead. Null keys match each other, as they do when grouping.
-    Without keys the table must have one row, which is attached to every row.
+    If it is small it is broadcast. Otherwise only its entries for heavy keys are, and the other
+    rows are shuffled; a stream, whose keys cannot be counted ahead, is salted instead.
+    ``measured`` has its size in ``bytes`` and the value of any further ``metrics``.
     """
-    if not keys:
-        only_row = table.select(F.struct("*")).scalar()
-        return rows.withColumns({name: only_row[name] for name in table.columns})
-
-    twins = [f"_key{index}" for index in range(len(keys))]
-    table = table.select(
-        *[fn.column(k).cast(rows.schema[k].dataType).alias(t) for k, t in zip(keys, twins)],
-        *fn.columns(name for name in table.columns if name not in keys),
-    )
-    size = F.sum(_size_in_bytes(F.struct(*fn.columns(table.columns)), table.schema))
-    table, measured = materialize_measured(table, {"bytes": size})
-    match = [fn.column(key).eqNullSafe(F.col(twin)) for key, twin in zip(keys, twins)]
-
-    if (measured["bytes"] or 0) <= _setting(rows.sparkSession, BROADCAST_BYTES):
-        joined = rows.join(F.broadcast(table), match, how)
-    elif rows.isStreaming:
-        joined = _salted_join(rows, table, match, how)
-    elif heavy := heavy_keys(rows, keys):
-        light_rows = rows.where(~heavy.match(keys)).join(table, match, how)
-        entries = F.broadcast(table.where(heavy.match(twins)))
-        joined = light_rows.unionByName(rows.where(heavy.match(keys)).join(entries, match, how))
-    else:
-        joined = rows.join(table, match, how)
-    return joined.drop(*twins)
+
+    def __init__(self, table: DataFrame, metrics: Mapping[str, Column] | None = None) -> None:
+        size = F.sum(_size_in_bytes(F.struct(*fn.columns(table.columns)), table.schema))
+        self.table, self.measured = materialize_measured(table, {"bytes": size, **(metrics or {})})
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: Join = "left") -> DataFrame:
+        """Add the table's other columns to ``rows``. Null keys match, as they do when grouping."""
+        twins = [f"_key{index}" for index in range(len(keys))]
+        table = self.table.select(
+            *[fn.column(k).cast(rows.schema[k].dataType).alias(t) for k, t in zip(keys, twins)],
+            *fn.columns(name for name in self.table.columns if name not in keys),
+        )
+        match = [
+            ours.eqNullSafe(theirs) if rows.schema[key].nullable else ours == theirs
+            for key, ours, theirs in zip(keys, fn.columns(keys), fn.columns(twins))
+        ]
+        if (self.measured["bytes"] or 0) <= _setting(rows.sparkSession, BROADCAST_BYTES):
+            joined = rows.join(F.broadcast(table), match, how)
+        elif rows.isStreaming:
+            joined = _salted_join(rows, table, match, how)
+        elif heavy := heavy_keys(rows, keys):
+            light_rows = rows.where(~heavy.match(keys)).join(table, match, how)
+            entries = F.broadcast(table.where(heavy.match(twins)))
+            joined = light_rows.unionByName(rows.where(heavy.match(keys)).join(entries, match, how))
+        else:
+            joined = rows.join(table, match, how)
+        return joined.drop(*twins)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Join = "left") -> DataFrame:
+    """Join through a ``Lookup``. Without keys, the table's single row is attached to every row."""
+    if keys:
+        return Lookup(table).join(rows, keys, how)
+    only_row = table.select(F.struct("*")).scalar()
+    return rows.withColumns({name: only_row[name] for name in table.columns})
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, match: list[Column], how: str) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
-from basinframe.operators.skew import lookup
+from basinframe.operators.skew import Lookup
 
 _BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
-_CELL = ["_size", "_row", "_column"]
 # Cells stop here, so that absurd or infinite coordinates share the outermost one.
 _GRID_EDGE = 1e9
 _SMALLEST_SIDE = 1e-6
@@ -42,24 +41,25 @@ def assign_boxes(
 
     ``boxes`` has the key and a column for each field of ``Box``. ``points`` may be a stream.
     """
-    sized, sizes = _with_cell_sizes(boxes, key)
+    grid, sizes = _grid(_with_cell_sizes(boxes, key))
     lat, lon = fn.column(latitude), fn.column(longitude)
     probes = points.withColumn("_size", F.explode(sizes))
-    probes = probes.withColumns({"_row": _cell_of(lat), "_column": _cell_of(lon)})
-    candidates = lookup(probes, _covered_cells(sized), _CELL, "inner")
-    return candidates.where(_box_in("_box").contains(lat, lon)).drop("_box", *_CELL)
+    probes = probes.withColumn("_cell", F.xxhash64("_size", _cell_of(lat), _cell_of(lon)))
+    candidates = grid.join(probes.drop("_size"), ["_cell"], "inner")
+    return candidates.where(_box_in("_box").contains(lat, lon)).drop("_box", "_size", "_cell")
 
 
 def touching_boxes(boxes: DataFrame, key: str) -> DataFrame:
     """The keys ``a < b`` of all boxes that share a point."""
-    sized, sizes = _with_cell_sizes(boxes, key)
+    sized = _with_cell_sizes(boxes, key)
+    grid, sizes = _grid(sized)
     # Two boxes meet on the grid of the larger one, so each probes its own and all coarser grids.
     coarser = F.filter(sizes, lambda size: size >= F.col("_size"))
     probes = _covered_cells(sized.withColumn("_size", F.explode(coarser)))
-    others = _covered_cells(sized).withColumnsRenamed({key: "_other_key", "_box": "_other"})
+    others = grid.table.withColumnsRenamed({key: "_other_key", "_box": "_other"})
     one, other = fn.column(key), F.col("_other_key")
     return (
-        probes.join(others, _CELL)
+        probes.join(others, "_cell")
         .where((one != other) & _box_in("_box").touches(_box_in("_other")))
         .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
         .distinct()
@@ -70,8 +70,8 @@ def _box_in(name: str) -> Box:
     return Box(*[F.col(name)[bound] for bound in _BOUNDS])
 
 
-def _with_cell_sizes(boxes: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """Put each box on a grid where it spans at most five cells a side; also list those grids.
+def _with_cell_sizes(boxes: DataFrame, key: str) -> DataFrame:
+    """Choose for each box a grid on which it spans at most five cells a side.
 
     Cell sizes go up in factors of eight, so there are fewer than twenty in all, and usually one.
     """
@@ -79,21 +79,26 @@ def _with_cell_sizes(boxes: DataFrame, key: str) -> tuple[DataFrame, Column]:
     height = _on_grid(box.lat_max) - _on_grid(box.lat_min)
     width = _on_grid(box.lon_max) - _on_grid(box.lon_min)
     side = F.greatest(height, width, F.lit(_SMALLEST_SIDE))
-    sized = (
+    return (
         boxes.select(fn.column(key), F.struct(*_BOUNDS).alias("_box"))
         .where((box.lat_min <= box.lat_max) & (box.lon_min <= box.lon_max))
         .where(~F.isnan(box.lat_max) & ~F.isnan(box.lon_max))
         .withColumn("_size", F.pow(2, 3 * F.ceil((F.log2(side) - 1) / 3) - 1))
     )
-    sizes = sorted(sized.agg(F.collect_set("_size")).first()[0])
-    return sized, F.lit(sizes).cast("array<double>")
+
+
+def _grid(sized: DataFrame) -> tuple[Lookup, Column]:
+    """The boxes by cell, and the array of cell sizes in use."""
+    grid = Lookup(_covered_cells(sized), {"sizes": F.collect_set("_size")})
+    return grid, F.lit(sorted(grid.measured["sizes"])).cast("array<double>")
 
 
 def _covered_cells(sized: DataFrame) -> DataFrame:
     box = _box_in("_box")
-    rows = F.explode(F.sequence(_cell_of(box.lat_min), _cell_of(box.lat_max)))
-    columns = F.explode(F.sequence(_cell_of(box.lon_min), _cell_of(box.lon_max)))
-    return sized.withColumn("_row", rows).withColumn("_column", columns)
+    rows = F.sequence(_cell_of(box.lat_min), _cell_of(box.lat_max))
+    columns = F.sequence(_cell_of(box.lon_min), _cell_of(box.lon_max))
+    cells = F.transform(rows, lambda row: F.transform(columns, lambda c: F.xxhash64("_size", row, c)))
+    return sized.withColumn("_cell", F.explode(F.array_distinct(F.flatten(cells))))
 
 
 def _on_grid(degrees: Column) -> Column:

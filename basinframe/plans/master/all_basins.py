@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basinframe import operators as ops
 from basinframe import study
 from basinframe.plans.hydrology.monthly import SCALED_LEVEL
-from basinframe.plans.master.layers import basin_layers, check_layers
+from basinframe.plans.master.layers import ALL_LAYERS, Layers, basin_inputs, check_layers
 from basinframe.plans.master.matrix import (
     BASIN,
     COLUMNS,
@@ -21,41 +21,45 @@ from basinframe.plans.master.matrix import (
 from basinframe.runtime import concurrently
 from basinframe.sinks import Artifacts
 
-_ALL_LAYERS = ("climate", "level", "quality", "index", "storage")
-
 
 def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide training matrix of all gauged basins, with their ``lab_names``."""
-    layers = basin_layers(spark, data_dir).stored(*_ALL_LAYERS)
+    layers = basin_inputs(spark, data_dir).layers(store=ALL_LAYERS)
     return with_lab_names(build_matrix(layers), layers)
 
 
+def _long_matrix(layers: Layers) -> DataFrame:
+    cells = [
+        F.struct(
+            F.when(has_variable(name), variable_name(name)).alias("variable_name"),
+            F.col(name).alias("valor"),
+        )
+        for name in COLUMNS
+    ]
+    matrix = with_lab_names(build_matrix(layers), layers)
+    long = matrix.select(*BASIN, "fecha", F.inline(F.array(*cells)))
+    return ops.filter_present(long, ["variable_name"])
+
+
 def basin_training_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check every basin's layers, and publish the scaled monthly features of the gauged ones."""
     out = Artifacts(spark, output_dir)
-    layers = basin_layers(spark, data_dir).stored(*_ALL_LAYERS)
+    layers = basin_inputs(spark, data_dir).layers(store=ALL_LAYERS)
     failures = ops.Rule.equals("no_failed_checks", F.count_if(~F.col("passed")), 0)
+    # The merge is only planned while the checks run, so their report precedes it.
     _, matrix = concurrently(
         spark,
         lambda: out.write("basin_layer_checks", check_layers(layers), rules=[failures]),
-        lambda: with_lab_names(build_matrix(layers), layers),
+        lambda: _long_matrix(layers),
     )
-    cells = [
-        F.struct(
-            F.when(has_variable(name), variable_name(name)).alias("variable_name"),
-            F.col(name).alias("valor"),
-        )
-        for name in COLUMNS
-    ]
-    long = matrix.select(*BASIN, "fecha", F.inline(F.array(*cells)))
-    return out.publish("basin_training_matrix", ops.filter_present(long, ["variable_name"]))
+    return out.publish("basin_training_matrix", matrix)
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full correlation matrix of every basin's final features."""
-    layers = basin_layers(spark, data_dir).stored(*_ALL_LAYERS)
+    layers = basin_inputs(spark, data_dir).layers(store=ALL_LAYERS)
     cells = ops.correlation_matrix(build_matrix(layers), COLUMNS, BASIN, bounded=True)
     # A basin has a variable if the diagonal of its matrix counts values for it.
     on_diagonal = (F.col("column_a") == F.col("column_b")) & (F.col("n") > 0)

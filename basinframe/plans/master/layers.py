@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import partial
+from collections import ChainMap
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,51 +22,92 @@ from basinframe.plans.quality.samples import read_samples
 from basinframe.runtime import concurrently, materialize
 from basinframe.sources import read_table
 
+MERGED_LAYERS = ("climate", "level", "quality")
+ALL_LAYERS = (*MERGED_LAYERS, "index", "storage")
+
 
 @dataclass(frozen=True)
 class Layers:
-    """What a master is made of. All tables but the shared ``index`` are keyed by ``cuenca``."""
+    """What a master is made of. All tables but the shared ``index`` are keyed by ``cuenca``.
+
+    ``climate``, ``level``, ``quality`` and ``storage`` have a row per month, and ``parameters``
+    names the slots of ``quality``.
+    """
 
     basins: DataFrame
     nodes: DataFrame
     climate: DataFrame
     level: DataFrame
     quality: DataFrame
+    parameters: DataFrame
     index: DataFrame
     storage: DataFrame
 
-    def stored(self, *names: str) -> Layers:
-        """Compute the named layers, side by side, so that checks and merges share the work."""
-        actions = [partial(materialize, getattr(self, name)) for name in names]
-        return replace(self, **dict(zip(names, concurrently(self.basins.sparkSession, *actions))))
 
+@dataclass(frozen=True)
+class Inputs:
+    """The raw inputs of some basins, and the rules by which they become layers."""
+
+    basins: DataFrame
+    panel: DataFrame
+    build_level: Callable[[], DataFrame]
+    samples: DataFrame
+    clean_text: bool
+    index: DataFrame
+    storage: DataFrame
+
+    def layers(self, *, store: Collection[str] = ()) -> Layers:
+        """Build the layers side by side, and compute those in ``store`` for repeated use."""
 
-def basin_layers(spark: SparkSession, data_dir: str) -> Layers:
-    """The layers of every basin."""
-    basins, panel = read_table(spark, data_dir, "basins"), climate.read_panel(spark, data_dir)
-    return Layers(
+        def finish(name: str, layer: DataFrame) -> dict[str, DataFrame]:
+            return {name: materialize(layer) if name in store else layer}
+
+        def lab_layers() -> dict[str, DataFrame]:
+            top = quality.top_parameters(self.samples)
+            months = quality.sampled_months(self.samples, top, clean_text=self.clean_text)
+            matrix = quality.slot_matrix(quality.fill_months(months))
+            return {"parameters": top.table, **finish("quality", matrix)}
+
+        built = concurrently(
+            self.basins.sparkSession,
+            lab_layers,
+            lambda: finish("level", self.build_level()),
+            lambda: finish("climate", climate.build_master(self.panel)),
+            lambda: finish("index", self.index) | finish("storage", self.storage),
+        )
+        nodes = self.panel.select(*climate.NODE).distinct()
+        return Layers(basins=self.basins, nodes=nodes, **ChainMap(*built))
+
+
+def basin_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The inputs of every basin."""
+    basins = read_table(spark, data_dir, "basins")
+    return Inputs(
         basins=basins.select("cuenca"),
-        nodes=panel.select(*climate.NODE).distinct(),
-        climate=climate.build_master(panel),
-        level=hydrology.basin_levels(read_levels(spark, data_dir), basins),
-        quality=quality.sampled_months(read_samples(spark, data_dir)),
+        panel=climate.read_panel(spark, data_dir),
+        build_level=lambda: hydrology.basin_levels(read_levels(spark, data_dir), basins),
+        samples=read_samples(spark, data_dir),
+        clean_text=True,
         index=read_study_index(spark, data_dir),
         storage=basin_volumes(read_volumes(spark, data_dir), basins),
     )
 
 
-def study_layers(spark: SparkSession, data_dir: str) -> Layers:
-    """The layers of the study basin, found by its own settings instead of the basin table."""
+def study_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The inputs of the study basin, found by its own settings instead of the basin table."""
     basin = F.lit(study.BASIN).alias("cuenca")
-    panel = climate.read_panel(spark, data_dir).where(F.col("cuenca") == study.BASIN)
-    level = hydrology.fill_and_scale(hydrology.study_levels_with_gaps(read_levels(spark, data_dir)))
     volumes = ops.filter_values(read_volumes(spark, data_dir), CODE, [study.RESERVOIR])
-    return Layers(
+
+    def build_level() -> DataFrame:
+        months = hydrology.study_levels_with_gaps(read_levels(spark, data_dir))
+        return hydrology.fill_and_scale(months).select(basin, "*")
+
+    return Inputs(
         basins=spark.range(1, numPartitions=1).select(basin),
-        nodes=panel.select(*climate.NODE).distinct(),
-        climate=climate.build_master(panel),
-        level=level.select(basin, "*"),
-        quality=quality.study_sampled_months(read_samples(spark, data_dir)),
+        panel=climate.read_panel(spark, data_dir).where(F.col("cuenca") == study.BASIN),
+        build_level=build_level,
+        samples=quality.study_samples(read_samples(spark, data_dir)),
+        clean_text=False,
         index=read_study_index(spark, data_dir),
         storage=monthly_volumes(volumes).drop(CODE).select(basin, "*"),
     )
@@ -75,32 +117,31 @@ def check_layers(layers: Layers) -> DataFrame:
     """Judge each basin on the rules that its layers should meet, in one aggregation."""
     scaled = F.col(hydrology.SCALED_LEVEL)
     unscaled = F.col("readings").isNotNull() & ~F.coalesce(scaled.between(0, 1), F.lit(False))
+    parameters = F.size(F.array_compact(F.array(*map(F.max, quality.SLOTS))))
     rules = [
         ops.Rule.equals("climate_columns", 2 * F.count("nodo"), len(climate.MASTER_FEATURES)),
         ops.Rule.at_most("level_max", F.max(LEVEL), study.MAX_LEVEL),
         ops.Rule.equals("level_gaps", F.count_if(F.col("readings") == 0), 0),
         ops.Rule.equals("level_range", F.count_if(unscaled), 0),
-        ops.Rule.equals("quality_columns", F.count("slot"), study.TOP_PARAMETERS),
+        ops.Rule.equals("quality_columns", parameters, study.TOP_PARAMETERS),
     ]
-    parameters = layers.quality.select("cuenca", "slot").distinct()
-    evidence = ops.union_all([layers.basins, layers.nodes, layers.level, parameters])
+    evidence = ops.union_all([layers.basins, layers.nodes, layers.level, layers.quality])
     return ops.quality_gate(evidence, rules, ["cuenca"]).join(layers.basins, "cuenca")
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail every basin on each rule that its layers should meet before they are merged."""
-    return check_layers(basin_layers(spark, data_dir))
+    return check_layers(basin_inputs(spark, data_dir).layers())
 
 
 def fusion_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each basin's three layers overlap in time, and how many months a merge must fill."""
-    layers = basin_layers(spark, data_dir)
+    layers = basin_inputs(spark, data_dir).layers()
     month = fn.year_month_to_date(F.col("ano_mes")).alias("fecha")
-    sampled = layers.quality.select("cuenca", "fecha").distinct()
     calendars = {
         "climate": layers.climate.select("cuenca", month),
         "level": layers.level.select("cuenca", "fecha"),
-        "quality": ops.complete_periods(sampled, ["cuenca"], "fecha"),
+        "quality": layers.quality.select("cuenca", "fecha"),
     }
     marked = [(months.withColumn(name, F.lit(True)), "fecha") for name, months in calendars.items()]
     profiles = [

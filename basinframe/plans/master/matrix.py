@@ -17,7 +17,7 @@ from basinframe.plans.context.reservoirs import VOLUME
 from basinframe.plans.hydrology.monthly import SCALED_LEVEL
 from basinframe.plans.hydrology.readings import LEVEL
 from basinframe.plans.master.layers import Layers
-from basinframe.plans.quality.monthly import SLOTS, fill_months, slot_matrix
+from basinframe.plans.quality.monthly import SLOTS
 from basinframe.plans.quality.samples import PARAMETER
 
 BASIN = ["cuenca"]
@@ -27,26 +27,26 @@ CONTEXT_COLUMNS = [INDEX, VOLUME]
 COLUMNS = [*LAYER_COLUMNS, *CONTEXT_COLUMNS]
 
 
-def fuse(layers: Layers) -> DataFrame:
-    """Put climate, level and quality on one month axis, with gaps where a layer has no row."""
+def fuse(layers: Layers, *, storage: bool) -> DataFrame:
+    """Put climate, level and quality on one month axis, with gaps where a layer has no row.
+
+    With ``storage``, reservoir volumes come along in the same shuffle but add no months.
+    """
     month = fn.year_month_to_date(F.col("ano_mes"))
-    parts = [
-        layers.climate.withColumn("fecha", month).drop("ano_mes"),
-        layers.level.drop("readings"),
-        slot_matrix(fill_months(layers.quality)),
-    ]
-    return ops.fuse_monthly([(part, "fecha") for part in parts], "fecha", BASIN)
+    parts = [layers.climate.withColumn("fecha", month).drop("ano_mes"), layers.level, layers.quality]
+    extras = [(layers.storage, "fecha")] if storage else []
+    fused = ops.fuse_monthly([(part, "fecha") for part in parts], "fecha", BASIN, extras=extras)
+    return fused.drop("readings")
 
 
 def fill(fused: DataFrame) -> DataFrame:
-    """Close the gaps. A column is null from here on only if its basin lacks the variable."""
+    """Close the layers' gaps. From here on a column is null only if its basin lacks the variable."""
     return ops.fill_forward_backward(fused, ops.Series(BASIN, ["fecha"]), LAYER_COLUMNS)
 
 
-def add_context(master: DataFrame, layers: Layers) -> DataFrame:
-    """Add the ocean index, with its mean in the months it lacks, and storage, with its gaps."""
-    with_index = ops.enrich_mean_fill(master, "fecha", layers.index, "fecha", INDEX)
-    return ops.lookup(with_index, layers.storage, [*BASIN, "fecha"])
+def add_index(master: DataFrame, layers: Layers) -> DataFrame:
+    """Add the ocean index, with its mean in the months that it lacks."""
+    return ops.enrich_mean_fill(master, "fecha", layers.index, "fecha", INDEX)
 
 
 def impute_storage(master: DataFrame) -> DataFrame:
@@ -62,19 +62,18 @@ def scale(master: DataFrame) -> DataFrame:
 
 def build_matrix(layers: Layers) -> DataFrame:
     """All steps in turn, for the basins that have a river level to learn."""
-    gauged = ops.filter_present(fill(fuse(layers)), [LEVEL])
-    return scale(impute_storage(add_context(gauged, layers)))
+    gauged = ops.filter_present(fill(fuse(layers, storage=True)), [LEVEL])
+    return scale(impute_storage(add_index(gauged, layers)))
 
 
 def with_lab_names(table: DataFrame, layers: Layers) -> DataFrame:
-    """Add ``lab_names``, the variable names of the slots that each row's basin uses."""
+    """Add ``lab_names``, the variable names of the slots of each row's basin."""
     names = F.sort_array(F.collect_set(F.concat(F.lit(LAB_PREFIX), PARAMETER))).alias("lab_names")
-    joined = table.join(layers.quality.groupBy(*BASIN).agg(names), BASIN, "left")
-    return joined.withColumn("lab_names", F.coalesce("lab_names", F.array()))
+    return table.join(layers.parameters.groupBy(*BASIN).agg(names), BASIN, "left")
 
 
 def variable_name(column: str) -> Column:
-    """What a column is called in a table ``with_lab_names``; null for an unused slot."""
+    """What a column is called in a table ``with_lab_names``."""
     return F.get("lab_names", SLOTS.index(column)) if column in SLOTS else F.lit(column)
 
 

@@ -16,15 +16,17 @@ from basinframe.plans.context.reservoirs import VOLUME
 from basinframe.plans.hydrology.monthly import as_published
 from basinframe.plans.hydrology.readings import LEVEL
 from basinframe.plans.master import matrix
-from basinframe.plans.master.layers import Layers, check_layers, study_layers
-from basinframe.plans.quality.monthly import SLOTS, fill_months, named_matrix
-from basinframe.plans.quality.samples import PARAMETER
+from basinframe.plans.master.layers import (
+    ALL_LAYERS,
+    MERGED_LAYERS,
+    Layers,
+    check_layers,
+    study_inputs,
+)
+from basinframe.plans.quality.monthly import named_matrix, slot_names
 from basinframe.runtime import concurrently, materialize, materialize_measured
 from basinframe.sinks import Artifacts, exact_names
 
-_MERGED_LAYERS = ("climate", "level", "quality")
-_ALL_LAYERS = (*_MERGED_LAYERS, "index", "storage")
-
 # What the audits of ``run_all`` call their metrics, where that differs from the audit operators.
 _METRIC_NAMES = {"row_count": "rows", "column_count": "columns"}
 
@@ -35,33 +37,34 @@ class _Fusion:
 
     layers: Layers
     with_gaps: DataFrame
-    parameters: list[str]
+    parameters: dict[str, str]
     missing_months: dict[str, int]
 
     @classmethod
-    def of(cls, layers: Layers) -> _Fusion:
+    def of(cls, layers: Layers, *, storage: bool = True) -> _Fusion:
         counts = {"months": F.count("*"), **{name: F.count(name) for name in matrix.LAYER_COLUMNS}}
         (fused, counted), parameters = concurrently(
             layers.basins.sparkSession,
-            lambda: materialize_measured(matrix.fuse(layers), counts),
-            lambda: sorted(layers.quality.agg(F.collect_set(PARAMETER)).first()[0]),
+            lambda: materialize_measured(matrix.fuse(layers, storage=storage), counts),
+            lambda: slot_names(layers.parameters),
         )
         months = counted.pop("months")
         missing = {name: months - values for name, values in counted.items() if values}
-        return cls(layers, fused, parameters, missing)
+        used = {slot: parameters[slot] for slot in missing if slot in parameters}
+        return cls(layers, fused, used, missing)
 
     def filled(self) -> DataFrame:
         return matrix.fill(self.with_gaps)
 
     def with_context(self) -> DataFrame:
-        return matrix.add_context(self.filled(), self.layers)
+        return matrix.add_index(self.filled(), self.layers)
 
     def scaled(self) -> DataFrame:
         return matrix.scale(matrix.impute_storage(self.with_context()))
 
     def variables(self, master: DataFrame) -> dict[str, str]:
         """The variable name of each column of ``master`` that this basin uses."""
-        labs = {slot: matrix.LAB_PREFIX + name for slot, name in zip(SLOTS, self.parameters)}
+        labs = {slot: matrix.LAB_PREFIX + name for slot, name in self.parameters.items()}
         context = [name for name in matrix.CONTEXT_COLUMNS if name in master.columns]
         return {name: labs.get(name, name) for name in (*self.missing_months, *context)}
 
@@ -84,9 +87,9 @@ def _rename_variables(table: DataFrame, names: Mapping[str, str]) -> DataFrame:
 def master_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the study basin's climate, level and quality, and publish them on one month axis."""
     out = Artifacts(spark, output_dir)
-    layers = study_layers(spark, data_dir).stored(*_MERGED_LAYERS)
+    layers = study_inputs(spark, data_dir).layers(store=MERGED_LAYERS)
     out.report("layer_checks", {"checks": check_layers(layers).drop("cuenca").collect()})
-    fusion = _Fusion.of(layers)
+    fusion = _Fusion.of(layers, storage=False)
     master = materialize(fusion.filled())
     names = fusion.variables(master)
     out.report("missing_months", {names[name]: n for name, n in fusion.missing_months.items()})
@@ -99,7 +102,7 @@ def master_enrichment(
 ) -> DataFrame:
     """Add the ocean index and imputed reservoir storage to the master, publishing each version."""
     out = Artifacts(spark, output_dir)
-    fusion = _Fusion.of(study_layers(spark, data_dir).stored(*_ALL_LAYERS))
+    fusion = _Fusion.of(study_inputs(spark, data_dir).layers(store=ALL_LAYERS))
     with_gaps = materialize(fusion.with_context())
     imputed = matrix.impute_storage(with_gaps)
     gaps = {"missing_reservoir_months": F.count_if(F.col(VOLUME).isNull())}
@@ -124,7 +127,7 @@ def _summary(value: Column) -> Column:
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the five raw sources to the study basin's scaled monthly features, and publish them."""
-    fusion = _Fusion.of(study_layers(spark, data_dir).stored(*_ALL_LAYERS))
+    fusion = _Fusion.of(study_inputs(spark, data_dir).layers(store=ALL_LAYERS))
     scaled = materialize(fusion.scaled())
     summaries = {name: _summary(fn.column(name)) for name in fusion.variables(scaled).values()}
     Artifacts(spark, output_dir).write("training_matrix", fusion.wide(scaled), metrics=summaries)
@@ -133,7 +136,7 @@ def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study basin's six features that move most with its river level, and the five least."""
-    fusion = _Fusion.of(study_layers(spark, data_dir).stored(*_ALL_LAYERS))
+    fusion = _Fusion.of(study_inputs(spark, data_dir).layers(store=ALL_LAYERS))
     scaled = fusion.scaled()
     ranked = ops.target_correlations(scaled, matrix.COLUMNS, LEVEL, top=6, bottom=5)
     return _rename_variables(ranked, fusion.variables(scaled))
@@ -160,9 +163,9 @@ def run_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     one that was stopped is simply run again.
     """
     out = Artifacts(spark, output_dir)
-    layers = study_layers(spark, data_dir).stored(*_ALL_LAYERS)
+    layers = study_inputs(spark, data_dir).layers(store=ALL_LAYERS)
     fusion = _Fusion.of(layers)
-    lab_matrix = named_matrix(fill_months(layers.quality), fusion.parameters)
+    lab_matrix = named_matrix(layers.quality, fusion.parameters)
     audited = {
         "climate_master": (layers.climate.drop("cuenca"), _audit_climate),
         "hydrology_monthly": (as_published(layers.level), ops.audit_table),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,27 +18,28 @@ from basinframe.sinks import Artifacts
 SLOTS = [f"lab_{number:02d}" for number in range(1, study.TOP_PARAMETERS + 1)]
 
 
-def sampled_months(samples: DataFrame, *, clean_text: bool = True) -> DataFrame:
-    """The monthly ``valor`` of each basin's most sampled parameters, where there is one.
+def study_samples(samples: DataFrame) -> DataFrame:
+    """The study river's results as one basin, whatever basin they are filed under."""
+    return on_study_river(samples).withColumn("cuenca", F.lit(study.BASIN))
 
-    ``slot`` numbers a basin's parameters by name. Without ``clean_text``, results in lab notation
-    such as ``<0,5`` are missing. The samples are read once: row counts travel with the means, and
-    the top parameters are chosen when only months are left.
-    """
-    keys = ["cuenca", PARAMETER]
-    results = ops.filter_present(samples, keys).withColumnRenamed("resultado", "valor")
-    notation = {"measurements" if clean_text else "numbers": ["valor"]}
-    typed = ops.coerce_types(results, times=["fecha"], **notation)
-    months = ops.monthly_mean_of_means(typed, "fecha", "valor", keys, count="rows")
-    top = ops.keep_top_categories(months, PARAMETER, len(SLOTS), ["cuenca"], count="rows")
-    slot = F.dense_rank().over(ops.Series(["cuenca"], [PARAMETER]).window)
-    return ops.filter_present(top, ["fecha", "valor"]).withColumn("slot", slot).drop("rows")
+
+def top_parameters(samples: DataFrame) -> ops.Lookup:
+    """Each basin's most sampled parameters, numbered by name in ``slot``."""
+    top = ops.top_categories(ops.filter_present(samples, ["cuenca"]), PARAMETER, len(SLOTS), ["cuenca"])
+    slot = F.row_number().over(ops.Series(["cuenca"], [PARAMETER]).window)
+    return ops.Lookup(top.select("cuenca", PARAMETER, slot.alias("slot")))
 
 
-def study_sampled_months(samples: DataFrame, *, clean_text: bool = False) -> DataFrame:
-    """``sampled_months`` of the study river, whatever basin its samples are filed under."""
-    river = on_study_river(samples).withColumn("cuenca", F.lit(study.BASIN))
-    return sampled_months(river, clean_text=clean_text)
+def sampled_months(samples: DataFrame, top: ops.Lookup, *, clean_text: bool) -> DataFrame:
+    """The monthly ``valor`` of each basin's top parameters, in the months that have one.
+
+    Without ``clean_text``, results in lab notation such as ``<0,5`` are missing.
+    """
+    results = samples.select("cuenca", PARAMETER, "fecha", F.col("resultado").alias("valor"))
+    chosen = top.join(results, ["cuenca", PARAMETER], "inner")
+    notation = {"measurements" if clean_text else "numbers": ["valor"]}
+    usable = ops.coerce_types(chosen, times=["fecha"], **notation)
+    return ops.monthly_mean_of_means(usable, "fecha", "valor", ["cuenca", "slot"])
 
 
 def fill_months(sampled: DataFrame) -> DataFrame:
@@ -49,7 +50,6 @@ def fill_months(sampled: DataFrame) -> DataFrame:
         ["cuenca", "slot"],
         "fecha",
         interpolate=["valor"],
-        carry=[PARAMETER],
         span=(F.col("first"), F.col("last")),
     )
     return filled.withColumn("fecha", F.last_day("fecha")).drop(*extremes)
@@ -63,18 +63,30 @@ def slot_matrix(filled: DataFrame) -> DataFrame:
     )
 
 
-def named_matrix(filled: DataFrame, parameters: Sequence[str]) -> DataFrame:
-    """One basin's matrix with its parameters as column names."""
-    names = ["fecha (parameter)" if name == "fecha" else name for name in sorted(parameters)]
-    return slot_matrix(filled).select("fecha", *SLOTS[: len(names)]).toDF("fecha", *names)
+def slot_names(top: DataFrame) -> dict[str, str]:
+    """The parameter in each slot, from the top parameters of a single basin."""
+    return {SLOTS[row.slot - 1]: row[PARAMETER] for row in top.collect()}
+
+
+def named_matrix(matrix: DataFrame, parameters: Mapping[str, str]) -> DataFrame:
+    """Some slots of one basin's matrix, with their parameters as column names."""
+    names = ["fecha (parameter)" if name == "fecha" else name for name in parameters.values()]
+    return matrix.select("fecha", *parameters).sortWithinPartitions("fecha").toDF("fecha", *names)
 
 
-def quality_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quality_monthly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, clean_text: bool = False
+) -> DataFrame:
     """Publish and check the study river's gap-free matrix of its ten most sampled parameters."""
-    series = fill_months(study_sampled_months(read_samples(spark, data_dir)))
-    series, found = materialize_measured(series, {"parameters": F.collect_set(PARAMETER)})
-    matrix = named_matrix(series, found["parameters"])
-    width = ops.Rule.equals("parameters", F.lit(len(found["parameters"])), study.TOP_PARAMETERS)
+    samples = study_samples(read_samples(spark, data_dir))
+    top = top_parameters(samples)
+    filled = fill_months(sampled_months(samples, top, clean_text=clean_text))
+    series, found = materialize_measured(
+        top.join(filled, ["cuenca", "slot"]), {"used": F.collect_set(F.struct("slot", PARAMETER))}
+    )
+    parameters = {SLOTS[slot - 1]: name for slot, name in sorted(found["used"])}
+    matrix = named_matrix(slot_matrix(series), parameters)
+    width = ops.Rule.equals("parameters", F.lit(len(parameters)), study.TOP_PARAMETERS)
     out = Artifacts(spark, output_dir)
     out.write("quality_monthly", matrix, rules=[ops.Rule.no_nulls(matrix), width])
     return series.select("fecha", PARAMETER, "valor")
@@ -84,9 +96,11 @@ def basin_quality_monthly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish every basin's gap-free monthly series of its ten most sampled parameters."""
-    series = fill_months(sampled_months(read_samples(spark, data_dir)))
-    published = series.select("cuenca", "fecha", PARAMETER, "valor")
-    return Artifacts(spark, output_dir).publish("basin_quality_monthly", published)
+    samples = read_samples(spark, data_dir)
+    top = top_parameters(samples)
+    filled = fill_months(sampled_months(samples, top, clean_text=True))
+    series = top.join(filled, ["cuenca", "slot"]).select("cuenca", "fecha", PARAMETER, "valor")
+    return Artifacts(spark, output_dir).publish("basin_quality_monthly", series)
 
 
 def period_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,8 +103,7 @@ class MergedTable:
         number = self._current.number + 1
         version = f"version-{number:010d}-{uuid.uuid4().hex[:8]}"
         observation = Observation()
-        # Rebalancing gives a small partition one file and still splits a large one over tasks.
-        placed = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        placed = rows.withColumn("part", self._partition)
         placed = placed.observe(observation, F.collect_set("part").alias("parts"))
         placed.write.partitionBy("part").parquet(f"{self._path}/{version}")
 

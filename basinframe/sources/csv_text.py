@@ -80,9 +80,10 @@ def read_csv_records(files: DataFrame, content: str, headers: Mapping[str, str])
         position = F.col("_positions")[name].cast("int")
         return F.nullif(_unquoted(F.get(fields, position - 1)), F.lit("")).alias(name)
 
-    return split.withColumn("_fields", _fields(F.col("_record"))).select(
+    decoded = split.withColumn("_fields", _fields(F.col("_record"))).select(
         *fn.columns(name for name in files.columns if name != content),
         (F.col("_index") + 1).alias("record_no"),
         *map(field, headers),
         problem.alias("problem"),
     )
+    return decoded.where(F.col("record_no").isNotNull() | F.col("problem").isNotNull())

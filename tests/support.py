@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -90,3 +92,9 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     expected = run_sql(data_dir, load_sql(name))
     assert result.columns == expected.column_names
     assert_rows(result, expected)
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
