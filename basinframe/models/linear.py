@@ -18,8 +18,13 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
 def fit_regression(
     samples: DataFrame, features: Sequence[str], label: str, *, ridge: float
 ) -> PipelineModel:
-    """Ridge regression through the normal equations, in one pass. It adds ``prediction``."""
-    regression = LinearRegression(labelCol=label, regParam=ridge, solver="normal")
+    """Ridge regression through the normal equations, in one pass. It adds ``prediction``.
+
+    The penalty applies in the features' own units, so those that vary little are held back most.
+    """
+    regression = LinearRegression(
+        labelCol=label, regParam=ridge, standardization=False, solver="normal"
+    )
     return Pipeline(stages=[_assembler(features), regression]).fit(samples)
 
 

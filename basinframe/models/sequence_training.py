@@ -44,7 +44,10 @@ class Schedule:
 
 @dataclass(frozen=True)
 class TrainedLstm:
-    """Final weights, and each epoch's mean squared errors, epoch 0 being before any training."""
+    """Final weights, and each epoch's mean squared errors, epoch 0 being before any training.
+
+    The history is empty if there was nothing to train on.
+    """
 
     network: Lstm
     weights: np.ndarray
@@ -77,6 +80,8 @@ def train_lstm(
         rate = schedule.learning_rate * schedule.rate_decay**epoch * (epoch < schedule.epochs)
         work = partial(_pass_over_shard, network, weights, rate, schedule.batch_size)
         means = _weighted_means(sharded.mapInArrow(work, "name string, values array<float>, n long"))
+        if "train" not in means:
+            break
         losses = {f"{side}_loss": means.get(side, [None])[0] for side in _SIDES}
         history.append({"epoch": epoch, **losses})
         weights = np.array(means.get("weights", weights), dtype=np.float32)

@@ -55,22 +55,24 @@ def _in_metres() -> Column:
 def level_samples(history: DataFrame, index: DataFrame) -> tuple[DataFrame, list[str]]:
     """A sample per basin and month with an observed level, and the names of its features.
 
-    These are the level, rain and ocean index of the twelve months before, and the level that is
-    usual for this and the last calendar month. A missing month counts as a usual one.
+    These are the level and rain of the twelve months before, last month's ocean index, and the
+    level that is usual for this and the last calendar month. A missing month counts as a usual one.
     """
-    measures, season = [LEVEL, RAIN, INDEX], [*_BASIN, "month_of_year"]
     calendar = ops.complete_periods(history, _BASIN, "fecha")
-    scores = _standardised(ops.enrich_monthly_mean(calendar, "fecha", index, "fecha", [INDEX]), measures)
+    with_index = ops.enrich_monthly_mean(calendar, "fecha", index, "fecha", [INDEX])
+    scores = _standardised(with_index, [LEVEL, RAIN, INDEX]).withColumn("season", F.month("fecha"))
     usual = {"usual_level": F.avg(F.when(_is_training(), F.col(LEVEL)))}
-    seasonal = ops.with_group_stats(
-        scores.withColumn("month_of_year", F.month("fecha")), season, usual, bounded=True
-    )
+    seasonal = ops.with_group_stats(scores, [*_BASIN, "season"], usual, bounded=True)
 
     past = ops.Series(_BASIN, ["fecha"]).window
-    inputs = {LEVEL: F.coalesce(LEVEL, "usual_level"), RAIN: F.col(RAIN), INDEX: F.col(INDEX)}
-    features = {"usual_now": F.col("usual_level"), "usual_before": F.lag("usual_level").over(past)}
+    features = {
+        "usual_now": F.col("usual_level"),
+        "usual_before": F.lag("usual_level").over(past),
+        "index_before": F.lag(INDEX).over(past),
+    }
     for back in range(1, study.LOOK_BACK + 1):
-        features.update({f"{name}_{back}": F.lag(x, back).over(past) for name, x in inputs.items()})
+        features[f"level_{back}"] = F.lag(F.coalesce(LEVEL, "usual_level"), back).over(past)
+        features[f"rain_{back}"] = F.lag(RAIN, back).over(past)
     samples = seasonal.withColumns(features).fillna(0.0, list(features))
     return ops.filter_present(samples, [LEVEL]), list(features)
 
@@ -84,7 +86,7 @@ def level_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     training, later = samples.where(_is_training()), samples.where(~_is_training())
 
     statistics = [name for name in samples.columns if name.endswith(("_mean", "_sigma"))]
-    scaling = training.select(*_BASIN, *statistics, "month_of_year", "usual_level").distinct()
+    scaling = training.select(*_BASIN, *statistics, "season", "usual_level").distinct()
     scored, _ = concurrently(
         spark,
         lambda: regress(out, "level_model", training, later, features, LEVEL, ridge=_RIDGE),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basinframe import operators as ops
 from basinframe import study
@@ -14,14 +16,18 @@ from basinframe.models import Lstm, Schedule, train_lstm
 from basinframe.plans.hydrology.monthly import SCALED_LEVEL
 from basinframe.plans.master.all_basins import read_matrix
 from basinframe.plans.master.matrix import BASIN, COLUMNS
-from basinframe.runtime import concurrently, materialize_measured
+from basinframe.runtime import concurrently, empty_table, materialize_measured
 from basinframe.sinks import Artifacts
 
+log = logging.getLogger("basinframe")
+
 HIDDEN_UNITS = 16
 # Every variable but the target. A basin's lab parameters take their slots in the order of their
 # names, and a variable that a basin lacks is 0.
 INPUTS = [name for name in COLUMNS if name != SCALED_LEVEL]
 
+_HISTORY = "epoch int, train_loss double, validation_loss double, persistence_loss double"
+
 
 def level_sequences(matrix: DataFrame) -> DataFrame:
     """Flat twelve-month sequences with their ``label``, ``side`` and the ``last_level`` in them."""
@@ -51,6 +57,9 @@ def lstm_level_training(
     )
     samples = level_sequences(matrix)
     trained = train_lstm(samples, size["months"], Lstm(len(INPUTS), HIDDEN_UNITS), schedule)
+    if not trained.history:
+        log.warning("No basin has a training sequence, so no network is stored")
+        return empty_table(spark, StructType.fromDDL(_HISTORY))
 
     forecast = samples.where(F.col("side") == "validation").select(
         *BASIN, "fecha", "label", "last_level", trained.predict(F.col("sequence")).alias("predicted")
@@ -62,8 +71,6 @@ def lstm_level_training(
         lambda: out.write("lstm_validation_forecast", forecast, metrics=persistence),
         lambda: out.write("lstm_weights", spark.createDataFrame(pa.Table.from_pylist([model]))),
     )
-    losses = spark.createDataFrame(
-        pa.Table.from_pylist(trained.history), "epoch int, train_loss double, validation_loss double"
-    )
-    baseline = F.lit(scores["persistence_loss"]).cast("double")
-    return out.publish("lstm_loss_history", losses.withColumn("persistence_loss", baseline).coalesce(1))
+    epochs = [{**losses, "persistence_loss": scores["persistence_loss"]} for losses in trained.history]
+    history = spark.createDataFrame(pa.Table.from_pylist(epochs), _HISTORY)
+    return out.publish("lstm_loss_history", history.coalesce(1))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basinframe import functions as fn
 from basinframe import operators as ops
 from basinframe import study
 from basinframe.models import fit_classifier
@@ -36,7 +35,8 @@ def _is_training() -> Column:
 
 
 def _on_scale(risk: Column) -> Column:
-    return F.when(risk < LOWEST_RISK, LOWEST_RISK).when(risk > HIGHEST_RISK, HIGHEST_RISK).otherwise(risk)
+    too_low, too_high = risk < LOWEST_RISK, risk > HIGHEST_RISK
+    return F.when(too_low, LOWEST_RISK).when(too_high, HIGHEST_RISK).otherwise(risk)
 
 
 def _track_record(value: Column) -> dict[str, Column]:
@@ -50,34 +50,38 @@ def _track_record(value: Column) -> dict[str, Column]:
     }
 
 
-def risk_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn yearly risk from its history and last year's tap chemistry; score it on later years."""
-    out = Artifacts(spark, output_dir)
+def risk_samples(risk: DataFrame, taps: DataFrame) -> DataFrame:
+    """A sample per municipality and year with a risk, a track record and last year's chemistry."""
     known = F.when(_is_training(), F.col(RISK))
     past = {"baseline": F.avg(known), "training_years": F.count(known)}
-    years = yearly_risk(read_risk(spark, data_dir)).withColumns(_track_record(F.col(RISK)))
+    years = yearly_risk(risk).withColumns(_track_record(F.col(RISK)))
     years = ops.with_group_stats(years, [MUNICIPALITY], past, bounded=True)
     years = ops.filter_present(years, ["usual_risk"]).withColumn("year_before", F.col(YEAR) - 1)
+    return with_chemistry(years, taps, "year_before")
+
+
+def risk_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn yearly risk from its history and last year's tap chemistry; score it on later years."""
+    out = Artifacts(spark, output_dir)
     samples, typical = materialize_measured(
-        with_chemistry(years, read_table(spark, data_dir, "tap_samples"), "year_before"),
-        {name: F.coalesce(fn.mean(F.when(_is_training(), F.col(name))), F.lit(0.0)) for name in CHEMISTRY},
+        risk_samples(read_risk(spark, data_dir), read_table(spark, data_dir, "tap_samples")),
+        {name: F.avg(F.when(_is_training(), F.col(name))) for name in CHEMISTRY},
     )
-    out.report("risk_model_defaults", typical)
+    out.report("risk_model_typical_chemistry", typical)
 
     usual = F.col("usual_risk")
-    departures = {f"{name}_departure": F.col(name) - usual for name in (RISK, "last_risk", "recent_risk")}
-    label, *features = departures
-    samples = samples.fillna(typical).withColumns(departures)
-    later = samples.where(~_is_training() & (F.col("training_years") >= MIN_TRAINING_YEARS))
+    features = {f"{name}_departure": F.col(name) - usual for name in ("last_risk", "recent_risk")}
+    # Chemistry has one value a year, so a handful of years is all the evidence there is for it.
+    # Bounded to (-1, 1), it cannot outweigh the penalty even if one year's mean is absurd.
+    for name in CHEMISTRY:
+        features[f"{name}_departure"] = F.coalesce(F.tanh(F.col(name) - typical[name]), F.lit(0.0))
+    samples = samples.withColumns({**features, "departure": F.col(RISK) - usual})
     training = samples.where(_is_training())
-    scored = regress(out, "risk_model", training, later, [*features, *CHEMISTRY], label, ridge=0.1)
-    forecast = scored.select(
-        MUNICIPALITY,
-        YEAR,
-        F.col(RISK).alias("actual"),
-        "baseline",
-        repeatable(_on_scale(usual + F.col("prediction"))),
-    )
+    later = samples.where(~_is_training() & (F.col("training_years") >= MIN_TRAINING_YEARS))
+    scored = regress(out, "risk_model", training, later, list(features), "departure", ridge=10.0)
+
+    predicted = repeatable(_on_scale(usual + F.col("prediction")))
+    forecast = scored.select(MUNICIPALITY, YEAR, F.col(RISK).alias("actual"), "baseline", predicted)
     return out.publish("risk_forecast", forecast, metrics=validation_errors())
 
 

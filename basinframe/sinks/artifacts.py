@@ -21,6 +21,7 @@ from basinframe.runtime import materialize, session_settings, shared_folder
 from basinframe.sinks.merged_table import MergedTable
 from basinframe.sinks.storage import Folder
 from basinframe.sources.csv_text import CSV_DIALECT, read_csv
+from basinframe.sources.files import literal_path
 
 log = logging.getLogger("basinframe")
 
@@ -86,10 +87,11 @@ class Artifacts:
         self, name: str, schema: StructType | None = None, file_format: FileFormat = "parquet"
     ) -> DataFrame:
         """Read an artifact back."""
+        path = literal_path(self.path(name))
         if file_format == "csv":
-            return read_csv(self.spark, self.path(name), schema, lineSep="\n")
+            return read_csv(self.spark, path, schema, lineSep="\n")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(path)
 
     def publish(self, name: str, df: DataFrame, **options: Any) -> DataFrame:
         """``write`` a table and return the written rows, so that they are not computed again."""

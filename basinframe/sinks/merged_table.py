@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from basinframe.runtime import empty_table, materialize_measured
 from basinframe.sinks.storage import Folder
+from basinframe.sources.files import literal_path
 
 # Takes the stored rows of the touched partitions and the changes; returns those partitions' rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -97,7 +98,7 @@ class MergedTable:
         paths = [f"{self._path}/{versions[part]}/part={part}" for part in parts if part in versions]
         if not paths:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*map(literal_path, paths))
 
     def _commit(self, rows: DataFrame, replaced: Sequence[str], progress: int | str | None) -> None:
         number = self._current.number + 1

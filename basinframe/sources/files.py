@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is written, not as a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
+
+
 def read_binary_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The path (``archivo``) and bytes (``contenido``) of every matching file under ``path``."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)

@@ -6,10 +6,10 @@ are text here and get their types from the jobs that use them.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from basinframe.sources.files import literal_path
+
 SCHEMAS = {
     "basins": """
         cuenca string, lat_min double, lat_max double, lon_min double, lon_max double,
@@ -42,14 +42,13 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table, be it one Parquet file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read a raw table as a stream of the files that land in it."""
-    # A stream takes a folder or a pattern. As a pattern, the path may also be a single file.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    # A stream takes a folder or a pattern. As a pattern, the path may also be a single file.
+    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from basinframe.plans import climate, context, hydrology, inventory, master, quality, risk
+from basinframe.plans import climate, hydrology, inventory, master, quality, risk
 from tests.support import assert_rows, raw_tables, report, rows_of
 from tests.workbook_files import workbook
 
