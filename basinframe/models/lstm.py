@@ -9,6 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# About this many samples' activations fit in a processor's cache.
+_CACHED_SAMPLES = 512
+
 
 @dataclass(frozen=True)
 class Lstm:
@@ -27,9 +30,12 @@ class Lstm:
         return weights
 
     def predict(self, weights: np.ndarray, sequences: np.ndarray) -> np.ndarray:
-        return self._forward(weights, sequences)[0]
+        blocks = np.array_split(sequences, len(sequences) // _CACHED_SAMPLES + 1)
+        return np.concatenate([self._forward(weights, block)[0] for block in blocks])
 
-    def gradient(self, weights: np.ndarray, sequences: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, sequences: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the mean squared error, by backpropagation through time."""
         gates, output = self._unpack(weights)
         predictions, state, trace = self._forward(weights, sequences)

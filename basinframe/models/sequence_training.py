@@ -11,7 +11,7 @@ is ``train`` or ``validation``.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,13 +27,16 @@ from basinframe.runtime import materialize, parallelism
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 _MOMENTUM, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 _SIDES = ("train", "validation")
+_VECTOR = "name string, values array<float>, n long"
 
 
 @dataclass(frozen=True)
 class Schedule:
     """How long and how fast to train."""
 
-    epochs: int = 8
+    epochs: int = 12
+    # Training ends early once an epoch changes the training loss by less than this share.
+    min_improvement: float = 0.02
     batch_size: int = 64
     learning_rate: float = 0.01
     rate_decay: float = 0.8
@@ -41,6 +44,9 @@ class Schedule:
     min_shard_samples: int = 2_000
     seed: int = 0
 
+    def has_converged(self, losses: Sequence[float]) -> bool:
+        return len(losses) > 1 and math.isclose(*losses[-2:], rel_tol=self.min_improvement)
+
 
 @dataclass(frozen=True)
 class TrainedLstm:
@@ -79,11 +85,13 @@ def train_lstm(
         # A pass scores the weights it starts from, so the last one has nothing left to learn.
         rate = schedule.learning_rate * schedule.rate_decay**epoch * (epoch < schedule.epochs)
         work = partial(_pass_over_shard, network, weights, rate, schedule.batch_size)
-        means = _weighted_means(sharded.mapInArrow(work, "name string, values array<float>, n long"))
+        means = _weighted_means(sharded.mapInArrow(work, _VECTOR))
         if "train" not in means:
             break
         losses = {f"{side}_loss": means.get(side, [None])[0] for side in _SIDES}
         history.append({"epoch": epoch, **losses})
+        if schedule.has_converged([entry["train_loss"] for entry in history]):
+            break
         weights = np.array(means.get("weights", weights), dtype=np.float32)
     return TrainedLstm(network, weights, history)
 
@@ -120,7 +128,8 @@ def _pass_over_shard(
                 trained_on += len(part)
                 for first in range(0, len(part), batch_size):
                     batch = slice(first, first + batch_size)
-                    optimiser.step(network.gradient(optimiser.weights, sequences[batch], labels[batch]))
+                    gradient = network.gradient(optimiser.weights, sequences[batch], labels[batch])
+                    optimiser.step(gradient)
     if trained_on:
         yield _vector("weights", optimiser.weights, trained_on)
 

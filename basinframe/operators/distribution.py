@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
-from basinframe.operators.ordering import POSITION, Series, Walk
+from basinframe.operators.ordering import POSITION, Overall, Series, Walk
 from basinframe.operators.reshape import melt
 from basinframe.runtime import materialize
 
@@ -30,8 +30,9 @@ def _ranked_histogram(df: DataFrame, measure: str, keys: Sequence[str]) -> DataF
         .groupBy(*fn.columns(keys), value)
         .agg(F.count(value).alias("_count"))
     )
-    walk = Walk(weight=count, totals={"_n": count, "_sum": value * count})
-    return walk.along(histogram, Series(keys, ["_value"]).split_long(histogram))
+    totals = {"_n": Overall("sum", count), "_sum": Overall("sum", value * count)}
+    series = Series(keys, ["_value"]).split_long(histogram)
+    return Walk(overall=totals, weight=count).along(histogram, series)
 
 
 def _quantile(p: float) -> Column:

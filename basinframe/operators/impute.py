@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -81,21 +81,16 @@ def impute_nearest(
     ``df`` has one row per key and period, so the calendar bounds a series' donors, and no
     predictor is null. Distances are compared at nine decimals, and ties go to the earlier period.
     """
-    value = fn.finite(fn.column(measure))
-    point = F.array(*fn.columns(predictors)).alias("point")
-    donor = F.struct(point, fn.column(period).alias("period"), value.alias("value"))
-    donors = {"_donors": F.collect_list(F.when(value.isNotNull(), donor))}
 
-    def by_distance(other: Column) -> Column:
-        gaps = [own - other["point"][index] for index, own in enumerate(fn.columns(predictors))]
-        distance = F.rint(sum(gap * gap for gap in gaps) * 1e9)
-        return F.struct(distance, other["period"], other["value"].alias("value"))
+    def fill(values: np.ndarray) -> np.ndarray:
+        is_gap = np.isnan(values[:, -1])
+        donors = values[~is_gap]
+        for row in np.flatnonzero(is_gap) if len(donors) else ():
+            distances = ((donors[:, :-1] - values[row, :-1]) ** 2).sum(axis=1).round(9)
+            values[row, -1] = donors[distances.argsort(kind="stable")[:neighbours], -1].mean()
+        return values
 
-    nearest = F.slice(F.sort_array(F.transform("_donors", by_distance)), 1, neighbours)
-    total = F.aggregate(nearest, F.lit(0.0), lambda so_far, other: so_far + other["value"])
-    estimate = F.try_divide(total, F.least(F.size("_donors"), F.lit(neighbours)))
-    with_donors = with_group_stats(df, keys, donors, bounded=True)
-    return with_donors.withColumn(measure, F.coalesce(value, estimate)).drop("_donors")
+    return _fill_each_series(df, keys, period, [*predictors, measure], fill)
 
 
 def impute_chained(
@@ -112,23 +107,39 @@ def impute_chained(
     and period, and no predictor is null. A series is thus small, so all sweeps over it run in one
     task, and the whole job needs a single shuffle.
     """
-    names = [*predictors, *measures]
 
-    def fill(series: pa.Table) -> pa.Table:
-        series = series.sort_by(period)
-        usable = [name for name in names if series[name].null_count < len(series)]
-        values = np.stack([series[name].to_numpy() for name in usable], axis=1)
+    def fill(values: np.ndarray) -> np.ndarray:
         gaps = np.isnan(values)
-        values = np.where(gaps, np.nanmean(values, axis=0), values)
+        usable = np.flatnonzero(~gaps.all(axis=0))
+        for column in usable:
+            values[gaps[:, column], column] = np.nanmean(values[:, column])
         for _ in range(sweeps):
-            for target in np.flatnonzero(gaps.any(axis=0)):
-                gap = gaps[:, target]
-                others = np.delete(values, target, axis=1)
+            for target in usable[gaps[:, usable].any(axis=0)]:
+                gap, others = gaps[:, target], values[:, usable[usable != target]]
                 values[gap, target] = _least_squares(others, values[:, target], ~gap)[gap]
-        return pa.table(dict(zip(series.column_names, series.columns)) | dict(zip(usable, values.T)))
+        return values
+
+    return _fill_each_series(df, keys, period, [*predictors, *measures], fill)
+
+
+def _fill_each_series(
+    df: DataFrame,
+    keys: Sequence[str],
+    period: str,
+    names: Sequence[str],
+    fill: Callable[[np.ndarray], np.ndarray],
+) -> DataFrame:
+    """Pass the named columns of each series through ``fill``, in time order, with NaN for gaps."""
+
+    def fill_series(series: pa.Table) -> pa.Table:
+        columns = dict(zip(series.column_names, series.sort_by(period).columns))
+        filled = fill(np.stack([columns[name].to_numpy() for name in names], axis=1))
+        for name, values in zip(names, filled.T):
+            columns[name] = pa.array(values, from_pandas=True)
+        return pa.table(columns)
 
     spread = with_finite(df, names).repartition(parallelism(df.sparkSession), *fn.columns(keys))
-    return spread.groupBy(*fn.columns(keys)).applyInArrow(fill, spread.schema)
+    return spread.groupBy(*fn.columns(keys)).applyInArrow(fill_series, spread.schema)
 
 
 def _least_squares(predictors: np.ndarray, target: np.ndarray, known: np.ndarray) -> np.ndarray:

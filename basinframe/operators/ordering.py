@@ -20,7 +20,7 @@ from basinframe.operators.skew import HeavyKeys, heavy_keys
 from basinframe.runtime import materialize, parallelism
 
 POSITION = "_position"
-_BLOCKS_PER_TASK = 2
+_BLOCK = ["_series", "_block"]
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Series:
 
 @dataclass(frozen=True)
 class Nearest:
-    """The closest earlier or later non-null ``value`` of a series, or with ``position`` its place."""
+    """The closest earlier or later non-null ``value`` or, with ``position``, its place."""
 
     side: Literal["before", "after"]
     value: Column
@@ -61,11 +61,13 @@ class Nearest:
         return F.when(self.value.isNotNull(), F.col(POSITION)) if self.position else self.value
 
     def find(self, source: Column, window: WindowSpec) -> Column:
-        # Lag and lead that ignore nulls take one sort and linear time for both sides, whereas a
-        # frame that ends at the last row is scanned again for every row.
+        if self.side == "before":
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            return F.last(source, ignorenulls=True).over(earlier)
+        # A lead that ignores nulls takes linear time and no second sort, whereas a frame that ends
+        # at the last row is scanned again for every row.
         one_step_ignoring_nulls = (F.lit(1), F.lit(None), F.lit(True))
-        function = "lag" if self.side == "before" else "lead"
-        return F.call_function(function, source, *one_step_ignoring_nulls).over(window)
+        return F.call_function("lead", source, *one_step_ignoring_nulls).over(window)
 
     def at_edge(self) -> Column:
         """Aggregate: what a block offers to the blocks that look at it from this side."""
@@ -77,16 +79,27 @@ class Nearest:
         return found + F.col("_offset") if self.position else found
 
 
+@dataclass(frozen=True)
+class Overall:
+    """The sum of ``value`` over the whole series, or its first one that is not null."""
+
+    kind: Literal["sum", "first"]
+    value: Column
+
+    def find(self, source: Column, window: WindowSpec) -> Column:
+        found = F.sum(source) if self.kind == "sum" else F.first(source, ignorenulls=True)
+        return found.over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
 @dataclass(frozen=True)
 class Walk:
     """What to find out for each row of a series. The mappings name their output columns.
 
     ``POSITION`` is always added: the row number from 1, or the running sum of ``weight``.
-    ``totals`` are summed over the whole series.
     """
 
     nearest: Mapping[str, Nearest] = field(default_factory=dict)
-    totals: Mapping[str, Column] = field(default_factory=dict)
+    overall: Mapping[str, Overall] = field(default_factory=dict)
     weight: Column | None = None
 
     def along(self, df: DataFrame, series: Series) -> DataFrame:
@@ -103,47 +116,39 @@ class Walk:
         else:
             position = F.sum(self.weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
         found = {name: near.find(near.source, window) for name, near in self.nearest.items()}
-        totals = {name: _total(value, window) for name, value in self.totals.items()}
-        return df.withColumn(POSITION, position.cast("long")).withColumns({**found, **totals})
+        found |= {name: whole.find(whole.value, window) for name, whole in self.overall.items()}
+        return df.withColumn(POSITION, position.cast("long")).withColumns(found)
 
     def _across_blocks(self, df: DataFrame, series: Series) -> DataFrame:
-        block_window = Series(["_block"], series.order).window
-        blocks = materialize(self._within(_cut(df, series), block_window))
+        blocks = materialize(self._within(_cut(df, series), Series(_BLOCK, series.order).window))
         carried = F.col("_carried")
-        stitched = {name: carried[name] for name in self.totals}
+        stitched = {name: carried[name] for name in self.overall}
         stitched[POSITION] = F.col(POSITION) + F.col("_offset")
         for name, near in self.nearest.items():
             stitched[name] = F.coalesce(near.in_series(F.col(name)), carried[name])
-        joined = blocks.join(F.broadcast(self._carries(blocks)), "_block")
-        return joined.withColumns(stitched).drop("_block", "_offset", "_carried")
+        joined = blocks.join(F.broadcast(self._carries(blocks)), _BLOCK)
+        return joined.withColumns(stitched).drop(*_BLOCK, "_offset", "_carried")
 
     def _carries(self, blocks: DataFrame) -> DataFrame:
         """What each block needs from the others: a few rows per task, whatever the data size."""
-        edges = blocks.groupBy("_block").agg(
+        edges = blocks.groupBy(*_BLOCK).agg(
             F.max(POSITION).alias("_length"),
             *[near.at_edge().alias(name) for name, near in self.nearest.items()],
-            *[F.sum(value).alias(name) for name, value in self.totals.items()],
+            *[F.any_value(name).alias(name) for name in self.overall],
         )
-        window = Window.partitionBy("_block.series").orderBy("_block.number")
-        carried = {name: _total(F.col(name), window) for name in self.totals}
+        window = Window.partitionBy("_series").orderBy("_block")
+        carried = {name: whole.find(F.col(name), window) for name, whole in self.overall.items()}
         for name, near in self.nearest.items():
             carried[name] = near.find(near.in_series(F.col(name)), window)
         placed = edges.withColumn("_offset", F.sum("_length").over(window) - F.col("_length"))
-        return placed.select("_block", "_offset", F.struct(*fn.named(carried)).alias("_carried"))
-
-
-def _total(value: Column, window: WindowSpec) -> Column:
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.sum(value).over(whole)
+        return placed.select(*_BLOCK, "_offset", F.struct(*fn.named(carried)).alias("_carried"))
 
 
 def _cut(df: DataFrame, series: Series) -> DataFrame:
-    """Label rows with the range of their series that they fall in."""
+    """Label rows with the range of their series that they fall in, and give each range a task."""
     # The id lets a cut fall among identical rows. Storing it first keeps it stable on retries.
     numbered = materialize(df.withColumn("_id", F.monotonically_increasing_id()))
-    keys = fn.columns(series.keys)
-    count = _BLOCKS_PER_TASK * parallelism(df.sparkSession)
-    block = F.struct(F.struct(*keys).alias("series"), F.spark_partition_id().alias("number"))
-    ranges = numbered.repartitionByRange(count, *keys, *series.sort_order, "_id")
-    # With a fixed count, blocks that compress well are not coalesced into one task again.
-    return ranges.withColumn("_block", block).drop("_id").repartition(count, "_block")
+    keys, tasks = fn.columns(series.keys), parallelism(df.sparkSession)
+    ranges = numbered.repartitionByRange(tasks, *keys, *series.sort_order, "_id").drop("_id")
+    labelled = ranges.withColumns({"_series": F.struct(*keys), "_block": F.spark_partition_id()})
+    return labelled.repartitionById(tasks, "_block")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ from basinframe.operators.conform import with_finite
 from basinframe.operators.distribution import exact_quantiles
 from basinframe.operators.skew import lookup, with_group_stats
 
+# Spelled out for more columns than this, scaling generates a method too long for the JVM to
+# compile, and runs several times slower than a loop over the columns.
+_WIDEST_UNROLLED = 12
+
 
 def _sample(name: str, fit_on: Column | None) -> Column:
     return fn.column(name) if fit_on is None else F.when(fit_on, fn.column(name))
@@ -28,9 +33,13 @@ def _limits(measures: Sequence[str], fit_on: Column | None = None) -> dict[str,
 
 
 def _scaled(with_limits: DataFrame, measures: Sequence[str]) -> DataFrame:
-    limits = {name: (f"_min_{name}", f"_max_{name}") for name in measures}
-    scaled = {name: fn.unit_scale(*fn.columns([name, *pair])) for name, pair in limits.items()}
-    return with_limits.withColumns(scaled).drop(*[end for pair in limits.values() for end in pair])
+    cells = [fn.columns([name, f"_min_{name}", f"_max_{name}"]) for name in measures]
+    if len(measures) <= _WIDEST_UNROLLED:
+        return with_limits.withColumns(dict(zip(measures, starmap(fn.unit_scale, cells))))
+    triples = F.array(*starmap(F.array, cells))
+    looped = F.transform(triples, lambda cell: fn.unit_scale(cell[0], cell[1], cell[2]))
+    scaled = {name: F.col("_scaled")[index] for index, name in enumerate(measures)}
+    return with_limits.withColumn("_scaled", looped).withColumns(scaled)
 
 
 def fit_minmax(df: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +81,7 @@ def minmax_scale(
         raise ValueError(f"nulls must be 'zero' or 'keep', not {nulls!r}")
     cleaned = with_finite(df, measures, 0.0 if nulls == "zero" else None)
     fitted = with_group_stats(cleaned, keys, _limits(measures, fit_on), bounded=bounded)
-    return _scaled(fitted, measures)
+    return _scaled(fitted, measures).select(*fn.columns(df.columns))
 
 
 def scale_numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

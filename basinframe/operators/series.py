@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basinframe import functions as fn
 from basinframe.operators.conform import with_finite
-from basinframe.operators.ordering import POSITION, Nearest, Series, Walk
+from basinframe.operators.ordering import POSITION, Nearest, Overall, Series, Walk
 
 
 def add_lags(
@@ -58,25 +58,25 @@ def interpolate_linear(df: DataFrame, series: Series, measures: Sequence[str]) -
         on_line = y0 + (y1 - y0) * ((F.col(POSITION) - x0) / (x1 - x0))
         filled[name] = F.coalesce(value, on_line, y0, y1)
         nearest.update(ends)
-    return _fill_gaps(df, series, nearest, filled)
+    return _fill_gaps(df, series, Walk(nearest), filled)
 
 
 def fill_forward_backward(df: DataFrame, series: Series, measures: Sequence[str]) -> DataFrame:
     """Carry the last value forward without limit, then fill leading gaps from the first one."""
-    nearest, filled = {}, {}
+    latest, first, filled = {}, {}, {}
     for index, name in enumerate(measures):
         value = fn.column(name)
-        sides = {f"_{side}_{index}": Nearest(side, value) for side in ("before", "after")}
-        filled[name] = F.coalesce(value, *sides)
-        nearest.update(sides)
-    return _fill_gaps(df, series, nearest, filled)
+        latest[f"_latest{index}"] = Nearest("before", value)
+        first[f"_first{index}"] = Overall("first", value)
+        filled[name] = F.coalesce(value, f"_latest{index}", f"_first{index}")
+    return _fill_gaps(df, series, Walk(latest, first), filled)
 
 
 def _fill_gaps(
-    df: DataFrame, series: Series, nearest: Mapping[str, Nearest], filled: Mapping[str, Column]
+    df: DataFrame, series: Series, walk: Walk, filled: Mapping[str, Column]
 ) -> DataFrame:
-    walked = Walk(nearest).along(with_finite(df, list(filled)), series)
-    return walked.withColumns(filled).drop(POSITION, *nearest)
+    walked = walk.along(with_finite(df, list(filled)), series)
+    return walked.withColumns(filled).drop(POSITION, *walk.nearest, *walk.overall)
 
 
 def assign_calendar(

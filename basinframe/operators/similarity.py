@@ -17,7 +17,12 @@ from pyspark.sql.types import StructType
 
 from basinframe import functions as fn
 from basinframe.operators.components import connected_components
-from basinframe.operators.correlation import compare_tiles, correlate, pack_series, series_points
+from basinframe.operators.correlation import (
+    compare_tiles,
+    correlate_pairs,
+    pack_series,
+    series_points,
+)
 from basinframe.operators.skew import lookup, with_group_stats
 from basinframe.operators.tiles import (
     TILE_SIZE,
@@ -124,7 +129,7 @@ def near_identical_series(
     )
     proposals = member_pairs(tiles_within_groups(buckets)).select("a", "b")
     proposals = proposals.repartition(parallelism(df.sparkSession), "a", "b").distinct()
-    alike = _correlate_pairs(proposals, shapes).where(likeness.holds(F.col("n"), F.col("r")))
+    alike = correlate_pairs(proposals, shapes).where(likeness.holds(F.col("n"), F.col("r")))
 
     owners = series.select(
         F.col("digest").alias("group"), F.struct("id", length.alias("n")).alias("member")
@@ -137,13 +142,6 @@ def near_identical_series(
     return member_pairs(meetings).select(*_pair_columns(keys), "n", "r")
 
 
-def _correlate_pairs(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
-    points = shapes.select("id", F.map_from_arrays("months", "values"))
-    both = pairs.join(points.toDF("a", "xs"), "a").join(points.toDF("b", "ys"), "b")
-    aligned = F.map_zip_with("xs", "ys", lambda _, x, y: F.struct(x.alias("x"), y.alias("y")))
-    return correlate(both.select("a", "b", F.inline(F.map_values(aligned))), "x", "y", ["a", "b"])
-
-
 @dataclass(frozen=True)
 class _SignHash:
     """Random-hyperplane hashing (Charikar, 2002) of each fixed stretch of months of a series.

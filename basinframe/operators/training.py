@@ -23,16 +23,10 @@ def sliding_windows(
     """
     if look_back < 1:
         raise ValueError("look_back must be at least 1")
-    window = Series(keys, [period]).window
-    past = F.array(*[F.lag("_step", back).over(window) for back in range(look_back, 0, -1)])
-    return (
-        df.withColumn("_step", step)
-        .withColumns(
-            {"features": past, "label": fn.column(target), "_row": F.row_number().over(window)}
-        )
-        .where(F.col("_row") > look_back)
-        .drop("_step", "_row")
-    )
+    past = Series(keys, [period]).window.rowsBetween(-look_back, -1)
+    sample = {"features": F.collect_list("_step").over(past), "label": fn.column(target)}
+    samples = df.withColumn("_step", step).withColumns(sample).drop("_step")
+    return samples.where(F.size("features") == look_back)
 
 
 def train_validation_split(

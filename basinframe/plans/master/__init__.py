@@ -5,7 +5,7 @@ from basinframe.plans.master.all_basins import (
     feature_correlation_matrix,
     sliding_windows,
 )
-from basinframe.plans.master.layers import fusion_gap_profile, quality_gate
+from basinframe.plans.master.checks import fusion_gap_profile, quality_gate
 from basinframe.plans.master.study_basin import (
     master_enrichment,
     master_fusion,

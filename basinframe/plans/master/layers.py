@@ -1,30 +1,26 @@
-"""The climate, level and quality layers of a master, and their checks before they are merged."""
+"""Reduce the raw sources to the monthly layers that a master is made of."""
 
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinframe import functions as fn
 from basinframe import operators as ops
 from basinframe import study
 from basinframe.plans.climate import panel as climate
 from basinframe.plans.context.ocean_index import read_study_index
 from basinframe.plans.context.reservoirs import CODE, basin_volumes, monthly_volumes, read_volumes
 from basinframe.plans.hydrology import monthly as hydrology
-from basinframe.plans.hydrology.readings import LEVEL, read_levels
+from basinframe.plans.hydrology.readings import read_levels
 from basinframe.plans.quality import monthly as quality
 from basinframe.plans.quality.samples import read_samples
 from basinframe.runtime import concurrently, materialize
 from basinframe.sources import read_table
 
-MERGED_LAYERS = ("climate", "level", "quality")
-ALL_LAYERS = (*MERGED_LAYERS, "index", "storage")
-
 
 @dataclass(frozen=True)
 class Layers:
@@ -35,7 +31,7 @@ class Layers:
     """
 
     basins: DataFrame
-    nodes: DataFrame
+    panel: DataFrame
     climate: DataFrame
     level: DataFrame
     quality: DataFrame
@@ -56,27 +52,27 @@ class Inputs:
     index: DataFrame
     storage: DataFrame
 
-    def layers(self, *, store: Collection[str] = ()) -> Layers:
-        """Build the layers side by side, and compute those in ``store`` for repeated use."""
+    def layers(self, *, context: bool = True) -> Layers:
+        """Compute the layers side by side; ``index`` and ``storage`` too if ``context``."""
 
-        def finish(name: str, layer: DataFrame) -> dict[str, DataFrame]:
-            return {name: materialize(layer) if name in store else layer}
-
-        def lab_layers() -> dict[str, DataFrame]:
+        def lab_layer() -> dict[str, DataFrame]:
             top = quality.top_parameters(self.samples)
-            months = quality.sampled_months(self.samples, top, clean_text=self.clean_text)
-            matrix = quality.slot_matrix(quality.fill_months(months))
-            return {"parameters": top.table, **finish("quality", matrix)}
+            results = quality.top_results(self.samples, top, clean_text=self.clean_text)
+            matrix = quality.slot_matrix(quality.gap_free_months(results))
+            return {"parameters": top.table, "quality": materialize(matrix)}
+
+        def context_layers() -> dict[str, DataFrame]:
+            tables = {"index": self.index, "storage": self.storage}
+            return {name: materialize(rows) if context else rows for name, rows in tables.items()}
 
         built = concurrently(
             self.basins.sparkSession,
-            lab_layers,
-            lambda: finish("level", self.build_level()),
-            lambda: finish("climate", climate.build_master(self.panel)),
-            lambda: finish("index", self.index) | finish("storage", self.storage),
+            lab_layer,
+            lambda: {"level": materialize(self.build_level())},
+            lambda: {"climate": materialize(climate.build_master(self.panel))},
+            context_layers,
         )
-        nodes = self.panel.select(*climate.NODE).distinct()
-        return Layers(basins=self.basins, nodes=nodes, **ChainMap(*built))
+        return Layers(basins=self.basins, panel=self.panel, **ChainMap(*built))
 
 
 def basin_inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -111,49 +107,3 @@ def study_inputs(spark: SparkSession, data_dir: str) -> Inputs:
         index=read_study_index(spark, data_dir),
         storage=monthly_volumes(volumes).drop(CODE).select(basin, "*"),
     )
-
-
-def check_layers(layers: Layers) -> DataFrame:
-    """Judge each basin on the rules that its layers should meet, in one aggregation."""
-    scaled = F.col(hydrology.SCALED_LEVEL)
-    unscaled = F.col("readings").isNotNull() & ~F.coalesce(scaled.between(0, 1), F.lit(False))
-    parameters = F.size(F.array_compact(F.array(*map(F.max, quality.SLOTS))))
-    rules = [
-        ops.Rule.equals("climate_columns", 2 * F.count("nodo"), len(climate.MASTER_FEATURES)),
-        ops.Rule.at_most("level_max", F.max(LEVEL), study.MAX_LEVEL),
-        ops.Rule.equals("level_gaps", F.count_if(F.col("readings") == 0), 0),
-        ops.Rule.equals("level_range", F.count_if(unscaled), 0),
-        ops.Rule.equals("quality_columns", parameters, study.TOP_PARAMETERS),
-    ]
-    evidence = ops.union_all([layers.basins, layers.nodes, layers.level, layers.quality])
-    return ops.quality_gate(evidence, rules, ["cuenca"]).join(layers.basins, "cuenca")
-
-
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass or fail every basin on each rule that its layers should meet before they are merged."""
-    return check_layers(basin_inputs(spark, data_dir).layers())
-
-
-def fusion_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each basin's three layers overlap in time, and how many months a merge must fill."""
-    layers = basin_inputs(spark, data_dir).layers()
-    month = fn.year_month_to_date(F.col("ano_mes")).alias("fecha")
-    calendars = {
-        "climate": layers.climate.select("cuenca", month),
-        "level": layers.level.select("cuenca", "fecha"),
-        "quality": layers.quality.select("cuenca", "fecha"),
-    }
-    marked = [(months.withColumn(name, F.lit(True)), "fecha") for name, months in calendars.items()]
-    profiles = [
-        F.struct(
-            F.lit(name).alias("layer"),
-            F.count("*").alias("axis_months"),
-            F.count_if(F.col(name).isNull()).alias("missing_months"),
-            F.min(F.when(F.col(name), F.col("fecha"))).alias("first_month"),
-            F.max(F.when(F.col(name), F.col("fecha"))).alias("last_month"),
-            F.count_if(F.col("climate") & F.col("level") & F.col("quality")).alias("common_months"),
-        )
-        for name in calendars
-    ]
-    axes = ops.fuse_monthly(marked, "fecha", ["cuenca"]).groupBy("cuenca")
-    return axes.agg(F.array(*profiles).alias("layers")).select("cuenca", F.inline_outer("layers"))

@@ -16,13 +16,8 @@ from basinframe.plans.context.reservoirs import VOLUME
 from basinframe.plans.hydrology.monthly import as_published
 from basinframe.plans.hydrology.readings import LEVEL
 from basinframe.plans.master import matrix
-from basinframe.plans.master.layers import (
-    ALL_LAYERS,
-    MERGED_LAYERS,
-    Layers,
-    check_layers,
-    study_inputs,
-)
+from basinframe.plans.master.checks import check_layers
+from basinframe.plans.master.layers import Layers, study_inputs
 from basinframe.plans.quality.monthly import named_matrix, slot_names
 from basinframe.runtime import concurrently, materialize, materialize_measured
 from basinframe.sinks import Artifacts, exact_names
@@ -87,7 +82,7 @@ def _rename_variables(table: DataFrame, names: Mapping[str, str]) -> DataFrame:
 def master_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the study basin's climate, level and quality, and publish them on one month axis."""
     out = Artifacts(spark, output_dir)
-    layers = study_inputs(spark, data_dir).layers(store=MERGED_LAYERS)
+    layers = study_inputs(spark, data_dir).layers(context=False)
     out.report("layer_checks", {"checks": check_layers(layers).drop("cuenca").collect()})
     fusion = _Fusion.of(layers, storage=False)
     master = materialize(fusion.filled())
@@ -102,7 +97,7 @@ def master_enrichment(
 ) -> DataFrame:
     """Add the ocean index and imputed reservoir storage to the master, publishing each version."""
     out = Artifacts(spark, output_dir)
-    fusion = _Fusion.of(study_inputs(spark, data_dir).layers(store=ALL_LAYERS))
+    fusion = _Fusion.of(study_inputs(spark, data_dir).layers())
     with_gaps = materialize(fusion.with_context())
     imputed = matrix.impute_storage(with_gaps)
     gaps = {"missing_reservoir_months": F.count_if(F.col(VOLUME).isNull())}
@@ -127,7 +122,7 @@ def _summary(value: Column) -> Column:
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the five raw sources to the study basin's scaled monthly features, and publish them."""
-    fusion = _Fusion.of(study_inputs(spark, data_dir).layers(store=ALL_LAYERS))
+    fusion = _Fusion.of(study_inputs(spark, data_dir).layers())
     scaled = materialize(fusion.scaled())
     summaries = {name: _summary(fn.column(name)) for name in fusion.variables(scaled).values()}
     Artifacts(spark, output_dir).write("training_matrix", fusion.wide(scaled), metrics=summaries)
@@ -136,7 +131,7 @@ def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study basin's six features that move most with its river level, and the five least."""
-    fusion = _Fusion.of(study_inputs(spark, data_dir).layers(store=ALL_LAYERS))
+    fusion = _Fusion.of(study_inputs(spark, data_dir).layers())
     scaled = fusion.scaled()
     ranked = ops.target_correlations(scaled, matrix.COLUMNS, LEVEL, top=6, bottom=5)
     return _rename_variables(ranked, fusion.variables(scaled))
@@ -163,7 +158,7 @@ def run_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     one that was stopped is simply run again.
     """
     out = Artifacts(spark, output_dir)
-    layers = study_inputs(spark, data_dir).layers(store=ALL_LAYERS)
+    layers = study_inputs(spark, data_dir).layers()
     fusion = _Fusion.of(layers)
     lab_matrix = named_matrix(layers.quality, fusion.parameters)
     audited = {

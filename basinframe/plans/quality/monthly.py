@@ -25,25 +25,27 @@ def study_samples(samples: DataFrame) -> DataFrame:
 
 def top_parameters(samples: DataFrame) -> ops.Lookup:
     """Each basin's most sampled parameters, numbered by name in ``slot``."""
-    top = ops.top_categories(ops.filter_present(samples, ["cuenca"]), PARAMETER, len(SLOTS), ["cuenca"])
+    filed = ops.filter_present(samples, ["cuenca"])
+    top = ops.top_categories(filed, PARAMETER, len(SLOTS), ["cuenca"])
     slot = F.row_number().over(ops.Series(["cuenca"], [PARAMETER]).window)
     return ops.Lookup(top.select("cuenca", PARAMETER, slot.alias("slot")))
 
 
-def sampled_months(samples: DataFrame, top: ops.Lookup, *, clean_text: bool) -> DataFrame:
-    """The monthly ``valor`` of each basin's top parameters, in the months that have one.
+def top_results(samples: DataFrame, top: ops.Lookup, *, clean_text: bool = True) -> DataFrame:
+    """The dated, numeric results (``valor``) of each basin's top parameters, by ``slot``.
 
-    Without ``clean_text``, results in lab notation such as ``<0,5`` are missing.
+    Without ``clean_text``, results in lab notation such as ``<0,5`` are not numeric.
     """
     results = samples.select("cuenca", PARAMETER, "fecha", F.col("resultado").alias("valor"))
-    chosen = top.join(results, ["cuenca", PARAMETER], "inner")
+    chosen = top.join(results, ["cuenca", PARAMETER], "inner").drop(PARAMETER)
     notation = {"measurements" if clean_text else "numbers": ["valor"]}
-    usable = ops.coerce_types(chosen, times=["fecha"], **notation)
-    return ops.monthly_mean_of_means(usable, "fecha", "valor", ["cuenca", "slot"])
+    typed = ops.coerce_types(chosen, times=["fecha"], **notation)
+    return ops.filter_present(typed, ["fecha", "valor"])
 
 
-def fill_months(sampled: DataFrame) -> DataFrame:
-    """Interpolate each parameter over the months that its basin spans, labelled by month end."""
+def gap_free_months(results: DataFrame) -> DataFrame:
+    """Each parameter's mean by month end, interpolated over all months that its basin spans."""
+    sampled = ops.monthly_mean_of_means(results, "fecha", "valor", ["cuenca", "slot"])
     extremes = {"first": F.min("fecha"), "last": F.max("fecha")}
     filled = ops.complete_periods(
         ops.with_group_stats(sampled, ["cuenca"], extremes, bounded=True),
@@ -80,7 +82,7 @@ def quality_monthly(
     """Publish and check the study river's gap-free matrix of its ten most sampled parameters."""
     samples = study_samples(read_samples(spark, data_dir))
     top = top_parameters(samples)
-    filled = fill_months(sampled_months(samples, top, clean_text=clean_text))
+    filled = gap_free_months(top_results(samples, top, clean_text=clean_text))
     series, found = materialize_measured(
         top.join(filled, ["cuenca", "slot"]), {"used": F.collect_set(F.struct("slot", PARAMETER))}
     )
@@ -98,7 +100,7 @@ def basin_quality_monthly(
     """Publish every basin's gap-free monthly series of its ten most sampled parameters."""
     samples = read_samples(spark, data_dir)
     top = top_parameters(samples)
-    filled = fill_months(sampled_months(samples, top, clean_text=True))
+    filled = gap_free_months(top_results(samples, top))
     series = top.join(filled, ["cuenca", "slot"]).select("cuenca", "fecha", PARAMETER, "valor")
     return Artifacts(spark, output_dir).publish("basin_quality_monthly", series)
 
