@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 
 def column(name: str) -> Column:
     """The top-level column with exactly this name, whatever characters it holds."""
+    return _quoted(get_active_spark_context(), name)
+
+
+@lru_cache(maxsize=4096)
+def _quoted(_context: SparkContext, name: str) -> Column:
+    """Wide plans name a column many times, and making one takes several calls to the JVM."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
@@ -29,12 +30,17 @@ def fit_regression(
 
 
 def fit_classifier(
-    samples: DataFrame, features: Sequence[str], label: str, *, ridge: float, iterations: int
+    samples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    classes: Sequence[str],
+    *,
+    ridge: float = 1e-4,
+    iterations: int = 25,
 ) -> PipelineModel:
-    """Multinomial logistic regression on a text label. It adds ``predicted``, a label it saw."""
-    indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc")
-    classes = indexer.fit(samples)
+    """Multinomial logistic regression on text labels. Adds ``predicted``, one of ``classes``."""
+    number = F.array_position(F.lit(list(classes)), F.col(label)) - 1
     classifier = LogisticRegression(family="multinomial", regParam=ridge, maxIter=iterations)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes))
     pipeline = Pipeline(stages=[_assembler(features), classifier, namer])
-    return pipeline.fit(classes.transform(samples))
+    return pipeline.fit(samples.withColumn("label", number))

@@ -43,7 +43,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.minimum.at(lead, np.maximum(lead[a], lead[b]), np.minimum(lead[a], lead[b]))
             lead = lead[lead]
         led = np.flatnonzero(lead != np.arange(len(lead)))
-        yield pa.record_batch({"id": ends.take(first_end[led]), "lead": ends.take(first_end[lead[led]])})
+        ids = ends.take(first_end)
+        yield pa.record_batch({"id": ids.take(led), "lead": ids.take(lead[led])})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from basinframe.operators.conform import with_finite
 from basinframe.operators.skew import with_group_stats
 from basinframe.runtime import parallelism
 
-# A predictor is redundant if less than this share of its spread is left by those before it.
-_COLLINEAR = 1e-7
+# A predictor is of no use if its spread is below the first share of its size, or if those before it
+# leave less than the second share of that spread unexplained.
+_CONSTANT, _COLLINEAR = 1e-12, 1e-7
 
 
 def _with_seasonal_stats(
@@ -61,9 +62,8 @@ def seasonal_anomalies(
     return (
         _with_seasonal_stats(df, time, keys, stats, bounded)
         .withColumn("seasonal_mean", fn.bounded_mean(usual, F.col("_low"), F.col("_high")))
-        .withColumns(
-            {"anomaly": value - usual, "anomaly_z": fn.standard_score(value, usual, F.col("_sigma"))}
-        )
+        .withColumn("anomaly", value - usual)
+        .withColumn("anomaly_z", fn.standard_score(value, usual, F.col("_sigma")))
         .drop("_low", "_high", "_sigma")
     )
 
@@ -151,9 +151,10 @@ def _least_squares(predictors: np.ndarray, target: np.ndarray, known: np.ndarray
     prediction = np.full(len(target), target[known].mean())
     basis: list[np.ndarray] = []
     for predictor in predictors.T:
-        direction = predictor - predictor[known][0]
-        direction -= direction[known].mean()
+        direction = predictor - predictor[known].mean()
         spread = np.linalg.norm(direction[known])
+        if spread <= _CONSTANT * np.linalg.norm(predictor[known]):
+            continue
         for earlier in basis:
             direction -= (direction[known] @ earlier[known]) * earlier
         left = np.linalg.norm(direction[known])

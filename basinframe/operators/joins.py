@@ -71,8 +71,8 @@ def enrich_monthly_mean(
     means, start = period_mean(source, time, measures, keys), fn.month_start(fn.column(month))
     if not keys:
         return _join_by_period(df, start, means, time)
-    keyed = df.withColumn("_period", start)
-    return lookup(keyed, means.withColumnRenamed(time, "_period"), [*keys, "_period"]).drop("_period")
+    keyed, by_period = df.withColumn("_period", start), means.withColumnRenamed(time, "_period")
+    return lookup(keyed, by_period, [*keys, "_period"]).drop("_period")
 
 
 def enrich_mean_fill(

@@ -59,8 +59,9 @@ def monthly_mean_of_means(
     Rows without a time or a value drop.
     """
     usable = filter_present(with_finite(df, [measure]), [time, measure])
-    per_time = usable.groupBy(*fn.columns([*keys, time]))
-    return period_mean(per_time.agg(fn.mean(fn.column(measure)).alias(measure)), time, [measure], keys)
+    mean = fn.mean(fn.column(measure)).alias(measure)
+    per_time = usable.groupBy(*fn.columns([*keys, time])).agg(mean)
+    return period_mean(per_time, time, [measure], keys)
 
 
 def complete_periods(

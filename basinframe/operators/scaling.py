@@ -134,7 +134,8 @@ def cap_outliers(
         raise ValueError(f"mode must be 'cap' or 'drop', not {mode!r}")
     cleaned = with_finite(df, [measure])
     if limit is None:
-        with_cap = lookup(cleaned, exact_quantiles(df, measure, {"cap_value": quantile}, keys), keys)
+        caps = exact_quantiles(df, measure, {"cap_value": quantile}, keys)
+        with_cap = lookup(cleaned, caps, keys)
     else:
         with_cap = cleaned.withColumn("cap_value", F.lit(float(limit)))
     value, cap = fn.column(measure), F.col("cap_value")

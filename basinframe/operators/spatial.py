@@ -97,8 +97,12 @@ def _covered_cells(sized: DataFrame) -> DataFrame:
     box = _box_in("_box")
     rows = F.sequence(_cell_of(box.lat_min), _cell_of(box.lat_max))
     columns = F.sequence(_cell_of(box.lon_min), _cell_of(box.lon_max))
-    cells = F.transform(rows, lambda row: F.transform(columns, lambda c: F.xxhash64("_size", row, c)))
-    return sized.withColumn("_cell", F.explode(F.array_distinct(F.flatten(cells))))
+
+    def cells_in(row: Column) -> Column:
+        return F.transform(columns, lambda column: F.xxhash64("_size", row, column))
+
+    cells = F.array_distinct(F.flatten(F.transform(rows, cells_in)))
+    return sized.withColumn("_cell", F.explode(cells))
 
 
 def _on_grid(degrees: Column) -> Column:

@@ -43,8 +43,8 @@ def tiles_within_groups(tiles: DataFrame) -> DataFrame:
 
     The result has ``group``, the member arrays ``left`` and ``right``, and ``same_tile``.
     """
-    left = F.col("members").alias("left")
-    own = tiles.select("group", left, F.col("members").alias("right"), F.lit(True).alias("same_tile"))
+    left, right = F.col("members").alias("left"), F.col("members").alias("right")
+    own = tiles.select("group", left, right, F.lit(True).alias("same_tile"))
     later = F.explode(F.sequence(F.col("tile") + 1, F.col("tiles") - 1))
     visits = tiles.where(F.col("tile") + 1 < F.col("tiles")).select(
         "group", left, F.col("group").alias("host"), later.alias("host_tile")

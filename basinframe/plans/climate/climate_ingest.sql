@@ -17,5 +17,5 @@ SELECT solicitud_id, cuenca, nodo, period::BIGINT AS ano_mes,
        max(number) FILTER (code = 'T2M_MAX') AS temp_max_c,
        max(number) FILTER (code = 'T2M_MIN') AS temp_min_c
 FROM cells
-WHERE regexp_full_match(period, '[1-9]\d{3}(0[1-9]|1[0-2])')
+WHERE regexp_full_match(period, '\d{4}(0[1-9]|1[0-2])')
 GROUP BY ALL

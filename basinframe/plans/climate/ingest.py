@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinframe import functions as fn
 from basinframe import operators as ops
 from basinframe.plans.climate.panel import MEASURES, NODE, clean_panel, read_panel
 from basinframe.runtime import concurrently
@@ -37,7 +38,7 @@ def requested_months(responses: DataFrame, out: Artifacts) -> DataFrame:
     period = F.col("period")
     key = F.when(period.rlike(r"\A[0-9]{6}\z"), period.try_cast("long"))
     months = periods.select("solicitud_id", *NODE, key.alias("ano_mes"), *MEASURES, "recibido")
-    return ops.filter_valid_year_month(months, "ano_mes")
+    return months.where(fn.has_valid_month(F.col("ano_mes")))
 
 
 def climate_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

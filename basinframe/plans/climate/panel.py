@@ -49,44 +49,41 @@ def plausible_rain(panel: DataFrame) -> DataFrame:
 
 def build_features(panel: DataFrame) -> DataFrame:
     """Add unscaled changes and lagged rain, then scale the levels within each basin."""
-    lagged = ops.add_lags(ops.add_diffs(panel, NODE_SERIES, MEASURES), NODE_SERIES, {RAIN_LAG: RAIN})
+    changes = ops.add_diffs(panel, NODE_SERIES, MEASURES)
+    lagged = ops.add_lags(changes, NODE_SERIES, {RAIN_LAG: RAIN})
     scaled = ops.minmax_scale(lagged, [*MEASURES, RAIN_LAG], ["cuenca"])
     return scaled.select(*NODE, "ano_mes", "fecha", *FEATURES)
 
 
+def _with_rain_lag(panel: DataFrame) -> DataFrame:
+    """Add the lag, and fail on a month that a node has twice, which would make it ambiguous."""
+    lagged = ops.add_lags(panel, NODE_SERIES, {RAIN_LAG: RAIN, "previous_month": "ano_mes"})
+    repeated = F.col("previous_month") == F.col("ano_mes")
+    failure = F.raise_error(F.format_string("%s/%s has month %d twice", *NODE, "ano_mes"))
+    return lagged.where(F.when(repeated, failure).otherwise(True))
+
+
 def build_master(panel: DataFrame) -> DataFrame:
     """A row per basin and month with each node's scaled rain and lag, and 0 for an absent node.
 
     The pivot comes before the scaling and carries each month's extremes along. What is scaled is
     then one row per month, however many nodes a basin has, and no join is needed.
     """
-    measures = [RAIN, RAIN_LAG]
-    lagged = ops.add_lags(panel, NODE_SERIES, {RAIN_LAG: RAIN, "previous_month": "ano_mes"})
-    repeated = F.raise_error(F.format_string("%s/%s has month %d twice", *NODE, "ano_mes"))
-    unique = lagged.where(F.when(F.col("previous_month") == F.col("ano_mes"), repeated).otherwise(True))
-
-    per_month, per_basin = {}, {}
+    measures, index = [RAIN, RAIN_LAG], ["cuenca", "ano_mes"]
+    per_month, per_basin, scaled = {}, {}, {}
     for name in measures:
-        per_month.update({f"min_{name}": F.min(name), f"max_{name}": F.max(name)})
-        per_basin.update({f"low_{name}": F.min(f"min_{name}"), f"high_{name}": F.max(f"max_{name}")})
+        low, high = f"basin_min_{name}", f"basin_max_{name}"
+        per_month |= {f"min_{name}": F.min(name), f"max_{name}": F.max(name)}
+        per_basin |= {low: F.min(f"min_{name}"), high: F.max(f"max_{name}")}
+        for column in (_node_column(name, node) for node in study.NODES):
+            scaled[column] = fn.unit_scale(*fn.columns([column, low, high]))
+
+    rows = _with_rain_lag(panel).fillna(0.0, measures)
     wide = ops.pivot_series(
-        unique.fillna(0.0, measures),
-        ["cuenca", "ano_mes"],
-        "nodo",
-        study.NODES,
-        measures,
-        name=_node_column,
-        extra=per_month,
+        rows, index, "nodo", study.NODES, measures, name=_node_column, extra=per_month
     )
-    scaled = {
-        _node_column(name, node): fn.unit_scale(
-            F.col(_node_column(name, node)), F.col(f"low_{name}"), F.col(f"high_{name}")
-        )
-        for name in measures
-        for node in study.NODES
-    }
     with_limits = ops.with_group_stats(wide, ["cuenca"], per_basin, bounded=True)
-    return with_limits.select("cuenca", "ano_mes", *fn.named(scaled)).fillna(0.0, MASTER_FEATURES)
+    return with_limits.select(*index, *fn.named(scaled)).fillna(0.0, MASTER_FEATURES)
 
 
 def climate_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +139,11 @@ def zscore_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each value lies from what is usual for its node and time of year."""
-    # Shuffling before the melt moves a third of the rows.
+    # Shuffling first moves a third of the rows. Unlike an unpivot, a stack keeps the partitioning.
     by_node = read_panel(spark, data_dir).repartition(*NODE)
-    values = ops.melt(by_node, [*NODE, "ano_mes", "fecha"], MEASURES, "measure_name", "valor")
+    cells = [part for name in MEASURES for part in (F.lit(name), F.col(name))]
+    stacked = F.stack(F.lit(len(MEASURES)), *cells).alias("measure_name", "valor")
+    values = by_node.select(*NODE, "ano_mes", "fecha", stacked)
     known = values.where(F.col("valor") != FILL_VALUE)
     keys = [*NODE, "measure_name"]
     return ops.seasonal_anomalies(known, "fecha", "valor", keys, bounded=True).drop("fecha")

@@ -1,6 +1,10 @@
 """Jobs on the wider context of a basin: ocean indices and reservoir storage."""
 
-from basinframe.plans.context.ocean_index import climate_index_monthly, climate_index_wide
+from basinframe.plans.context.ocean_index import (
+    climate_index_describe,
+    climate_index_monthly,
+    climate_index_wide,
+)
 from basinframe.plans.context.reservoirs import (
     fill_forward_backward,
     impute_seasonal_mean,
@@ -11,6 +15,7 @@ from basinframe.plans.context.reservoirs import (
 )
 
 __all__ = [
+    "climate_index_describe",
     "climate_index_monthly",
     "climate_index_wide",
     "fill_forward_backward",

@@ -46,3 +46,9 @@ def climate_index_monthly(
 def climate_index_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the index files that have a line per year into monthly series."""
     return read_wide_index_text(_lines(spark, data_dir, "wide"), "linea", "fecha", INDEX)
+
+
+def climate_index_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly index file's mean, spread and quartiles, to tell anomalies from temperatures."""
+    series = index_series(_lines(spark, data_dir, "long"))
+    return ops.describe(series, [INDEX], ["archivo"]).drop("measure_name")

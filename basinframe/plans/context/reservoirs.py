@@ -94,7 +94,8 @@ def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_seasonal_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend all reservoirs to one monthly calendar with their seasonal, then overall, means."""
     known = F.col(VOLUME).isNotNull()
-    observed = monthly_volumes(read_volumes(spark, data_dir)).withColumn("origin", F.lit("observed"))
+    months = monthly_volumes(read_volumes(spark, data_dir))
+    observed = months.withColumn("origin", F.lit("observed"))
     calendar = ops.complete_common_periods(observed, [CODE], "fecha")
     seasonal = ops.impute_seasonal_mean(calendar, "fecha", VOLUME, [CODE], bounded=True)
     origin = F.coalesce("origin", F.when(known, "seasonal").otherwise("overall"))

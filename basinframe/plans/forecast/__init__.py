@@ -1,13 +1,18 @@
 """Jobs that learn from the history of basins and municipalities."""
 
 from basinframe.plans.forecast.history import lagged_rain_correlation, train_validation_split
-from basinframe.plans.forecast.imputation import chained_imputation, knn_impute_reservoirs
+from basinframe.plans.forecast.imputation import (
+    chained_imputation,
+    imputation_holdout,
+    knn_impute_reservoirs,
+)
 from basinframe.plans.forecast.level import imputation_sensitivity, level_forecast
 from basinframe.plans.forecast.recurrent import lstm_level_training
 from basinframe.plans.forecast.risk import risk_forecast, risk_level_classifier
 
 __all__ = [
     "chained_imputation",
+    "imputation_holdout",
     "imputation_sensitivity",
     "knn_impute_reservoirs",
     "lagged_rain_correlation",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinframe import functions as fn
 from basinframe import operators as ops
 from basinframe.plans.climate.panel import RAIN
 from basinframe.plans.context.reservoirs import VOLUME
@@ -16,17 +17,47 @@ SWEEPS = 10
 # Fewer months with both level and volume are too few to relate the two.
 MIN_JOINT_MONTHS = 12
 
+_RECENT_RAIN = [RAIN, "rain_before"]
 
-def knn_impute_reservoirs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate missing monthly volumes from the months whose recent rain was most alike."""
+
+def _months_with_recent_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir, RAIN, VOLUME)
     lagged = ops.add_previous_period(history, ["cuenca"], "fecha", {"rain_before": RAIN})
-    eligible = ops.filter_present(lagged, [RAIN, "rain_before"])
-    marked = eligible.withColumn("imputed", F.col(VOLUME).isNull())
-    filled = ops.impute_nearest(marked, ["cuenca"], "fecha", VOLUME, [RAIN, "rain_before"], NEIGHBOURS)
+    return ops.filter_present(lagged, _RECENT_RAIN)
+
+
+def knn_impute_reservoirs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate missing monthly volumes from the months whose recent rain was most alike."""
+    months = _months_with_recent_rain(spark, data_dir).withColumn("imputed", F.isnull(VOLUME))
+    filled = ops.impute_nearest(months, ["cuenca"], "fecha", VOLUME, _RECENT_RAIN, NEIGHBOURS)
     return ops.filter_present(filled, [VOLUME]).select("cuenca", "fecha", VOLUME, "imputed")
 
 
+def imputation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score four ways to fill each basin's storage by hiding each observed year in turn.
+
+    ``months`` counts the hidden months that a method could fill, and ``rmse`` is its error on them.
+    """
+    volume, year = F.col(VOLUME), F.year("fecha")
+    methods, trial = ["overall_mean", "seasonal_mean", "linear", "nearest_rain"], ["cuenca", "year"]
+    observed_years = {"year": F.collect_set(F.when(volume.isNotNull(), year))}
+    months = _months_with_recent_rain(spark, data_dir)
+    filled = (
+        ops.with_group_stats(months, ["cuenca"], observed_years, bounded=True)
+        .withColumn("year", F.explode("year"))
+        .withColumns(dict.fromkeys(methods, F.when(year != F.col("year"), volume)))
+        .transform(ops.impute_mean, "overall_mean", trial, bounded=True)
+        .transform(ops.impute_seasonal_mean, "fecha", "seasonal_mean", trial, bounded=True)
+        .transform(ops.interpolate_linear, ops.Series(trial, ["fecha"]), ["linear"])
+        .transform(ops.impute_nearest, trial, "fecha", "nearest_rain", _RECENT_RAIN, NEIGHBOURS)
+    )
+    hidden = filled.where((year == F.col("year")) & volume.isNotNull())
+    estimates = ops.melt(hidden, ["cuenca", VOLUME], methods, "method", "estimate")
+    return estimates.groupBy("cuenca", "method").agg(
+        F.count("estimate").alias("months"), fn.rmse(volume, F.col("estimate")).alias("rmse")
+    )
+
+
 def chained_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each basin's level and volume by predicting each from the other and from rain."""
     months = ops.filter_present(read_history(spark, data_dir, RAIN, LEVEL, VOLUME), [RAIN])

@@ -1,14 +1,8 @@
 -- Missing volumes as the mean of the five months with the most similar recent rain.
--- uses: basin_history
-WITH eligible AS (
-    SELECT h.cuenca, h.fecha, h.rain, earlier.rain AS rain_before, h.volume
-    FROM basin_history h
-    JOIN basin_history earlier
-        ON earlier.cuenca = h.cuenca AND earlier.fecha + INTERVAL 1 MONTH = h.fecha
-    WHERE h.rain IS NOT NULL AND earlier.rain IS NOT NULL
-), nearest AS (
+-- uses: months_with_recent_rain
+WITH nearest AS (
     SELECT cuenca, gap.fecha, donor.volume
-    FROM eligible gap JOIN eligible donor USING (cuenca)
+    FROM months_with_recent_rain gap JOIN months_with_recent_rain donor USING (cuenca)
     WHERE gap.volume IS NULL AND donor.volume IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY cuenca, gap.fecha
@@ -20,4 +14,4 @@ SELECT cuenca, fecha, avg(volume) AS volumenutildiariomasa, true AS imputed
 FROM nearest
 GROUP BY cuenca, fecha
 UNION ALL
-SELECT cuenca, fecha, volume, false FROM eligible WHERE volume IS NOT NULL
+SELECT cuenca, fecha, volume, false FROM months_with_recent_rain WHERE volume IS NOT NULL

@@ -126,7 +126,8 @@ def imputation_sensitivity(
     later = samples.where(~_is_training() & observed & enough)
 
     def forecast(name: str) -> DataFrame:
-        training, features = samples.where(variants[name]), ["last_level", "last_rain", "last_volume"]
+        training = samples.where(variants[name])
+        features = ["last_level", "last_rain", "last_volume"]
         scored = regress(out, f"{name}_model", training, later, features, LEVEL, ridge=_RIDGE)
         return scored.select(*_BASIN, "fecha", "actual", _in_metres())
 

@@ -61,9 +61,9 @@ def lstm_level_training(
         log.warning("No basin has a training sequence, so no network is stored")
         return empty_table(spark, StructType.fromDDL(_HISTORY))
 
-    forecast = samples.where(F.col("side") == "validation").select(
-        *BASIN, "fecha", "label", "last_level", trained.predict(F.col("sequence")).alias("predicted")
-    )
+    later = samples.where(F.col("side") == "validation")
+    predicted = trained.predict(F.col("sequence")).alias("predicted")
+    forecast = later.select(*BASIN, "fecha", "label", "last_level", predicted)
     persistence = {"persistence_loss": F.avg(F.pow(F.col("label") - F.col("last_level"), 2))}
     model = {**asdict(trained.network), "input_names": INPUTS, "weights": trained.weights}
     scores, _ = concurrently(
@@ -71,6 +71,7 @@ def lstm_level_training(
         lambda: out.write("lstm_validation_forecast", forecast, metrics=persistence),
         lambda: out.write("lstm_weights", spark.createDataFrame(pa.Table.from_pylist([model]))),
     )
-    epochs = [{**losses, "persistence_loss": scores["persistence_loss"]} for losses in trained.history]
+    baseline = {name: scores[name] for name in persistence}
+    epochs = [losses | baseline for losses in trained.history]
     history = spark.createDataFrame(pa.Table.from_pylist(epochs), _HISTORY)
     return out.publish("lstm_loss_history", history.coalesce(1))

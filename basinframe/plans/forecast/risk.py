@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from basinframe.plans.risk.panel import (
     with_chemistry,
     yearly_risk,
 )
-from basinframe.runtime import concurrently, materialize, materialize_measured
+from basinframe.runtime import materialize_measured
 from basinframe.sinks import Artifacts
 from basinframe.sources import read_table
 
@@ -93,31 +94,42 @@ def yearly_classes(risk: DataFrame) -> DataFrame:
     return votes.groupBy(MUNICIPALITY, YEAR).agg(winner.alias("actual"), F.avg(RISK).alias(RISK))
 
 
+def class_samples(risk: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Yearly classes with ``last_class``, if last year had one, and the named numeric features."""
+    # Class limits grow about geometrically, so the index is read on a logarithmic scale.
+    features = _track_record(F.log1p(_on_scale(F.col(RISK))))
+    features["no_record"] = features["last_risk"].isNull().cast("double")
+    years = yearly_classes(risk).withColumns(features).fillna(0.0, list(features))
+    last = {"last_class": "actual"}
+    return ops.add_previous_period(years, [MUNICIPALITY], YEAR, last, grain="year"), list(features)
+
+
 def risk_level_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn which risk class a municipality gets next year, and score that on later years."""
     out = Artifacts(spark, output_dir)
-    # Class limits grow about geometrically, so the index is read on a logarithmic scale.
-    features = _track_record(F.log1p(_on_scale(F.col(RISK))))
-    follows = F.lag(YEAR).over(_YEARS.window) == F.col(YEAR) - 1
-    years = yearly_classes(read_risk(spark, data_dir)).withColumns({**features, "follows": follows})
-    unknown = F.col("last_risk").isNull().cast("double")
-    samples = materialize(years.withColumn("no_record", unknown).fillna(0.0, list(features)))
-    training, later = samples.where(_is_training()), samples.where(~_is_training() & F.col("follows"))
-    if training.isEmpty():
-        return training.select(MUNICIPALITY, YEAR, "actual", F.col("actual").alias("predicted"))
-
-    model = fit_classifier(training, [*features, "no_record"], "actual", ridge=1e-4, iterations=25)
-    classes = model.transform(later).select(MUNICIPALITY, YEAR, "actual", "predicted")
-    correct = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("row_count")))
-    concurrently(
-        spark,
-        lambda: out.save_model("risk_class_model", model),
-        lambda: out.write(
-            "risk_class_confusion",
-            ops.count_by(classes, ["actual", "predicted"]),
-            metrics={"accuracy": F.try_divide(correct, F.sum("row_count"))},
-        ),
+    samples, features = class_samples(read_risk(spark, data_dir))
+    seen = {"classes": F.sort_array(F.collect_set(F.when(_is_training(), F.col("actual"))))}
+    samples, found = materialize_measured(samples, seen)
+    classes, result = found["classes"], [MUNICIPALITY, YEAR, "actual", "predicted"]
+    if not classes:
+        return samples.limit(0).withColumn("predicted", F.col("actual")).select(*result)
+
+    last = F.col("last_class")
+    flags = {f"was_{i}": last.eqNullSafe(name).cast("double") for i, name in enumerate(classes)}
+    samples = samples.withColumns(flags)
+    model = fit_classifier(samples.where(_is_training()), [*features, *flags], "actual", classes)
+    # A freshly fitted classifier may hold the session in its training summary, and then cannot be
+    # sent to tasks. The stored one has no summary.
+    out.save_model("risk_class_model", model)
+    stored = PipelineModel.load(out.path("risk_class_model"))
+    scored = stored.transform(samples.where(~_is_training() & last.isNotNull())).select(*result)
+
+    correct = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("row_count")).otherwise(0))
+    out.write(
+        "risk_class_confusion",
+        scored.groupBy("actual", "predicted").agg(F.count("*").alias("row_count")),
+        metrics={"accuracy": F.try_divide(correct, F.sum("row_count"))},
     )
-    return classes
+    return scored

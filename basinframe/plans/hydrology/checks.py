@@ -56,6 +56,7 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate active stations and distinct observations, per year and over ``all`` years."""
     readings = ops.coerce_types(read_levels(spark, data_dir), times=[TIME])
     counts = {"stations": [STATION], "observations": [STATION, TIME]}
-    estimates = ops.distinct_counts_approx(readings.withColumn("year", F.year(TIME)), "year", counts)
+    by_year = readings.withColumn("year", F.year(TIME))
+    estimates = ops.distinct_counts_approx(by_year, "year", counts)
     name = F.coalesce(F.lpad(F.col("year").cast("string"), 4, "0"), F.lit("all"))
     return estimates.select(name.alias("period_name"), "row_count", *counts)

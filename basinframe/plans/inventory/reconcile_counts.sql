@@ -1,6 +1,7 @@
 -- Rows before and after the main filters and the yearly merge.
 -- uses: typed_readings, typed_samples, risk_fusion
-SELECT 'basin_box' AS stage, count(*) AS rows_before, count(*) FILTER (in_study_basin) AS rows_after,
+SELECT 'basin_box' AS stage, count(*) AS rows_before,
+       count(*) FILTER (in_study_basin) AS rows_after,
        count(*) FILTER (in_study_basin AND valorobservado IS NULL) AS rows_without_value
 FROM typed_readings
 UNION ALL

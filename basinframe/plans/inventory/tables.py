@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +29,21 @@ RECORD_TABLES = (
 EXPORT_FORMATS = ("parquet", "csv")
 
 
+def _audit_each(
+    spark: SparkSession, data_dir: str, audit: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    tables = {name: read_table(spark, data_dir, name, as_stored=True) for name in RECORD_TABLES}
+    return ops.stack_series({name: audit(table) for name, table in tables.items()}, "table_name")
+
+
 def audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, missing cells and repeated rows of each raw record table."""
-    audits = {name: ops.audit_table(read_table(spark, data_dir, name)) for name in RECORD_TABLES}
-    return ops.stack_series(audits, "table_name")
+    return _audit_each(spark, data_dir, ops.audit_table)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in every column of the raw record tables."""
-    profiles = {name: ops.null_profile(read_table(spark, data_dir, name)) for name in RECORD_TABLES}
-    return ops.stack_series(profiles, "table_name")
+    return _audit_each(spark, data_dir, ops.null_profile)
 
 
 def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +74,14 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_artifact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the lab results as Parquet and CSV, and count what reads back to show none is lost."""
+    """Publish the lab results as Parquet and CSV, and count what each reads back."""
     out, samples = Artifacts(spark, output_dir), read_samples(spark, data_dir)
     exports = [
         partial(out.publish, f"lab_samples_{name}", samples, file_format=name)
         for name in EXPORT_FORMATS
     ]
-    copies = ops.stack_series(dict(zip(EXPORT_FORMATS, concurrently(spark, *exports))), "file_format")
+    read_back = dict(zip(EXPORT_FORMATS, concurrently(spark, *exports)))
+    copies = ops.stack_series(read_back, "file_format")
     texts = [name for name, kind in samples.dtypes if kind == "string"]
     characters = sum(F.coalesce(F.length(name).cast("long"), F.lit(0)) for name in texts)
     year = F.coalesce(F.year(fn.parse_time(F.col("fecha"))), F.lit(0)).alias("a_o")

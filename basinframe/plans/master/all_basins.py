@@ -9,7 +9,7 @@ from basinframe import operators as ops
 from basinframe import study
 from basinframe.plans.hydrology.monthly import SCALED_LEVEL
 from basinframe.plans.master.checks import check_layers
-from basinframe.plans.master.layers import Layers, basin_inputs
+from basinframe.plans.master.layers import Layers, basin_layers
 from basinframe.plans.master.matrix import (
     BASIN,
     COLUMNS,
@@ -25,7 +25,7 @@ from basinframe.sinks import Artifacts
 
 def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide training matrix of all gauged basins, with their ``lab_names``."""
-    layers = basin_inputs(spark, data_dir).layers()
+    layers = basin_layers(spark, data_dir)
     return with_lab_names(build_matrix(layers), layers)
 
 
@@ -47,7 +47,7 @@ def basin_training_matrix(
 ) -> DataFrame:
     """Check every basin's layers, and publish the scaled monthly features of the gauged ones."""
     out = Artifacts(spark, output_dir)
-    layers = basin_inputs(spark, data_dir).layers()
+    layers = basin_layers(spark, data_dir)
     failures = ops.Rule.equals("no_failed_checks", F.count_if(~F.col("passed")), 0)
     # The merge is only planned while the checks run, so their report precedes it.
     _, matrix = concurrently(
@@ -60,7 +60,7 @@ def basin_training_matrix(
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full correlation matrix of every basin's final features."""
-    layers = basin_inputs(spark, data_dir).layers()
+    layers = basin_layers(spark, data_dir)
     cells = ops.correlation_matrix(build_matrix(layers), COLUMNS, BASIN, bounded=True)
     # A basin has a variable if the diagonal of its matrix counts values for it.
     on_diagonal = (F.col("column_a") == F.col("column_b")) & (F.col("n") > 0)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 
 from basinframe import operators as ops
 from basinframe import study
-from basinframe.plans.climate import panel as climate
+from basinframe.plans.climate.panel import build_master, read_panel
 from basinframe.plans.context.ocean_index import read_study_index
 from basinframe.plans.context.reservoirs import CODE, basin_volumes, monthly_volumes, read_volumes
-from basinframe.plans.hydrology import monthly as hydrology
+from basinframe.plans.hydrology.monthly import basin_levels, fill_and_scale, study_levels_with_gaps
 from basinframe.plans.hydrology.readings import read_levels
-from basinframe.plans.quality import monthly as quality
+from basinframe.plans.quality import monthly as lab
 from basinframe.plans.quality.samples import read_samples
 from basinframe.runtime import concurrently, materialize
 from basinframe.sources import read_table
@@ -26,84 +25,75 @@ from basinframe.sources import read_table
 class Layers:
     """What a master is made of. All tables but the shared ``index`` are keyed by ``cuenca``.
 
-    ``climate``, ``level``, ``quality`` and ``storage`` have a row per month, and ``parameters``
-    names the slots of ``quality``.
+    ``basins`` and ``panel`` are there for the checks. The others have been computed: they have a
+    row per month, but for ``parameters``, which names the slots of ``quality``.
     """
 
     basins: DataFrame
     panel: DataFrame
-    climate: DataFrame
-    level: DataFrame
     quality: DataFrame
     parameters: DataFrame
-    index: DataFrame
-    storage: DataFrame
+    climate: DataFrame
+    level: DataFrame
+    index: DataFrame | None = None
+    storage: DataFrame | None = None
 
 
-@dataclass(frozen=True)
-class Inputs:
-    """The raw inputs of some basins, and the rules by which they become layers."""
+def _compute(
+    basins: DataFrame,
+    panel: DataFrame,
+    samples: DataFrame,
+    clean_text: bool,
+    **builders: Callable[[], DataFrame],
+) -> Layers:
+    """Plan and compute all layers side by side, since each reads a source of its own."""
 
-    basins: DataFrame
-    panel: DataFrame
-    build_level: Callable[[], DataFrame]
-    samples: DataFrame
-    clean_text: bool
-    index: DataFrame
-    storage: DataFrame
-
-    def layers(self, *, context: bool = True) -> Layers:
-        """Compute the layers side by side; ``index`` and ``storage`` too if ``context``."""
-
-        def lab_layer() -> dict[str, DataFrame]:
-            top = quality.top_parameters(self.samples)
-            results = quality.top_results(self.samples, top, clean_text=self.clean_text)
-            matrix = quality.slot_matrix(quality.gap_free_months(results))
-            return {"parameters": top.table, "quality": materialize(matrix)}
-
-        def context_layers() -> dict[str, DataFrame]:
-            tables = {"index": self.index, "storage": self.storage}
-            return {name: materialize(rows) if context else rows for name, rows in tables.items()}
-
-        built = concurrently(
-            self.basins.sparkSession,
-            lab_layer,
-            lambda: {"level": materialize(self.build_level())},
-            lambda: {"climate": materialize(climate.build_master(self.panel))},
-            context_layers,
-        )
-        return Layers(basins=self.basins, panel=self.panel, **ChainMap(*built))
-
-
-def basin_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """The inputs of every basin."""
+    def lab_layer() -> tuple[DataFrame, DataFrame]:
+        top = lab.top_parameters(samples)
+        months = lab.gap_free_months(lab.top_results(samples, top, clean_text=clean_text))
+        return materialize(lab.slot_matrix(months)), top.table
+
+    def stored(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: materialize(build())
+
+    builders["climate"] = lambda: build_master(panel)
+    actions = [lab_layer, *map(stored, builders.values())]
+    lab_tables, *tables = concurrently(panel.sparkSession, *actions)
+    return Layers(basins, panel, *lab_tables, **dict(zip(builders, tables)))
+
+
+def basin_layers(spark: SparkSession, data_dir: str) -> Layers:
+    """The layers of every basin."""
     basins = read_table(spark, data_dir, "basins")
-    return Inputs(
-        basins=basins.select("cuenca"),
-        panel=climate.read_panel(spark, data_dir),
-        build_level=lambda: hydrology.basin_levels(read_levels(spark, data_dir), basins),
-        samples=read_samples(spark, data_dir),
+    return _compute(
+        basins.select("cuenca"),
+        read_panel(spark, data_dir),
+        read_samples(spark, data_dir),
         clean_text=True,
-        index=read_study_index(spark, data_dir),
-        storage=basin_volumes(read_volumes(spark, data_dir), basins),
+        level=lambda: basin_levels(read_levels(spark, data_dir), basins),
+        index=lambda: read_study_index(spark, data_dir),
+        storage=lambda: basin_volumes(read_volumes(spark, data_dir), basins),
     )
 
 
-def study_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """The inputs of the study basin, found by its own settings instead of the basin table."""
+def study_layers(spark: SparkSession, data_dir: str, *, context: bool = True) -> Layers:
+    """The study basin's layers, by its own settings; index and storage only if ``context``."""
     basin = F.lit(study.BASIN).alias("cuenca")
-    volumes = ops.filter_values(read_volumes(spark, data_dir), CODE, [study.RESERVOIR])
 
-    def build_level() -> DataFrame:
-        months = hydrology.study_levels_with_gaps(read_levels(spark, data_dir))
-        return hydrology.fill_and_scale(months).select(basin, "*")
+    def level() -> DataFrame:
+        months = study_levels_with_gaps(read_levels(spark, data_dir))
+        return fill_and_scale(months).select(basin, "*")
+
+    def storage() -> DataFrame:
+        volumes = ops.filter_values(read_volumes(spark, data_dir), CODE, [study.RESERVOIR])
+        return monthly_volumes(volumes).drop(CODE).select(basin, "*")
 
-    return Inputs(
-        basins=spark.range(1, numPartitions=1).select(basin),
-        panel=climate.read_panel(spark, data_dir).where(F.col("cuenca") == study.BASIN),
-        build_level=build_level,
-        samples=quality.study_samples(read_samples(spark, data_dir)),
+    context_builders = {"index": lambda: read_study_index(spark, data_dir), "storage": storage}
+    return _compute(
+        spark.range(1, numPartitions=1).select(basin),
+        read_panel(spark, data_dir).where(F.col("cuenca") == study.BASIN),
+        lab.study_samples(read_samples(spark, data_dir)),
         clean_text=False,
-        index=read_study_index(spark, data_dir),
-        storage=monthly_volumes(volumes).drop(CODE).select(basin, "*"),
+        level=level,
+        **(context_builders if context else {}),
     )

@@ -27,20 +27,19 @@ CONTEXT_COLUMNS = [INDEX, VOLUME]
 COLUMNS = [*LAYER_COLUMNS, *CONTEXT_COLUMNS]
 
 
-def fuse(layers: Layers, *, storage: bool) -> DataFrame:
+def fuse(layers: Layers) -> DataFrame:
     """Put climate, level and quality on one month axis, with gaps where a layer has no row.
 
-    With ``storage``, reservoir volumes come along in the same shuffle but add no months.
+    Storage, if there is such a layer, comes along in the same shuffle but adds no months.
     """
-    month = fn.year_month_to_date(F.col("ano_mes"))
-    parts = [layers.climate.withColumn("fecha", month).drop("ano_mes"), layers.level, layers.quality]
-    extras = [(layers.storage, "fecha")] if storage else []
-    fused = ops.fuse_monthly([(part, "fecha") for part in parts], "fecha", BASIN, extras=extras)
-    return fused.drop("readings")
+    dated = layers.climate.withColumn("fecha", fn.year_month_to_date(F.col("ano_mes")))
+    parts = [dated.drop("ano_mes"), layers.level.drop("readings"), layers.quality]
+    extras = [] if layers.storage is None else [(layers.storage, "fecha")]
+    return ops.fuse_monthly([(part, "fecha") for part in parts], "fecha", BASIN, extras=extras)
 
 
 def fill(fused: DataFrame) -> DataFrame:
-    """Close the layers' gaps. From here on a column is null only if its basin lacks the variable."""
+    """Close the layers' gaps. A column is then null only if its basin lacks the variable."""
     return ops.fill_forward_backward(fused, ops.Series(BASIN, ["fecha"]), LAYER_COLUMNS)
 
 
@@ -62,7 +61,7 @@ def scale(master: DataFrame) -> DataFrame:
 
 def build_matrix(layers: Layers) -> DataFrame:
     """All steps in turn, for the basins that have a river level to learn."""
-    gauged = ops.filter_present(fill(fuse(layers, storage=True)), [LEVEL])
+    gauged = ops.filter_present(fill(fuse(layers)), [LEVEL])
     return scale(impute_storage(add_index(gauged, layers)))
 
 

@@ -1,4 +1,4 @@
-"""The study basin's master in its successive versions, and the job that builds all its artifacts."""
+"""The study basin's master in its successive versions, and the job that builds it all."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from basinframe.plans.hydrology.monthly import as_published
 from basinframe.plans.hydrology.readings import LEVEL
 from basinframe.plans.master import matrix
 from basinframe.plans.master.checks import check_layers
-from basinframe.plans.master.layers import Layers, study_inputs
+from basinframe.plans.master.layers import Layers, study_layers
 from basinframe.plans.quality.monthly import named_matrix, slot_names
 from basinframe.runtime import concurrently, materialize, materialize_measured
 from basinframe.sinks import Artifacts, exact_names
@@ -36,11 +36,11 @@ class _Fusion:
     missing_months: dict[str, int]
 
     @classmethod
-    def of(cls, layers: Layers, *, storage: bool = True) -> _Fusion:
+    def of(cls, layers: Layers) -> _Fusion:
         counts = {"months": F.count("*"), **{name: F.count(name) for name in matrix.LAYER_COLUMNS}}
         (fused, counted), parameters = concurrently(
             layers.basins.sparkSession,
-            lambda: materialize_measured(matrix.fuse(layers, storage=storage), counts),
+            lambda: materialize_measured(matrix.fuse(layers), counts),
             lambda: slot_names(layers.parameters),
         )
         months = counted.pop("months")
@@ -82,9 +82,9 @@ def _rename_variables(table: DataFrame, names: Mapping[str, str]) -> DataFrame:
 def master_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the study basin's climate, level and quality, and publish them on one month axis."""
     out = Artifacts(spark, output_dir)
-    layers = study_inputs(spark, data_dir).layers(context=False)
+    layers = study_layers(spark, data_dir, context=False)
     out.report("layer_checks", {"checks": check_layers(layers).drop("cuenca").collect()})
-    fusion = _Fusion.of(layers, storage=False)
+    fusion = _Fusion.of(layers)
     master = materialize(fusion.filled())
     names = fusion.variables(master)
     out.report("missing_months", {names[name]: n for name, n in fusion.missing_months.items()})
@@ -97,7 +97,7 @@ def master_enrichment(
 ) -> DataFrame:
     """Add the ocean index and imputed reservoir storage to the master, publishing each version."""
     out = Artifacts(spark, output_dir)
-    fusion = _Fusion.of(study_inputs(spark, data_dir).layers())
+    fusion = _Fusion.of(study_layers(spark, data_dir))
     with_gaps = materialize(fusion.with_context())
     imputed = matrix.impute_storage(with_gaps)
     gaps = {"missing_reservoir_months": F.count_if(F.col(VOLUME).isNull())}
@@ -121,8 +121,8 @@ def _summary(value: Column) -> Column:
 
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from the five raw sources to the study basin's scaled monthly features, and publish them."""
-    fusion = _Fusion.of(study_inputs(spark, data_dir).layers())
+    """Publish the study basin's scaled monthly features, built from the five raw sources."""
+    fusion = _Fusion.of(study_layers(spark, data_dir))
     scaled = materialize(fusion.scaled())
     summaries = {name: _summary(fn.column(name)) for name in fusion.variables(scaled).values()}
     Artifacts(spark, output_dir).write("training_matrix", fusion.wide(scaled), metrics=summaries)
@@ -131,7 +131,7 @@ def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study basin's six features that move most with its river level, and the five least."""
-    fusion = _Fusion.of(study_inputs(spark, data_dir).layers())
+    fusion = _Fusion.of(study_layers(spark, data_dir))
     scaled = fusion.scaled()
     ranked = ops.target_correlations(scaled, matrix.COLUMNS, LEVEL, top=6, bottom=5)
     return _rename_variables(ranked, fusion.variables(scaled))
@@ -158,7 +158,7 @@ def run_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     one that was stopped is simply run again.
     """
     out = Artifacts(spark, output_dir)
-    layers = study_inputs(spark, data_dir).layers()
+    layers = study_layers(spark, data_dir)
     fusion = _Fusion.of(layers)
     lab_matrix = named_matrix(layers.quality, fusion.parameters)
     audited = {

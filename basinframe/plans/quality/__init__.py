@@ -7,8 +7,17 @@ from basinframe.plans.quality.checks import (
     frequent_series_approx,
     top_categories,
 )
-from basinframe.plans.quality.monthly import basin_quality_monthly, period_mean, quality_monthly
-from basinframe.plans.quality.samples import lab_page_extract, parse_measurements
+from basinframe.plans.quality.monthly import (
+    basin_quality_monthly,
+    period_mean,
+    pivot_monthly_mean,
+    quality_monthly,
+)
+from basinframe.plans.quality.samples import (
+    keep_top_categories,
+    lab_page_extract,
+    parse_measurements,
+)
 
 __all__ = [
     "basin_quality_monthly",
@@ -16,9 +25,11 @@ __all__ = [
     "distinct_values",
     "fold_names",
     "frequent_series_approx",
+    "keep_top_categories",
     "lab_page_extract",
     "parse_measurements",
     "period_mean",
+    "pivot_monthly_mean",
     "quality_monthly",
     "top_categories",
 ]

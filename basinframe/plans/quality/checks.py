@@ -44,7 +44,7 @@ def frequent_series_approx(
 
 
 def fold_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many spellings each watercourse has, and how many rows a search without folding misses."""
+    """How many spellings each watercourse has, and how many rows an unfolded search misses."""
     name, rows = F.col("corriente"), F.col("row_count")
     spellings = ops.count_by(read_samples(spark, data_dir), ["corriente"])
     accented = F.when(F.upper(name) != fn.fold_name(name), rows).otherwise(0)

@@ -105,6 +105,21 @@ def basin_quality_monthly(
     return Artifacts(spark, output_dir).publish("basin_quality_monthly", series)
 
 
+def pivot_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare basins by month on the ten parameters sampled most overall, with nothing filled.
+
+    ``parameters`` lists what the numbered columns hold, most sampled first.
+    """
+    samples = read_samples(spark, data_dir)
+    top = ops.top_categories(samples, PARAMETER, len(SLOTS)).orderBy("ranking")
+    names = F.lit([row[PARAMETER] for row in top.collect()]).cast("array<string>")
+    slot = F.get(F.lit(SLOTS), F.array_position(names, F.col(PARAMETER)).cast("int") - 1)
+    results = samples.select("cuenca", "fecha", "resultado", slot.alias("slot"))
+    typed = ops.coerce_types(results, measurements=["resultado"], times=["fecha"])
+    matrix = ops.pivot_monthly_mean(typed, "fecha", "slot", SLOTS, "resultado", ["cuenca"])
+    return matrix.withColumn("parameters", names)
+
+
 def period_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean lab result per month, municipality and parameter."""
     results = read_samples(spark, data_dir).withColumnRenamed("resultado", "valor")

@@ -40,6 +40,12 @@ def parse_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_samples(spark, data_dir).select("codigo_muestra", PARAMETER, "resultado", value)
 
 
+def keep_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw results of each basin's ten most sampled parameters."""
+    filed = ops.filter_present(read_samples(spark, data_dir), ["cuenca"])
+    return ops.keep_top_categories(filed, PARAMETER, study.TOP_PARAMETERS, ["cuenca"])
+
+
 def lab_page_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

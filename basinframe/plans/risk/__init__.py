@@ -2,6 +2,7 @@
 
 from basinframe.plans.risk.panel import (
     missing_periods,
+    risk_correlation_matrix,
     risk_coverage_report,
     risk_directed_search,
     risk_fusion,
@@ -11,6 +12,7 @@ from basinframe.plans.risk.panel import (
 
 __all__ = [
     "missing_periods",
+    "risk_correlation_matrix",
     "risk_coverage_report",
     "risk_directed_search",
     "risk_fusion",

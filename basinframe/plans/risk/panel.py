@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
@@ -45,6 +45,10 @@ def with_chemistry(table: DataFrame, taps: DataFrame, year: str = YEAR) -> DataF
     return ops.enrich_yearly_mean(table, year, dated, _SAMPLED, CHEMISTRY)
 
 
+def _rows_per_study_municipality(name: Column) -> Column:
+    return F.struct(*[F.count_if(name == place).alias(place) for place in study.MUNICIPALITIES])
+
+
 def risk_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the whole risk table with yearly tap-water pH and chlorine attached."""
     out, risk = Artifacts(spark, output_dir), read_risk(spark, data_dir)
@@ -62,11 +66,10 @@ def risk_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None
     chosen = ops.filter_values(risk, "municipio", study.MUNICIPALITIES, strip=True)
     stripped = fn.strip_space(F.col("municipio")).alias("municipio_norm")
     rows = chosen.select("municipio", stripped, YEAR, RISK, RISK_CLASS)
-    counts = {name: F.count_if(F.col("municipio_norm") == name) for name in study.MUNICIPALITIES}
     panel = out.publish(
         "risk_panel",
         with_chemistry(rows, read_table(spark, data_dir, "tap_samples")),
-        metrics={"rows_per_municipality": F.struct(*fn.named(counts))},
+        metrics={"rows_per_municipality": _rows_per_study_municipality(F.col("municipio_norm"))},
     )
     out.report("risk_panel_summary", ops.describe(panel, [RISK]).first().asDict())
     return panel
@@ -77,12 +80,12 @@ def risk_directed_search(
 ) -> DataFrame:
     """Publish, in year order, the rows that spell a study municipality's name exactly."""
     found = ops.filter_values(read_risk(spark, data_dir), "municipio", study.MUNICIPALITIES)
-    dated = F.col(YEAR).isNotNull()
-    counts = {name: F.count_if(dated & (F.col("municipio") == name)) for name in study.MUNICIPALITIES}
+    extract = found.select("municipio", YEAR, RISK, RISK_CLASS)
+    dated_names = F.when(F.col(YEAR).isNotNull(), F.col("municipio"))
     return Artifacts(spark, output_dir).publish(
         "risk_directed_search",
-        found.select("municipio", YEAR, RISK, RISK_CLASS).orderBy(F.asc_nulls_last(YEAR), "municipio"),
-        metrics={"dated_rows_per_municipality": F.struct(*fn.named(counts))},
+        extract.orderBy(F.asc_nulls_last(YEAR), "municipio", RISK),
+        metrics={"dated_rows_per_municipality": _rows_per_study_municipality(dated_names)},
     )
 
 
@@ -92,7 +95,14 @@ def risk_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = ops.filter_contains(risk, "municipio", study.MUNICIPALITY_WORDS, fold=True)
     counts = found.groupBy("municipio", YEAR).agg(F.count(RISK).alias("irca_values"))
     years = ops.complete_common_periods(counts, ["municipio"], YEAR, grain="year")
-    return years.withColumn("year_missing", F.col("irca_values").isNull()).fillna(0, ["irca_values"])
+    return years.withColumn("year_missing", F.isnull("irca_values")).fillna(0, ["irca_values"])
+
+
+def risk_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How overall, urban and rural risk move with each other and with tap-water chemistry."""
+    taps = read_table(spark, data_dir, "tap_samples")
+    rows = with_chemistry(municipal_rows(read_risk(spark, data_dir)), taps)
+    return ops.correlation_matrix(rows, [*_INDICES, *CHEMISTRY])
 
 
 def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from basinframe.functions import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +38,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -45,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="basinframe-")
     if context.getCheckpointDir() is None:
@@ -54,9 +59,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks the session is set up to spread a shuffle over."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks to spread work over where adaptive execution cannot be left to decide."""
+    cores = spark.sparkContext.defaultParallelism
+    # Spark's default of 200 partitions is meant for a cluster.
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return cores
+    return max(int(spark.conf.get(PARTITIONS_SETTING)), cores)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -93,6 +93,14 @@ class MergedTable:
 
         self.merge(changes, replace)
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer uses, for a retention job to remove.
+
+        That is safe once no merge is running and no reader still holds an earlier state.
+        """
+        unused = set(Folder(self._spark, self._path).names()) - set(self._current.versions.values())
+        return [f"{self._path}/{name}" for name in sorted(unused) if name.startswith("version-")]
+
     def _read(self, parts: Iterable[str]) -> DataFrame:
         versions = self._current.versions
         paths = [f"{self._path}/{versions[part]}/part={part}" for part in parts if part in versions]

@@ -15,8 +15,8 @@ def literal_path(path: str) -> str:
 
 def read_binary_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The path (``archivo``) and bytes (``contenido``) of every matching file under ``path``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(path).select("path", "content").toDF("archivo", "contenido")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select("path", "content").toDF("archivo", "contenido")
 
 
 def read_text_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:

@@ -48,4 +48,5 @@ def read_wide_index_text(lines: DataFrame, line: str, time: str, value: str) ->
     months = [f"_month{number}" for number in range(1, 13)]
     table = read_whitespace_table(lines, line, ["_year", *months], first_field="[1-9][0-9]{3}")
     years = table.withColumn("_year", F.col("_year").cast("int"))
-    return ops.coerce_types(ops.unpivot_months(years, "_year", months, time, value), numbers=[value])
+    texts = ops.unpivot_months(years, "_year", months, time, value)
+    return ops.coerce_types(texts, numbers=[value])

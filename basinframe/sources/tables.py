@@ -40,9 +40,15 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table, be it one Parquet file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, as_stored: bool = False
+) -> DataFrame:
+    """Read a raw table, be it one Parquet file or a folder of them.
+
+    ``as_stored`` takes the columns from the files, so that an audit also sees unexpected ones.
+    """
+    reader = spark.read if as_stored else spark.read.schema(SCHEMAS[name])
+    return reader.parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
 def stream_table(

@@ -114,7 +114,8 @@ def _unpack(
                 except xlsx.UNREADABLE as error:
                     rows = [{"problem": f"unreadable workbook: {error!r}"}]
                 if rows:
-                    columns = [*labels.take([index] * len(rows)).columns, pa.array(rows, arrow_type)]
+                    copied = labels.take([index] * len(rows)).columns
+                    columns = [*copied, pa.array(rows, arrow_type)]
                     yield pa.record_batch(columns, names=[*labels.schema.names, "_row"])
 
     # A byte of zipped XML is far more work than Spark assumes when it sizes input splits.

@@ -38,7 +38,10 @@ def sheets(content: bytes) -> Iterator[Sheet]:
         paths[link.attrib["Id"]] = path
         if link.attrib["Type"].endswith("/sharedStrings") and path in archive.namelist():
             texts = [_text(item) for item in _elements(archive, path, "si")]
-    for sheet in ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/*"):
+    listed = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/*")
+    if not listed:
+        raise ValueError("The workbook lists no sheets")
+    for sheet in listed:
         attributes = {_local(name): value for name, value in sheet.items()}
         yield attributes["name"], _rows(archive, paths[attributes["id"]], texts)
 

@@ -58,7 +58,8 @@ def stream_level_ingest(
     with StreamOutputs(spark, output_dir, every) as out:
         for name, rows in tables.items():
             out.append(name, rows)
-    return ops.union_all(out.read(name, rows.schema).select(*columns) for name, rows in tables.items())
+    stored = (out.read(name, rows.schema) for name, rows in tables.items())
+    return ops.union_all(stored).select(*columns)
 
 
 def stream_basin_monthly_levels(
@@ -72,7 +73,7 @@ def stream_basin_monthly_levels(
         .agg(F.count("*").alias("readings"), F.avg(LEVEL).alias(LEVEL))
     )
     with StreamOutputs(spark, output_dir, every) as out:
-        table = out.keep_current("basin_monthly_levels", months, ["cuenca", "fecha"], F.year("fecha"))
+        table = out.keep_current("basin_levels", months, ["cuenca", "fecha"], F.year("fecha"))
     return table.read()
 
 
@@ -124,7 +125,7 @@ def stream_load_gate(
 def stream_scaled_levels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Scale arriving readings by limits fitted once on each station's history, and flag outliers."""
+    """Scale arriving readings by limits fitted once per station, and flag those beyond them."""
     cutoff = F.lit(study.LEVEL_VALIDATION_START).cast("timestamp_ntz")
     history = usable_readings(read_levels(spark, data_dir).where(F.col("recibido") < cutoff))
     arriving = usable_readings(_feed(spark, data_dir).where(F.col("recibido") >= cutoff))
@@ -180,5 +181,7 @@ def stream_station_latest(
     readings = usable_readings(_feed(spark, data_dir).drop(*POSITION))
     with StreamOutputs(spark, output_dir, every) as out:
         table = out.table("station_latest", latest_levels(readings))
-        out.each_batch("station_latest", readings, lambda new: table.merge(latest_levels(new), combine))
+        out.each_batch(
+            "station_latest", readings, lambda batch: table.merge(latest_levels(batch), combine)
+        )
     return table.read().drop("recent")

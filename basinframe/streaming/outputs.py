@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from basinframe.runtime import empty_table, session_settings
+from basinframe.runtime import PARTITIONS_SETTING, empty_table, parallelism, session_settings
 from basinframe.sinks import Artifacts, MergedTable
 
 # No reading is too late to count, so there is no watermark and no state is ever dropped. RocksDB
@@ -72,5 +72,6 @@ class StreamOutputs(Artifacts):
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.path(f"{name}_checkpoint"))
-        with session_settings(self.spark, _STATE_SETTINGS):
+        stores = {PARTITIONS_SETTING: str(parallelism(self.spark))}
+        with session_settings(self.spark, _STATE_SETTINGS | stores):
             self._queries.append(writer.trigger(**self._trigger).start())

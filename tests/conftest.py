@@ -50,7 +50,9 @@ def data_dir(sample_data: Path) -> str:
 @pytest.fixture
 def large_data_plans(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcasts, and heavy keys split."""
-    limits = {BROADCAST_BYTES: "0", HEAVY_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        BROADCAST_BYTES: "0", HEAVY_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"
+    }
     with session_settings(spark, limits):
         yield
 

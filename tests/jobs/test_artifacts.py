@@ -60,23 +60,35 @@ def test_parameters_keep_their_names_as_columns(spark, tmp_path, caplog):
         assert written(tmp_path, "quality_monthly").column_names == ["fecha", *names]
     assert "quality_monthly fails parameters" in caplog.text
 
-    variables = [*[(f"lab:{name}", 0.0) for name in names], ("oni", None), ("volumenutildiariomasa", None)]
-    assert_rows(master.training_matrix(spark, data_dir), [(date(2024, 1, 1), *v) for v in variables])
+    variables = [
+        *[(f"lab:{name}", 0.0) for name in names], ("oni", None), ("volumenutildiariomasa", None)
+    ]
+    assert_rows(
+        master.training_matrix(spark, data_dir), [(date(2024, 1, 1), *v) for v in variables]
+    )
 
 
 def test_climate_master_is_audited_and_refuses_a_repeated_month(spark, data_dir, tmp_path):
     climate.climate_master(spark, data_dir, str(tmp_path))
     audit = report(tmp_path, "climate_master")
     assert (audit["feature_columns"], audit["null_values"], audit["outside_0_1_range"]) == (8, 0, 0)
-    twice = raw_tables(tmp_path / "in", node_climate=[("A", "Other", 201501, x, x, x) for x in (1.0, 2.0)])
+    twice = raw_tables(
+        tmp_path / "in", node_climate=[("A", "Other", 201501, x, x, x) for x in (1.0, 2.0)]
+    )
     with pytest.raises(PySparkException, match="A/Other has month 201501 twice"):
         climate.climate_master(spark, twice)
 
 
 def test_monthly_level_is_published_with_and_without_gaps(spark, tmp_path):
-    readings = [(1, day, x, "5", "-74", LANDED) for day, x in [("2024-01-10", "1"), ("2024-03-05", "3")]]
-    hydrology.hydrology_monthly(spark, raw_tables(tmp_path / "in", river_levels=readings), str(tmp_path))
-    for name, levels in [("hydrology_monthly_with_gaps", [1, None, 3]), ("hydrology_monthly", [1, 2, 3])]:
+    readings = [
+        (1, day, x, "5", "-74", LANDED) for day, x in [("2024-01-10", "1"), ("2024-03-05", "3")]
+    ]
+    hydrology.hydrology_monthly(
+        spark, raw_tables(tmp_path / "in", river_levels=readings), str(tmp_path)
+    )
+    for name, levels in [
+        ("hydrology_monthly_with_gaps", [1, None, 3]), ("hydrology_monthly", [1, 2, 3])
+    ]:
         assert written(tmp_path, name)["valorobservado"].to_pylist() == levels
         assert all(check["passed"] for check in report(tmp_path, name)["checks"])
 
@@ -127,7 +139,9 @@ def workbook_dir(spark, tmp_path):
         ("n_cut", "nivel"): gauge[:-30],
         ("n_undated", "nivel"): workbook({"N": [header[1:], [1]]}),
     }
-    return raw_tables(tmp_path / "in", workbooks=[(*key, "B", None, data) for key, data in files.items()])
+    return raw_tables(
+        tmp_path / "in", workbooks=[(*key, "B", None, data) for key, data in files.items()]
+    )
 
 
 def test_climate_workbooks(spark, workbook_dir, tmp_path):
@@ -146,6 +160,8 @@ def test_level_workbooks(spark, workbook_dir, tmp_path):
 
 
 def test_inventory_lists_every_workbook(spark, workbook_dir):
-    sheets = inventory.workbook_inventory(spark, workbook_dir).select("archivo", "sheet_no", "data_rows")
+    sheets = inventory.workbook_inventory(spark, workbook_dir).select(
+        "archivo", "sheet_no", "data_rows"
+    )
     readable = [("c", 1, 5), ("n1", 1, 4), ("n2", 1, 1), ("n_undated", 1, 1)]
     assert_rows(sheets, [*readable, ("c_cut", 0, None), ("n_cut", 0, None)])

@@ -59,7 +59,9 @@ def test_near_identical_nodes_against_brute_force(spark, data_dir):
 def test_chained_imputation_changes_only_gaps(spark, data_dir):
     filled = rows_of(forecast.chained_imputation(spark, data_dir))
     assert all(math.isfinite(row[2] + row[3]) for row in filled)
-    observed = [(*key, None if no_x else x, None if no_y else y) for *key, x, y, no_x, no_y in filled]
+    observed = [
+        (*key, None if no_x else x, None if no_y else y) for *key, x, y, no_x, no_y in filled
+    ]
     query = """
         SELECT cuenca, fecha, level, volume FROM t WHERE rain NOTNULL
         QUALIFY count(level + volume) OVER (PARTITION BY cuenca) >= 12"""
@@ -75,7 +77,9 @@ def test_level_forecast_beats_the_basin_mean(spark, data_dir, tmp_path):
     assert_rows(result.drop("predicted"), select(data_dir, "basin_history", query))
     frame = result.toArrow().to_pandas()
     assert rmse(frame, "predicted") <= 0.8 * rmse(frame, "baseline")
-    assert report(tmp_path, "level_forecast")["model_rmse"] == pytest.approx(rmse(frame, "predicted"))
+    assert report(
+        tmp_path, "level_forecast"
+    )["model_rmse"] == pytest.approx(rmse(frame, "predicted"))
     assert PipelineModel.load(str(tmp_path / "level_model")).stages
 
 
@@ -92,7 +96,9 @@ def test_both_sensitivity_variants_beat_the_basin_mean(spark, data_dir, tmp_path
     summary = report(tmp_path, "imputation_sensitivity")
     for name in ("observed", "imputed"):
         rows = frame[frame.variant_name == name]
-        assert_rows(rows[["cuenca", "fecha", "actual"]].values, select(data_dir, "basin_history", query))
+        assert_rows(
+            rows[["cuenca", "fecha", "actual"]].values, select(data_dir, "basin_history", query)
+        )
         assert summary[name]["validation_rmse"] == pytest.approx(rmse(rows, "predicted"))
         assert rmse(rows, "predicted") <= 0.95 * rmse(rows, "baseline")
     assert summary["imputed"]["training_samples"] > summary["observed"]["training_samples"]
@@ -116,7 +122,8 @@ def test_risk_classifier_beats_the_commonest_class(spark, data_dir, tmp_path):
         SELECT municipiocodigo, a_o, first(nivel_de_riesgo ORDER BY n DESC, nivel_de_riesgo)
         FROM (SELECT municipiocodigo, a_o, nivel_de_riesgo, count(*) AS n FROM t GROUP BY ALL)
         WHERE nivel_de_riesgo NOTNULL GROUP BY 1, 2
-        QUALIFY lag(a_o) OVER (PARTITION BY municipiocodigo ORDER BY a_o) = a_o - 1 AND a_o >= 2022"""
+        QUALIFY lag(a_o) OVER (PARTITION BY municipiocodigo ORDER BY a_o) = a_o - 1
+            AND a_o >= 2022"""
     assert_rows(result.drop("predicted"), select(data_dir, "municipal_rows", query))
     frame = result.toArrow().to_pandas()
     accuracy = (frame.actual == frame.predicted).mean()
@@ -152,7 +159,9 @@ def other_future_dir(spark, data_dir, tmp_path_factory):
         (forecast.risk_level_classifier, 2022),
     ],
 )
-def test_a_forecast_does_not_depend_on_what_it_predicts(spark, data_dir, other_future_dir, job, first_period):
+def test_a_forecast_does_not_depend_on_what_it_predicts(
+    spark, data_dir, other_future_dir, job, first_period
+):
     def first_predictions(folder):
         rows = rows_of(job(spark, folder).drop("actual", "baseline"))
         return {row for row in rows if row[-2] == first_period}
@@ -181,4 +190,14 @@ def test_lstm_beats_persistence_on_later_months(spark, data_dir, tmp_path):
     [model] = pq.read_table(tmp_path / "lstm_weights").to_pylist()
     assert len(model["weights"]) == len(Lstm(model["inputs"], model["hidden"]).initial_weights(0))
     scored = pq.read_table(tmp_path / "lstm_validation_forecast").to_pandas()
-    assert ((scored.predicted - scored.label) ** 2).mean() == pytest.approx(last.validation_loss, rel=1e-4)
+    assert (
+        (scored.predicted - scored.label) ** 2
+    ).mean() == pytest.approx(last.validation_loss, rel=1e-4)
+
+
+def test_risk_models_cope_with_a_history_that_never_changes(spark, tmp_path):
+    years = [(None, 1, None, year, 3.0, "Sin riesgo", None, None) for year in range(2015, 2023)]
+    data_dir = raw_tables(tmp_path, water_risk=years)
+    assert_rows(forecast.risk_forecast(spark, data_dir), [(1, 2022, 3.0, 3.0, 3.0)])
+    classes = forecast.risk_level_classifier(spark, data_dir)
+    assert_rows(classes, [(1, 2022, "Sin riesgo", "Sin riesgo")])

@@ -24,7 +24,9 @@ def test_on_the_sample_tables(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, name, data_dir)
     plan = physical_plan(result)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert not any(
+        step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+    )
 
 
 @pytest.mark.usefixtures("large_data_plans")

@@ -38,13 +38,20 @@ def test_a_stream_resumes_with_late_rows(spark, sample, tmp_path, name):
     levels, pages = sample("river_levels"), sample("lab_pages", "sf0.01")
     # What lands second is scattered over time, but leaves the history that limits are fitted on.
     is_late = (pc.field("recibido") >= datetime(2024, 1, 1)) & (pc.day(pc.field("recibido")) < 15)
-    raw_tables(data_dir, basins=sample("basins"), river_levels=levels.filter(~is_late), lab_pages=pages[:25])
+    raw_tables(
+        data_dir,
+        basins=sample("basins"),
+        river_levels=levels.filter(~is_late),
+        lab_pages=pages[:25],
+    )
     job(spark, str(data_dir), out)
     land(data_dir, "river_levels", levels.filter(is_late))
     land(data_dir, "lab_pages", pages[25:])
     job(spark, str(data_dir), out)
 
-    whole = raw_tables(tmp_path / "whole", basins=sample("basins"), river_levels=levels, lab_pages=pages)
+    whole = raw_tables(
+        tmp_path / "whole", basins=sample("basins"), river_levels=levels, lab_pages=pages
+    )
     assert_matches_sql(job(spark, str(data_dir), out), name, whole)
 
 
@@ -63,7 +70,9 @@ def test_a_batch_that_failed_is_counted_once(spark, sample, tmp_path, monkeypatc
 
 def test_bad_readings_are_quarantined_and_fail_their_day(spark, tmp_path):
     landed = datetime(2026, 1, 1)
-    readings = [(1, "2025-12-31", "1,5", "4", "-74", landed), (2, "2025-12-31", "1", "4", "-74", landed)]
+    readings = [
+        (1, "2025-12-31", "1,5", "4", "-74", landed), (2, "2025-12-31", "1", "4", "-74", landed)
+    ]
     data_dir = raw_tables(tmp_path / "in", river_levels=readings)
     streaming.stream_level_ingest(spark, data_dir, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "quarantined_readings"))
@@ -84,7 +93,9 @@ def test_scaling_limits_outlive_a_restart(spark, tmp_path):
 
 
 def test_loads_resume_after_a_stop_and_count_once(spark, sample, tmp_path, monkeypatch):
-    job, levels, out = hydrology.hydrology_incremental_update, sample("river_levels"), tmp_path / "out"
+    job, levels, out = hydrology.hydrology_incremental_update, sample(
+        "river_levels"
+    ), tmp_path / "out"
     later = pc.field("recibido") > datetime(2026, 2, 15)
     data_dir = raw_tables(tmp_path, river_levels=levels.filter(~later))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -104,7 +115,9 @@ def test_loads_resume_after_a_stop_and_count_once(spark, sample, tmp_path, monke
 def test_older_climate_requests_may_land_later(spark, sample, tmp_path):
     job, out = climate.climate_refresh_upsert, str(tmp_path / "out")
     requests = sample("climate_payloads", "sf0.01").sort_by("recibido")
-    data_dir = raw_tables(tmp_path, node_climate=sample("node_climate"), climate_payloads=requests[40:])
+    data_dir = raw_tables(
+        tmp_path, node_climate=sample("node_climate"), climate_payloads=requests[40:]
+    )
     job(spark, data_dir, out)
     land(tmp_path, "climate_payloads", requests[:40])
     assert_matches_sql(job(spark, data_dir, out), job.__name__, data_dir)
@@ -113,7 +126,9 @@ def test_older_climate_requests_may_land_later(spark, sample, tmp_path):
 def test_the_latest_reservoir_figure_wins(spark, tmp_path):
     header = "Fecha,CodigoEmbalse,VolumenUtilDiarioMasa\n"
     early, late = datetime(2026, 1, 1), datetime(2026, 2, 1)
-    volumes = [("2025-01-01", "A", 1.0), ("2025-01-01T09:00:00", "A", 3.0), ("2025-01-02", "A", None)]
+    volumes = [
+        ("2025-01-01", "A", 1.0), ("2025-01-01T09:00:00", "A", 3.0), ("2025-01-02", "A", None)
+    ]
     # Publications made up for the test, with a short record and a file that lacks columns.
     files = [
         ("z", early, header + "2025-01-02,A,10\n2025-01-03,A,10\n2025-01-01,A,ND\nshort"),
@@ -142,10 +157,20 @@ def test_sample_publications_read_as_with_the_csv_module(spark, sample, data_dir
 
     expected = []
     for name, _, content in rows_of(sample("reservoir_files", "sf0.01")):
-        header, *records = filter(None, csv.reader(io.StringIO(content.lstrip("﻿"), newline="")))
+        header, *records = filter(
+            None, csv.reader(io.StringIO(content.lstrip("\ufeff"), newline=""))
+        )
         for number, record in enumerate(records, start=1):
             if len(record) == len(header) and "VolumenUtilDiarioMasa" in header:
                 fields = dict(zip(header, record))
                 day, code = parsed(date.fromisoformat, fields["Fecha"]), fields["CodigoEmbalse"]
-                expected.append((name, number, day, code or None, parsed(float, fields["VolumenUtilDiarioMasa"])))
+                expected.append(
+                    (
+                        name,
+                        number,
+                        day,
+                        code or None,
+                        parsed(float, fields["VolumenUtilDiarioMasa"]),
+                    )
+                )
     assert_rows(context.reservoir_csv_load(spark, data_dir), expected)

@@ -29,7 +29,9 @@ def test_range_audit_forgives_noise_and_missing_cells(spark):
 
 def test_gate_fails_a_rule_that_has_nothing_to_observe(spark):
     df = table(spark, "k int, x double", [(1, None), (2, 2.0)])
-    rules = [ops.Rule.at_most("top", F.max("x"), 5), ops.Rule.no_nulls(df), ops.Rule.unit_range(["x"])]
+    rules = [
+        ops.Rule.at_most("top", F.max("x"), 5), ops.Rule.no_nulls(df), ops.Rule.unit_range(["x"])
+    ]
     expected = [
         (1, "top", None, False),
         (1, "no_nulls", 1.0, False),
@@ -43,6 +45,8 @@ def test_gate_fails_a_rule_that_has_nothing_to_observe(spark):
 
 def test_each_stage_starts_from_the_one_before(spark):
     df = table(spark, "k int, x int", [(1, 1), (2, None), (3, 3), (None, 4)])
-    stages = [ops.Stage("a", F.col("k") > 1, F.col("x")), ops.Stage("b", F.col("x") > 0, F.col("k"))]
+    stages = [
+        ops.Stage("a", F.col("k") > 1, F.col("x")), ops.Stage("b", F.col("x") > 0, F.col("k"))
+    ]
     assert_rows(ops.reconcile_counts(df, stages), [("a", 4, 2, 1), ("b", 2, 1, 0)])
     assert_rows(ops.reconcile_merge("join", df, df.union(df), "x"), [("join", 4, 8, 2)])

@@ -15,17 +15,23 @@ def test_coercion_keeps_rows_and_column_order(spark):
     )
     typed = ops.coerce_types(raw, numbers=["a.b", "x"], times=["t"])
     assert typed.columns == raw.columns
-    assert_rows(typed, [(1.5, 1, datetime(2024, 1, 1), None), (None, 2, None, None), (None, 3, None, 2.0)])
+    assert_rows(
+        typed, [(1.5, 1, datetime(2024, 1, 1), None), (None, 2, None, None), (None, 3, None, 2.0)]
+    )
 
 
 def test_strict_coercion_names_the_bad_value(spark):
-    assert_rows(ops.coerce_types(table(spark, "t string", [(None,)]), times=["t"], strict=True), [(None,)])
+    assert_rows(
+        ops.coerce_types(table(spark, "t string", [(None,)]), times=["t"], strict=True), [(None,)]
+    )
     with pytest.raises(PySparkException, match="Cannot read t as timestamp_ntz: never"):
         ops.coerce_types(table(spark, "t string", [("never",)]), times=["t"], strict=True).collect()
 
 
 def test_conforming_takes_the_first_matching_header(spark):
-    drifted = table(spark, "a int, b int, c int", [(1, 2, 3)]).toDF(" n. corriente ", "prop_obse", "para")
+    drifted = table(
+        spark, "a int, b int, c int", [(1, 2, 3)]
+    ).toDF(" n. corriente ", "prop_obse", "para")
     conformed = ops.conform_columns(drifted, {"name": ["para", "obse"], "river": ["corriente"]})
     assert conformed.columns == ["name", "river"]
     assert_rows(conformed, [(2, 1)])
@@ -45,7 +51,9 @@ def test_valid_year_months(spark):
 
 def test_box_includes_its_edges(spark):
     inside = [(4.0, -74.5), (5.5, -73.5)]
-    points = table(spark, "lat double, lon double", [*inside, (4.96, -73.0), (None, -74.0), (NAN, -74.0)])
+    points = table(
+        spark, "lat double, lon double", [*inside, (4.96, -73.0), (None, -74.0), (NAN, -74.0)]
+    )
     assert_rows(ops.filter_bbox(points, ops.Box(4.0, 5.5, -74.5, -73.5), "lat", "lon"), inside)
 
 
@@ -58,7 +66,9 @@ def test_threshold_keeps_the_limit_and_negatives(spark):
 def test_contains_folds_accents_only_on_request(spark):
     names = table(spark, "x string", [("rio bogota",), ("Río Bogotá",), ("Teusacá",), (None,)])
     assert_rows(ops.filter_contains(names, "x", ["BOGOTA", "."]), [("rio bogota",)])
-    assert_rows(ops.filter_contains(names, "x", ["BOGOTA"], fold=True), [("rio bogota",), ("Río Bogotá",)])
+    assert_rows(
+        ops.filter_contains(names, "x", ["BOGOTA"], fold=True), [("rio bogota",), ("Río Bogotá",)]
+    )
 
 
 def test_values_match_exactly(spark):

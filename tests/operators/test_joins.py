@@ -39,7 +39,9 @@ def test_index_gaps_take_the_mean_of_the_whole_index(spark):
 @pytest.mark.usefixtures("either_plan")
 def test_monthly_means_join_by_key_and_leave_gaps(spark):
     months = table(spark, "k string, m date", [("a", JAN), ("a", FEB), ("b", JAN)])
-    days = table(spark, "k string, t date, x double", [("a", JAN, 1.0), ("a", date(2024, 1, 9), 3.0)])
+    days = table(
+        spark, "k string, t date, x double", [("a", JAN, 1.0), ("a", date(2024, 1, 9), 3.0)]
+    )
     enriched = ops.enrich_monthly_mean(months, "m", days, "t", ["x"], ["k"])
     assert_rows(enriched, [("a", JAN, 2.0), ("a", FEB, None), ("b", JAN, None)])
 
@@ -54,7 +56,9 @@ def test_yearly_means_keep_every_row(spark):
 @pytest.mark.usefixtures("either_plan")
 def test_lookup_gives_the_same_rows_by_either_route(spark):
     rows = table(spark, "k long", [(1,)] * 50 + [(None,)] * 5 + [(2,), (3,)] + [(4,)] * 5)
-    names = table(spark, "k int, name string", [(1, "hot"), (None, "null"), (2, "cold"), (9, "unused")])
+    names = table(
+        spark, "k int, name string", [(1, "hot"), (None, "null"), (2, "cold"), (9, "unused")]
+    )
     matched = [(1, "hot")] * 50 + [(None, "null")] * 5 + [(2, "cold")]
     assert_rows(ops.lookup(rows, names, ["k"], "inner"), matched)
     assert_rows(ops.lookup(rows, names, ["k"]), matched + [(3, None)] + [(4, None)] * 5)
@@ -77,8 +81,12 @@ def test_revisions_commute_and_may_repeat(spark):
     for first, second in permutations(batches):
         revised = original
         for batch in (first, second, first):
-            revised = ops.apply_revisions(revised, table(spark, "k int, x int, at int", batch), ["k"], ["at"])
-        assert_rows(revised, [(1, 10, None, "kept"), (2, None, 2, "updated"), (3, 31, 2, "inserted")])
+            revised = ops.apply_revisions(
+                revised, table(spark, "k int, x int, at int", batch), ["k"], ["at"]
+            )
+        assert_rows(
+            revised, [(1, 10, None, "kept"), (2, None, 2, "updated"), (3, 31, 2, "inserted")]
+        )
 
 
 BOX_SCHEMA = "box int, lat_min double, lat_max double, lon_min double, lon_max double"
@@ -106,7 +114,9 @@ def test_points_find_every_box_that_holds_them(spark, boxes):
         for number, south, north, west, east in boxes
         if south <= lat <= north and west <= lon <= east
     ]
-    assert_rows(ops.assign_boxes(df, table(spark, BOX_SCHEMA, boxes), "box", "lat", "lon"), expected)
+    assert_rows(
+        ops.assign_boxes(df, table(spark, BOX_SCHEMA, boxes), "box", "lat", "lon"), expected
+    )
 
 
 def test_touching_boxes(spark, boxes):

@@ -29,9 +29,13 @@ def test_resampling_is_dense_and_labelled_by_month_end(readings):
 
 
 def test_completing_periods_interpolates_carries_or_blanks(spark):
-    years = table(spark, "y int, line double, held int, other int", [(2, 1.0, 1, 1), (5, 7.0, 2, 2)])
+    years = table(
+        spark, "y int, line double, held int, other int", [(2, 1.0, 1, 1), (5, 7.0, 2, 2)]
+    )
     span = (F.lit(1), F.lit(6))
-    complete = ops.complete_periods(years, [], "y", grain="year", interpolate=["line"], carry=["held"], span=span)
+    complete = ops.complete_periods(
+        years, [], "y", grain="year", interpolate=["line"], carry=["held"], span=span
+    )
     line, held = [1.0, 1.0, 3.0, 5.0, 7.0, 7.0], [1, 1, 1, 1, 2, 2]
     assert_rows(complete, zip(range(1, 7), line, held, [None, 1, None, None, 2, None]))
 
@@ -43,7 +47,9 @@ def test_previous_period_does_not_reach_over_a_gap(spark):
 
 
 def test_missing_periods_span_all_series(spark):
-    years = table(spark, "k string, y long", [("A", 2020), ("A", 2022), ("B", 2021), ("B", 2021), ("C", None)])
+    years = table(
+        spark, "k string, y long", [("A", 2020), ("A", 2022), ("B", 2021), ("B", 2021), ("C", None)]
+    )
     assert_rows(ops.missing_periods(years, ["k"], "y"), [("A", 2021), ("B", 2020), ("B", 2022)])
 
 

@@ -41,7 +41,9 @@ def test_each_key_has_its_own_scale(spark):
 
 def test_scaling_all_columns_spares_the_key_and_text(spark):
     df = table(spark, "`Año_Mes` long, name string, x int", [(201501, "a", 2), (201502, "b", 4)])
-    assert_rows(ops.scale_numeric_columns(df, ["año_mes"]), [(201501, "a", 0.0), (201502, "b", 1.0)])
+    assert_rows(
+        ops.scale_numeric_columns(df, ["año_mes"]), [(201501, "a", 0.0), (201502, "b", 1.0)]
+    )
     assert_rows(ops.scale_numeric_columns(df.select("name")), [("a",), ("b",)])
 
 
@@ -88,7 +90,9 @@ def test_undated_rows_are_not_a_season(spark):
 def test_nearest_donors_break_ties_by_time(spark):
     donors = [("a", 1, 0.1, 10.0), ("a", 2, 0.3, 30.0), ("a", 3, 0.2, 50.0), ("b", 1, 9.0, 1.0)]
     gaps = [("a", 4, 0.2), ("b", 2, 0.0), ("c", 1, 0.0)]
-    df = table(spark, "k string, t int, p double, x double", donors + [(*gap, None) for gap in gaps])
+    df = table(
+        spark, "k string, t int, p double, x double", donors + [(*gap, None) for gap in gaps]
+    )
     expected = donors + [(*gap, x) for gap, x in zip(gaps, [30.0, 1.0, None])]
     assert_rows(ops.impute_nearest(df, ["k"], "t", "x", ["p"], 2), expected)
 
@@ -112,7 +116,7 @@ def test_chained_imputation_agrees_with_plain_least_squares(spark):
     ("first", "second", "expected"),
     [
         ([1.0, 2.0, 3.0, 4.0], [2.0, 4.0, 6.0, 100.0], 40.0),
-        ([0.1, 0.1, 0.1, 9.0], [2.0, 4.0, 6.0, 100.0], 500.0),
+        ([0.3, 0.1 + 0.2, 0.3, 9.0], [2.0, 4.0, 6.0, 100.0], 500.0),
         ([0.1, 0.1, 0.1, 9.0], [None] * 4, 20.0),
     ],
     ids=["collinear", "constant", "empty"],

@@ -32,7 +32,9 @@ def test_gap_filling(spark, keys):
 @pytest.mark.usefixtures("large_data_plans")
 @given(
     points=st.lists(
-        st.tuples(st.sampled_from(["a", "a", "b", None]), st.none() | st.integers(-9, 9).map(float)),
+        st.tuples(
+            st.sampled_from(["a", "a", "b", None]), st.none() | st.integers(-9, 9).map(float)
+        ),
         min_size=10,
         max_size=60,
     )
@@ -74,7 +76,9 @@ def test_a_run_of_copies_is_numbered_across_tasks(spark):
 
 def test_calendar_by_position(spark):
     df, series = spark.range(132), ops.Series([], ["id"])
-    dated = sorted(rows_of(ops.assign_calendar(df, series, date(2015, 1, 1), {"w": "week", "m": "month"})))
+    dated = sorted(
+        rows_of(ops.assign_calendar(df, series, date(2015, 1, 1), {"w": "week", "m": "month"}))
+    )
     assert dated[0] == (0, date(2015, 1, 4), date(2015, 1, 1))
     assert dated[-1] == (131, date(2017, 7, 9), date(2025, 12, 1))
     on_a_sunday = ops.assign_calendar(df, series, date(2015, 1, 4), {"w": "week"})
@@ -82,7 +86,9 @@ def test_calendar_by_position(spark):
 
 
 def test_sliding_windows_end_before_their_label(spark):
-    df = table(spark, SCHEMA, [("a", 1, 1.0), ("a", 2, None), ("a", 3, 3.0), ("a", 9, 4.0), ("b", 5, 5.0)])
+    df = table(
+        spark, SCHEMA, [("a", 1, 1.0), ("a", 2, None), ("a", 3, 3.0), ("a", 9, 4.0), ("b", 5, 5.0)]
+    )
     samples = ops.sliding_windows(df, ["k"], "t", F.array("`x.y`"), "x.y", 2)
     expected = [(3, [[1.0], [None]], 3.0), (9, [[None], [3.0]], 4.0)]
     assert_rows(samples.select("t", "features", "label"), expected)

@@ -66,7 +66,9 @@ def test_near_identical_search_is_exact_and_nearly_complete(spark, gaps):
     series |= {("t", f"copy{number}"): series["r", "n0"] for number in range(3)}
 
     truth = alike_pairs(series)
-    found = rows_of(ops.near_identical_series(panel(spark, series), KEYS, "m", "x", LIKENESS, tile_size=2))
+    found = rows_of(
+        ops.near_identical_series(panel(spark, series), KEYS, "m", "x", LIKENESS, tile_size=2)
+    )
     assert_rows(found, [(*pair, *truth[pair[:2], pair[2:]]) for pair in {row[:4] for row in found}])
     assert len(truth) > 35 and len(found) >= 0.9 * len(truth)
 
@@ -77,7 +79,9 @@ def test_redundant_groups_follow_chains_through_neighbours_only(spark):
     drift = generator.normal(size=72) + generator.normal(scale=0.1, size=(18, 72)).cumsum(axis=0)
     series = {("aaaabc"[index // 3], f"n{index * 7 % 18}"): row for index, row in enumerate(drift)}
     series |= {("a", f"copy{number}"): drift[0] for number in range(4)}
-    series |= {("far", "copy"): drift[0], ("a", "flat"): np.ones(72), ("a", "flat_too"): np.ones(72)}
+    series |= {
+        ("far", "copy"): drift[0], ("a", "flat"): np.ones(72), ("a", "flat_too"): np.ones(72)
+    }
     touching = [("a", "b"), ("b", "c"), ("c", "unmeasured")]
 
     links = [(a, b) for a, b in alike_pairs(series) if a[0] == b[0] or (a[0], b[0]) in touching]

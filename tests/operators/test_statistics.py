@@ -34,14 +34,20 @@ def test_exact_quantiles_agree_with_numpy(spark):
 
 
 def test_sketched_quantiles_stay_within_their_rank_error(spark):
-    shuffled = spark.range(100_003, numPartitions=7).select((F.col("id") * 7919 % 100_003).alias("x"))
-    [(n, low, median, top, high)] = rows_of(ops.describe_approx(shuffled, "x", {"a": 0.5, "b": 0.99}))
+    shuffled = spark.range(100_003, numPartitions=7).select(
+        (F.col("id") * 7919 % 100_003).alias("x")
+    )
+    [(n, low, median, top, high)] = rows_of(
+        ops.describe_approx(shuffled, "x", {"a": 0.5, "b": 0.99})
+    )
     assert (n, low, high) == (100_003, 0, 100_002)
     assert abs(median - 50_001) <= 101 and abs(top - 99_002) <= 101
 
 
 def test_distinct_estimates_ignore_repeats_and_order(spark):
-    df = spark.range(200_000).select("id", (F.col("id") % 2).alias("g"), (F.col("id") % 9).alias("few"))
+    df = spark.range(200_000).select(
+        "id", (F.col("id") % 2).alias("g"), (F.col("id") % 9).alias("few")
+    )
     counts = {"many": ["id", "g"], "few": ["few"]}
     once = {g: rest for g, *rest in rows_of(ops.distinct_counts_approx(df, "g", counts))}
     twice = rows_of(ops.distinct_counts_approx(df.union(df).repartition(3), "g", counts))
@@ -69,7 +75,9 @@ def test_head_puts_missing_last_and_keeps_repeats(spark):
 
 
 def test_counts_ranges_and_values(spark):
-    rows = [("a", 2020, 1.0), ("a", 2020, NAN), ("b", 2022, 3.0), ("b", None, 9.0), (None, None, 0.0)]
+    rows = [
+        ("a", 2020, 1.0), ("a", 2020, NAN), ("b", 2022, 3.0), ("b", None, 9.0), (None, None, 0.0)
+    ]
     df = table(spark, "k string, y int, x double", rows)
     assert_rows(ops.count_by(df, ["k", "y"]), [("a", 2020, 2), ("b", 2022, 1)])
     assert_rows(ops.value_range(df, ["y", "x"]), [(2020, 2022, 0.0, 9.0)])
@@ -80,7 +88,7 @@ def test_counts_ranges_and_values(spark):
 
 @pytest.fixture(scope="module")
 def awkward_columns():
-    """Gaps, a large offset, an outlier, and columns that are constant only where another is known."""
+    """Gaps, a large offset, an outlier, and a column that is constant where another is known."""
     random = np.random.default_rng(0)
     frame = pd.DataFrame(random.normal(size=(12, 4)), columns=["a", "b.c", "offset", "spike"])
     frame.loc[0, ["a", "spike"]] = [np.nan, -999_999.0]

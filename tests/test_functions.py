@@ -16,13 +16,15 @@ def evaluate(spark, function, kind, cases):
 
 def test_numbers_are_finite_decimals(spark):
     cases = {"1.5": 1.5, " -2\t": -2.0, "+.5": 0.5, "5.": 5.0, "1E-2\n": 0.01}
-    junk = ["1,25", "1d", "2f", "0x1p3", "NaN", "Infinity", "1e999", "1e", ".", "1 2", "٣", "", None]
+    junk = [
+        "1,25", "1d", "2f", "0x1p3", "NaN", "Infinity", "1e999", "1e", ".", "1 2", "٣", "", None
+    ]
     cases |= dict.fromkeys(junk)
     assert evaluate(spark, fn.parse_number, "string", cases) == cases
 
 
 def test_measurements_lose_limit_signs_and_decimal_commas(spark):
-    cases = {"<1,5": 1.5, ">2.0": 2.0, " 3 ": 3.0, "< 0.5 ": 0.5, "1e3": 1000.0}
+    cases = {"<1,5": 1.5, ">2.0": 2.0, " 3 ": 3.0, "< 0.5\u00a0": 0.5, "1e3": 1000.0}
     cases |= dict.fromkeys(["1,234.5", "<=5", "1d", "nan", "N.D.", "", None])
     assert evaluate(spark, fn.parse_measurement, "string", cases) == cases
 
@@ -55,7 +57,9 @@ def test_year_month_also_needs_a_year(spark):
 def test_year_month_to_date(spark):
     cases = {201502: date(2015, 2, 1), None: None}
     assert evaluate(spark, fn.year_month_to_date, "long", cases) == cases
-    lenient = evaluate(spark, lambda x: fn.year_month_to_date(x, strict=False), "long", [201513, 2**62])
+    lenient = evaluate(
+        spark, lambda x: fn.year_month_to_date(x, strict=False), "long", [201513, 2**62]
+    )
     assert list(lenient.values()) == [None, None]
     with pytest.raises(PySparkException, match="Not a YYYYMM period: 201513"):
         evaluate(spark, fn.year_month_to_date, "long", [201513])
@@ -63,7 +67,9 @@ def test_year_month_to_date(spark):
 
 def test_date_from_parts(spark):
     cases = {2: date(2024, 2, 29), 13: None, None: None}
-    month_end = evaluate(spark, lambda m: fn.date_from_parts(F.lit(2024), m, month_end=True), "int", cases)
+    month_end = evaluate(
+        spark, lambda m: fn.date_from_parts(F.lit(2024), m, month_end=True), "int", cases
+    )
     assert month_end == cases
 
 
@@ -88,7 +94,7 @@ def test_folding_keeps_letters_of_their_own(spark):
 
 
 def test_stripping_covers_unicode_white_space(spark):
-    cases = {"\t a  b \n": "a  b", " ": "", None: None}
+    cases = {"\t\u00a0a  b\u2003\n": "a  b", " ": "", None: None}
     assert evaluate(spark, fn.strip_space, "string", cases) == cases
 
 

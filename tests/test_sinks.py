@@ -21,7 +21,9 @@ def test_any_text_survives_a_round_trip(spark, out, file_format):
     texts = [None, "", " ", "\ta ", '"', '""', '"a"b', "\\", '\\"', "a,b", "#x", "null", "ñ😀"]
     texts += ["\n", "a\r\nb", "a\rb", "\r", "x" * 20_000]
     rows = list(product(texts, repeat=2))
-    assert_rows(out.publish("t", table(spark, "a string, b string", rows), file_format=file_format), rows)
+    assert_rows(
+        out.publish("t", table(spark, "a string, b string", rows), file_format=file_format), rows
+    )
 
 
 def test_nothing_of_an_earlier_artifact_remains(spark, out):
@@ -90,6 +92,14 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, out):
     assert_rows(open_table(out).read(), [(1, 20)])
 
 
+def test_superseded_folders_are_those_without_a_current_partition(spark, out):
+    stored = open_table(out)
+    for rows in ([(1, 1), (2, 2)], [(1, 3)], [(1, 4)]):
+        stored.upsert(totals(spark, rows), ["k"])
+    [unused] = stored.superseded()
+    assert "version-0000000002" in unused
+
+
 def test_a_second_writer_is_refused(spark, out):
     first, second = open_table(out), open_table(out)
     first.create(totals(spark, [(1, 1)]))

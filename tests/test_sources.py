@@ -35,7 +35,9 @@ def test_index_lines(spark, tmp_path):
 
 
 def test_wide_index_lines_always_give_twelve_months(spark):
-    df = table(spark, "line string", [("YR JAN FEB",), ("2024 1.5 NaN -2",), ("0999 1",), ("20245 1",)])
+    df = table(
+        spark, "line string", [("YR JAN FEB",), ("2024 1.5 NaN -2",), ("0999 1",), ("20245 1",)]
+    )
     expected = zip([date(2024, month, 1) for month in range(1, 13)], [1.5, None, -2.0] + [None] * 9)
     assert_rows(sources.read_wide_index_text(df, "line", "t", "x"), expected)
 
@@ -46,13 +48,15 @@ def test_csv_files_on_disk(spark, tmp_path):
 
 
 @given(
-    records=st.lists(st.lists(st.text('a é,"\r\n\\', max_size=5), min_size=1, max_size=4), min_size=20),
+    records=st.lists(
+        st.lists(st.text('a é,"\r\n\\', max_size=5), min_size=1, max_size=4), min_size=20
+    ),
     ending=st.sampled_from(["\n", "\r\n"]),
 )
 def test_csv_records_round_trip(spark, records, ending):
     text = io.StringIO()
     csv.writer(text, lineterminator=ending).writerows([["B", 'other, "odd"', "A"], *records])
-    files = table(spark, "content string", [("﻿" + ending + text.getvalue() + ending,)])
+    files = table(spark, "content string", [("\ufeff" + ending + text.getvalue() + ending,)])
     found = sorted(rows_of(sources.read_csv_records(files, "content", {"a": "A", "b": "B"})))
     assert [row[0] for row in found] == list(range(1, len(records) + 1))
     for (_, a, b, problem), record in zip(found, records):
@@ -80,7 +84,9 @@ def climate_payload(**parameters):
 
 
 def test_parameter_payloads_keep_only_json_numbers(spark):
-    payload = climate_payload(P={"1": 1, "2": "2.5", "3": [1]}, T={"2": -1e3, "4": None}, X={"5": 1})
+    payload = climate_payload(
+        P={"1": 1, "2": "2.5", "3": [1]}, T={"2": -1e3, "4": None}, X={"5": 1}
+    )
     flat = sources.flatten_parameter_json(responses(spark, [payload]), {"p": "P", "t": "T"})
     expected = [("1", 1.0, None), ("2", None, -1000.0), ("3", None, None), ("4", None, None)]
     assert_rows(flat.select("period", "p", "t"), expected)
@@ -113,7 +119,9 @@ def test_record_keys_are_chosen_per_page_by_first_appearance(spark):
 
 
 def test_unusable_pages_say_why(spark):
-    misshapen = ['{"v": "1"}', '[{"v": 1}]', '[{"v": {}}]', '[{"v": "1"}', '[{"v": "1"}] x', "[null]"]
+    misshapen = [
+        '{"v": "1"}', '[{"v": 1}]', '[{"v": {}}]', '[{"v": "1"}', '[{"v": "1"}] x', "[null]"
+    ]
     df = responses(spark, ["[]", '[{"V": "1"}]', *misshapen, '[{"v": "\\q"}]'])
     expected = ["no records", "no key for v"] + ["not a JSON array of flat text records"] * 7
     assert problems(sources.read_json_records(df, {"v": "v"})) == expected
@@ -123,13 +131,17 @@ def test_a_folder_of_workbooks(spark, tmp_path):
     rows = [["x", *[None] * 26, "t"], [1.5, *[None] * 26, 45292.5], [], [" 2 "], ["n/d", 7]]
     files = {
         "shared.xlsx": workbook({"Data": rows, "Notes": [["x"], [99]]}),
-        "inline.xlsx": workbook({"Only": [["t", "note"], ["2024-02-01", 3], [1e9, "ñ&"]]}, inline=True),
+        "inline.xlsx": workbook(
+            {"Only": [["t", "note"], ["2024-02-01", 3], [1e9, "ñ&"]]}, inline=True
+        ),
         "cut.xlsx": workbook({"Data": rows})[:200],
         "other.txt": b"not asked for",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    schema = {"x": SheetColumn("x"), "t": SheetColumn("t", "time"), "n": SheetColumn("note", "text")}
+    schema = {
+        "x": SheetColumn("x"), "t": SheetColumn("t", "time"), "n": SheetColumn("note", "text")
+    }
     landed = sources.read_binary_files(spark, str(tmp_path), "*.xlsx")
     sheets = sources.read_workbooks(landed, "contenido", schema)
     expected = [
