@@ -55,7 +55,7 @@ from basinframe.operators.joins import (
     enrich_yearly_mean,
     fuse_monthly,
 )
-from basinframe.operators.ordering import Series
+from basinframe.operators.ordering import Series, sort_evenly
 from basinframe.operators.profile import (
     completeness_matrix,
     count_by,
@@ -191,6 +191,7 @@ __all__ = [
     "seasonal_anomalies",
     "series_correlations",
     "sliding_windows",
+    "sort_evenly",
     "sort_head",
     "stack_series",
     "target_correlations",

@@ -144,11 +144,22 @@ class Walk:
         return placed.select(*_BLOCK, "_offset", F.struct(*fn.named(carried)).alias("_carried"))
 
 
+def _with_row_ids(df: DataFrame) -> DataFrame:
+    """Add an ``_id`` that lets the cut between two ranges fall among rows that tie.
+
+    Storing the ids keeps them stable on retries, and spares the sampling pass a recomputation.
+    """
+    return materialize(df.withColumn("_id", F.monotonically_increasing_id()))
+
+
+def sort_evenly(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort a whole table, missing values last, without sending all rows that tie to one task."""
+    return _with_row_ids(df).orderBy(*Series([], order).sort_order, "_id").drop("_id")
+
+
 def _cut(df: DataFrame, series: Series) -> DataFrame:
     """Label rows with the range of their series that they fall in, and give each range a task."""
-    # The id lets a cut fall among identical rows. Storing it first keeps it stable on retries.
-    numbered = materialize(df.withColumn("_id", F.monotonically_increasing_id()))
     keys, tasks = fn.columns(series.keys), parallelism(df.sparkSession)
-    ranges = numbered.repartitionByRange(tasks, *keys, *series.sort_order, "_id").drop("_id")
+    ranges = _with_row_ids(df).repartitionByRange(tasks, *keys, *series.sort_order, "_id")
     labelled = ranges.withColumns({"_series": F.struct(*keys), "_block": F.spark_partition_id()})
-    return labelled.repartitionById(tasks, "_block")
+    return labelled.drop("_id").repartitionById(tasks, "_block")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from basinframe import operators as ops
 from basinframe import study
-from basinframe.runtime import materialize_measured
 from basinframe.sinks import Artifacts
 from basinframe.sources import read_table
 
@@ -46,14 +45,13 @@ def river_level_extract(
 ) -> DataFrame:
     """Publish the study basin's readings, typed and in time order; nothing if there are none."""
     out, levels = Artifacts(spark, output_dir), read_levels(spark, data_dir)
-    inside = typed_readings(in_box(levels)).select(STATION, *TYPED_FIELDS)
-    extract, counts = materialize_measured(inside, {"rows_in_basin": F.count("*")})
-    out.report("river_level_counts", {"rows_read": levels.count(), **counts})
-    if counts["rows_in_basin"] == 0:
+    extract = ops.sort_evenly(typed_readings(in_box(levels)).select(STATION, *TYPED_FIELDS), [TIME])
+    inside = extract.count()
+    out.report("river_level_counts", {"rows_read": levels.count(), "rows_in_basin": inside})
+    if inside == 0:
         log.warning("No reading lies in the study basin, so no extract is written")
         return extract
-    # The station breaks ties, so that a time which many readings share can span several files.
-    return out.publish("river_level_extract", extract.orderBy(F.asc_nulls_last(TIME), STATION))
+    return out.publish("river_level_extract", extract)
 
 
 def sort_head(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:

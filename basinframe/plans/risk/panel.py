@@ -84,7 +84,7 @@ def risk_directed_search(
     dated_names = F.when(F.col(YEAR).isNotNull(), F.col("municipio"))
     return Artifacts(spark, output_dir).publish(
         "risk_directed_search",
-        extract.orderBy(F.asc_nulls_last(YEAR), "municipio", RISK),
+        ops.sort_evenly(extract, [YEAR]),
         metrics={"dated_rows_per_municipality": _rows_per_study_municipality(dated_names)},
     )
 

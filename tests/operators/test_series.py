@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 
 import pandas as pd
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basinframe import operators as ops
+from basinframe.runtime import session_settings
 from tests.support import NAN, assert_rows, rows_of, table
 
 SCHEMA = "k string, t int, `x.y` double"
@@ -74,6 +76,14 @@ def test_a_run_of_copies_is_numbered_across_tasks(spark):
     assert found.task.value_counts().max() < 10_000
 
 
+def test_sorting_spreads_rows_that_tie(spark):
+    values = spark.range(9_000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("x"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(ops.sort_evenly(values, ["x"]).withColumn("task", F.spark_partition_id()))
+    assert [x for x, _ in found] == [*range(0, 9_000, 2), *[None] * 4_500]
+    assert max(Counter(task for _, task in found).values()) < 3_000
+
+
 def test_calendar_by_position(spark):
     df, series = spark.range(132), ops.Series([], ["id"])
     dated = sorted(
