@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data-dir", required=True, help="folder of the raw tables")
         command.add_argument("--output-dir", required=True, help="folder for tables and reports")
+        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         if "every" in inspect.signature(job).parameters:
             command.add_argument("--every", help="keep running with this interval, e.g. '1 hour'")
     return parser
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("basinframe").setLevel(logging.INFO)
-    name, spark = arguments.pop("job"), build_session()
+    name, spark = arguments.pop("job"), build_session(arguments.pop("master"))
     job = jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
         job(spark, **arguments)

@@ -112,13 +112,13 @@ def near_identical_series(
     missed but is never wrong. Exact copies are searched as one series.
     """
     length = F.size("months")
-    span = F.array_max("months") - F.array_min("months") + 1
+    unbroken = F.size(F.array_intersect("months", F.transform("months", lambda month: month + 1)))
     series, shape = materialize_measured(
         _comparable_series(df, keys, month, measure, likeness),
         {
             "count": F.count("*"),
             "origin": F.coalesce(F.min(F.array_min("months")), F.lit(0)),
-            "density": F.coalesce(F.sum(length) / F.sum(span), F.lit(1.0)),
+            "density": F.coalesce(F.try_divide(F.sum(unbroken), F.sum(length - 1)), F.lit(1.0)),
         },
     )
     shapes = materialize(
@@ -159,17 +159,22 @@ class _SignHash:
     UNRELATED_AGREEMENT = 0.7
     # The chance to miss a pair that has only the least required overlap.
     MISS_CHANCE = 0.05
+    # Rather than exceed this, buckets grow: more pairs are checked, and the recall stays the same.
+    MAX_BANDS = 64
     # A stretch with far fewer values than the series' best would collide with too much.
     MIN_FILL = 0.75
 
     @classmethod
     def tuned(cls, likeness: Likeness, count: int, origin: int, density: float) -> _SignHash:
         """Take enough bits to keep buckets small at this ``count``, then bands for the recall."""
-        bits = min(math.ceil(math.log(max(count, 2), 1 / cls.UNRELATED_AGREEMENT)), 62)
-        # One stretch may be twice as noisy as the whole, and gaps widen the angle further.
-        cosine = (2 * likeness.min_r - 1) * density
-        collision = (1 - math.acos(cosine) / math.pi) ** bits
-        bands = math.ceil(-math.log(cls.MISS_CHANCE) / (2 * collision))
+        # One stretch may be twice as noisy as the whole, and scattered gaps widen the angle too.
+        agreement = 1 - math.acos((2 * likeness.min_r - 1) * density) / math.pi
+        needed_collisions = -math.log(cls.MISS_CHANCE) / 2
+        most_bits = min(math.ceil(math.log(max(count, 2), 1 / cls.UNRELATED_AGREEMENT)), 62)
+        for bits in range(most_bits, 0, -1):
+            bands = math.ceil(needed_collisions / agreement**bits)
+            if bands <= cls.MAX_BANDS:
+                break
         return cls(origin, max(likeness.min_months // 3, 3), bits, bands)
 
     def buckets(self, shapes: DataFrame) -> DataFrame:

@@ -160,12 +160,13 @@ def run_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     out = Artifacts(spark, output_dir)
     layers = study_layers(spark, data_dir)
     fusion = _Fusion.of(layers)
+    climate_matrix = layers.climate.drop("cuenca").sortWithinPartitions("ano_mes")
     lab_matrix = named_matrix(layers.quality, fusion.parameters)
     audited = {
-        "climate_master": (layers.climate.drop("cuenca"), _audit_climate),
+        "climate_master": (climate_matrix, _audit_climate),
         "hydrology_monthly": (as_published(layers.level), ops.audit_table),
         "quality_monthly": (lab_matrix, ops.audit_table),
-        "climate_index_monthly": (layers.index, ops.audit_table),
+        "climate_index_monthly": (layers.index.orderBy("fecha"), ops.audit_table),
     }
     _, *audits = concurrently(
         spark,

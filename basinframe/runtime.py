@@ -22,9 +22,18 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share most of their steps. These let them share the compiled code as well.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+# On one machine tasks are cheap, so even a few megabytes are worth spreading over the cores.
+_LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 _SETTINGS_LOCK = RLock()
 
@@ -33,13 +42,14 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session suited to the jobs. They also run unchanged on any other session."""
-    builder = SparkSession.builder.appName("basinframe")
-    builder = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("basinframe").config(map=_DEFAULT_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if _is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not _is_local(spark):
+        if not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="basinframe-")
     if context.getCheckpointDir() is None:
@@ -60,11 +70,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to spread work over where adaptive execution cannot be left to decide."""
-    cores = spark.sparkContext.defaultParallelism
+    context, chosen = spark.sparkContext, spark.conf.get(PARTITIONS_SETTING, None)
     # Spark's default of 200 partitions is meant for a cluster.
-    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
-        return cores
-    return max(int(spark.conf.get(PARTITIONS_SETTING)), cores)
+    if chosen is None and _is_local(context.master):
+        return context.defaultParallelism
+    return max(int(spark.conf.get(PARTITIONS_SETTING)), context.defaultParallelism)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -29,6 +29,8 @@ FileFormat = Literal["parquet", "csv"]
 
 # A CSV file with quoted line breaks cannot be split, so files are kept small enough for one task.
 _CSV_ROWS_PER_FILE = 1_000_000
+# Data files, commit markers, partition folders, and the parts of a stored model.
+_WRITTEN_BY_SPARK = r"part-.+|_.+|.+=.*|metadata|stages"
 
 
 class Artifacts:
@@ -76,7 +78,7 @@ class Artifacts:
             if file_format == "csv":
                 writer = writer.options(**CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(*partition_by).save(self.path(name))
+            writer.partitionBy(*partition_by).save(self._replaceable_path(name))
         findings = self.report(name, {"path": self.path(name), **observation.get})
         for check in findings.get("checks", []):
             if not check["passed"]:
@@ -105,7 +107,7 @@ class Artifacts:
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Store a fitted model in place of any earlier one of that name."""
-        model.write().overwrite().save(self.path(name))
+        model.write().overwrite().save(self._replaceable_path(name))
 
     def report(self, name: str, findings: Mapping[str, Any]) -> dict[str, Any]:
         """Save and log findings of a fixed size. Those that grow with the data are tables."""
@@ -122,6 +124,14 @@ class Artifacts:
         self.write(name, rejects, rules=[Rule.equals("nothing_rejected", F.count("*"), 0)])
         return stored.where(problem.isNull()).drop("problem")
 
+    def _replaceable_path(self, name: str) -> str:
+        """An artifact's path, provided that it holds nothing but what Spark wrote there."""
+        path = self.path(name)
+        for entry in Folder(self.spark, path).names():
+            if not re.fullmatch(_WRITTEN_BY_SPARK, entry):
+                raise FileExistsError(f"{path} holds {entry}, so it is not an artifact to replace")
+        return path
+
 
 def exact_names(spark: SparkSession, names: Sequence[str]) -> AbstractContextManager[None]:
     """A block in which column names that differ only in case, as ``pH`` and ``PH``, are apart."""

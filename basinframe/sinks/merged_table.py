@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,7 @@ class MergedTable:
     """A table in which a merge rewrites only the partitions that its changes fall in.
 
     They go to a new folder, and a small commit file then names the current folder of every
-    partition. A merge that is cut short therefore leaves no trace, and readers never see half of
+    partition. A merge that is cut short therefore changes nothing, and readers never see half of
     one. Superseded folders are kept. One job at a time may write to a table.
 
     ``partition`` is a non-null integer expression on the table's key, with a modest number of
@@ -81,7 +81,7 @@ class MergedTable:
             self.create(changes, progress)
             return
         changes, found = materialize_measured(changes, {"parts": F.collect_set(self._partition)})
-        touched = [str(part) for part in found["parts"]]
+        touched = [f"part={part}" for part in found["parts"]]
         if touched:
             self._commit(combine(self._read(touched), changes), touched, progress)
 
@@ -103,7 +103,7 @@ class MergedTable:
 
     def _read(self, parts: Iterable[str]) -> DataFrame:
         versions = self._current.versions
-        paths = [f"{self._path}/{versions[part]}/part={part}" for part in parts if part in versions]
+        paths = [f"{self._path}/{versions[part]}/{part}" for part in parts if part in versions]
         if not paths:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*map(literal_path, paths))
@@ -111,13 +111,12 @@ class MergedTable:
     def _commit(self, rows: DataFrame, replaced: Sequence[str], progress: int | str | None) -> None:
         number = self._current.number + 1
         version = f"version-{number:010d}-{uuid.uuid4().hex[:8]}"
-        observation = Observation()
-        placed = rows.withColumn("part", self._partition)
-        placed = placed.observe(observation, F.collect_set("part").alias("parts"))
-        placed.write.partitionBy("part").parquet(f"{self._path}/{version}")
+        folder = f"{self._path}/{version}"
+        rows.withColumn("part", self._partition).write.partitionBy("part").parquet(folder)
 
+        written = [name for name in Folder(self._spark, folder).names() if name.startswith("part=")]
         versions = {p: v for p, v in self._current.versions.items() if p not in replaced}
-        versions.update({str(part): version for part in observation.get["parts"]})
+        versions |= dict.fromkeys(written, version)
         progress = self.progress if progress is None else progress
         commit = _Commit(number, progress, versions)
         self._commits.write_new(f"{number:010d}.json", json.dumps(asdict(commit)))

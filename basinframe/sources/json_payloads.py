@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basinframe import functions as fn
+from basinframe import operators as ops
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -96,17 +97,13 @@ def read_json_records(responses: DataFrame, fields: Mapping[str, str]) -> DataFr
     for name in fields:
         problem = problem.when(F.col("_sources")[name].isNull(), f"no key for {name}")
 
+    pages = ops.compute_once(responses, {"_records": F.when(payload.rlike(_FLAT_RECORDS), decoded)})
+    keyed = pages.withColumn("_keys", F.array_distinct(F.flatten(F.transform(records, F.map_keys))))
+    judged = ops.compute_once(keyed, {"_sources": sources}).withColumn("problem", problem)
     usable = F.posexplode_outer(F.when(F.col("problem").isNull(), records))
-    return (
-        responses.withColumn("_records", F.when(payload.rlike(_FLAT_RECORDS), decoded))
-        .withColumn("_keys", F.array_distinct(F.flatten(F.transform(records, F.map_keys))))
-        .withColumn("_sources", sources)
-        .withColumn("problem", problem)
-        .select("*", usable.alias("_index", "_record"))
-        .select(
-            *_copied(responses),
-            (F.col("_index") + 1).alias("record_no"),
-            *[F.try_element_at("_record", F.col("_sources")[name]).alias(name) for name in fields],
-            "problem",
-        )
+    return judged.select("*", usable.alias("_index", "_record")).select(
+        *_copied(responses),
+        (F.col("_index") + 1).alias("record_no"),
+        *[F.try_element_at("_record", F.col("_sources")[name]).alias(name) for name in fields],
+        "problem",
     )

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pyarrow.compute as pc
@@ -68,6 +70,24 @@ def test_a_batch_that_failed_is_counted_once(spark, sample, tmp_path, monkeypatc
     assert not spark.streams.active
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, sample, tmp_path):
+    job, levels = streaming.stream_load_gate, sample("river_levels")
+    data_dir = raw_tables(tmp_path, river_levels=levels[:3000])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, data_dir, str(tmp_path / "out"), every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(tmp_path, "river_levels", levels[3000:])
+            query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), job.__name__, data_dir)
+
+
 def test_bad_readings_are_quarantined_and_fail_their_day(spark, tmp_path):
     landed = datetime(2026, 1, 1)
     readings = [

@@ -51,7 +51,7 @@ def test_identical_series(spark):
     assert_rows(ops.identical_series_groups(df, KEYS, "m", "x"), groups)
 
 
-@pytest.mark.parametrize("gaps", ["few", "scattered", "short_overlap"])
+@pytest.mark.parametrize("gaps", ["few", "scattered", "short_overlap", "every_other"])
 def test_near_identical_search_is_exact_and_nearly_complete(spark, gaps):
     generator = np.random.default_rng(0)
     series = {("r", "flat"): np.ones(132), ("r", "flat_too"): np.ones(132)}
@@ -60,6 +60,8 @@ def test_near_identical_search_is_exact_and_nearly_complete(spark, gaps):
         twin = 5 + 2 * (rain + generator.normal(scale=0.11 * rain.std(), size=132))
         if gaps == "short_overlap":
             rain[97:], twin[:35] = np.nan, np.nan
+        elif gaps == "every_other":
+            rain[::2], twin[::2] = np.nan, np.nan
         else:
             twin[generator.random(132) < (0.03 if gaps == "few" else 0.3)] = np.nan
         series |= {("r", f"n{number}"): rain, ("s", f"n{number}"): twin}

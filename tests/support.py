@@ -37,7 +37,9 @@ def land(data_dir: Path, name: str, rows: Iterable[Sequence[Any]] | pa.Table) ->
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(content, folder / ".landing")
+    (folder / ".landing").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def raw_tables(data_dir: Path, **rows: Iterable[Sequence[Any]] | pa.Table) -> str:

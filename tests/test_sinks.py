@@ -35,6 +35,15 @@ def test_nothing_of_an_earlier_artifact_remains(spark, out):
     assert out.exists("other") and not out.exists("absent")
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    notes = tmp_path / "t" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("kept")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Artifacts(spark, str(tmp_path)).write("t", spark.range(1))
+    assert notes.read_text() == "kept"
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "reports"])
 def test_a_name_cannot_reach_other_folders(out, name):
     with pytest.raises(ValueError, match="artifact name"):
