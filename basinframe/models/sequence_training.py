@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinframe.models.lstm import Lstm
@@ -50,14 +50,20 @@ class Schedule:
 
 @dataclass(frozen=True)
 class TrainedLstm:
-    """Final weights, and each epoch's mean squared errors, epoch 0 being before any training.
-
-    The history is empty if there was nothing to train on.
-    """
+    """A network with its weights."""
 
     network: Lstm
     weights: np.ndarray
-    history: list[dict[str, float | None]]
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> TrainedLstm:
+        row = table.first()
+        return cls(Lstm(row.inputs, row.hidden), np.array(row.weights, dtype=np.float32))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row that holds the whole model, to be stored like any other table."""
+        row = {**asdict(self.network), "weights": self.weights}
+        return spark.createDataFrame(pa.Table.from_pylist([row]))
 
     def predict(self, sequence: Column) -> Column:
         """The network's output for a column of flattened sequences."""
@@ -72,8 +78,12 @@ class TrainedLstm:
 
 def train_lstm(
     samples: DataFrame, count: int, network: Lstm, schedule: Schedule = Schedule()
-) -> TrainedLstm:
-    """Fit the network on the training side of about ``count`` samples."""
+) -> tuple[TrainedLstm, list[dict[str, float | None]]]:
+    """Fit the network on the training side of about ``count`` samples.
+
+    Also returns each epoch's mean squared errors, epoch 0 being before any training. There are
+    none if there was nothing to train on.
+    """
     shards = min(math.ceil(count / schedule.min_shard_samples), parallelism(samples.sparkSession))
     # Hashing shuffles the samples the same way in every run, and mixes all series in each shard.
     shuffled = samples.withColumn("_draw", F.xxhash64(*samples.columns))
@@ -93,7 +103,7 @@ def train_lstm(
         if schedule.has_converged([entry["train_loss"] for entry in history]):
             break
         weights = np.array(means.get("weights", weights), dtype=np.float32)
-    return TrainedLstm(network, weights, history)
+    return TrainedLstm(network, weights), history
 
 
 def _weighted_means(vectors: DataFrame) -> dict[str, list[float]]:

@@ -109,10 +109,11 @@ from basinframe.operators.similarity import (
     redundant_series_groups,
 )
 from basinframe.operators.skew import Lookup, lookup, with_group_stats
-from basinframe.operators.spatial import Box, assign_boxes, touching_boxes
+from basinframe.operators.spatial import BOUNDS, Box, assign_boxes, distinct_boxes, touching_boxes
 from basinframe.operators.training import sliding_windows, train_validation_split
 
 __all__ = [
+    "BOUNDS",
     "QUARTILES",
     "Box",
     "Likeness",
@@ -144,6 +145,7 @@ __all__ = [
     "count_by",
     "describe",
     "describe_approx",
+    "distinct_boxes",
     "distinct_counts_approx",
     "distinct_values",
     "enrich_mean_fill",

@@ -94,8 +94,17 @@ class Lookup:
         size = F.sum(_size_in_bytes(F.struct(*fn.columns(table.columns)), table.schema))
         self.table, self.measured = materialize_measured(table, {"bytes": size, **(metrics or {})})
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: Join = "left") -> DataFrame:
-        """Add the table's other columns to ``rows``. Null keys match, as they do when grouping."""
+    @property
+    def is_small(self) -> bool:
+        return (self.measured["bytes"] or 0) <= _setting(self.table.sparkSession, BROADCAST_BYTES)
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: Join = "left", *, bounded: bool = False
+    ) -> DataFrame:
+        """Add the table's other columns to ``rows``. Null keys match, as they do when grouping.
+
+        Splitting off heavy keys reads ``rows`` three times. ``bounded`` says that there are none.
+        """
         twins = [f"_key{index}" for index in range(len(keys))]
         table = self.table.select(
             *[fn.column(k).cast(rows.schema[k].dataType).alias(t) for k, t in zip(keys, twins)],
@@ -105,11 +114,11 @@ class Lookup:
             ours.eqNullSafe(theirs) if rows.schema[key].nullable else ours == theirs
             for key, ours, theirs in zip(keys, fn.columns(keys), fn.columns(twins))
         ]
-        if (self.measured["bytes"] or 0) <= _setting(rows.sparkSession, BROADCAST_BYTES):
+        if self.is_small:
             joined = rows.join(F.broadcast(table), match, how)
         elif rows.isStreaming:
             joined = _salted_join(rows, table, match, how)
-        elif heavy := heavy_keys(rows, keys):
+        elif not bounded and (heavy := heavy_keys(rows, keys)):
             light_rows = rows.where(~heavy.match(keys)).join(table, match, how)
             entries = F.broadcast(table.where(heavy.match(twins)))
             joined = light_rows.unionByName(rows.where(heavy.match(keys)).join(entries, match, how))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from basinframe import functions as fn
 from basinframe.operators.skew import Lookup
+from basinframe.runtime import materialize
+
+BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 
-_BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 # Cells stop here, so that absurd or infinite coordinates share the outermost one.
 _GRID_EDGE = 1e9
 _SMALLEST_SIDE = 1e-6
@@ -42,6 +44,8 @@ def assign_boxes(
     ``boxes`` has the key and a column for each field of ``Box``. ``points`` may be a stream.
     """
     grid, sizes = _grid(_with_cell_sizes(boxes, key))
+    if not (grid.is_small or points.isStreaming):
+        points = materialize(points)
     lat, lon = fn.column(latitude), fn.column(longitude)
     probes = points.withColumn("_size", F.explode(sizes))
     probes = probes.withColumn("_cell", F.xxhash64("_size", _cell_of(lat), _cell_of(lon)))
@@ -49,25 +53,38 @@ def assign_boxes(
     return candidates.where(_box_in("_box").contains(lat, lon)).drop("_box", "_size", "_cell")
 
 
+def distinct_boxes(boxes: DataFrame, key: str) -> DataFrame:
+    """One row for each different box that has a point, under the least key that has that box."""
+    return _with_points(boxes).groupBy(*BOUNDS).agg(F.min(fn.column(key)).alias(key))
+
+
 def touching_boxes(boxes: DataFrame, key: str) -> DataFrame:
-    """The keys ``a < b`` of all boxes that share a point."""
+    """The keys ``a < b`` of all boxes that share a point.
+
+    Copies of a box all touch each other, so reduce them with ``distinct_boxes`` first.
+    """
     sized = _with_cell_sizes(boxes, key)
-    grid, sizes = _grid(sized)
+    grid, sizes = _grid(sized.withColumnRenamed(key, "_other_key"))
     # Two boxes meet on the grid of the larger one, so each probes its own and all coarser grids.
     coarser = F.filter(sizes, lambda size: size >= F.col("_size"))
-    probes = _covered_cells(sized.withColumn("_size", F.explode(coarser)))
-    others = grid.table.withColumnsRenamed({key: "_other_key", "_box": "_other"})
+    cells = _covered_cells(sized.withColumn("_size", F.explode(coarser)))
     one, other = fn.column(key), F.col("_other_key")
     return (
-        probes.join(others, "_cell")
-        .where((one != other) & _box_in("_box").touches(_box_in("_other")))
+        grid.join(cells.select(one, F.col("_box").alias("_own"), "_cell"), ["_cell"], "inner")
+        .where((one != other) & _box_in("_own").touches(_box_in("_box")))
         .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
         .distinct()
     )
 
 
 def _box_in(name: str) -> Box:
-    return Box(*[F.col(name)[bound] for bound in _BOUNDS])
+    return Box(*[F.col(name)[bound] for bound in BOUNDS])
+
+
+def _with_points(boxes: DataFrame) -> DataFrame:
+    box = Box(*fn.columns(BOUNDS))
+    ordered = (box.lat_min <= box.lat_max) & (box.lon_min <= box.lon_max)
+    return boxes.where(ordered & ~F.isnan(box.lat_max) & ~F.isnan(box.lon_max))
 
 
 def _with_cell_sizes(boxes: DataFrame, key: str) -> DataFrame:
@@ -75,16 +92,11 @@ def _with_cell_sizes(boxes: DataFrame, key: str) -> DataFrame:
 
     Cell sizes go up in factors of eight, so there are fewer than twenty in all, and usually one.
     """
-    box = _box_in("_box")
-    height = _on_grid(box.lat_max) - _on_grid(box.lat_min)
-    width = _on_grid(box.lon_max) - _on_grid(box.lon_min)
+    height = _on_grid(F.col("lat_max")) - _on_grid(F.col("lat_min"))
+    width = _on_grid(F.col("lon_max")) - _on_grid(F.col("lon_min"))
     side = F.greatest(height, width, F.lit(_SMALLEST_SIDE))
-    return (
-        boxes.select(fn.column(key), F.struct(*_BOUNDS).alias("_box"))
-        .where((box.lat_min <= box.lat_max) & (box.lon_min <= box.lon_max))
-        .where(~F.isnan(box.lat_max) & ~F.isnan(box.lon_max))
-        .withColumn("_size", F.pow(2, 3 * F.ceil((F.log2(side) - 1) / 3) - 1))
-    )
+    size = F.pow(2, 3 * F.ceil((F.log2(side) - 1) / 3) - 1).alias("_size")
+    return _with_points(boxes).select(fn.column(key), F.struct(*BOUNDS).alias("_box"), size)
 
 
 def _grid(sized: DataFrame) -> tuple[Lookup, Column]:

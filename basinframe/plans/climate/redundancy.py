@@ -41,15 +41,21 @@ def redundant_node_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         fn.year_month_to_date(period, strict=False).alias("fecha"),
         F.when(fn.is_year_month(period), F.col(RAIN)).alias(RAIN),
     )
-    return ops.redundant_series_groups(
-        plausible_rain(nodes),
-        NODE,
+    # Basins with the same box form one site, whose nodes are all neighbours.
+    basins = read_table(spark, data_dir, "basins")
+    sites = ops.Lookup(ops.distinct_boxes(basins, "cuenca").withColumnRenamed("cuenca", "site"))
+    site_of = sites.join(basins, ops.BOUNDS, "inner").select("cuenca", "site")
+    placed = ops.lookup(nodes, site_of, ["cuenca"]).withColumn("site", F.coalesce("site", "cuenca"))
+    groups = ops.redundant_series_groups(
+        plausible_rain(placed),
+        [*NODE, "site"],
         "fecha",
         RAIN,
         NEAR_IDENTICAL,
-        region="cuenca",
-        neighbours=ops.touching_boxes(read_table(spark, data_dir, "basins"), "cuenca"),
+        region="site",
+        neighbours=ops.touching_boxes(sites.table, "site"),
     )
+    return groups.drop("site", "lead_site")
 
 
 def node_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

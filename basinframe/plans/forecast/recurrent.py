@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,8 @@ from basinframe import operators as ops
 from basinframe import study
 from basinframe.models import Lstm, Schedule, train_lstm
 from basinframe.plans.hydrology.monthly import SCALED_LEVEL
-from basinframe.plans.master.all_basins import read_matrix
-from basinframe.plans.master.matrix import BASIN, COLUMNS
+from basinframe.plans.master.layers import basin_layers
+from basinframe.plans.master.matrix import BASIN, COLUMNS, build_matrix
 from basinframe.runtime import concurrently, empty_table, materialize_measured
 from basinframe.sinks import Artifacts
 
@@ -53,25 +52,24 @@ def lstm_level_training(
     """
     out = Artifacts(spark, output_dir)
     matrix, size = materialize_measured(
-        read_matrix(spark, data_dir).select(*BASIN, "fecha", *COLUMNS), {"months": F.count("*")}
+        build_matrix(basin_layers(spark, data_dir)), {"months": F.count("*")}
     )
     samples = level_sequences(matrix)
-    trained = train_lstm(samples, size["months"], Lstm(len(INPUTS), HIDDEN_UNITS), schedule)
-    if not trained.history:
+    model, losses = train_lstm(samples, size["months"], Lstm(len(INPUTS), HIDDEN_UNITS), schedule)
+    if not losses:
         log.warning("No basin has a training sequence, so no network is stored")
         return empty_table(spark, StructType.fromDDL(_HISTORY))
 
     later = samples.where(F.col("side") == "validation")
-    predicted = trained.predict(F.col("sequence")).alias("predicted")
+    predicted = model.predict(F.col("sequence")).alias("predicted")
     forecast = later.select(*BASIN, "fecha", "label", "last_level", predicted)
     persistence = {"persistence_loss": F.avg(F.pow(F.col("label") - F.col("last_level"), 2))}
-    model = {**asdict(trained.network), "input_names": INPUTS, "weights": trained.weights}
+    weights = model.to_table(spark).withColumn("input_names", F.lit(INPUTS))
     scores, _ = concurrently(
         spark,
         lambda: out.write("lstm_validation_forecast", forecast, metrics=persistence),
-        lambda: out.write("lstm_weights", spark.createDataFrame(pa.Table.from_pylist([model]))),
+        lambda: out.write("lstm_weights", weights),
     )
-    baseline = {name: scores[name] for name in persistence}
-    epochs = [losses | baseline for losses in trained.history]
+    epochs = [epoch | {name: scores[name] for name in persistence} for epoch in losses]
     history = spark.createDataFrame(pa.Table.from_pylist(epochs), _HISTORY)
     return out.publish("lstm_loss_history", history.coalesce(1))

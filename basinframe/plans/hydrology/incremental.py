@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basinframe import functions as fn
 from basinframe.plans.hydrology.readings import LEVEL, STATION, TIME, read_levels, usable_readings
+from basinframe.runtime import materialize
 from basinframe.sinks import Artifacts, MergedTable
 
 # Everything received before this time is one initial load; after it, each month is a load.
@@ -17,9 +18,9 @@ def _time(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _add_up(parts: DataFrame) -> DataFrame:
+def _add_up(parts: DataFrame, *groups: str) -> DataFrame:
     """Months are stored as sums and counts, so that late readings can be added to them."""
-    months = parts.groupBy(STATION, "fecha").agg(
+    months = parts.groupBy(*groups, STATION, "fecha").agg(
         F.sum("readings").alias("readings"),
         F.sum("level_sum").alias("level_sum"),
         F.max("last_recibido").alias("last_recibido"),
@@ -27,33 +28,33 @@ def _add_up(parts: DataFrame) -> DataFrame:
     return months.withColumn(LEVEL, F.col("level_sum") / F.col("readings"))
 
 
-def _summarise(load: DataFrame) -> DataFrame:
-    return _add_up(
-        usable_readings(load).select(
-            STATION,
-            fn.month_start(F.col(TIME)).alias("fecha"),
-            F.lit(1).alias("readings"),
-            F.col(LEVEL).alias("level_sum"),
-            F.col("recibido").alias("last_recibido"),
-        )
+def _months_by_load(levels: DataFrame) -> DataFrame:
+    """What each ``load`` adds to each month. Loads are numbered in their order of arrival."""
+    received = F.col("recibido")
+    load = F.when(received < _time(INITIAL_LOAD_END), 0).otherwise(fn.month_number(received))
+    parts = usable_readings(levels).select(
+        load.alias("load"),
+        STATION,
+        fn.month_start(F.col(TIME)).alias("fecha"),
+        F.lit(1).alias("readings"),
+        F.col(LEVEL).alias("level_sum"),
+        received.alias("last_recibido"),
     )
+    return _add_up(parts, "load")
 
 
 def merge_new_loads(levels: DataFrame, table: MergedTable) -> None:
     """Merge, oldest first, the loads received since the table was last brought up to date.
 
     Each commit records the last arrival time that it covers. That makes a rerun skip finished
-    loads, and lets the scan pass over their files.
+    loads, and lets the scan pass over their files. The others are read in one pass.
     """
-    received = F.col("recibido")
-
-    def pending() -> DataFrame:
-        return levels.where(received > _time(table.progress)) if table.progress else levels
-
-    load = F.when(received >= _time(INITIAL_LOAD_END), fn.month_start(received))
-    load_ends = pending().groupBy(load).agg(F.max(received).cast("string").alias("end"))
-    for end in sorted(row.end for row in load_ends.collect()):
-        changes = _summarise(pending().where(received <= _time(end)))
+    if table.progress:
+        levels = levels.where(F.col("recibido") > _time(table.progress))
+    pending = materialize(_months_by_load(levels))
+    load_ends = pending.groupBy("load").agg(F.max("last_recibido").cast("string"))
+    for load, end in sorted(load_ends.collect()):
+        changes = pending.where(F.col("load") == load).drop("load")
         table.merge(changes, lambda stored, new: _add_up(stored.unionByName(new)), progress=end)
 
 
@@ -62,6 +63,7 @@ def hydrology_incremental_update(
 ) -> DataFrame:
     """Bring the stored monthly station levels up to date with new loads, late readings included."""
     out, levels = Artifacts(spark, output_dir), read_levels(spark, data_dir)
-    table = out.table("station_monthly_levels", _summarise(levels), F.year("fecha"))
+    months = _months_by_load(levels).drop("load")
+    table = out.table("station_monthly_levels", months, F.year("fecha"))
     merge_new_loads(levels, table)
     return table.read().select(STATION, "fecha", "readings", LEVEL, "last_recibido")

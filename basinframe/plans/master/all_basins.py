@@ -15,28 +15,18 @@ from basinframe.plans.master.matrix import (
     COLUMNS,
     CONTEXT_COLUMNS,
     build_matrix,
-    has_variable,
+    name_if_present,
     variable_name,
     with_lab_names,
 )
 from basinframe.runtime import concurrently
 from basinframe.sinks import Artifacts
 
-
-def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide training matrix of all gauged basins, with their ``lab_names``."""
-    layers = basin_layers(spark, data_dir)
-    return with_lab_names(build_matrix(layers), layers)
+_CELL = "struct<variable_name: string, valor: double>"
 
 
 def _long_matrix(layers: Layers) -> DataFrame:
-    cells = [
-        F.struct(
-            F.when(has_variable(name), variable_name(name)).alias("variable_name"),
-            F.col(name).alias("valor"),
-        )
-        for name in COLUMNS
-    ]
+    cells = [F.struct(name_if_present(name), name).cast(_CELL) for name in COLUMNS]
     matrix = with_lab_names(build_matrix(layers), layers)
     long = matrix.select(*BASIN, "fecha", F.inline(F.array(*cells)))
     return ops.filter_present(long, ["variable_name"])
@@ -78,8 +68,9 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every basin's matrix into twelve-month sequences, labelled with the next scaled level."""
     # Slots are in the order of their names and sort before all other columns, as those names do.
     features = sorted(name for name in COLUMNS if name != SCALED_LEVEL)
-    names = F.array(*[F.when(has_variable(name), variable_name(name)) for name in features])
-    matrix = read_matrix(spark, data_dir).withColumn("names", names)
+    layers = basin_layers(spark, data_dir)
+    matrix = with_lab_names(build_matrix(layers), layers)
+    matrix = matrix.withColumn("names", F.array(*map(name_if_present, features)))
     step = F.filter(F.array(*features), lambda _, index: F.col("names")[index].isNotNull())
     samples = ops.sliding_windows(matrix, BASIN, "fecha", step, SCALED_LEVEL, study.LOOK_BACK)
     feature_names = F.array_compact("names").alias("feature_names")

@@ -76,6 +76,7 @@ def variable_name(column: str) -> Column:
     return F.get("lab_names", SLOTS.index(column)) if column in SLOTS else F.lit(column)
 
 
-def has_variable(column: str) -> Column:
-    """Whether the basin of a filled row has this variable. Context is there even when empty."""
-    return F.lit(True) if column in CONTEXT_COLUMNS else F.col(column).isNotNull()
+def name_if_present(column: str) -> Column:
+    """The same, but null if the row's basin lacks the variable. Empty context still counts."""
+    name = variable_name(column)
+    return name if column in CONTEXT_COLUMNS else F.when(F.col(column).isNotNull(), name)

@@ -65,6 +65,10 @@ def slot_matrix(filled: DataFrame) -> DataFrame:
     )
 
 
+def _with_parameters(months: DataFrame, top: ops.Lookup) -> DataFrame:
+    return top.join(months, ["cuenca", "slot"], bounded=True)
+
+
 def slot_names(top: DataFrame) -> dict[str, str]:
     """The parameter in each slot, from the top parameters of a single basin."""
     return {SLOTS[row.slot - 1]: row[PARAMETER] for row in top.collect()}
@@ -84,7 +88,7 @@ def quality_monthly(
     top = top_parameters(samples)
     filled = gap_free_months(top_results(samples, top, clean_text=clean_text))
     series, found = materialize_measured(
-        top.join(filled, ["cuenca", "slot"]), {"used": F.collect_set(F.struct("slot", PARAMETER))}
+        _with_parameters(filled, top), {"used": F.collect_set(F.struct("slot", PARAMETER))}
     )
     parameters = {SLOTS[slot - 1]: name for slot, name in sorted(found["used"])}
     matrix = named_matrix(slot_matrix(series), parameters)
@@ -101,7 +105,7 @@ def basin_quality_monthly(
     samples = read_samples(spark, data_dir)
     top = top_parameters(samples)
     filled = gap_free_months(top_results(samples, top))
-    series = top.join(filled, ["cuenca", "slot"]).select("cuenca", "fecha", PARAMETER, "valor")
+    series = _with_parameters(filled, top).select("cuenca", "fecha", PARAMETER, "valor")
     return Artifacts(spark, output_dir).publish("basin_quality_monthly", series)
 
 

@@ -5,7 +5,7 @@ Each job returns its stored result. ``every`` is as in ``StreamOutputs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
@@ -166,6 +166,13 @@ def latest_levels(readings: DataFrame) -> DataFrame:
     )
 
 
+def _newest_per_split(readings: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, readings that two newer times in their own input split outdate."""
+    by_time = Window.partitionBy(STATION, "split").orderBy(F.desc(TIME))
+    ranked = readings.withColumn("split", F.spark_partition_id())
+    return ranked.withColumn("age", F.dense_rank().over(by_time)).where(F.col("age") <= 2)
+
+
 def stream_station_latest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -181,7 +188,9 @@ def stream_station_latest(
     readings = usable_readings(_feed(spark, data_dir).drop(*POSITION))
     with StreamOutputs(spark, output_dir, every) as out:
         table = out.table("station_latest", latest_levels(readings))
-        out.each_batch(
-            "station_latest", readings, lambda batch: table.merge(latest_levels(batch), combine)
-        )
+
+        def update(batch: DataFrame) -> None:
+            table.merge(latest_levels(_newest_per_split(batch)), combine)
+
+        out.each_batch("station_latest", readings, update)
     return table.read().drop("recent")

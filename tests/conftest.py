@@ -8,8 +8,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from basinframe.operators.skew import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from basinframe.runtime import build_session, session_settings
+from tests.support import LARGE_DATA_SETTINGS
 
 settings.register_profile(
     "spark",
@@ -49,11 +49,7 @@ def data_dir(sample_data: Path) -> str:
 
 @pytest.fixture
 def large_data_plans(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, and heavy keys split."""
-    limits = {
-        BROADCAST_BYTES: "0", HEAVY_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, LARGE_DATA_SETTINGS):
         yield
 
 

@@ -48,6 +48,8 @@ def damaged_dir(spark, sample_data, tmp_path_factory) -> str:
     climate += [["UNLISTED", "Alta", *row] for row in one_node]
     climate += [["BOGOTA", "Yearly", period, 1.0, 2.0, 3.0] for period in (201513, 7, -201501)]
     tables["basins"] += [["EVERYWHERE", -90.0, 90.0, -180.0, 180.0, None]]
+    tables["basins"] += [[name, 50.0, 51.0, 10.0, 11.0, None] for name in ("TWIN", "OTHER TWIN")]
+    climate += [[name, "Sur", *row] for name in ("TWIN", "OTHER TWIN") for row in one_node]
     tables["basins"] += [["NOWHERE", 60.0, 61.0, 10.0, 11.0, "AGREGADO_BOGOTA"]]
     return raw_tables(tmp_path_factory.mktemp("damaged"), **tables)
 

@@ -10,8 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
-from basinframe.models import Lstm
+from basinframe import functions as fn
+from basinframe.models import Lstm, TrainedLstm
 from basinframe.plans import climate, forecast, hydrology
+from basinframe.plans.forecast.recurrent import level_sequences
+from basinframe.plans.master.layers import basin_layers
+from basinframe.plans.master.matrix import build_matrix
 from basinframe.sources import SCHEMAS
 from basinframe.sql import load_sql
 from tests.support import assert_rows, raw_tables, report, rows_of, run_sql
@@ -187,12 +191,10 @@ def test_lstm_beats_persistence_on_later_months(spark, data_dir, tmp_path):
     assert last.train_loss < first.train_loss / 5
     assert last.validation_loss < last.persistence_loss
 
-    [model] = pq.read_table(tmp_path / "lstm_weights").to_pylist()
-    assert len(model["weights"]) == len(Lstm(model["inputs"], model["hidden"]).initial_weights(0))
-    scored = pq.read_table(tmp_path / "lstm_validation_forecast").to_pandas()
-    assert (
-        (scored.predicted - scored.label) ** 2
-    ).mean() == pytest.approx(last.validation_loss, rel=1e-4)
+    stored = TrainedLstm.from_table(spark.read.parquet(str(tmp_path / "lstm_weights")))
+    later = level_sequences(build_matrix(basin_layers(spark, data_dir))).where("side != 'train'")
+    [(error,)] = rows_of(later.agg(fn.rmse(later.label, stored.predict(later.sequence))))
+    assert error**2 == pytest.approx(last.validation_loss, rel=1e-4)
 
 
 def test_risk_models_cope_with_a_history_that_never_changes(spark, tmp_path):

@@ -1,13 +1,16 @@
 """Every job against the SQL that states its result, on sound, damaged and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from basinframe.cli import jobs
 from basinframe.sql import has_sql
-from tests.support import assert_matches_sql, physical_plan, rows_of
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, physical_plan
 
 JOBS = jobs()
 WITH_SQL = [name for name in JOBS if has_sql(name)]
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 # Audits have something to say about empty tables too. All other jobs give no rows.
 ROWS_WHEN_EMPTY = {
@@ -19,26 +22,61 @@ ROWS_WHEN_EMPTY = {
 }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, name, data_dir)
-    plan = physical_plan(result)
-    assert not any(
-        step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
-    )
+def run_ahead(request, spark, data_dir):
+    """Start the jobs of a class's selected tests, several at a time, as each leaves cores idle.
+
+    Yields for each job the future of its rows and its DataFrame.
+    """
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), result
+
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {params["name"]: pool.submit(run, params["name"]) for params in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_dir):
+        yield from run_ahead(request, spark, data_dir)
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_result(self, results, data_dir, name):
+        rows, result = results.pop(name).result()
+        assert_matches_sql(rows, name, data_dir)
+        plan = physical_plan(result)
+        assert not any(step in plan for step in UNSCALABLE_STEPS)
+
+
+class TestOnDamagedTablesWithLargeDataPlans:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, damaged_dir):
+        session = spark.newSession()
+        for setting, value in LARGE_DATA_SETTINGS.items():
+            session.conf.set(setting, value)
+        yield from run_ahead(request, session, damaged_dir)
 
+    @pytest.mark.parametrize("name", JOBS)
+    def test_result(self, results, damaged_dir, name):
+        rows, _ = results.pop(name).result()
+        if name in WITH_SQL:
+            assert_matches_sql(rows, name, damaged_dir)
+        else:
+            assert len(rows) > 0
 
-@pytest.mark.usefixtures("large_data_plans")
-@pytest.mark.parametrize("name", JOBS)
-def test_on_damaged_tables_with_large_data_plans(spark, damaged_dir, name):
-    result = JOBS[name](spark, damaged_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, name, damaged_dir)
-    else:
-        assert rows_of(result)
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty_dir):
+        yield from run_ahead(request, spark, empty_dir)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(rows_of(JOBS[name](spark, empty_dir))) == ROWS_WHEN_EMPTY.get(name, 0)
+    @pytest.mark.parametrize("name", JOBS)
+    def test_result(self, results, name):
+        rows, _ = results.pop(name).result()
+        assert len(rows) == ROWS_WHEN_EMPTY.get(name, 0)

@@ -17,11 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basinframe.operators.skew import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from basinframe.sources import SCHEMAS
 from basinframe.sql import load_sql
 
 NAN, INF = math.nan, math.inf
 
+# These make small tables take the paths of large ones: no broadcasts, and heavy keys split.
+LARGE_DATA_SETTINGS = {
+    BROADCAST_BYTES: "0",
+    HEAVY_KEY_ROWS: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def arrow_table(schema: str, rows: Iterable[Sequence[Any]]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -90,10 +98,11 @@ def assert_rows(actual: Any, expected: Any) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(data_dir, load_sql(name))
-    assert result.columns == expected.column_names
-    assert_rows(result, expected)
+    assert found.column_names == expected.column_names
+    assert_rows(found, expected)
 
 
 def physical_plan(df: DataFrame) -> str:

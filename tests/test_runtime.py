@@ -1,5 +1,5 @@
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -7,18 +7,21 @@ from basinframe import cli, runtime
 from tests.support import report
 
 
-def session_stub(master, setting):
+def session_stub(master, setting, in_use=None):
     stub = Mock()
     stub.conf.get.return_value = setting
     stub.sparkContext.master = master
-    stub.sparkContext.getCheckpointDir.return_value = None
+    stub.sparkContext.getCheckpointDir.return_value = in_use
     return stub
 
 
-def test_the_configured_shared_folder_is_used():
-    cluster = session_stub("yarn", "hdfs:///shared")
+@pytest.mark.parametrize(
+    ("in_use", "switches"), [(None, True), ("file:/tmp/1", True), ("hdfs://name/shared/1", False)]
+)
+def test_the_configured_shared_folder_is_used(in_use, switches):
+    cluster = session_stub("yarn", "hdfs:///shared", in_use)
     assert runtime.shared_folder(cluster) == "hdfs:///shared"
-    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert cluster.sparkContext.setCheckpointDir.mock_calls == [call("hdfs:///shared")] * switches
 
 
 def test_only_a_local_session_may_do_without_one():
