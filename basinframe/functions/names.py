@@ -24,6 +24,8 @@ def _quoted(_context: SparkContext, name: str) -> Column:
 
 def columns(names: Iterable[str]) -> list[Column]:
     """The top-level columns with exactly these names."""
+    if isinstance(names, str):
+        raise TypeError(f"Expected a list of column names, such as [{names!r}]")
     return [column(name) for name in names]
 
 

@@ -1,6 +1,7 @@
 """Table operators: functions from DataFrame to DataFrame that know nothing of the study.
 
 ``keys`` name the columns that tell series apart; without them a table is one pooled series.
+Column names that begin with an underscore are kept for the operators' own use.
 """
 
 from basinframe.operators.audit import (

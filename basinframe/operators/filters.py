@@ -54,7 +54,10 @@ def filter_values(
 def filter_time_range(
     df: DataFrame, time: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Keep dated rows from ``start`` to ``end``, both included and both optional."""
+    """Keep dated rows from ``start`` to ``end``, both included and both optional.
+
+    On a column of times, a bound that is only a date means that day's midnight.
+    """
     value, time_type = fn.column(time), df.schema[time].dataType
     dated = df.where(value.isNotNull())
     if start is not None:

@@ -94,7 +94,8 @@ def climate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish and audit every basin's month-by-node matrix of scaled rain and its lag."""
     master = build_master(read_panel(spark, data_dir))
-    audit = ops.feature_metrics(master, master.columns[2:], expected=len(MASTER_FEATURES))
+    features = [name for name in master.columns if name not in ("cuenca", "ano_mes")]
+    audit = ops.feature_metrics(master, features, expected=len(MASTER_FEATURES))
     return Artifacts(spark, output_dir).publish("climate_master", master, metrics=audit)
 
 

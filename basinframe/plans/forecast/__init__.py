@@ -7,7 +7,7 @@ from basinframe.plans.forecast.imputation import (
     knn_impute_reservoirs,
 )
 from basinframe.plans.forecast.level import imputation_sensitivity, level_forecast
-from basinframe.plans.forecast.recurrent import lstm_level_training
+from basinframe.plans.forecast.recurrent import lstm_level_outlook, lstm_level_training
 from basinframe.plans.forecast.risk import risk_forecast, risk_level_classifier
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "knn_impute_reservoirs",
     "lagged_rain_correlation",
     "level_forecast",
+    "lstm_level_outlook",
     "lstm_level_training",
     "risk_forecast",
     "risk_level_classifier",

@@ -1,21 +1,22 @@
-"""Train the LSTM that the training matrices are prepared for."""
+"""Train the LSTM that the training matrices are prepared for, and forecast with it."""
 
 from __future__ import annotations
 
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basinframe import operators as ops
 from basinframe import study
-from basinframe.models import Lstm, Schedule, train_lstm
+from basinframe.models import Lstm, Schedule, TrainedLstm, train_lstm
 from basinframe.plans.hydrology.monthly import SCALED_LEVEL
+from basinframe.plans.hydrology.readings import LEVEL
 from basinframe.plans.master.layers import basin_layers
 from basinframe.plans.master.matrix import BASIN, COLUMNS, build_matrix
-from basinframe.runtime import concurrently, empty_table, materialize_measured
+from basinframe.runtime import concurrently, empty_table, materialize
 from basinframe.sinks import Artifacts
 
 log = logging.getLogger("basinframe")
@@ -25,37 +26,28 @@ HIDDEN_UNITS = 16
 # names, and a variable that a basin lacks is 0.
 INPUTS = [name for name in COLUMNS if name != SCALED_LEVEL]
 
+_MONTHS = ops.Series(BASIN, ["fecha"])
 _HISTORY = "epoch int, train_loss double, validation_loss double, persistence_loss double"
+_OUTLOOK = "cuenca string, fecha date, last_level double, predicted double"
+
+
+def _step() -> Column:
+    return F.array(*[F.coalesce(name, F.lit(0.0)).cast("float") for name in INPUTS])
 
 
 def level_sequences(matrix: DataFrame) -> DataFrame:
     """Flat twelve-month sequences with their ``label``, ``side`` and the ``last_level`` in them."""
-    step = F.array(*[F.coalesce(name, F.lit(0.0)).cast("float") for name in INPUTS])
-    lagged = ops.add_lags(matrix, ops.Series(BASIN, ["fecha"]), {"last_level": SCALED_LEVEL})
-    samples = ops.sliding_windows(lagged, BASIN, "fecha", step, SCALED_LEVEL, study.LOOK_BACK)
+    lagged = ops.add_lags(matrix, _MONTHS, {"last_level": SCALED_LEVEL})
+    samples = ops.sliding_windows(lagged, BASIN, "fecha", _step(), SCALED_LEVEL, study.LOOK_BACK)
     sided = ops.train_validation_split(samples, "fecha", study.LEVEL_VALIDATION_START)
     sequence = F.flatten("features").alias("sequence")
     return sided.select(*BASIN, "fecha", "side", sequence, "label", "last_level")
 
 
-def lstm_level_training(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    schedule: Schedule = Schedule(),
-) -> DataFrame:
-    """Train one LSTM on all basins' sequences, store its weights, and return its loss history.
-
-    Losses are mean squared errors of the scaled level. ``persistence_loss`` is what repeating last
-    month's level scores on the validation months, which the network has to beat.
-    """
-    out = Artifacts(spark, output_dir)
-    matrix, size = materialize_measured(
-        build_matrix(basin_layers(spark, data_dir)), {"months": F.count("*")}
-    )
-    samples = level_sequences(matrix)
-    model, losses = train_lstm(samples, size["months"], Lstm(len(INPUTS), HIDDEN_UNITS), schedule)
+def train_and_store(matrix: DataFrame, out: Artifacts, schedule: Schedule) -> DataFrame:
+    """Train on a computed matrix; store weights, validation forecast and the returned history."""
+    spark, samples = out.spark, level_sequences(matrix)
+    model, losses = train_lstm(samples, matrix.count(), Lstm(len(INPUTS), HIDDEN_UNITS), schedule)
     if not losses:
         log.warning("No basin has a training sequence, so no network is stored")
         return empty_table(spark, StructType.fromDDL(_HISTORY))
@@ -73,3 +65,48 @@ def lstm_level_training(
     epochs = [epoch | {name: scores[name] for name in persistence} for epoch in losses]
     history = spark.createDataFrame(pa.Table.from_pylist(epochs), _HISTORY)
     return out.publish("lstm_loss_history", history.coalesce(1))
+
+
+def lstm_level_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schedule: Schedule = Schedule(),
+) -> DataFrame:
+    """Train one LSTM on all basins' sequences, store its weights, and return its loss history.
+
+    Losses are mean squared errors of the scaled level. ``persistence_loss`` is what repeating last
+    month's level scores on the validation months, which the network has to beat.
+    """
+    matrix = materialize(build_matrix(basin_layers(spark, data_dir)))
+    return train_and_store(matrix, Artifacts(spark, output_dir), schedule)
+
+
+def lstm_level_outlook(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each basin's expected level, in metres, for the month after its last reading.
+
+    The network stored in ``output_dir`` is used. If there is none, it is trained first.
+    """
+    out, layers = Artifacts(spark, output_dir), basin_layers(spark, data_dir)
+    matrix = materialize(build_matrix(layers))
+    if not out.exists("lstm_weights") and train_and_store(matrix, out, Schedule()).isEmpty():
+        return empty_table(spark, StructType.fromDDL(_OUTLOOK))
+    model = TrainedLstm.from_table(out.read("lstm_weights"))
+
+    last_year = F.collect_list("step").over(_MONTHS.window.rowsBetween(1 - study.LOOK_BACK, 0))
+    sequences = matrix.select(*BASIN, "fecha", _step().alias("step")).withColumn("steps", last_year)
+    latest = layers.level.groupBy(*BASIN).agg(
+        F.trunc(F.max("fecha"), "month").alias("fecha"),
+        F.max_by(LEVEL, "fecha").alias("last_level"),
+        F.min(LEVEL).alias("low"),
+        F.max(LEVEL).alias("high"),
+    )
+    current = ops.Lookup(latest).join(sequences, [*BASIN, "fecha"], "inner", bounded=True)
+    metres = F.col("low") + (F.col("high") - F.col("low")) * model.predict(F.flatten("steps"))
+    outlook = current.where(F.size("steps") == study.LOOK_BACK).select(
+        *BASIN, F.add_months("fecha", 1).alias("fecha"), "last_level", metres.alias("predicted")
+    )
+    return out.publish("lstm_level_outlook", outlook)

@@ -17,25 +17,37 @@ from basinframe.plans.quality.samples import read_samples
 from basinframe.sources import read_table
 
 
-def _judge(basins: DataFrame, panel: DataFrame, level: DataFrame, results: DataFrame) -> DataFrame:
-    """Stack the evidence from all layers, so that one aggregation judges every rule."""
+def _gate_rules() -> list[ops.Rule]:
     in_range = F.coalesce(F.col(SCALED_LEVEL).between(0, 1), F.lit(False))
-    rules = [
+    return [
         ops.Rule.equals("climate_columns", 2 * F.count("nodo"), len(MASTER_FEATURES)),
         ops.Rule.at_most("level_max", F.max(LEVEL), study.MAX_LEVEL),
         ops.Rule.equals("level_gaps", F.count_if(F.col("readings") == 0), 0),
         ops.Rule.equals("level_range", F.count_if(F.col("readings").isNotNull() & ~in_range), 0),
         ops.Rule.equals("quality_columns", F.count("slot"), study.TOP_PARAMETERS),
     ]
-    nodes, slots = panel.select(*NODE).distinct(), results.select("cuenca", "slot").distinct()
-    evidence = ops.union_all([basins, nodes, level, slots])
-    return ops.quality_gate(evidence, rules, ["cuenca"]).join(basins, "cuenca")
+
+
+def _gate_evidence(panel: DataFrame, level: DataFrame, results: DataFrame) -> list[DataFrame]:
+    return [panel.select(*NODE).distinct(), level, results.select("cuenca", "slot").distinct()]
+
+
+def _judge(basins: DataFrame, evidence: list[DataFrame], rules: list[ops.Rule]) -> DataFrame:
+    """Stack the evidence from all layers, so that one aggregation judges every rule."""
+    stacked = ops.union_all([basins, *evidence])
+    return ops.quality_gate(stacked, rules, ["cuenca"]).join(basins, "cuenca")
 
 
 def check_layers(layers: Layers) -> DataFrame:
-    """The outcome of each rule for each basin, from layers that have been computed."""
+    """Judge computed layers by the rules of the gate, and the climate matrix cell by cell."""
     cells = ops.melt(layers.quality, ["cuenca"], SLOTS, "slot", "valor")
-    return _judge(layers.basins, layers.panel, layers.level, ops.filter_present(cells, ["valor"]))
+    evidence = _gate_evidence(layers.panel, layers.level, ops.filter_present(cells, ["valor"]))
+    climate = ops.audit_feature_matrix(layers.climate, MASTER_FEATURES, ["cuenca"])
+    climate_rules = [
+        ops.Rule.equals("climate_nulls", F.max("null_values"), 0),
+        ops.Rule.equals("climate_range", F.max("outside_0_1_range"), 0),
+    ]
+    return _judge(layers.basins, [*evidence, climate], [*climate_rules, *_gate_rules()])
 
 
 def _read_top_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +59,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail every basin on each rule that its layers should meet before they are merged."""
     basins, panel = read_table(spark, data_dir, "basins"), read_panel(spark, data_dir)
     level = basin_levels(read_levels(spark, data_dir), basins)
-    return _judge(basins.select("cuenca"), panel, level, _read_top_results(spark, data_dir))
+    evidence = _gate_evidence(panel, level, _read_top_results(spark, data_dir))
+    return _judge(basins.select("cuenca"), evidence, _gate_rules())
 
 
 def _spanned_months(rows: DataFrame) -> DataFrame:

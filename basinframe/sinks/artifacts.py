@@ -79,11 +79,7 @@ class Artifacts:
                 writer = writer.options(**CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy(*partition_by).save(self._replaceable_path(name))
-        findings = self.report(name, {"path": self.path(name), **observation.get})
-        for check in findings.get("checks", []):
-            if not check["passed"]:
-                log.warning("%s fails %s with %s", name, check["rule_name"], check["observed"])
-        return findings
+        return self.report(name, {"path": self.path(name), **observation.get})
 
     def read(
         self, name: str, schema: StructType | None = None, file_format: FileFormat = "parquet"
@@ -110,11 +106,17 @@ class Artifacts:
         model.write().overwrite().save(self._replaceable_path(name))
 
     def report(self, name: str, findings: Mapping[str, Any]) -> dict[str, Any]:
-        """Save and log findings of a fixed size. Those that grow with the data are tables."""
+        """Save and log findings of a fixed size. Those that grow with the data are tables.
+
+        Outcomes of rules go under ``checks``, and each failed one is logged as a warning.
+        """
         plain = _plain(findings)
         text = json.dumps(plain, indent=2, ensure_ascii=False, default=str)
         Folder(self.spark, f"{self.folder}/reports").write(f"{name}.json", text + "\n")
         log.info("%s: %s", name, text)
+        for check in plain.get("checks", []):
+            if not check["passed"]:
+                log.warning("%s fails %s with %s", name, check["rule_name"], check["observed"])
         return plain
 
     def set_aside(self, name: str, decoded: DataFrame, identifiers: Sequence[str]) -> DataFrame:

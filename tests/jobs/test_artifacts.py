@@ -38,7 +38,16 @@ def test_fusion_reports_checks_and_gaps(spark, data_dir, tmp_path):
     fused, missing = written(tmp_path, "master_fusion"), report(tmp_path, "missing_months")
     assert fused.column_names == ["fecha", *missing]
     assert missing["prec_lag1_alta"] == fused.num_rows - 132
-    assert len(report(tmp_path, "layer_checks")["checks"]) == 5
+    checked = {check["rule_name"] for check in report(tmp_path, "layer_checks")["checks"]}
+    assert {name.split("_")[0] for name in checked} == {"climate", "level", "quality"}
+
+
+def test_the_matrices_come_with_the_verdicts_of_the_gate(spark, damaged_dir, tmp_path):
+    master.basin_training_matrix(spark, damaged_dir, str(tmp_path))
+    checks = rows_of(written(tmp_path, "basin_layer_checks"))
+    on_cells = [row for row in checks if row[1] in ("climate_nulls", "climate_range")]
+    assert_rows(set(checks) - set(on_cells), master.quality_gate(spark, damaged_dir))
+    assert {basin for basin, *_, passed in on_cells if not passed} == {"EVERYWHERE", "NOWHERE"}
 
 
 def test_enrichment_keeps_each_version(spark, data_dir, tmp_path):

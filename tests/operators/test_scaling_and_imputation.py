@@ -54,6 +54,11 @@ def test_fitted_limits_apply_to_new_rows(spark):
     assert_rows(ops.apply_minmax(new, limits, ["x"], ["k"]), expected)
 
 
+def test_keys_must_be_a_list(spark):
+    with pytest.raises(TypeError, match="list of column names"):
+        ops.minmax_scale(numbered(spark, [1.0]), ["x.y"], "t")
+
+
 def test_validation_rows_do_not_move_the_scale(spark):
     split = ops.train_validation_split(numbered(spark, [0.0, 2.0, 8.0]), "t", 2, ["x.y"])
     assert_rows(split, [(0, 0.0, "train"), (1, 1.0, "train"), (2, 4.0, "validation")])
