@@ -41,7 +41,7 @@ class Schedule:
     learning_rate: float = 0.01
     rate_decay: float = 0.8
     # Averaging pays off only if each task takes a fair number of steps in between.
-    min_shard_samples: int = 2_000
+    min_shard_samples: int = 4_000
     seed: int = 0
 
     def has_converged(self, losses: Sequence[float]) -> bool:

@@ -5,34 +5,30 @@ Each function takes a long table with one row per key and month.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basinframe import functions as fn
 from basinframe.operators.components import connected_components
-from basinframe.operators.correlation import (
-    compare_tiles,
-    correlate_pairs,
-    pack_series,
-    series_points,
-)
+from basinframe.operators.correlation import compare_tiles, correlate_pairs, pack_series
+from basinframe.operators.hashing import SignHash
 from basinframe.operators.skew import lookup, with_group_stats
 from basinframe.operators.tiles import (
     TILE_SIZE,
     cut_into_tiles,
     member_pairs,
     tiles_between_groups,
+    tiles_with_themselves,
     tiles_within_groups,
 )
 from basinframe.runtime import materialize, materialize_measured, parallelism
 
+_LARGEST_QUIET_BUCKET = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -49,6 +45,10 @@ def _digest(*arrays: str) -> Column:
     return F.sha2(F.struct(*arrays).cast("string"), 256)
 
 
+def _packed_member() -> Column:
+    return F.struct("id", "months", "values").alias("member")
+
+
 def _id_columns(source: str, keys: Sequence[str], pattern: str) -> list[Column]:
     return [F.col(source)[key].alias(pattern.format(key)) for key in keys]
 
@@ -111,30 +111,17 @@ def near_identical_series(
     Locality-sensitive hashing proposes pairs and each proposal is checked, so a pair may rarely be
     missed but is never wrong. Exact copies are searched as one series.
     """
-    length = F.size("months")
-    unbroken = F.size(F.array_intersect("months", F.transform("months", lambda month: month + 1)))
-    series, shape = materialize_measured(
-        _comparable_series(df, keys, month, measure, likeness),
-        {
-            "count": F.count("*"),
-            "origin": F.coalesce(F.min(F.array_min("months")), F.lit(0)),
-            "density": F.coalesce(F.try_divide(F.sum(unbroken), F.sum(length - 1)), F.lit(1.0)),
-        },
-    )
-    shapes = materialize(
-        series.select(F.col("digest").alias("id"), "months", "values").dropDuplicates(["id"])
+    series = materialize(_comparable_series(df, keys, month, measure, likeness))
+    shapes, measures = materialize_measured(
+        series.select(F.col("digest").alias("id"), "months", "values").dropDuplicates(["id"]),
+        SignHash.measures(),
     )
-    buckets = cut_into_tiles(
-        _SignHash.tuned(likeness, **shape).buckets(shapes), tile_size, singles=False
-    )
-    proposals = member_pairs(tiles_within_groups(buckets)).select("a", "b")
-    proposals = proposals.repartition(parallelism(df.sparkSession), "a", "b").distinct()
-    alike = correlate_pairs(proposals, shapes).where(likeness.holds(F.col("n"), F.col("r")))
+    hashed = SignHash.tuned(likeness.min_r, likeness.min_months, **measures).buckets(shapes)
+    buckets = cut_into_tiles(hashed, tile_size, singles=False)
+    alike = _alike_in_buckets(buckets, shapes, likeness, tile_size)
 
-    owners = series.select(
-        F.col("digest").alias("group"), F.struct("id", length.alias("n")).alias("member")
-    )
-    copies = cut_into_tiles(owners, tile_size)
+    owner = F.struct("id", F.size("months").alias("n")).alias("member")
+    copies = cut_into_tiles(series.select(F.col("digest").alias("group"), owner), tile_size)
     exact = {"n": F.col("left")[0]["n"].cast("long"), "r": F.lit(1.0)}
     meetings = tiles_between_groups(copies, alike).unionByName(
         tiles_within_groups(copies).withColumns(exact)
@@ -142,72 +129,40 @@ def near_identical_series(
     return member_pairs(meetings).select(*_pair_columns(keys), "n", "r")
 
 
-@dataclass(frozen=True)
-class _SignHash:
-    """Random-hyperplane hashing (Charikar, 2002) of each fixed stretch of months of a series.
+def _alike_in_buckets(
+    buckets: DataFrame, shapes: DataFrame, likeness: Likeness, tile_size: int
+) -> DataFrame:
+    """Each alike pair of shapes that share a bucket, once.
 
-    Stretches are hashed apart because alike series may overlap only in part. They are a third of
-    the required overlap long, so an alike pair shares at least two of them.
+    Small buckets propose their pairs. A crowd of near copies would propose the same pairs again in
+    every band, so crowded buckets that overlap are merged instead, and compared once in tiles.
     """
 
-    origin: int
-    stretch: int
-    bits: int
-    bands: int
-
-    # Unrelated series still agree on this share of bits, because they share the seasons.
-    UNRELATED_AGREEMENT = 0.7
-    # The chance to miss a pair that has only the least required overlap.
-    MISS_CHANCE = 0.05
-    # Rather than exceed this, buckets grow: more pairs are checked, and the recall stays the same.
-    MAX_BANDS = 64
-    # A stretch with far fewer values than the series' best would collide with too much.
-    MIN_FILL = 0.75
-
-    @classmethod
-    def tuned(cls, likeness: Likeness, count: int, origin: int, density: float) -> _SignHash:
-        """Take enough bits to keep buckets small at this ``count``, then bands for the recall."""
-        # One stretch may be twice as noisy as the whole, and scattered gaps widen the angle too.
-        agreement = 1 - math.acos((2 * likeness.min_r - 1) * density) / math.pi
-        needed_collisions = -math.log(cls.MISS_CHANCE) / 2
-        most_bits = min(math.ceil(math.log(max(count, 2), 1 / cls.UNRELATED_AGREEMENT)), 62)
-        for bits in range(most_bits, 0, -1):
-            bands = math.ceil(needed_collisions / agreement**bits)
-            if bands <= cls.MAX_BANDS:
-                break
-        return cls(origin, max(likeness.min_months // 3, 3), bits, bands)
-
-    def buckets(self, shapes: DataFrame) -> DataFrame:
-        """A ``group`` and ``member`` row for each series, stretch and band."""
-        schema = StructType([shapes.schema["id"]])
-        schema.add("stretch", "long").add("band", "long").add("code", "long")
-        codes = shapes.mapInArrow(self._codes, schema)
-        bucket = F.xxhash64("stretch", "band", "code").alias("group")
-        return materialize(codes.select(bucket, F.struct("id").alias("member")))
-
-    def _codes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners, stretches, vectors = self._stretches(batch.to_struct_array())
-            ids = batch["id"].take(owners)
-            for band in range(self.bands):
-                planes = np.random.default_rng(band).standard_normal((self.stretch, self.bits))
-                codes = (vectors @ planes > 0) @ (1 << np.arange(self.bits))
-                columns = [ids, stretches, np.full(len(ids), band), codes]
-                yield pa.record_batch(columns, names=["id", "stretch", "band", "code"])
-
-    def _stretches(self, packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The usable stretches: their series, their number and their centred values."""
-        series, months, values = series_points(packed)
-        number, slot = np.divmod(months - self.origin, self.stretch)
-        (owners, stretches), row = np.unique([series, number], axis=1, return_inverse=True)
-        matrix = np.full((len(owners), self.stretch), np.nan)
-        matrix[row, slot] = values
-        filled, fullest = np.bincount(row), np.zeros(len(packed))
-        np.maximum.at(fullest, owners, filled)
-        varied = np.nanmax(matrix, axis=1) > np.nanmin(matrix, axis=1)
-        usable = varied & (filled >= self.MIN_FILL * fullest[owners])
-        centred = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
-        return owners[usable], stretches[usable], centred[usable]
+    def verified(pairs: DataFrame) -> DataFrame:
+        spread = pairs.repartition(parallelism(pairs.sparkSession), "a", "b").distinct()
+        return correlate_pairs(spread, shapes).where(likeness.holds(F.col("n"), F.col("r")))
+
+    def alike_cells(n: np.ndarray, r: np.ndarray, same_tile: bool) -> tuple[np.ndarray, np.ndarray]:
+        alike = likeness.holds(n, r)
+        return np.nonzero(np.triu(alike, 1) if same_tile else alike)
+
+    is_crowded = (F.col("tiles") > 1) | (F.size("members") > _LARGEST_QUIET_BUCKET)
+    crowded, quiet = buckets.where(is_crowded), buckets.where(~is_crowded)
+    proposals = member_pairs(tiles_with_themselves(quiet)).select("a", "b")
+    if crowded.isEmpty():
+        return verified(proposals)
+
+    # A bucket's name sorts before any digest, so the lead of every crowd is one of its buckets.
+    bucket = F.concat(F.lit("#"), F.col("group").cast("string"))
+    crowds = connected_components(crowded.select(bucket, F.explode("members.id")).toDF("a", "b"))
+    members = shapes.join(crowds, "id").select(F.col("lead").alias("group"), _packed_member())
+    meetings = tiles_within_groups(cut_into_tiles(members, tile_size))
+    across_crowds = (
+        proposals.join(crowds.toDF("a", "crowd_a"), "a", "left")
+        .join(crowds.toDF("b", "crowd_b"), "b", "left")
+        .where(F.coalesce("crowd_a", "a") != F.coalesce("crowd_b", "b"))
+    )
+    return verified(across_crowds.select("a", "b")).union(compare_tiles(meetings, alike_cells))
 
 
 def redundant_series_groups(
@@ -233,8 +188,7 @@ def redundant_series_groups(
     is_copy = F.col("id") != F.col("original")
     copies = series.where(is_copy).select(F.col("original").alias("a"), F.col("id").alias("b"))
 
-    member = F.struct("id", "months", "values").alias("member")
-    tiles = cut_into_tiles(series.where(~is_copy).select("group", member), tile_size)
+    tiles = cut_into_tiles(series.where(~is_copy).select("group", _packed_member()), tile_size)
     meetings = tiles_within_groups(tiles).unionByName(tiles_between_groups(tiles, neighbours))
     links = compare_tiles(meetings, lambda n, r, _: _spanning_links(likeness.holds(n, r)))
 

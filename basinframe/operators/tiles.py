@@ -38,18 +38,19 @@ def cut_into_tiles(members: DataFrame, size: int = TILE_SIZE, *, singles: bool =
     return materialize(tiles)
 
 
-def tiles_within_groups(tiles: DataFrame) -> DataFrame:
-    """Each tile with itself and with the later tiles of its group.
+def tiles_with_themselves(tiles: DataFrame) -> DataFrame:
+    """Each tile's meeting with itself: ``group``, members ``left`` and ``right``, ``same_tile``."""
+    sides = [F.col("members").alias(side) for side in ("left", "right")]
+    return tiles.select("group", *sides, F.lit(True).alias("same_tile"))
 
-    The result has ``group``, the member arrays ``left`` and ``right``, and ``same_tile``.
-    """
-    left, right = F.col("members").alias("left"), F.col("members").alias("right")
-    own = tiles.select("group", left, right, F.lit(True).alias("same_tile"))
-    later = F.explode(F.sequence(F.col("tile") + 1, F.col("tiles") - 1))
+
+def tiles_within_groups(tiles: DataFrame) -> DataFrame:
+    """Each tile's meetings with itself and with the later tiles of its group."""
+    later = F.explode(F.sequence(F.col("tile") + 1, F.col("tiles") - 1)).alias("host_tile")
     visits = tiles.where(F.col("tile") + 1 < F.col("tiles")).select(
-        "group", left, F.col("group").alias("host"), later.alias("host_tile")
+        "group", F.col("members").alias("left"), F.col("group").alias("host"), later
     )
-    return own.unionByName(_meet_hosts(visits, tiles))
+    return tiles_with_themselves(tiles).unionByName(_meet_hosts(visits, tiles))
 
 
 def tiles_between_groups(tiles: DataFrame, links: DataFrame) -> DataFrame:

@@ -81,9 +81,8 @@ def test_level_forecast_beats_the_basin_mean(spark, data_dir, tmp_path):
     assert_rows(result.drop("predicted"), select(data_dir, "basin_history", query))
     frame = result.toArrow().to_pandas()
     assert rmse(frame, "predicted") <= 0.8 * rmse(frame, "baseline")
-    assert report(
-        tmp_path, "level_forecast"
-    )["model_rmse"] == pytest.approx(rmse(frame, "predicted"))
+    reported = report(tmp_path, "level_forecast")
+    assert reported["model_rmse"] == pytest.approx(rmse(frame, "predicted"))
     assert PipelineModel.load(str(tmp_path / "level_model")).stages
 
 

@@ -113,9 +113,8 @@ def test_scaling_limits_outlive_a_restart(spark, tmp_path):
 
 
 def test_loads_resume_after_a_stop_and_count_once(spark, sample, tmp_path, monkeypatch):
-    job, levels, out = hydrology.hydrology_incremental_update, sample(
-        "river_levels"
-    ), tmp_path / "out"
+    job, out = hydrology.hydrology_incremental_update, tmp_path / "out"
+    levels = sample("river_levels")
     later = pc.field("recibido") > datetime(2026, 2, 15)
     data_dir = raw_tables(tmp_path, river_levels=levels.filter(~later))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

@@ -29,9 +29,7 @@ def test_strict_coercion_names_the_bad_value(spark):
 
 
 def test_conforming_takes_the_first_matching_header(spark):
-    drifted = table(
-        spark, "a int, b int, c int", [(1, 2, 3)]
-    ).toDF(" n. corriente ", "prop_obse", "para")
+    drifted = table(spark, "` n. corriente ` int, prop_obse int, para int", [(1, 2, 3)])
     conformed = ops.conform_columns(drifted, {"name": ["para", "obse"], "river": ["corriente"]})
     assert conformed.columns == ["name", "river"]
     assert_rows(conformed, [(2, 1)])

@@ -75,6 +75,18 @@ def test_near_identical_search_is_exact_and_nearly_complete(spark, gaps):
     assert len(truth) > 35 and len(found) >= 0.9 * len(truth)
 
 
+@pytest.mark.parametrize("tile_size", [8, 256])
+def test_a_crowd_of_near_copies_gives_each_pair_once(spark, tile_size):
+    generator = np.random.default_rng(0)
+    crowd, couple = generator.gamma(3, size=(2, 80))
+    series = {("r", f"n{i}"): crowd + generator.normal(scale=0.15, size=80) for i in range(50)}
+    series |= {("s", "copy"): series["r", "n0"], ("s", "one"): couple, ("s", "two"): 2 * couple}
+    found = ops.near_identical_series(
+        panel(spark, series), KEYS, "m", "x", LIKENESS, tile_size=tile_size
+    )
+    assert_rows(found, [(*a, *b, *measured) for (a, b), measured in alike_pairs(series).items()])
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_redundant_groups_follow_chains_through_neighbours_only(spark):
     generator = np.random.default_rng(0)

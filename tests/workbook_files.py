@@ -38,9 +38,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], *, inline: bool = False)
         parts[f"xl/{target}"] = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
         listed += f'<sheet name="{name}" sheetId="{position + 1}" r:id="r{position}"/>'
         links += f'<Relationship Id="r{position}" Type="{_LINKS}/worksheet" Target="{target}"/>'
-    parts[
-        "xl/workbook.xml"
-    ] = f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{listed}</sheets></workbook>'
+    namespaces = f'{_MAIN} xmlns:r="{_LINKS}"'
+    parts["xl/workbook.xml"] = f"<workbook {namespaces}><sheets>{listed}</sheets></workbook>"
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["xl/sharedStrings.xml"] = f"<sst {_MAIN}>{''.join(texts)}</sst>"
 
