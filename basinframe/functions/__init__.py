@@ -21,7 +21,7 @@ from basinframe.functions.periods import (
     period_key,
     year_month_to_date,
 )
-from basinframe.functions.text import contains_any, fold_name, strip_space, tokens
+from basinframe.functions.text import contains_any, fold_name, strip_space, tokens, upper_case
 
 __all__ = [
     "bounded_mean",
@@ -47,6 +47,7 @@ __all__ = [
     "strip_space",
     "tokens",
     "unit_scale",
+    "upper_case",
     "varies",
     "year_month_to_date",
 ]

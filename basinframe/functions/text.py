@@ -10,9 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def upper_case(text: Column) -> Column:
+    """Upper-case by Unicode rules. Plain ``upper`` follows the locale of whichever JVM runs it."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
+
+
 def fold_name(text: Column) -> Column:
     """Upper-case a name and drop its acute accents. ``Ñ`` and ``Ü`` are letters of their own."""
-    return F.translate(F.upper(text), "ÁÉÍÓÚ", "AEIOU")
+    return F.translate(upper_case(text), "ÁÉÍÓÚ", "AEIOU")
 
 
 def strip_space(text: Column) -> Column:

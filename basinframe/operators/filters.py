@@ -40,7 +40,7 @@ def filter_contains(
 ) -> DataFrame:
     """Keep rows whose upper-cased text holds one of the words; ``fold`` also drops accents."""
     text = fn.column(name)
-    return df.where(fn.contains_any(fn.fold_name(text) if fold else F.upper(text), words))
+    return df.where(fn.contains_any(fn.fold_name(text) if fold else fn.upper_case(text), words))
 
 
 def filter_values(

@@ -60,7 +60,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ops.Stage("basin_box", study.BOX.contains(*fn.columns(POSITION)), level),
         ops.Stage("level_limit", level <= study.MAX_LEVEL, fn.parse_time(F.col(TIME))),
     ]
-    on_river = fn.contains_any(F.upper("corriente"), [study.RIVER])
+    on_river = fn.contains_any(fn.upper_case(F.col("corriente")), [study.RIVER])
     lab_stage = ops.Stage("watercourse", on_river, fn.parse_number(F.col("resultado")))
     risk = read_risk(spark, data_dir)
     merged = with_chemistry(risk, read_table(spark, data_dir, "tap_samples"))

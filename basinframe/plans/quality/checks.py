@@ -47,7 +47,7 @@ def fold_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many spellings each watercourse has, and how many rows an unfolded search misses."""
     name, rows = F.col("corriente"), F.col("row_count")
     spellings = ops.count_by(read_samples(spark, data_dir), ["corriente"])
-    accented = F.when(F.upper(name) != fn.fold_name(name), rows).otherwise(0)
+    accented = F.when(fn.upper_case(name) != fn.fold_name(name), rows).otherwise(0)
     return spellings.groupBy(fn.fold_name(name).alias("corriente_norm")).agg(
         F.count("*").alias("spellings"),
         F.sum(rows).alias("row_count"),

@@ -69,6 +69,11 @@ def test_contains_folds_accents_only_on_request(spark):
     )
 
 
+def test_contains_compares_code_points(spark):
+    decomposed = [("Bogota\u0301",)]
+    assert_rows(ops.filter_contains(table(spark, "x string", decomposed), "x", ["TA"]), decomposed)
+
+
 def test_values_match_exactly(spark):
     names = table(spark, "x string", [("Sopó",), ("\tSopó ",), ("SOPÓ",), (None,)])
     assert_rows(ops.filter_values(names, "x", ["Sopó"]), [("Sopó",)])

@@ -93,6 +93,16 @@ def test_folding_keeps_letters_of_their_own(spark):
     assert evaluate(spark, fn.fold_name, "string", cases) == cases
 
 
+def test_folding_does_not_depend_on_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert evaluate(spark, fn.fold_name, "string", ["rio sopó"]) == {"rio sopó": "RIO SOPO"}
+    finally:
+        locales.setDefault(usual)
+
+
 def test_stripping_covers_unicode_white_space(spark):
     cases = {"\t\u00a0a  b\u2003\n": "a  b", " ": "", None: None}
     assert evaluate(spark, fn.strip_space, "string", cases) == cases
