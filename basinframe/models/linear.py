@@ -36,7 +36,7 @@ def fit_classifier(
     classes: Sequence[str],
     *,
     ridge: float = 1e-4,
-    iterations: int = 25,
+    iterations: int = 15,
 ) -> PipelineModel:
     """Multinomial logistic regression on text labels. Adds ``predicted``, one of ``classes``."""
     number = F.array_position(F.lit(list(classes)), F.col(label)) - 1

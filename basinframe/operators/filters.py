@@ -8,8 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from basinframe import functions as fn
+from basinframe.operators.conform import coerce_types
 from basinframe.operators.spatial import Box
 
 
@@ -26,8 +28,16 @@ def filter_valid_year_month(df: DataFrame, key: str) -> DataFrame:
 
 
 def filter_bbox(df: DataFrame, box: Box, latitude: str, longitude: str) -> DataFrame:
-    """Keep rows inside the box, edges included. A missing coordinate drops the row."""
-    return df.where(box.contains(fn.column(latitude), fn.column(longitude)))
+    """Keep rows inside the box, edges included. A missing coordinate drops the row.
+
+    Coordinates that are text become numbers, the latitude only for rows that the longitude leaves.
+    """
+    ranges = {longitude: (box.lon_min, box.lon_max), latitude: (box.lat_min, box.lat_max)}
+    for name, bounds in ranges.items():
+        if isinstance(df.schema[name].dataType, StringType):
+            df = coerce_types(df, numbers=[name])
+        df = df.where(fn.column(name).between(*bounds))
+    return df
 
 
 def filter_max_threshold(df: DataFrame, name: str, limit: float) -> DataFrame:

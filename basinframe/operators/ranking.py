@@ -56,7 +56,8 @@ def frequent_items(df: DataFrame, names: Sequence[str], share: float) -> DataFra
     """The combinations of values that hold at least ``share`` of the rows, with ``row_count``.
 
     A Misra-Gries summary of fixed size names at most ``2 / share`` candidates, among them every
-    frequent combination. Only those are then counted, so rare ones are never shuffled.
+    frequent combination. Only those are then counted, so rare ones are never shuffled. Spark's
+    summary limits ``share`` to 0.0002 or more.
     """
     hashed = df.select(F.struct(*fn.columns(names)).alias("item"))
     hashed = hashed.withColumn("hash", F.xxhash64("item"))

@@ -37,7 +37,7 @@ def usable_readings(levels: DataFrame) -> DataFrame:
 
 def in_box(levels: DataFrame, box: ops.Box = study.BOX) -> DataFrame:
     """The readings inside the box. Do this first, so that only they have more fields parsed."""
-    return ops.filter_bbox(ops.coerce_types(levels, numbers=POSITION), box, *POSITION)
+    return ops.filter_bbox(levels, box, *POSITION)
 
 
 def river_level_extract(
