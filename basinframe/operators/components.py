@@ -30,6 +30,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def merge_leads(lead: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task, update each position's least connected position for links ``a`` to ``b``."""
+    while (lead[a] != lead[b]).any() or (lead[lead] != lead).any():
+        np.minimum.at(lead, np.maximum(lead[a], lead[b]), np.minimum(lead[a], lead[b]))
+        lead = lead[lead]
+    return lead
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each batch with stars. Small components need no further step."""
     for batch in batches:
@@ -37,11 +45,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = ends.flatten() if pa.types.is_struct(ends.type) else [ends]
         ranks = [pc.rank(field, null_placement="at_start", tiebreaker="dense") for field in fields]
         _, first_end, numbers = np.unique(ranks, axis=1, return_index=True, return_inverse=True)
-        a, b = numbers.reshape(2, -1)
-        lead = np.arange(len(first_end))
-        while (lead[a] != lead[b]).any() or (lead[lead] != lead).any():
-            np.minimum.at(lead, np.maximum(lead[a], lead[b]), np.minimum(lead[a], lead[b]))
-            lead = lead[lead]
+        lead = merge_leads(np.arange(len(first_end)), *numbers.reshape(2, -1))
         led = np.flatnonzero(lead != np.arange(len(lead)))
         ids = ends.take(first_end)
         yield pa.record_batch({"id": ids.take(led), "lead": ids.take(lead[led])})
