@@ -6,12 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from basinframe import streaming
+from basinframe import streaming, study
 from basinframe.plans import climate, context, forecast, hydrology, inventory, master, quality, risk
-from basinframe.runtime import build_session
+from basinframe.runtime import build_session, session_settings
 from basinframe.sinks import Artifacts
 
 _JOB_PACKAGES = (master, climate, hydrology, quality, context, risk, forecast, inventory, streaming)
@@ -31,6 +32,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder of the raw tables")
         command.add_argument("--output-dir", required=True, help="folder for tables and reports")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        settings = command.add_argument_group("study settings", study.Study.__doc__)
+        for setting in fields(study.Study):
+            option, key = setting.name.replace("_", "-"), study.SETTING_PREFIX + setting.name
+            settings.add_argument(f"--{option}", dest=key, metavar="", default=argparse.SUPPRESS)
         if "every" in inspect.signature(job).parameters:
             command.add_argument("--every", help="keep running with this interval, e.g. '1 hour'")
     return parser
@@ -43,7 +48,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("basinframe").setLevel(logging.INFO)
     name, spark = arguments.pop("job"), build_session(arguments.pop("master"))
     job = jobs()[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        job(spark, **arguments)
-    else:
-        Artifacts(spark, arguments["output_dir"]).write(name, job(spark, arguments["data_dir"]))
+    chosen = [key for key in arguments if key.startswith(study.SETTING_PREFIX)]
+    with session_settings(spark, {key: arguments.pop(key) for key in chosen}, exclusive=False):
+        if "output_dir" in inspect.signature(job).parameters:
+            job(spark, **arguments)
+        else:
+            Artifacts(spark, arguments["output_dir"]).write(name, job(spark, arguments["data_dir"]))

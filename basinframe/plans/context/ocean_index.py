@@ -26,7 +26,7 @@ def index_series(lines: DataFrame) -> DataFrame:
 
 def read_study_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one index that all basins share."""
-    lines = _lines(spark, data_dir, "long").where(F.col("archivo") == study.INDEX_FILE)
+    lines = _lines(spark, data_dir, "long").where(F.col("archivo") == study.of(spark).index_file)
     return index_series(lines).select("fecha", INDEX)
 
 

@@ -36,11 +36,12 @@ def completeness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of all levels, and of the study basin's with and without outliers."""
     readings = ops.coerce_types(read_levels(spark, data_dir), numbers=[LEVEL, *POSITION])
-    level, inside = F.col(LEVEL), study.BOX.contains(*fn.columns(POSITION))
+    chosen = study.of(spark)
+    level, inside = F.col(LEVEL), chosen.box.contains(*fn.columns(POSITION))
     populations = {
         "all": level,
         "basin": F.when(inside, level),
-        "basin_clean": F.when(inside & (level <= study.MAX_LEVEL), level),
+        "basin_clean": F.when(inside & (level <= chosen.max_level), level),
     }
     summary = ops.describe(readings.select(*fn.named(populations)), list(populations))
     return summary.withColumnRenamed("measure_name", "population")

@@ -26,7 +26,9 @@ SCALED_LEVEL = "valorobservado_norm"
 SHEET_SCHEMA = {TIME: SheetColumn(TIME, "time"), LEVEL: SheetColumn(LEVEL)}
 
 
-def observed_basin_levels(levels: DataFrame, basins: DataFrame) -> DataFrame:
+def observed_basin_levels(
+    levels: DataFrame, basins: DataFrame, max_level: float | None = None
+) -> DataFrame:
     """``readings`` and mean level per basin and month (``fecha``, its first day) that has any.
 
     Readings are summed per position and month before anything else. That removes the weight of a
@@ -34,7 +36,8 @@ def observed_basin_levels(levels: DataFrame, basins: DataFrame) -> DataFrame:
     """
     month = fn.month_start(F.col(TIME)).alias("fecha")
     totals = {"n": F.count("*"), "sum": F.sum(LEVEL), "low": F.min(LEVEL), "high": F.max(LEVEL)}
-    by_position = usable_readings(levels).groupBy(*POSITION, month).agg(*fn.named(totals))
+    readings = usable_readings(levels, max_level)
+    by_position = readings.groupBy(*POSITION, month).agg(*fn.named(totals))
     located = ops.coerce_types(by_position, numbers=POSITION)
     mean = fn.bounded_mean(F.sum("sum") / F.sum("n"), F.min("low"), F.max("high"))
     return (
@@ -81,7 +84,7 @@ def hydrology_monthly(
     with_gaps = out.publish(
         "hydrology_monthly_with_gaps",
         study_levels_with_gaps(read_levels(spark, data_dir)),
-        rules=[ops.Rule.at_most("level_max", F.max(LEVEL), study.MAX_LEVEL)],
+        rules=[ops.Rule.at_most("level_max", F.max(LEVEL), study.of(spark).max_level)],
     )
     series = as_published(fill_and_scale(with_gaps))
     return out.publish("hydrology_monthly", series, rules=_scaled_series_rules(series))
@@ -111,6 +114,6 @@ def level_workbook_monthly(
     files = read_table(spark, data_dir, "workbooks").where(F.col("tipo") == "nivel")
     sheets = read_workbooks(files.drop("tipo", "nodo"), "contenido", SHEET_SCHEMA)
     rows = out.set_aside("unreadable_level_workbooks", sheets, ["archivo"])
-    possible = ops.filter_max_threshold(rows, LEVEL, study.MAX_LEVEL)
+    possible = ops.filter_max_threshold(rows, LEVEL, study.of(spark).max_level)
     months = ops.resample_monthly(possible, TIME, [LEVEL], ["cuenca"])
     return out.publish("level_workbook_monthly", months)

@@ -29,15 +29,16 @@ def typed_readings(levels: DataFrame, *, position: bool = False) -> DataFrame:
     return ops.coerce_types(levels, numbers=[LEVEL, *(POSITION if position else [])], times=[TIME])
 
 
-def usable_readings(levels: DataFrame) -> DataFrame:
+def usable_readings(levels: DataFrame, max_level: float | None = None) -> DataFrame:
     """The dated readings whose level is physically possible, with time and level typed."""
     dated = ops.filter_time_range(typed_readings(levels), TIME)
-    return ops.filter_max_threshold(dated, LEVEL, study.MAX_LEVEL)
+    limit = study.of(levels).max_level if max_level is None else max_level
+    return ops.filter_max_threshold(dated, LEVEL, limit)
 
 
-def in_box(levels: DataFrame, box: ops.Box = study.BOX) -> DataFrame:
+def in_box(levels: DataFrame, box: ops.Box | None = None) -> DataFrame:
     """The readings inside the box. Do this first, so that only they have more fields parsed."""
-    return ops.filter_bbox(levels, box, *POSITION)
+    return ops.filter_bbox(levels, box or study.of(levels).box, *POSITION)
 
 
 def river_level_extract(
@@ -78,7 +79,7 @@ def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     points = (
         ops.filter_time_range(typed_readings(levels), TIME)
         .groupBy(STATION, TIME)
-        .agg(F.avg(F.when(level <= study.MAX_LEVEL, level)).alias(LEVEL))
+        .agg(F.avg(F.when(level <= study.of(spark).max_level, level)).alias(LEVEL))
         .withColumn("was_missing", level.isNull())
     )
     return ops.interpolate_linear(points, ops.Series([STATION], [TIME]).split_long(levels), [LEVEL])

@@ -55,12 +55,12 @@ def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows that the main filters and merges lose or leave without a value."""
     readings = ops.coerce_types(read_levels(spark, data_dir), numbers=POSITION)
-    level = fn.parse_number(F.col(LEVEL))
+    level, chosen = fn.parse_number(F.col(LEVEL)), study.of(spark)
     level_stages = [
-        ops.Stage("basin_box", study.BOX.contains(*fn.columns(POSITION)), level),
-        ops.Stage("level_limit", level <= study.MAX_LEVEL, fn.parse_time(F.col(TIME))),
+        ops.Stage("basin_box", chosen.box.contains(*fn.columns(POSITION)), level),
+        ops.Stage("level_limit", level <= chosen.max_level, fn.parse_time(F.col(TIME))),
     ]
-    on_river = fn.contains_any(fn.upper_case(F.col("corriente")), [study.RIVER])
+    on_river = fn.contains_any(fn.upper_case(F.col("corriente")), [chosen.river])
     lab_stage = ops.Stage("watercourse", on_river, fn.parse_number(F.col("resultado")))
     risk = read_risk(spark, data_dir)
     merged = with_chemistry(risk, read_table(spark, data_dir, "tap_samples"))

@@ -17,11 +17,11 @@ from basinframe.plans.quality.samples import read_samples
 from basinframe.sources import read_table
 
 
-def _gate_rules() -> list[ops.Rule]:
+def _gate_rules(max_level: float) -> list[ops.Rule]:
     in_range = F.coalesce(F.col(SCALED_LEVEL).between(0, 1), F.lit(False))
     return [
         ops.Rule.equals("climate_columns", 2 * F.count("nodo"), len(MASTER_FEATURES)),
-        ops.Rule.at_most("level_max", F.max(LEVEL), study.MAX_LEVEL),
+        ops.Rule.at_most("level_max", F.max(LEVEL), max_level),
         ops.Rule.equals("level_gaps", F.count_if(F.col("readings") == 0), 0),
         ops.Rule.equals("level_range", F.count_if(F.col("readings").isNotNull() & ~in_range), 0),
         ops.Rule.equals("quality_columns", F.count("slot"), study.TOP_PARAMETERS),
@@ -47,7 +47,8 @@ def check_layers(layers: Layers) -> DataFrame:
         ops.Rule.equals("climate_nulls", F.max("null_values"), 0),
         ops.Rule.equals("climate_range", F.max("outside_0_1_range"), 0),
     ]
-    return _judge(layers.basins, [*evidence, climate], [*climate_rules, *_gate_rules()])
+    rules = [*climate_rules, *_gate_rules(study.of(layers.level).max_level)]
+    return _judge(layers.basins, [*evidence, climate], rules)
 
 
 def _read_top_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     basins, panel = read_table(spark, data_dir, "basins"), read_panel(spark, data_dir)
     level = basin_levels(read_levels(spark, data_dir), basins)
     evidence = _gate_evidence(panel, level, _read_top_results(spark, data_dir))
-    return _judge(basins.select("cuenca"), evidence, _gate_rules())
+    return _judge(basins.select("cuenca"), evidence, _gate_rules(study.of(spark).max_level))
 
 
 def _spanned_months(rows: DataFrame) -> DataFrame:

@@ -78,20 +78,21 @@ def basin_layers(spark: SparkSession, data_dir: str) -> Layers:
 
 def study_layers(spark: SparkSession, data_dir: str, *, context: bool = True) -> Layers:
     """The study basin's layers, by its own settings; index and storage only if ``context``."""
-    basin = F.lit(study.BASIN).alias("cuenca")
+    chosen = study.of(spark)
+    basin = F.lit(chosen.basin).alias("cuenca")
 
     def level() -> DataFrame:
         months = study_levels_with_gaps(read_levels(spark, data_dir))
         return fill_and_scale(months).select(basin, "*")
 
     def storage() -> DataFrame:
-        volumes = ops.filter_values(read_volumes(spark, data_dir), CODE, [study.RESERVOIR])
+        volumes = ops.filter_values(read_volumes(spark, data_dir), CODE, [chosen.reservoir])
         return monthly_volumes(volumes).drop(CODE).select(basin, "*")
 
     context_builders = {"index": lambda: read_study_index(spark, data_dir), "storage": storage}
     return _compute(
         spark.range(1, numPartitions=1).select(basin),
-        read_panel(spark, data_dir).where(F.col("cuenca") == study.BASIN),
+        read_panel(spark, data_dir).where(F.col("cuenca") == chosen.basin),
         lab.study_samples(read_samples(spark, data_dir)),
         clean_text=False,
         level=level,

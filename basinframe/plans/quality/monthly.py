@@ -20,7 +20,7 @@ SLOTS = [f"lab_{number:02d}" for number in range(1, study.TOP_PARAMETERS + 1)]
 
 def study_samples(samples: DataFrame) -> DataFrame:
     """The study river's results as one basin, whatever basin they are filed under."""
-    return on_study_river(samples).withColumn("cuenca", F.lit(study.BASIN))
+    return on_study_river(samples).withColumn("cuenca", F.lit(study.of(samples).basin))
 
 
 def top_parameters(samples: DataFrame) -> ops.Lookup:

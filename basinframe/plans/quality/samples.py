@@ -31,7 +31,7 @@ def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_study_river(samples: DataFrame) -> DataFrame:
     """The results whose watercourse names the study river, in any case but without accents."""
-    return ops.filter_contains(samples, "corriente", [study.RIVER])
+    return ops.filter_contains(samples, "corriente", [study.of(samples).river])
 
 
 def parse_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

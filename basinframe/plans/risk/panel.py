@@ -45,8 +45,8 @@ def with_chemistry(table: DataFrame, taps: DataFrame, year: str = YEAR) -> DataF
     return ops.enrich_yearly_mean(table, year, dated, _SAMPLED, CHEMISTRY)
 
 
-def _rows_per_study_municipality(name: Column) -> Column:
-    return F.struct(*[F.count_if(name == place).alias(place) for place in study.MUNICIPALITIES])
+def _rows_per_place(name: Column, places: tuple[str, ...]) -> Column:
+    return F.struct(*[F.count_if(name == place).alias(place) for place in places])
 
 
 def risk_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,14 +62,14 @@ def risk_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def risk_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish and summarise the study municipalities' yearly risk, pH and chlorine."""
     out = Artifacts(spark, output_dir)
-    risk = read_risk(spark, data_dir)
-    chosen = ops.filter_values(risk, "municipio", study.MUNICIPALITIES, strip=True)
+    risk, places = read_risk(spark, data_dir), study.of(spark).municipalities
+    chosen = ops.filter_values(risk, "municipio", places, strip=True)
     stripped = fn.strip_space(F.col("municipio")).alias("municipio_norm")
     rows = chosen.select("municipio", stripped, YEAR, RISK, RISK_CLASS)
     panel = out.publish(
         "risk_panel",
         with_chemistry(rows, read_table(spark, data_dir, "tap_samples")),
-        metrics={"rows_per_municipality": _rows_per_study_municipality(F.col("municipio_norm"))},
+        metrics={"rows_per_municipality": _rows_per_place(F.col("municipio_norm"), places)},
     )
     out.report("risk_panel_summary", ops.describe(panel, [RISK]).first().asDict())
     return panel
@@ -79,20 +79,21 @@ def risk_directed_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish, in year order, the rows that spell a study municipality's name exactly."""
-    found = ops.filter_values(read_risk(spark, data_dir), "municipio", study.MUNICIPALITIES)
+    places = study.of(spark).municipalities
+    found = ops.filter_values(read_risk(spark, data_dir), "municipio", places)
     extract = found.select("municipio", YEAR, RISK, RISK_CLASS)
     dated_names = F.when(F.col(YEAR).isNotNull(), F.col("municipio"))
     return Artifacts(spark, output_dir).publish(
         "risk_directed_search",
         ops.sort_evenly(extract, [YEAR]),
-        metrics={"dated_rows_per_municipality": _rows_per_study_municipality(dated_names)},
+        metrics={"dated_rows_per_municipality": _rows_per_place(dated_names, places)},
     )
 
 
 def risk_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which years have risk values for each spelling of the study municipalities."""
     risk = ops.filter_present(read_risk(spark, data_dir), [YEAR])
-    found = ops.filter_contains(risk, "municipio", study.MUNICIPALITY_WORDS, fold=True)
+    found = ops.filter_contains(risk, "municipio", study.of(spark).municipality_words, fold=True)
     counts = found.groupBy("municipio", YEAR).agg(F.count(RISK).alias("irca_values"))
     years = ops.complete_common_periods(counts, ["municipio"], YEAR, grain="year")
     return years.withColumn("year_missing", F.isnull("irca_values")).fillna(0, ["irca_values"])

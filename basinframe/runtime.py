@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from threading import RLock
 from typing import Any
 from urllib.parse import urlparse
@@ -109,9 +109,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings within a block and put the caller's back afterwards."""
-    with _SETTINGS_LOCK:
+def session_settings(
+    spark: SparkSession, settings: Mapping[str, str], *, exclusive: bool = True
+) -> Iterator[None]:
+    """Apply SQL settings within a block and put the caller's back afterwards.
+
+    Other threads wait for an ``exclusive`` block, so one that starts threads itself must not be.
+    """
+    with _SETTINGS_LOCK if exclusive else nullcontext():
         earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():

@@ -26,6 +26,7 @@ from basinframe.sources.files import literal_path
 log = logging.getLogger("basinframe")
 
 FileFormat = Literal["parquet", "csv"]
+OUTPUT_SETTING = "spark.basinframe.outputDir"
 
 # A CSV file with quoted line breaks cannot be split, so files are kept small enough for one task.
 _CSV_ROWS_PER_FILE = 1_000_000
@@ -36,11 +37,13 @@ _WRITTEN_BY_SPARK = r"part-.+|_.+|.+=.*|metadata|stages"
 class Artifacts:
     """An output folder: ``<name>/`` holds a table and ``reports/<name>.json`` what was found.
 
-    Without a ``folder``, a new one is made in the cluster's shared folder.
+    Without a ``folder``, it is the one that ``spark.basinframe.outputDir`` names. If that is not
+    set either, a new one is made in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
+        folder = folder or spark.conf.get(OUTPUT_SETTING, None)
         self.folder = str(folder or f"{shared_folder(spark)}/basinframe-{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:

@@ -39,7 +39,7 @@ def judge_readings(levels: DataFrame) -> DataFrame:
         F.when(F.col(TIME).isNull(), "bad_time")
         .when(~on_earth, "bad_coordinates")
         .when(F.col(LEVEL).isNull(), "bad_level")
-        .when(F.col(LEVEL) > study.MAX_LEVEL, "over_limit")
+        .when(F.col(LEVEL) > study.of(levels).max_level, "over_limit")
         .otherwise("accepted")
     )
     return typed_readings(levels.withColumns(texts), position=True).withColumn("verdict", verdict)
@@ -105,7 +105,7 @@ def stream_load_gate(
     totals = readings.groupBy(F.col("recibido").cast("date").alias("load_day")).agg(
         F.count("*").alias("row_count"),
         ops.null_cells(readings, TYPED_FIELDS).alias("null_values"),
-        F.count_if(F.col(LEVEL) > study.MAX_LEVEL).alias("over_limit"),
+        F.count_if(F.col(LEVEL) > study.of(spark).max_level).alias("over_limit"),
         F.max(LEVEL).alias("max_level"),
     )
     days = totals.withColumn("passed", (F.col("null_values") == 0) & (F.col("over_limit") == 0))

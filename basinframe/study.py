@@ -1,31 +1,63 @@
 """The settings of the study: which basin, places, period and limits the jobs work with."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass, fields
 from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 
 from basinframe.operators import Box
 
-# The study basin: its name, its box in degrees, the word that marks its river in lab records,
-# and the code of its total reservoir storage.
-BASIN = "BOGOTA"
-BOX = Box(lat_min=4.0, lat_max=5.5, lon_min=-74.5, lon_max=-73.5)
-RIVER = "BOGOTA"
-RESERVOIR = "AGREGADO_BOGOTA"
+SETTING_PREFIX = "spark.basinframe.study."
+
+
+@dataclass(frozen=True)
+class Study:
+    """What a session may choose for itself, each as ``spark.basinframe.study.<name>``.
+
+    In a setting, a box is its four bounds with commas between them, and a list has semicolons.
+    """
+
+    # The study basin: its name, its box in degrees, the word that marks its river in lab records,
+    # and the code of its total reservoir storage.
+    basin: str = "BOGOTA"
+    box: Box = Box(lat_min=4.0, lat_max=5.5, lon_min=-74.5, lon_max=-73.5)
+    river: str = "BOGOTA"
+    reservoir: str = "AGREGADO_BOGOTA"
+
+    # The study municipalities as officially spelled, and the folded words that find any spelling.
+    municipalities: tuple[str, ...] = ("Bogotá, D.C.", "Sopó", "Tocancipá", "Villapinzón")
+    municipality_words: tuple[str, ...] = ("BOGOTA", "SOPO", "TOCANCIPA", "VILLAPINZON")
+
+    # Levels above this many metres are sensor faults or were sent in centimetres.
+    max_level: float = 5.0
+
+    # The ocean index that feeds the master.
+    index_file: str = "oni.txt"
+
+
+def of(source: SparkSession | DataFrame) -> Study:
+    """The study that a session, or the session of a table, is set to."""
+    spark = source.sparkSession if isinstance(source, DataFrame) else source
+    given = {field: spark.conf.get(SETTING_PREFIX + field.name, None) for field in fields(Study)}
+    return Study(**{f.name: _parse(text, f.default) for f, text in given.items() if text})
+
+
+def _parse(text: str, default: Any) -> Any:
+    if isinstance(default, Box):
+        return Box(*map(float, text.split(",")))
+    return tuple(text.split(";")) if isinstance(default, tuple) else type(default)(text)
 
-# The study municipalities as officially spelled, and the folded words that find any spelling.
-MUNICIPALITIES = ("Bogotá, D.C.", "Sopó", "Tocancipá", "Villapinzón")
-MUNICIPALITY_WORDS = ("BOGOTA", "SOPO", "TOCANCIPA", "VILLAPINZON")
 
 # The climate nodes that a complete basin has.
 NODES = ("Alta", "Media", "Sabana", "Sur")
 
-# Levels above this many metres are sensor faults or were sent in centimetres.
-MAX_LEVEL = 5.0
-
 # How many of the most sampled lab parameters become features.
 TOP_PARAMETERS = 10
 
-# The ocean index that feeds the master, and the period that is kept of any index.
-INDEX_FILE = "oni.txt"
+# The period that is kept of any ocean index.
 PERIOD_START = date(2015, 1, 1)
 PERIOD_END = date(2026, 3, 31)
 

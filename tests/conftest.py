@@ -39,6 +39,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -49,7 +51,7 @@ def data_dir(sample_data: Path) -> str:
 
 @pytest.fixture
 def large_data_plans(spark: SparkSession) -> Iterator[None]:
-    with session_settings(spark, LARGE_DATA_SETTINGS):
+    with session_settings(spark, LARGE_DATA_SETTINGS, exclusive=False):
         yield
 
 

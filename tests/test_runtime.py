@@ -1,10 +1,13 @@
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock, call
 
 import pytest
 
 from basinframe import cli, runtime
-from tests.support import report
+from basinframe.plans import hydrology
+from basinframe.sinks.artifacts import OUTPUT_SETTING
+from tests.support import assert_rows, raw_tables, report
 
 
 def session_stub(master, setting, in_use=None):
@@ -56,3 +59,19 @@ def test_the_command_line_describes_every_job(capsys):
         cli.main(["--help"])
     printed = capsys.readouterr().out
     assert all(name in printed for name in cli.jobs())
+
+
+def test_another_study_and_an_output_root_can_be_set(spark, tmp_path):
+    def reading(level, latitude):
+        return 1, "2020-01-01", level, latitude, "-74", datetime(2026, 1, 1)
+
+    readings = [reading("1", "4"), reading("7", "50"), reading("9", "50")]
+    data_dir, out = raw_tables(tmp_path, river_levels=readings), tmp_path / "out"
+    elsewhere = ["--box", "49,51,-75,-73", "--max-level", "8"]
+    cli.main(["hydrology_monthly", "--data-dir", data_dir, "--output-dir", str(out), *elsewhere])
+    published = str(out / "hydrology_monthly")
+    assert_rows(spark.read.parquet(published), [(date(2020, 1, 31), 7.0, 0.0)])
+
+    with runtime.session_settings(spark, {OUTPUT_SETTING: str(out)}):
+        hydrology.hydrology_monthly(spark, data_dir)
+    assert_rows(spark.read.parquet(published), [(date(2020, 1, 31), 1.0, 0.0)])
