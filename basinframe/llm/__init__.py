@@ -5,7 +5,7 @@ Operators take a DataFrame with ``doc_id`` and ``text``, or with ``page_id``, ``
 library depends on this package.
 """
 
-from basinframe.llm.bpe import bpe_decode, bpe_encode
+from basinframe.llm.bpe import bpe_decode, bpe_encode, bpe_encode_and_decode
 from basinframe.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from basinframe.llm.language import Profiles, identify_languages, train_language_model
 from basinframe.llm.quality import QualityRules, boilerplate_lines, filter_quality, judge_quality
@@ -26,6 +26,7 @@ __all__ = [
     "boilerplate_lines",
     "bpe_decode",
     "bpe_encode",
+    "bpe_encode_and_decode",
     "drop_contaminated",
     "drop_near_duplicates",
     "extract_main_text",

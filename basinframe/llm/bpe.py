@@ -19,8 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinframe.llm.batches import Memo, PerWorker, bytes_and_offsets, chunks
-from basinframe.llm.tokenizing import ID_TYPE, SegmentEncoder, encode_documents, read_vocabulary
+from basinframe.llm.batches import Memo, PerWorker, bytes_and_offsets, chunks, id_and_text
+from basinframe.llm.tokenizing import (
+    ENCODED,
+    ID_TYPE,
+    SegmentEncoder,
+    encode_batches,
+    encode_documents,
+    read_vocabulary,
+)
 
 # Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -167,20 +174,36 @@ def bpe_decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = vocabulary.get()
         for chunk in chunks((pa.record_batch({"ids": ids}) for ids in columns), "ids"):
-            ids, doc_bounds = bytes_and_offsets(chunk["ids"])
-            known = np.minimum(ids.view(ID_TYPE), len(tokens) - 1)
-            data, token_bounds = bytes_and_offsets(tokens.take(known))
-            texts, raw = [], data.tobytes()
-            for first, end in pairwise((doc_bounds // ID_TYPE.itemsize).tolist()):
-                cuts = [*token_bounds[first:end:_TOKENS_PER_FEED], token_bounds[end]]
-                texts.append("".join(stream_text(raw[a:b] for a, b in pairwise(cuts))))
-            yield pa.array(texts, pa.string())
+            yield _decoded(chunk["ids"], vocabulary.get())
 
     return encoded.withColumn("text", decode(F.coalesce("ids", F.lit(b""))))
 
 
+def bpe_encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``bpe_decode`` of ``bpe_encode``, in one Python worker per task instead of two."""
+    spark, content = docs.sparkSession, read_vocabulary(ranks_path)
+    encoder = PerWorker(spark, _transducer_encoder, content)
+    vocabulary = PerWorker(spark, _tokens_by_id, content)
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for encoded in encode_batches(batches, encoder):
+            yield encoded.append_column("text", _decoded(encoded["ids"], vocabulary.get()))
+
+    return id_and_text(docs).mapInArrow(both_ways, f"{ENCODED}, text string")
+
+
+def _decoded(encoded: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids, doc_bounds = bytes_and_offsets(encoded)
+    known = np.minimum(ids.view(ID_TYPE), len(tokens) - 1)
+    data, token_bounds = bytes_and_offsets(tokens.take(known))
+    texts, raw = [], data.tobytes()
+    for first, end in pairwise((doc_bounds // ID_TYPE.itemsize).tolist()):
+        cuts = [*token_bounds[first:end:_TOKENS_PER_FEED], token_bounds[end]]
+        texts.append("".join(stream_text(raw[a:b] for a, b in pairwise(cuts))))
+    return pa.array(texts, pa.string())
+
+
 def _tokens_by_id(content: bytes) -> pa.Array:
     """The bytes of each id, and a last entry for all ids beyond."""
     tokens = {rank: token for token, rank in parse_ranks(content).items()}

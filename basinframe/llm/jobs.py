@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinframe.llm.bpe import bpe_decode, bpe_encode
+from basinframe.llm.bpe import bpe_encode_and_decode
 from basinframe.llm.decontamination import find_contamination
 from basinframe.llm.language import identify_languages, train_language_model
 from basinframe.llm.quality import judge_quality
@@ -75,7 +75,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ``ids``, with digests of them and of the text they decode to."""
     ranks = vocabulary_file(RANKS_FILE, tokenizer_dir)
-    return bpe_decode(bpe_encode(docs, ranks), ranks).select(
+    return bpe_encode_and_decode(docs, ranks).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

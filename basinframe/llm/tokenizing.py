@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from basinframe.llm.batches import (
@@ -28,6 +29,7 @@ from basinframe.llm.batches import (
 )
 
 ID_TYPE = np.dtype("<u4")
+ENCODED = "doc_id long, n_tokens long, ids binary"
 Encoder = Callable[[pa.Array], pa.Array]
 
 _LARGEST_VOCABULARY_FILE = 64 << 20
@@ -137,21 +139,23 @@ def _splits_like_byte_level_bpe(definition: dict) -> bool:
     )
 
 
-def token_counts(ids: pa.Array) -> np.ndarray:
-    """How many ids each binary value holds."""
-    return pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize
+def encode_batches(
+    batches: Iterator[pa.RecordBatch], encoder: PerWorker[Encoder]
+) -> Iterator[pa.RecordBatch]:
+    """Within a task, turn batches of ``id_and_text`` into small batches of ``ENCODED``."""
+    for chunk in chunks(batches):
+        ids = encoder.get()(chunk["text"])
+        counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": counts, "ids": ids})
 
 
 def encode_documents(
     docs: DataFrame, encoder: PerWorker[Encoder], *, keep_ids: bool = True
 ) -> DataFrame:
     """``doc_id``, ``n_tokens`` and, if wanted, ``ids`` for every row. Nothing is shuffled."""
+    schema = StructType([one for one in StructType.fromDDL(ENCODED) if keep_ids or one.name != "ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, max_bytes=2 << 20):
-            ids = encoder.get()(chunk["text"])
-            counted = {"doc_id": chunk["doc_id"], "n_tokens": token_counts(ids)}
-            yield pa.record_batch(counted | {"ids": ids} if keep_ids else counted)
+        return (encoded.select(schema.names) for encoded in encode_batches(batches, encoder))
 
-    schema = "doc_id long, n_tokens long" + (", ids binary" if keep_ids else "")
     return id_and_text(docs).mapInArrow(encode, schema)
