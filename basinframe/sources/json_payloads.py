@@ -6,7 +6,7 @@ A usable response gives its records, with a null ``problem``. An unusable one gi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,16 +44,19 @@ def flatten_parameter_json(responses: DataFrame, parameters: Mapping[str, str])
     by_period = T.MapType(T.StringType(), T.VariantType())
     series = T.StructType([T.StructField(code, by_period) for code in parameters.values()])
     body = T.StructType().add("properties", T.StructType().add("parameter", series))
-    # The parser stops after the first value and salvages what it can of a broken one. It reaches
-    # a field placed behind the payload only if all of the payload is well formed.
-    envelope = F.concat(F.lit('{"body":'), "payload", F.lit(',"whole":true}'))
-    schema = T.StructType().add("body", body).add("whole", "boolean")
+    # The parser stops after the first value and salvages what it can of a broken one. Only if the
+    # payload is exactly one well-formed value is its own hash the second element of this array.
+    seal = F.xxhash64("payload")
+    envelope = F.concat(F.lit('{"parts":['), "payload", F.format_string(',{"seal":%d}]}', seal))
+    schema = T.StructType().add("parts", T.ArrayType(body.add("seal", "long")))
     parsed = responses.withColumn("_parsed", F.from_json(envelope, schema, _STRICT_JSON))
 
-    problem = _request_problem().when(F.col("_parsed.whole").isNull(), "malformed JSON")
+    sealed = F.get("_parsed.parts", 1)["seal"].eqNullSafe(seal)
+    other_value = ~F.col("payload").rlike(r"\A\s*\{") & F.try_parse_json("payload").isNotNull()
+    problem = _request_problem().when(~sealed & ~other_value, "malformed JSON")
     merged = F.create_map().cast("map<string, array<double>>")
     for position, code in enumerate(parameters.values()):
-        values = F.col("_parsed.body.properties.parameter")[code]
+        values = F.get("_parsed.parts", 0)["properties"]["parameter"][code]
         problem = problem.when(values.isNull(), f"no parameter {code}")
         merged = F.map_zip_with(merged, values, _appender(position))
 
@@ -78,12 +81,14 @@ def _appender(position: int) -> Callable[[Column, Column, Column], Column]:
     return append
 
 
-def read_json_records(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def read_json_records(
+    responses: DataFrame, fields: Mapping[str, str], optional: Sequence[str] = ()
+) -> DataFrame:
     """Turn JSON arrays of flat text records into rows numbered by ``record_no``.
 
     Keys may drift from page to page. ``fields`` maps each output column to a pattern, and in each
     page it is read from the first key that matches once stripped. A page needs a key for every
-    field, but a record may leave one out.
+    field that is not ``optional``, but a record may leave any out.
     """
     payload, records = F.col("payload"), F.col("_records")
     decoded = F.from_json(payload, "array<map<string, string>>", _STRICT_JSON)
@@ -94,7 +99,7 @@ def read_json_records(responses: DataFrame, fields: Mapping[str, str]) -> DataFr
     sources = F.struct(*[first_key(pattern).alias(name) for name, pattern in fields.items()])
     problem = _request_problem().when(records.isNull(), "not a JSON array of flat text records")
     problem = problem.when(F.size(records) == 0, "no records")
-    for name in fields:
+    for name in (name for name in fields if name not in optional):
         problem = problem.when(F.col("_sources")[name].isNull(), f"no key for {name}")
 
     pages = ops.compute_once(responses, {"_records": F.when(payload.rlike(_FLAT_RECORDS), decoded)})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 from typing import Any, Literal
 
 import pyarrow as pa
@@ -59,12 +59,12 @@ def read_workbooks(files: DataFrame, content: str, schema: Mapping[str, SheetCol
 
     def records(sheets: Iterator[xlsx.Sheet]) -> Iterator[dict[str, Any]]:
         for name, rows in islice(sheets, 1):
-            header_number, titles = next(rows, (0, {}))
+            titles, rows = _split_header(rows)
             leftmost = {title: column for column, title in sorted(titles.items(), reverse=True)}
             wanted = [leftmost.get(header) for header in headers]
             for number, row in rows:
                 cells = [_tagged(row.get(column)) for column in wanted]
-                yield {"sheet_name": name, "sheet_row": number - header_number + 1, "cells": cells}
+                yield {"sheet_name": name, "sheet_row": number, "cells": cells}
 
     cells = F.col("cells")
     typed = {name: spec.typed(F.get(cells, i)) for i, (name, spec) in enumerate(schema.items())}
@@ -79,7 +79,7 @@ def list_sheets(files: DataFrame, content: str) -> DataFrame:
 
     def summaries(sheets: Iterator[xlsx.Sheet]) -> Iterator[dict[str, Any]]:
         for number, (name, rows) in enumerate(sheets, start=1):
-            _, titles = next(rows, (0, {}))
+            titles, rows = _split_header(rows)
             header = [_as_text(titles[column]) for column in sorted(titles)]
             size = sum(1 for _ in rows)
             yield {"sheet_no": number, "sheet_name": name, "header": header, "data_rows": size}
@@ -87,6 +87,12 @@ def list_sheets(files: DataFrame, content: str) -> DataFrame:
     return _unpack(files, content, summaries, _SHEET)
 
 
+def _split_header(rows: xlsx.Rows) -> tuple[xlsx.Row, xlsx.Rows]:
+    """Row 1, even if it is blank, and the rows under it."""
+    number, cells = next(rows, (1, {}))
+    return (cells, rows) if number == 1 else ({}, chain([(number, cells)], rows))
+
+
 def _tagged(cell: xlsx.Cell | None) -> dict[str, Any]:
     return {"text" if isinstance(cell, str) else "number": cell}
 

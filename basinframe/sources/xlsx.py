@@ -11,7 +11,8 @@ from xml.etree import ElementTree
 
 Cell = str | float
 Row = dict[int, Cell]
-Sheet = tuple[str, Iterator[tuple[int, Row]]]
+Rows = Iterator[tuple[int, Row]]
+Sheet = tuple[str, Rows]
 
 # What a cut-off, encrypted or otherwise damaged file raises on the way.
 UNREADABLE = (

@@ -95,9 +95,10 @@ def test_parameter_payloads_keep_only_json_numbers(spark):
 def test_unusable_parameter_payloads_say_why(spark):
     good = climate_payload(P={"1": 1})
     malformed = [good[:-1], good + "x", good + "}", good.replace('"', "'"), "<h1>502</h1>", ""]
+    malformed += [good + ',"x":1', good + ",{}", good + '],"x":[1']
     lacking = [climate_payload(T={}), climate_payload(P=3), climate_payload(p={}), "[1]", "null"]
     df = responses(spark, [None, *malformed, *lacking])
-    expected = ["no payload"] + ["malformed JSON"] * 6 + ["no parameter P"] * 5
+    expected = ["no payload"] + ["malformed JSON"] * 9 + ["no parameter P"] * 5
     assert problems(sources.flatten_parameter_json(df, {"p": "P"})) == expected
     refused = table(spark, "id int, http_code int, payload string", [(0, 429, good)])
     assert problems(sources.flatten_parameter_json(refused, {"p": "P"})) == ["HTTP status 429"]
