@@ -33,7 +33,13 @@ from basinframe.operators.correlation import (
     series_correlations,
     target_correlations,
 )
-from basinframe.operators.distribution import QUARTILES, describe, describe_approx, exact_quantiles
+from basinframe.operators.distribution import (
+    QUARTILES,
+    describe,
+    describe_approx,
+    discrete_percentile,
+    exact_quantiles,
+)
 from basinframe.operators.filters import (
     filter_bbox,
     filter_contains,
@@ -43,6 +49,7 @@ from basinframe.operators.filters import (
     filter_valid_year_month,
     filter_values,
 )
+from basinframe.operators.hashing import Likeness
 from basinframe.operators.impute import (
     impute_chained,
     impute_mean,
@@ -86,7 +93,7 @@ from basinframe.operators.reshape import (
     pivot_series,
     unpivot_months,
 )
-from basinframe.operators.revisions import apply_revisions, unrevised
+from basinframe.operators.revisions import apply_revisions, unrevised, winning_revisions
 from basinframe.operators.scaling import (
     apply_minmax,
     cap_outliers,
@@ -101,9 +108,9 @@ from basinframe.operators.series import (
     assign_calendar,
     fill_forward_backward,
     interpolate_linear,
+    summarise_runs,
 )
 from basinframe.operators.similarity import (
-    Likeness,
     identical_series,
     identical_series_groups,
     near_identical_series,
@@ -146,6 +153,7 @@ __all__ = [
     "count_by",
     "describe",
     "describe_approx",
+    "discrete_percentile",
     "distinct_boxes",
     "distinct_counts_approx",
     "distinct_values",
@@ -197,6 +205,7 @@ __all__ = [
     "sort_evenly",
     "sort_head",
     "stack_series",
+    "summarise_runs",
     "target_correlations",
     "top_categories",
     "touching_boxes",
@@ -205,6 +214,7 @@ __all__ = [
     "unpivot_months",
     "unrevised",
     "value_range",
+    "winning_revisions",
     "with_finite",
     "with_group_stats",
     "zscore_scale",

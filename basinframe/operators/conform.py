@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -64,19 +65,25 @@ def compute_once(df: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
     return computed.select(*fn.columns(dict.fromkeys([*df.columns, *expressions])))
 
 
-def conform_columns(df: DataFrame, fragments: Mapping[str, Sequence[str]]) -> DataFrame:
+def conform_columns(
+    df: DataFrame, fields: Mapping[str, str | Sequence[str]], optional: Sequence[str] = ()
+) -> DataFrame:
     """Project a table with drifting headers onto known names.
 
-    Each name takes the first column whose stripped header contains one of its fragments.
+    Each name takes the first column whose stripped header matches its pattern, or contains one of
+    its list of fragments. Finding none is an error, but makes an ``optional`` name null text.
     """
 
-    def source(name: str) -> Column:
+    def source(name: str, rule: str | Sequence[str]) -> Column:
+        pattern = rule if isinstance(rule, str) else "|".join(map(re.escape, rule))
         for header in df.columns:
-            if any(fragment in header.strip() for fragment in fragments[name]):
+            if re.search(pattern, header.strip()):
                 return fn.column(header)
+        if name in optional:
+            return F.lit(None).cast("string")
         raise ValueError(f"No column for {name!r} among {df.columns}")
 
-    return df.select(*[source(name).alias(name) for name in fragments])
+    return df.select(*[source(name, rule).alias(name) for name, rule in fields.items()])
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -7,7 +7,6 @@ a side is constant over them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -190,7 +189,7 @@ def compare_tiles(meetings: DataFrame, choose: PairChooser) -> DataFrame:
         for batch in batches:
             for left, right, same_tile in zip(*batch.columns):
                 tiles = left.values, right.values
-                n, r = pairwise_pearson(*_on_common_calendar(tiles))
+                n, r = pairwise_pearson(*on_common_calendar(tiles))
                 cells = choose(n, r, same_tile.as_py())
                 if len(cells[0]):
                     ids = [tile.field("id").take(index) for tile, index in zip(tiles, cells)]
@@ -198,42 +197,13 @@ def compare_tiles(meetings: DataFrame, choose: PairChooser) -> DataFrame:
                     yield pa.record_batch(found, names=["a", "b", "n", "r"])
 
     id_type = meetings.schema["left"].dataType.elementType["id"].dataType
-    return meetings.select("left", "right", "same_tile").mapInArrow(compare, _pair_schema(id_type))
+    return meetings.select("left", "right", "same_tile").mapInArrow(compare, pair_schema(id_type))
 
 
-def correlate_pairs(pairs: DataFrame, packed: DataFrame) -> DataFrame:
-    """Add ``n`` and ``r`` to pairs of ids ``a`` and ``b`` of packed series that have no nulls."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, r = _rowwise_pearson(batch["left"], batch["right"])
-            found = {"a": batch["a"], "b": batch["b"], "n": n, "r": pa.array(r, from_pandas=True)}
-            yield pa.record_batch(found)
-
-    points = packed.select("id", F.struct("months", "values"))
-    both = pairs.join(points.toDF("a", "left"), "a").join(points.toDF("b", "right"), "b")
-    return both.mapInArrow(measure, _pair_schema(packed.schema["id"].dataType))
-
-
-def _pair_schema(id_type: DataType) -> StructType:
+def pair_schema(id_type: DataType) -> StructType:
     return StructType().add("a", id_type).add("b", id_type).add("n", "long").add("r", "double")
 
 
-def _rowwise_pearson(left: pa.StructArray, right: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    (left_row, left_month, x), (right_row, right_month, y) = map(series_points, (left, right))
-    _, in_left, in_right = np.intersect1d(
-        left_row << 32 | left_month, right_row << 32 | right_month, True, return_indices=True
-    )
-    row = left_row[in_left]
-    total = partial(np.bincount, row, minlength=len(left))
-    first = np.searchsorted(row, row)
-    # Shifted by its first shared value, a constant becomes exactly 0.
-    x, y, n = x[in_left] - x[in_left[first]], y[in_right] - y[in_right[first]], total()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        x, y = x - (total(x) / n)[row], y - (total(y) / n)[row]
-        return n, np.clip(total(x * y) / np.sqrt(total(x * x) * total(y * y)), -1.0, 1.0)
-
-
 def series_points(packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unpack series into flat arrays of each point's series index, month and value."""
     months = packed.field("months")
@@ -242,7 +212,7 @@ def series_points(packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.nd
     return owners, months.flatten().to_numpy(), values
 
 
-def _on_common_calendar(tiles: Sequence[pa.StructArray]) -> Iterator[np.ndarray]:
+def on_common_calendar(tiles: Sequence[pa.StructArray]) -> Iterator[np.ndarray]:
     points = [series_points(tile) for tile in tiles]
     calendar = np.unique(np.concatenate([months for _, months, _ in points]))
     for tile, (owners, months, values) in zip(tiles, points):

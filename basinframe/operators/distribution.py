@@ -54,6 +54,15 @@ def exact_quantiles(
     )
 
 
+def discrete_percentile(
+    df: DataFrame, measure: str, percent: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the lowest value of ``measure`` that ``percent`` of its values do not exceed."""
+    covers = 100 * F.col(POSITION) >= percent * F.col("_n")
+    lowest = F.min(F.when(covers, F.col("_value"))).alias(measure)
+    return _ranked_histogram(df, measure, keys).groupBy(*fn.columns(keys)).agg(lowest)
+
+
 def describe(
     df: DataFrame, measures: Sequence[str], keys: Sequence[str] = (), *, bounded: bool = False
 ) -> DataFrame:

@@ -1,100 +1,181 @@
-"""Locality-sensitive hashing that puts strongly correlated monthly series in the same buckets."""
+"""Locality-sensitive hashing that brings strongly correlated monthly series together.
+
+A series is hashed by random hyperplanes (Charikar, 2002), with its seasons damped so that unrelated
+series do not collide, and with zeros in its gaps. Gaps widen the angle between alike series. So
+each series is classed by the widest angle that its own gaps allow to a series at least as complete,
+and each class is searched with as many bands as that angle needs. A pair's chance of being found
+thus rests on its own gaps, while the size of the table changes only the cost.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from basinframe.operators.correlation import (
+    on_common_calendar,
+    pair_schema,
+    pairwise_pearson,
+    series_points,
+)
+from basinframe.operators.tiles import deal_into_cells
+from basinframe.runtime import materialize, materialize_measured, parallelism
+
+# The chance to miss a pair that lies at the widest angle of its class.
+MISS_CHANCE = 0.03
+
+_CLASS_DEGREES = 10
+# Seasons are not removed altogether, because two series may be alike by their seasons alone.
+_SEASON_WEIGHT = 0.25
+# Unrelated series with the same seasons agree on about this share of bits.
+_UNRELATED_AGREEMENT = 0.55
+# Sending a series to a bucket costs about as much as correlating this many pairs there.
+_SHUFFLE_COST = 100
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """Two series are alike if they share ``min_months`` and correlate by ``min_r`` over them."""
+
+    min_r: float
+    min_months: int
 
-from basinframe.operators.correlation import series_points
-from basinframe.runtime import materialize
+    def holds(self, n: Column | np.ndarray, r: Column | np.ndarray) -> Column | np.ndarray:
+        return (n >= self.min_months) & (r >= self.min_r)
 
 
 @dataclass(frozen=True)
 class SignHash:
-    """Random-hyperplane hashing (Charikar, 2002) of each fixed stretch of months of a series.
+    """Classes and hashes packed series that lie within ``span`` months."""
 
-    Stretches are hashed apart because alike series may overlap only in part. They are a third of
-    the required overlap long, so an alike pair shares at least two of them.
-    """
+    likeness: Likeness
+    span: int
 
-    origin: int
-    stretch: int
-    bits: int
-    bands: int
+    def classes(self, packed: pa.StructArray) -> np.ndarray:
+        """For each series its widest angle in degrees, rounded up to a class."""
+        _, vectors = _damped(packed)
+        sizes, size_of = np.unique(packed.field("months").value_lengths(), return_inverse=True)
+        by_gaps = np.array([self._least_shared(size) for size in sizes])[size_of]
+        by_noise = 1 - (1 - self.likeness.min_r) / (vectors**2).sum(axis=1)
+        degrees = np.degrees(np.arccos(np.clip(by_gaps * by_noise, 0, 1)))
+        return np.ceil(degrees / _CLASS_DEGREES).astype(np.int32) * _CLASS_DEGREES
 
-    # Unrelated series still agree on this share of bits, because they share the seasons.
-    UNRELATED_AGREEMENT = 0.7
-    # The chance to miss a pair that has only the least required overlap.
-    MISS_CHANCE = 0.05
-    # Rather than exceed this, buckets grow: more pairs are checked, and the recall stays the same.
-    MAX_BANDS = 64
-    # A stretch with far fewer values than the series' best would collide with too much.
-    MIN_FILL = 0.75
+    def _least_shared(self, own: int) -> float:
+        """The cosine that gaps leave between copies. Seasonal means use up a value a month."""
+        other, used = np.arange(own, self.span + 1), min(12, self.likeness.min_months // 2)
+        common = np.maximum(own + other - self.span, self.likeness.min_months)
+        return ((common - used) / np.sqrt((own - used) * (other - used))).min()
 
     @staticmethod
-    def measures() -> dict[str, Column]:
-        """Aggregates over packed series: their number, first month, and how unbroken they are."""
-        following = F.transform("months", lambda month: month + 1)
-        unbroken, steps = F.size(F.array_intersect("months", following)), F.size("months") - 1
-        return {
-            "count": F.count("*"),
-            "origin": F.coalesce(F.min(F.array_min("months")), F.lit(0)),
-            "density": F.coalesce(F.try_divide(F.sum(unbroken), F.sum(steps)), F.lit(1.0)),
-        }
-
-    @classmethod
-    def tuned(
-        cls, min_r: float, min_months: int, count: int, origin: int, density: float
-    ) -> SignHash:
-        """Take enough bits to keep buckets small, then enough bands for the recall.
-
-        The last three arguments are the values of ``measures``.
-        """
-        # One stretch may be twice as noisy as the whole, and scattered gaps widen the angle too.
-        agreement = 1 - math.acos((2 * min_r - 1) * density) / math.pi
-        needed_collisions = -math.log(cls.MISS_CHANCE) / 2
-        most_bits = min(math.ceil(math.log(max(count, 2), 1 / cls.UNRELATED_AGREEMENT)), 62)
-        for bits in range(most_bits, 0, -1):
-            bands = math.ceil(needed_collisions / agreement**bits)
-            if bands <= cls.MAX_BANDS:
-                break
-        return cls(origin, max(min_months // 3, 3), bits, bands)
-
-    def buckets(self, shapes: DataFrame) -> DataFrame:
-        """A ``group`` and ``member`` row for each series, stretch and band."""
-        schema = StructType([shapes.schema["id"]])
-        schema.add("stretch", "long").add("band", "long").add("code", "long")
-        codes = shapes.mapInArrow(self._codes, schema)
-        bucket = F.xxhash64("stretch", "band", "code").alias("group")
-        return materialize(codes.select(bucket, F.struct("id").alias("member")))
-
-    def _codes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners, stretches, vectors = self._stretches(batch.to_struct_array())
-            ids = batch["id"].take(owners)
-            for band in range(self.bands):
-                planes = np.random.default_rng(band).standard_normal((self.stretch, self.bits))
-                codes = (vectors @ planes > 0) @ (1 << np.arange(self.bits))
-                columns = [ids, stretches, np.full(len(ids), band), codes]
-                yield pa.record_batch(columns, names=["id", "stretch", "band", "code"])
-
-    def _stretches(self, packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The usable stretches: their series, their number and their centred values."""
-        series, months, values = series_points(packed)
-        number, slot = np.divmod(months - self.origin, self.stretch)
-        (owners, stretches), row = np.unique([series, number], axis=1, return_inverse=True)
-        matrix = np.full((len(owners), self.stretch), np.nan)
-        matrix[row, slot] = values
-        filled, fullest = np.bincount(row), np.zeros(len(packed))
-        np.maximum.at(fullest, owners, filled)
-        varied = np.nanmax(matrix, axis=1) > np.nanmin(matrix, axis=1)
-        usable = varied & (filled >= self.MIN_FILL * fullest[owners])
-        centred = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
-        return owners[usable], stretches[usable], centred[usable]
+    def codes(packed: pa.StructArray, bits: int, bands: int) -> np.ndarray:
+        """Each series' bucket in each band. A month's part of the hyperplanes is seeded by it."""
+        calendar, vectors = _damped(packed)
+        planes = [np.random.default_rng(month).standard_normal(bands * bits) for month in calendar]
+        signs = (vectors @ np.array(planes) > 0).reshape(len(packed), bands, bits)
+        return signs @ (1 << np.arange(bits))
+
+
+def bits_and_bands(degrees: int, count: int) -> tuple[int, int]:
+    """The cheapest hash for a class of ``count`` series. With no bits, all pairs are compared."""
+
+    def bands(bits: int) -> int:
+        collision = (1 - degrees / 180) ** bits
+        return 1 if collision == 1 else math.ceil(math.log(MISS_CHANCE) / math.log1p(-collision))
+
+    def cost(bits: int) -> float:
+        return bands(bits) * (_SHUFFLE_COST + count * _UNRELATED_AGREEMENT**bits)
+
+    bits = min(range(63), key=cost)
+    return bits, bands(bits)
+
+
+def candidate_cells(shapes: DataFrame, likeness: Likeness, tile_size: int) -> DataFrame:
+    """Deal series into cells, where those of a class (``is_left``) meet it and all lesser ones.
+
+    ``shapes`` are packed series without nulls. A crowded bucket is cut into tiles on its own.
+    """
+    months = F.max(F.array_max("months")) - F.min(F.array_min("months")) + 1
+    stored, found = materialize_measured(shapes, {"span": months})
+    hasher, points = SignHash(likeness, found["span"]), F.struct("months", "values")
+
+    @F.arrow_udf("int")
+    def class_of(packed: pa.Array) -> pa.Array:
+        return pa.array(hasher.classes(packed))
+
+    classed = stored.withColumn("degrees", class_of(points))
+    counts = classed.groupBy("degrees").count().collect()
+    searches = {degrees: bits_and_bands(degrees, count) for degrees, count in counts}
+
+    @F.arrow_udf("array<long>")
+    def codes_of(packed: pa.Array, search: pa.Array) -> pa.Array:
+        codes = [None] * len(packed)
+        for degrees in search.unique().to_pylist():
+            rows = np.flatnonzero(search.to_numpy() == degrees)
+            for row, found in zip(rows, hasher.codes(packed.take(rows), *searches[degrees])):
+                codes[row] = found
+        return pa.array(codes, pa.list_(pa.int64()))
+
+    own, every = F.col("degrees"), F.lit(list(searches)).cast("array<int>")
+    joining = classed.withColumn("search", F.explode_outer(F.filter(every, lambda one: one >= own)))
+    hashed = materialize(joining.withColumn("codes", codes_of(points, "search")))
+    sides = F.when(F.col("search") == own, F.lit([True, False])).otherwise(F.lit([False]))
+    entries = hashed.select("*", F.posexplode("codes").alias("band", "code")).select(
+        F.xxhash64("search", "band", "code").alias("bucket"),
+        "band",
+        F.explode(sides).alias("is_left"),
+        F.struct("id", "months", "values", "degrees", "codes").alias("member"),
+    )
+    return deal_into_cells(entries, "bucket", "is_left", F.xxhash64("member.id"), tile_size)
+
+
+def alike_pairs(cells: DataFrame, likeness: Likeness) -> DataFrame:
+    """The alike pairs ``a``, ``b`` in ``candidate_cells``, each from the first band it meets in."""
+    schema = pair_schema(cells.schema["member"].dataType["id"].dataType)
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def compare(cell: pa.Table) -> pa.Table:
+        members, is_left = cell["member"].combine_chunks(), cell["is_left"].to_numpy()
+        left, right = members.filter(is_left), members.filter(~is_left)
+        due = _first_meetings(left, right, cell["band"][0].as_py())
+        rows, columns = due.any(axis=1), due.any(axis=0)
+        if not rows.any():
+            return nothing
+        tiles = left.filter(rows), right.filter(columns)
+        n, r = pairwise_pearson(*on_common_calendar(tiles))
+        alike = np.nonzero(due[rows][:, columns] & likeness.holds(n, r))
+        ids = [tile.field("id").take(index) for tile, index in zip(tiles, alike)]
+        return pa.table([*ids, n[alike], r[alike]], schema=nothing.schema)
+
+    spread = cells.repartition(parallelism(cells.sparkSession), "cell")
+    return spread.groupBy("cell").applyInArrow(compare, schema)
+
+
+def _first_meetings(left: pa.StructArray, right: pa.StructArray, band: int) -> np.ndarray:
+    """The pairs that shared no earlier band. Two series of one class count in one order only."""
+    both = pa.concat_arrays([left, right])
+    rank = np.argsort(np.lexsort([np.array(both.field(name)) for name in ("id", "degrees")]))
+    due = rank[: len(left), None] > rank[len(left) :]
+    for codes in both.field("codes").flatten().to_numpy().reshape(len(both), -1).T[:band]:
+        due &= codes[: len(left), None] != codes[len(left) :]
+    return due
+
+
+def _damped(packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The months in use, and each series on them: centred, of length 1, and then damped."""
+    series, months, values = series_points(packed)
+
+    def mean_of(numbers: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        return np.bincount(groups, numbers)[groups] / np.bincount(groups)[groups]
+
+    centred = values - mean_of(values, series)
+    unit = centred / np.sqrt(np.bincount(series, centred**2))[series]
+    calendar, place = np.unique(months, return_inverse=True)
+    vectors = np.zeros((len(packed), len(calendar)))
+    vectors[series, place] = unit - (1 - _SEASON_WEIGHT) * mean_of(unit, series * 12 + months % 12)
+    return calendar, vectors

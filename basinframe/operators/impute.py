@@ -27,24 +27,36 @@ def _with_seasonal_stats(
 
 
 def impute_seasonal_mean(
-    df: DataFrame, time: str, measure: str, keys: Sequence[str] = (), *, bounded: bool = False
+    df: DataFrame,
+    time: str,
+    measure: str,
+    keys: Sequence[str] = (),
+    *,
+    fit_on: Column | bool = True,
+    bounded: bool = False,
 ) -> DataFrame:
-    """Fill gaps with the mean of the same calendar month over all years.
+    """Fill gaps with the mean of the same calendar month over all years, or the rows ``fit_on``.
 
     A calendar month without any value stays missing, and undated rows are left as they are.
     """
     value = fn.finite(fn.column(measure))
-    usual = F.avg(F.when(fn.column(time).isNotNull(), value))
+    usual = F.avg(F.when(fn.column(time).isNotNull() & fit_on, value))
     with_mean = _with_seasonal_stats(df, time, keys, {"_mean": usual}, bounded)
     return with_mean.withColumn(measure, F.coalesce(value, "_mean")).drop("_mean")
 
 
 def impute_mean(
-    df: DataFrame, measure: str, keys: Sequence[str] = (), *, bounded: bool = False
+    df: DataFrame,
+    measure: str,
+    keys: Sequence[str] = (),
+    *,
+    fit_on: Column | bool = True,
+    bounded: bool = False,
 ) -> DataFrame:
-    """Fill gaps with the mean of the values that are there, earlier fills included."""
+    """Fill gaps with the mean of all values, earlier fills included, or of the rows ``fit_on``."""
     value = fn.finite(fn.column(measure))
-    with_mean = with_group_stats(df, keys, {"_mean": F.avg(value)}, bounded=bounded)
+    mean = F.avg(F.when(F.lit(fit_on), value))
+    with_mean = with_group_stats(df, keys, {"_mean": mean}, bounded=bounded)
     return with_mean.withColumn(measure, F.coalesce(value, "_mean")).drop("_mean")
 
 

@@ -76,11 +76,17 @@ def enrich_monthly_mean(
 
 
 def enrich_mean_fill(
-    df: DataFrame, month: str, source: DataFrame, time: str, measure: str
+    df: DataFrame,
+    month: str,
+    source: DataFrame,
+    time: str,
+    measure: str,
+    *,
+    fit_on: Column | bool = True,
 ) -> DataFrame:
-    """Add a monthly index. Months that it lacks take the mean of all its rows, matched or not."""
+    """Add a monthly index. Months it lacks take the mean of its rows ``fit_on``, matched or not."""
     value = fn.column(measure)
-    overall = source.agg(fn.mean(fn.finite(value))).scalar()
+    overall = source.where(F.lit(fit_on)).agg(fn.mean(fn.finite(value))).scalar()
     enriched = enrich_monthly_mean(df, month, source, time, [measure])
     return enriched.withColumn(measure, F.coalesce(value, overall))
 

@@ -16,6 +16,7 @@ from basinframe.runtime import materialize
 
 # A sketch keeps the 2^14 smallest hashes: exact up to that count, then off by about 0.8%.
 _SKETCH_SIZE_LOG2 = 14
+_MERGE_TASKS = 256
 
 
 def count_by(
@@ -76,8 +77,10 @@ def distinct_counts_approx(
         name: F.theta_sketch_estimate(F.theta_union_agg(fn.column(name), _SKETCH_SIZE_LOG2))
         for name in counts
     }
+    # Every input split sends a sketch per group. Merging them in two steps spreads that work.
+    salted = df.withColumn("_salt", F.spark_partition_id() % _MERGE_TASKS)
     return (
-        count_by(df, [group], sketches)
+        count_by(salted, [group, "_salt"], sketches)
         .rollup(fn.column(group))
         .agg(F.sum("row_count").alias("row_count"), *fn.named(estimates))
     )

@@ -38,3 +38,16 @@ def apply_revisions(
         .withColumns({**{name: winner[name] for name in content}, "outcome": revised})
         .select(*fn.columns(table.columns))
     )
+
+
+def winning_revisions(
+    table: DataFrame, revisions: DataFrame, keys: Sequence[str], precedence: Sequence[str]
+) -> DataFrame:
+    """For each key its latest revision, unless the table has that one or a later one already."""
+    others = [name for name in revisions.columns if name not in keys]
+    rank = F.struct(*fn.columns(precedence))
+    best = F.max_by(F.struct(*fn.columns(others)), rank).alias("_revision")
+    latest = revisions.groupBy(*fn.columns(keys)).agg(best).select(*fn.columns(keys), "_revision.*")
+    revised = table.where(fn.column(precedence[0]).isNotNull())
+    held = latest.join(revised.select(*fn.columns(keys), rank.alias("_held")), list(keys), "left")
+    return held.where(F.isnull("_held") | (rank > F.col("_held"))).drop("_held")

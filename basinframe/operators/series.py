@@ -79,6 +79,19 @@ def _fill_gaps(
     return walked.withColumns(filled).drop(POSITION, *walk.nearest, *walk.overall)
 
 
+def summarise_runs(
+    df: DataFrame, series: Series, holds: Column, summary: Mapping[str, Column]
+) -> DataFrame:
+    """The keys and ``summary`` aggregates of each longest run of rows for which a test ``holds``.
+
+    A run is known by the position of the last row before it that fails the test.
+    """
+    holds = F.coalesce(holds, F.lit(False))
+    last_break = Nearest("before", F.when(~holds, True), position=True)
+    inside = Walk({"_run": last_break}).along(df, series).where(holds)
+    return inside.groupBy(*fn.columns(series.keys), "_run").agg(*fn.named(summary)).drop("_run")
+
+
 def assign_calendar(
     df: DataFrame,
     series: Series,

@@ -6,7 +6,6 @@ Each function takes a long table with one row per key and month.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,31 +13,17 @@ from pyspark.sql import functions as F
 
 from basinframe import functions as fn
 from basinframe.operators.components import connected_components
-from basinframe.operators.correlation import compare_tiles, correlate_pairs, pack_series
-from basinframe.operators.hashing import SignHash
+from basinframe.operators.correlation import compare_tiles, pack_series
+from basinframe.operators.hashing import Likeness, alike_pairs, candidate_cells
 from basinframe.operators.skew import lookup, with_group_stats
 from basinframe.operators.tiles import (
     TILE_SIZE,
     cut_into_tiles,
     member_pairs,
     tiles_between_groups,
-    tiles_with_themselves,
     tiles_within_groups,
 )
-from basinframe.runtime import materialize, materialize_measured, parallelism
-
-_LARGEST_QUIET_BUCKET = 16
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Two series are alike if they share ``min_months`` and correlate by ``min_r`` over them."""
-
-    min_r: float
-    min_months: int
-
-    def holds(self, n: Column | np.ndarray, r: Column | np.ndarray) -> Column | np.ndarray:
-        return (n >= self.min_months) & (r >= self.min_r)
+from basinframe.runtime import materialize
 
 
 def _digest(*arrays: str) -> Column:
@@ -112,13 +97,8 @@ def near_identical_series(
     missed but is never wrong. Exact copies are searched as one series.
     """
     series = materialize(_comparable_series(df, keys, month, measure, likeness))
-    shapes, measures = materialize_measured(
-        series.select(F.col("digest").alias("id"), "months", "values").dropDuplicates(["id"]),
-        SignHash.measures(),
-    )
-    hashed = SignHash.tuned(likeness.min_r, likeness.min_months, **measures).buckets(shapes)
-    buckets = cut_into_tiles(hashed, tile_size, singles=False)
-    alike = _alike_in_buckets(buckets, shapes, likeness, tile_size)
+    shapes = series.select(F.col("digest").alias("id"), "months", "values").dropDuplicates(["id"])
+    alike = alike_pairs(candidate_cells(shapes, likeness, tile_size), likeness)
 
     owner = F.struct("id", F.size("months").alias("n")).alias("member")
     copies = cut_into_tiles(series.select(F.col("digest").alias("group"), owner), tile_size)
@@ -129,42 +109,6 @@ def near_identical_series(
     return member_pairs(meetings).select(*_pair_columns(keys), "n", "r")
 
 
-def _alike_in_buckets(
-    buckets: DataFrame, shapes: DataFrame, likeness: Likeness, tile_size: int
-) -> DataFrame:
-    """Each alike pair of shapes that share a bucket, once.
-
-    Small buckets propose their pairs. A crowd of near copies would propose the same pairs again in
-    every band, so crowded buckets that overlap are merged instead, and compared once in tiles.
-    """
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        spread = pairs.repartition(parallelism(pairs.sparkSession), "a", "b").distinct()
-        return correlate_pairs(spread, shapes).where(likeness.holds(F.col("n"), F.col("r")))
-
-    def alike_cells(n: np.ndarray, r: np.ndarray, same_tile: bool) -> tuple[np.ndarray, np.ndarray]:
-        alike = likeness.holds(n, r)
-        return np.nonzero(np.triu(alike, 1) if same_tile else alike)
-
-    is_crowded = (F.col("tiles") > 1) | (F.size("members") > _LARGEST_QUIET_BUCKET)
-    crowded, quiet = buckets.where(is_crowded), buckets.where(~is_crowded)
-    proposals = member_pairs(tiles_with_themselves(quiet)).select("a", "b")
-    if crowded.isEmpty():
-        return verified(proposals)
-
-    # A bucket's name sorts before any digest, so the lead of every crowd is one of its buckets.
-    bucket = F.concat(F.lit("#"), F.col("group").cast("string"))
-    crowds = connected_components(crowded.select(bucket, F.explode("members.id")).toDF("a", "b"))
-    members = shapes.join(crowds, "id").select(F.col("lead").alias("group"), _packed_member())
-    meetings = tiles_within_groups(cut_into_tiles(members, tile_size))
-    across_crowds = (
-        proposals.join(crowds.toDF("a", "crowd_a"), "a", "left")
-        .join(crowds.toDF("b", "crowd_b"), "b", "left")
-        .where(F.coalesce("crowd_a", "a") != F.coalesce("crowd_b", "b"))
-    )
-    return verified(across_crowds.select("a", "b")).union(compare_tiles(meetings, alike_cells))
-
-
 def redundant_series_groups(
     df: DataFrame,
     keys: Sequence[str],

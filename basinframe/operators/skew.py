@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ _DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HEAVY_KEY_ROWS: 100_000}
 Join = Literal["left", "inner"]
 
 _WORD_BYTES = 8
-_STREAM_SALTS = 32
+_SALTS = 32
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -30,16 +32,29 @@ def _setting(spark: SparkSession, name: str) -> int:
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """Hashes of the keys that hold too many rows for one task."""
+    """The keys that hold too many rows for one task.
+
+    Keys of any type are known by their ``hashes``. For key columns of integers or text, ``values``
+    also lists what they hold, by the column's position, because that filter reaches a Parquet scan.
+    """
 
     hashes: tuple[int, ...] = ()
+    values: tuple[tuple[int, tuple[int | str | None, ...]], ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def match(self, keys: Sequence[str]) -> Column:
         """Whether a row has a heavy key. A hash collision merely splits a light key too."""
-        return _key_hash(keys).isin(list(self.hashes))
+        tests = [_is_among(fn.column(keys[at]), values) for at, values in self.values]
+        if len(keys) != 1 or not tests:
+            tests.append(_key_hash(keys).isin(list(self.hashes)))
+        return reduce(and_, tests)
+
+
+def _is_among(key: Column, values: Sequence[int | str | None]) -> Column:
+    listed = key.isin(sorted(set(values) - {None}))
+    return key.isNull() | listed if None in values else key.isNotNull() & listed
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -52,15 +67,17 @@ def heavy_keys(df: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     At most twice as many keys as there are tasks are returned, so any key that is left out
     holds less than half of one task's fair share of the rows.
     """
-    spark = df.sparkSession
+    spark, literal_types = df.sparkSession, (T.IntegralType, T.StringType)
+    plain = [key for key in keys if isinstance(df.schema[key].dataType, literal_types)]
     largest = (
-        df.groupBy(_key_hash(keys).alias("hash"))
-        .count()
-        .where(F.col("count") > _setting(spark, HEAVY_KEY_ROWS))
-        .orderBy(F.desc("count"), "hash")
-        .limit(2 * parallelism(spark))
+        df.groupBy(_key_hash(keys).alias("_hash"), *fn.columns(plain))
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > _setting(spark, HEAVY_KEY_ROWS))
+        .orderBy(F.desc("_rows"), "_hash")
+        .take(2 * parallelism(spark))
     )
-    return HeavyKeys(tuple(row.hash for row in largest.collect()))
+    values = tuple((keys.index(key), tuple(row[key] for row in largest)) for key in plain)
+    return HeavyKeys(tuple(row["_hash"] for row in largest), values)
 
 
 def _size_in_bytes(value: Column, data_type: T.DataType) -> Column:
@@ -85,8 +102,8 @@ def _size_in_bytes(value: Column, data_type: T.DataType) -> Column:
 class Lookup:
     """A table with few rows per key, computed once and measured, for joining many rows to.
 
-    If it is small it is broadcast. Otherwise only its entries for heavy keys are, and the other
-    rows are shuffled; a stream, whose keys cannot be counted ahead, is salted instead.
+    If it is small it is broadcast. Otherwise rows are shuffled, but for those of heavy keys, whose
+    entries are measured in turn and then broadcast or salted. A stream is always salted.
     ``measured`` has its size in ``bytes`` and the value of any further ``metrics``.
     """
 
@@ -120,12 +137,17 @@ class Lookup:
             joined = _salted_join(rows, table, match, how)
         elif not bounded and (heavy := heavy_keys(rows, keys)):
             light_rows = rows.where(~heavy.match(keys)).join(table, match, how)
-            entries = F.broadcast(table.where(heavy.match(twins)))
-            joined = light_rows.unionByName(rows.where(heavy.match(keys)).join(entries, match, how))
+            heavy_rows, entries = rows.where(heavy.match(keys)), table.where(heavy.match(twins))
+            joined = light_rows.unionByName(Lookup(entries)._spread_join(heavy_rows, match, how))
         else:
             joined = rows.join(table, match, how)
         return joined.drop(*twins)
 
+    def _spread_join(self, rows: DataFrame, match: list[Column], how: Join) -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), match, how)
+        return _salted_join(rows, self.table, match, how)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Join = "left") -> DataFrame:
     """Join through a ``Lookup``. Without keys, the table's single row is attached to every row."""
@@ -137,8 +159,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Join = "
 
 def _salted_join(rows: DataFrame, table: DataFrame, match: list[Column], how: str) -> DataFrame:
     """Spread every key over several tasks. The input split is a salt that retries reproduce."""
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
-    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     same_salt = F.col("_salt") == F.col("_copy")
     return salted.join(copies, [*match, same_salt], how).drop("_salt", "_copy")
 

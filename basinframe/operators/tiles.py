@@ -7,14 +7,17 @@ over the cluster and no pair is ever shuffled as a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basinframe.operators.skew import lookup
+from basinframe import functions as fn
+from basinframe.operators.skew import Lookup, lookup
 from basinframe.runtime import materialize, parallelism
 
 TILE_SIZE = 256
 
+_VISITOR, _HOST = ["group", "tile"], ["host", "host_tile"]
+
 
 def cut_into_tiles(members: DataFrame, size: int = TILE_SIZE, *, singles: bool = True) -> DataFrame:
     """Pack rows of ``group`` and ``member``, a struct with an ``id``, into tiles of about ``size``.
@@ -38,19 +41,18 @@ def cut_into_tiles(members: DataFrame, size: int = TILE_SIZE, *, singles: bool =
     return materialize(tiles)
 
 
-def tiles_with_themselves(tiles: DataFrame) -> DataFrame:
-    """Each tile's meeting with itself: ``group``, members ``left`` and ``right``, ``same_tile``."""
-    sides = [F.col("members").alias(side) for side in ("left", "right")]
-    return tiles.select("group", *sides, F.lit(True).alias("same_tile"))
-
-
 def tiles_within_groups(tiles: DataFrame) -> DataFrame:
-    """Each tile's meetings with itself and with the later tiles of its group."""
+    """Each tile's meetings with itself and with the later tiles of its group.
+
+    A meeting has the ``group``, the members ``left`` and ``right``, and ``same_tile``.
+    """
+    sides = [F.col("members").alias(side) for side in ("left", "right")]
+    alone = tiles.select("group", *sides, F.lit(True).alias("same_tile"))
     later = F.explode(F.sequence(F.col("tile") + 1, F.col("tiles") - 1)).alias("host_tile")
     visits = tiles.where(F.col("tile") + 1 < F.col("tiles")).select(
-        "group", F.col("members").alias("left"), F.col("group").alias("host"), later
+        "group", "tile", F.col("group").alias("host"), later
     )
-    return tiles_with_themselves(tiles).unionByName(_meet_hosts(visits, tiles))
+    return alone.unionByName(_meet(visits, tiles))
 
 
 def tiles_between_groups(tiles: DataFrame, links: DataFrame) -> DataFrame:
@@ -58,25 +60,52 @@ def tiles_between_groups(tiles: DataFrame, links: DataFrame) -> DataFrame:
 
     The result is like that of ``tiles_within_groups``, plus any further columns of ``links``.
     """
-    counts = tiles.select("group", "tiles").distinct()
-    visits = (
-        links.withColumnsRenamed({"a": "group", "b": "host"})
-        .join(counts, "group")
-        .join(counts.toDF("host", "host_tiles"), "host")
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .join(tiles.select("group", "tile", F.col("members").alias("left")), ["group", "tile"])
-        .withColumn("host_tile", F.explode(F.sequence(F.lit(0), F.col("host_tiles") - 1)))
-        .drop("tile", "tiles", "host_tiles")
-    )
-    return _meet_hosts(visits, tiles)
+    large = Lookup(tiles.where(F.col("tiles") > 1).select("group", "tiles").distinct())
+    numbers = F.explode(F.sequence(F.lit(0), F.coalesce("tiles", F.lit(1)) - 1))
+    visits = materialize(links)
+    for end, (group, tile) in {"b": _HOST, "a": _VISITOR}.items():
+        counted = large.join(visits.withColumnRenamed(end, "group"), ["group"])
+        visits = counted.withColumn(tile, numbers).drop("tiles").withColumnRenamed("group", group)
+    return _meet(visits, tiles)
+
 
+def _meet(visits: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Replace the two addresses of each visit with the members that live there.
 
-def _meet_hosts(visits: DataFrame, tiles: DataFrame) -> DataFrame:
-    address = ["host", "host_tile"]
-    hosts = tiles.select("group", "tile", "members").toDF(*address, "right")
-    # These rows are few but each is a lot of work, so they must not be coalesced by size.
-    spread = visits.repartition(parallelism(tiles.sparkSession), *address)
-    return spread.join(hosts, address).drop(*address).withColumn("same_tile", F.lit(False))
+    A tile may have any number of visits. They are salted by the tile at their other end, and the
+    members are copied once for each salt in use.
+    """
+    tasks, meetings = parallelism(tiles.sparkSession), visits
+    for side, own, other in [("left", _VISITOR, _HOST), ("right", _HOST, _VISITOR)]:
+        salt, place = F.pmod(F.xxhash64(*other), F.lit(4 * tasks)), [*own, "_salt"]
+        wanted = visits.withColumn("_salt", salt).select(*place).distinct()
+        copies = wanted.join(tiles.select("group", "tile", "members").toDF(*own, side), own)
+        # These rows are few but each is a lot of work, so they must not be coalesced by size.
+        spread = meetings.withColumn("_salt", salt).repartition(tasks, *place)
+        meetings = spread.join(copies.repartition(tasks, *place), place)
+    return meetings.drop("tile", *_HOST, "_salt").withColumn("same_tile", F.lit(False))
+
+
+def deal_into_cells(
+    entries: DataFrame, bucket: str, left: str, draw: Column, size: int
+) -> DataFrame:
+    """Add a ``cell``, so that each left entry meets each right one of its bucket in exactly one.
+
+    ``left`` names a boolean column, and ``draw`` is a hash of the entry. A side of a bucket with
+    over ``size`` entries is cut into tiles, and an entry is repeated for every tile it faces.
+    """
+    is_left = fn.column(left)
+    sides = entries.groupBy(bucket).agg(
+        F.ceil(F.count_if(is_left) / size).alias("_rows"),
+        F.ceil(F.count_if(~is_left) / size).alias("_columns"),
+    )
+    crowded = lookup(entries, sides.where(F.greatest("_rows", "_columns") > 1), [bucket])
+    rows, columns = F.greatest("_rows", F.lit(1)), F.greatest("_columns", F.lit(1))
+    own, faced = F.pmod(draw, F.when(is_left, rows).otherwise(columns)), F.col("_faced")
+    every_faced = F.sequence(F.lit(0), F.when(is_left, columns).otherwise(rows) - 1)
+    tile = F.when(is_left, own * columns + faced).otherwise(faced * columns + own)
+    dealt = crowded.withColumn("_faced", F.explode(every_faced))
+    return dealt.select(*fn.columns(entries.columns), F.xxhash64(bucket, tile).alias("cell"))
 
 
 def member_pairs(meetings: DataFrame) -> DataFrame:

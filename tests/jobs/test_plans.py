@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from basinframe.operators.skew import heavy_keys
 from basinframe.plans import climate, context, hydrology, quality
 from basinframe.plans.climate.panel import build_master, read_panel
 from basinframe.plans.context.ocean_index import read_study_index
@@ -65,3 +66,10 @@ def test_filters_on_stored_columns_reach_the_scan(spark, data_dir):
 
 def test_each_field_is_parsed_once(spark, data_dir):
     assert physical_plan(study_levels_with_gaps(read_levels(spark, data_dir))).count("RLIKE") == 4
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_filter_for_heavy_keys_reaches_the_scan(spark, data_dir):
+    levels, station = read_levels(spark, data_dir), ["codigoestacion"]
+    busy = levels.where(heavy_keys(levels, station).match(station))
+    assert re.search(r"PushedFilters.*In\(codigoestacion", physical_plan(busy))

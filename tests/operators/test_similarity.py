@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 
 from basinframe import operators as ops
+from basinframe.operators import hashing
+from basinframe.operators.tiles import cut_into_tiles, tiles_between_groups
 from basinframe.runtime import session_settings
 from tests.support import NAN, assert_rows, rows_of, table
 
@@ -123,3 +125,58 @@ def test_components_of_a_long_chain_and_a_star(spark, batch_rows):
         found = ops.connected_components(table(spark, "a int, b int", links * 2))
     leads = least_connected({end for link in links for end in link}, links)
     assert_rows(found, [(one, lead) for one, lead in leads.items() if one != lead])
+
+
+def seasonal_rain(count, gaps=0.0, seed=0):
+    """Unrelated series that share their seasons."""
+    generator = np.random.default_rng(seed)
+    rain = (3 + 2 * np.sin(np.arange(132) * np.pi / 3)) * generator.gamma(9, 1 / 9, (count, 132))
+    return np.where(generator.random(rain.shape) < gaps, np.nan, rain)
+
+
+def shapes(spark, matrix):
+    known = ~np.isnan(matrix)
+    rows = [(n, np.flatnonzero(has), row[has]) for n, (row, has) in enumerate(zip(matrix, known))]
+    return table(spark, "id int, months array<int>, values array<double>", rows)
+
+
+@pytest.mark.parametrize("gaps", ["one_side", "thin_stretches", "short_overlap", "seasons_alone"])
+def test_pairs_with_unlike_gaps_are_found_among_many_others(spark, gaps):
+    generator, pairs = np.random.default_rng(1), 3000
+    one = seasonal_rain(pairs)
+    if gaps == "seasons_alone":
+        one = np.tile(one[:, :12], 11)
+    other = one + generator.normal(scale=0.11, size=one.shape) * one.std(axis=1, keepdims=True)
+    if gaps == "one_side":
+        other[generator.random(other.shape) < 0.3] = np.nan
+    elif gaps == "thin_stretches":
+        one[:, 20::3], other[:, :20] = np.nan, np.nan
+    elif gaps == "short_overlap":
+        one[:, 97:], other[:, :35] = np.nan, np.nan
+    everyone = shapes(spark, np.concatenate([one, other, seasonal_rain(1200, seed=2)]))
+    cells = hashing.candidate_cells(everyone, LIKENESS, 256)
+    found = rows_of(hashing.alike_pairs(cells, LIKENESS).where(f"abs(a - b) = {pairs}"))
+    truly = pd.DataFrame(one).corrwith(pd.DataFrame(other), axis=1) >= 0.99
+    assert not cells.where("band > 0").isEmpty()
+    assert len({min(a, b) for a, b, *_ in found}) == len(found) >= 0.9 * truly.sum() > 2000
+
+
+def test_compared_pairs_grow_far_slower_than_all_pairs(spark):
+    def compared(count):
+        cells = hashing.candidate_cells(shapes(spark, seasonal_rain(count, 0.1)), LIKENESS, 256)
+        sides = Counter(rows_of(cells.select("cell", "is_left")))
+        return sum(size * sides[cell, False] for (cell, is_left), size in sides.items() if is_left)
+
+    assert compared(16_000) < 8**1.5 * compared(2000)
+
+
+def test_a_group_that_meets_all_others_is_spread_over_tasks(spark):
+    members = table(
+        spark, "group int, member struct<id: int>", [(n, {"id": n}) for n in range(400)]
+    )
+    for links in ([(n, 0) for n in range(1, 400)], [(0, n) for n in range(1, 400)]):
+        meetings = tiles_between_groups(
+            cut_into_tiles(members), table(spark, "a int, b int", links)
+        )
+        tasks = Counter(rows_of(meetings.selectExpr("spark_partition_id()")))
+        assert tasks.total() == 399 and max(tasks.values()) < 150
