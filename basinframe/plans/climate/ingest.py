@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
 from basinframe import operators as ops
 from basinframe.plans.climate.panel import MEASURES, NODE, clean_panel, read_panel
-from basinframe.runtime import concurrently
-from basinframe.sinks import Artifacts
+from basinframe.sinks import Artifacts, Revisions, revise_table
 from basinframe.sources import SheetColumn, flatten_parameter_json, read_table, read_workbooks
 
 # What the climate service and the workbooks call each column.
@@ -28,40 +25,46 @@ SHEET_SCHEMA = {
 }
 
 _KEY = [*NODE, "ano_mes"]
-_PRECEDENCE = {"recibido": "timestamp_ntz", "solicitud_id": "long"}
+_REQUEST = ["solicitud_id", *NODE]
+_NODE_PARTITIONS = 64
+
 
+def _decoded(responses: DataFrame) -> DataFrame:
+    return flatten_parameter_json(responses, SERVICE_PARAMETERS)
 
-def requested_months(responses: DataFrame, out: Artifacts) -> DataFrame:
-    """A row per usable request and real month. The other requests are listed in ``out``."""
-    flattened = flatten_parameter_json(responses, SERVICE_PARAMETERS)
-    periods = out.set_aside("unusable_climate_requests", flattened, ["solicitud_id", *NODE])
+
+def _real_months(periods: DataFrame) -> DataFrame:
     period = F.col("period")
     key = F.when(period.rlike(r"\A[0-9]{6}\z"), period.try_cast("long"))
-    months = periods.select("solicitud_id", *NODE, key.alias("ano_mes"), *MEASURES, "recibido")
+    months = periods.select(*_REQUEST, key.alias("ano_mes"), *MEASURES, "recibido")
     return months.where(fn.has_valid_month(F.col("ano_mes")))
 
 
 def climate_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the months in landed climate responses, going on past failed requests."""
     out = Artifacts(spark, output_dir)
-    months = requested_months(read_table(spark, data_dir, "climate_payloads"), out)
+    decoded = _decoded(read_table(spark, data_dir, "climate_payloads"))
+    months = _real_months(out.set_aside("unusable_climate_requests", decoded, _REQUEST))
     return out.publish("climate_ingest", months.drop("recibido"))
 
 
 def climate_refresh_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge landed responses into the stored node table; the latest request for a month wins."""
-    out = Artifacts(spark, output_dir)
-    original = ops.unrevised(read_panel(spark, data_dir).drop("fecha"), _PRECEDENCE)
-    table = out.table("node_climate", original, F.floor(F.col("ano_mes") / 100))
-    months, _ = concurrently(
-        spark,
-        lambda: requested_months(read_table(spark, data_dir, "climate_payloads"), out),
-        lambda: table.create(original),
+    """Merge new responses into the stored node table; the latest request for a month wins."""
+    requests = Revisions(
+        read_table(spark, data_dir, "climate_payloads"),
+        identifiers=_REQUEST,
+        decode=_decoded,
+        changes=_real_months,
+        precedence={"recibido": "timestamp_ntz", "solicitud_id": "long"},
+        rejects="unusable_climate_requests",
     )
-    table.merge(months, partial(ops.apply_revisions, keys=_KEY, precedence=list(_PRECEDENCE)))
-    return table.read().select(*_KEY, *MEASURES, "solicitud_id", "outcome")
+    # A request covers many years of one node, so the table is divided by node and not by time.
+    partition = F.pmod(F.xxhash64(*NODE), F.lit(_NODE_PARTITIONS))
+    out, panel = Artifacts(spark, output_dir), read_panel(spark, data_dir).drop("fecha")
+    table = revise_table(out, "node_climate", panel, _KEY, partition, requests)
+    return table.select(*_KEY, *MEASURES, "solicitud_id", "outcome")
 
 
 def climate_workbook_load(

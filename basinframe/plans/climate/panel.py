@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
@@ -63,27 +65,40 @@ def _with_rain_lag(panel: DataFrame) -> DataFrame:
     return lagged.where(F.when(repeated, failure).otherwise(True))
 
 
-def build_master(panel: DataFrame) -> DataFrame:
-    """A row per basin and month with each node's scaled rain and lag, and 0 for an absent node.
+def _node_matrix(
+    panel: DataFrame, cell: Callable[[Column, Column, Column], Column], fit_on: Column | bool
+) -> DataFrame:
+    """A row per basin and month, with a ``cell`` of each node's value and the basin's extremes.
 
-    The pivot comes before the scaling and carries each month's extremes along. What is scaled is
-    then one row per month, however many nodes a basin has, and no join is needed.
+    The pivot comes first and carries each month's extremes along. Windows then hold one row per
+    month, however many nodes a basin has, and no join is needed.
     """
     measures, index = [RAIN, RAIN_LAG], ["cuenca", "ano_mes"]
-    per_month, per_basin, scaled = {}, {}, {}
+    per_month, per_basin, cells = {}, {}, {}
     for name in measures:
         low, high = f"basin_min_{name}", f"basin_max_{name}"
         per_month |= {f"min_{name}": F.min(name), f"max_{name}": F.max(name)}
-        per_basin |= {low: F.min(f"min_{name}"), high: F.max(f"max_{name}")}
+        per_basin[low] = F.min(F.when(F.lit(fit_on), F.col(f"min_{name}")))
+        per_basin[high] = F.max(F.when(F.lit(fit_on), F.col(f"max_{name}")))
         for column in (_node_column(name, node) for node in study.NODES):
-            scaled[column] = fn.unit_scale(*fn.columns([column, low, high]))
+            cells[column] = cell(*fn.columns([column, low, high]))
 
     rows = _with_rain_lag(panel).fillna(0.0, measures)
     wide = ops.pivot_series(
         rows, index, "nodo", study.NODES, measures, name=_node_column, extra=per_month
     )
     with_limits = ops.with_group_stats(wide, ["cuenca"], per_basin, bounded=True)
-    return with_limits.select(*index, *fn.named(scaled)).fillna(0.0, MASTER_FEATURES)
+    return with_limits.select(*index, *fn.named(cells))
+
+
+def build_master(panel: DataFrame) -> DataFrame:
+    """A row per basin and month with each node's scaled rain and lag, and 0 for an absent node."""
+    return _node_matrix(panel, fn.unit_scale, True).fillna(0.0, MASTER_FEATURES)
+
+
+def unscaled_master(panel: DataFrame, fit_on: Column) -> DataFrame:
+    """The same in millimetres. An absent node has its basin's least value of months ``fit_on``."""
+    return _node_matrix(panel, lambda value, low, _: F.coalesce(value, low), fit_on)
 
 
 def climate_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinframe import functions as fn
 from basinframe import operators as ops
 from basinframe.plans.context.ocean_index import INDEX, read_study_index
-from basinframe.runtime import concurrently
-from basinframe.sinks import Artifacts
+from basinframe.sinks import Artifacts, Revisions, revise_table
 from basinframe.sources import read_csv_records, read_table
 
 CODE, VOLUME = "codigoembalse", "volumenutildiariomasa"
@@ -19,7 +17,8 @@ CODE, VOLUME = "codigoembalse", "volumenutildiariomasa"
 CSV_HEADERS = {"fecha": "Fecha", CODE: "CodigoEmbalse", VOLUME: "VolumenUtilDiarioMasa"}
 
 _KEY = [CODE, "fecha"]
-_PRECEDENCE = {"recibido": "timestamp_ntz", "archivo": "string", "record_no": "int"}
+_RECORD = ["archivo", "record_no"]
+_REJECTS = "rejected_reservoir_records"
 
 
 def typed_volumes(reports: DataFrame) -> DataFrame:
@@ -43,11 +42,13 @@ def basin_volumes(volumes: DataFrame, basins: DataFrame) -> DataFrame:
     return monthly_volumes(volumes).join(basins.select("cuenca", CODE), CODE).drop(CODE)
 
 
-def published_records(files: DataFrame, out: Artifacts) -> DataFrame:
+def _decoded(files: DataFrame) -> DataFrame:
+    return read_csv_records(files, "contenido", CSV_HEADERS)
+
+
+def published_records(files: DataFrame, out: Artifacts, rejects: str = _REJECTS) -> DataFrame:
     """The typed records of CSV publications. Rejected files and records are listed in ``out``."""
-    decoded = read_csv_records(files, "contenido", CSV_HEADERS)
-    records = out.set_aside("rejected_reservoir_records", decoded, ["archivo", "record_no"])
-    return typed_volumes(records)
+    return typed_volumes(out.set_aside(rejects, _decoded(files), _RECORD))
 
 
 def reservoir_csv_load(
@@ -61,19 +62,19 @@ def reservoir_csv_load(
 def reservoir_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge later publications into the stored daily table; the latest figure for a day wins."""
-    out = Artifacts(spark, output_dir)
-    daily = ops.period_mean(read_volumes(spark, data_dir), "fecha", [VOLUME], [CODE], grain="day")
-    original = ops.unrevised(daily, _PRECEDENCE)
-    table = out.table("reservoir_daily", original, F.year("fecha"))
-    records, _ = concurrently(
-        spark,
-        lambda: published_records(read_table(spark, data_dir, "reservoir_files"), out),
-        lambda: table.create(original),
+    """Merge new publications into the stored daily table; the latest figure for a day wins."""
+    publications = Revisions(
+        read_table(spark, data_dir, "reservoir_files"),
+        identifiers=_RECORD,
+        decode=_decoded,
+        changes=lambda records: ops.filter_present(typed_volumes(records), [*_KEY, VOLUME]),
+        precedence={"recibido": "timestamp_ntz", "archivo": "string", "record_no": "int"},
+        rejects=_REJECTS,
     )
-    changes = ops.filter_present(records, [*_KEY, VOLUME])
-    table.merge(changes, partial(ops.apply_revisions, keys=_KEY, precedence=list(_PRECEDENCE)))
-    return table.read().select(*_KEY, VOLUME, "archivo", "outcome")
+    out, month = Artifacts(spark, output_dir), fn.month_number(F.col("fecha"))
+    daily = ops.period_mean(read_volumes(spark, data_dir), "fecha", [VOLUME], [CODE], grain="day")
+    table = revise_table(out, "reservoir_daily", daily, _KEY, month, publications)
+    return table.select(*_KEY, VOLUME, "archivo", "outcome")
 
 
 def value_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from basinframe.plans.hydrology.monthly import (
 )
 from basinframe.plans.hydrology.readings import (
     cap_outliers,
+    high_water_episodes,
     interpolate_linear,
     reading_diffs_lags,
     river_level_extract,
@@ -28,6 +29,7 @@ __all__ = [
     "completeness_matrix",
     "describe_approx",
     "distinct_counts_approx",
+    "high_water_episodes",
     "hydrology_incremental_update",
     "hydrology_monthly",
     "interpolate_linear",

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinframe import functions as fn
-from basinframe.plans.hydrology.readings import LEVEL, STATION, TIME, read_levels, usable_readings
-from basinframe.runtime import materialize
-from basinframe.sinks import Artifacts, MergedTable
+from basinframe.plans.hydrology.readings import LEVEL, POSITION, STATION, TIME, usable_readings
+from basinframe.runtime import materialize_measured
+from basinframe.sinks import MergedTable, StreamOutputs
+from basinframe.sources import stream_table
 
 # Everything received before this time is one initial load; after it, each month is a load.
 INITIAL_LOAD_END = "2026-01-01"
@@ -43,27 +46,27 @@ def _months_by_load(levels: DataFrame) -> DataFrame:
     return _add_up(parts, "load")
 
 
-def merge_new_loads(levels: DataFrame, table: MergedTable) -> None:
-    """Merge, oldest first, the loads received since the table was last brought up to date.
+def merge_loads(table: MergedTable, levels: DataFrame, batch: int) -> None:
+    """Merge the loads in a numbered batch of files, oldest first, having read it in one pass.
 
-    Each commit records the last arrival time that it covers. That makes a rerun skip finished
-    loads, and lets the scan pass over their files. The others are read in one pass.
+    Each commit records its batch and load, so after a stop the finished ones are skipped.
     """
-    if table.progress:
-        levels = levels.where(F.col("recibido") > _time(table.progress))
-    pending = materialize(_months_by_load(levels))
-    load_ends = pending.groupBy("load").agg(F.max("last_recibido").cast("string"))
-    for load, end in sorted(load_ends.collect()):
+    pending, found = materialize_measured(_months_by_load(levels), {"loads": F.collect_set("load")})
+    for load in sorted(found["loads"]):
         changes = pending.where(F.col("load") == load).drop("load")
-        table.merge(changes, lambda stored, new: _add_up(stored.unionByName(new)), progress=end)
+        table.merge(changes, lambda stored, new: _add_up(stored.unionByName(new)), [batch, load])
 
 
 def hydrology_incremental_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored monthly station levels up to date with new loads, late readings included."""
-    out, levels = Artifacts(spark, output_dir), read_levels(spark, data_dir)
-    months = _months_by_load(levels).drop("load")
-    table = out.table("station_monthly_levels", months, F.year("fecha"))
-    merge_new_loads(levels, table)
+    """Bring the stored monthly station levels up to date with new loads, late readings included.
+
+    What is new is decided by file, never by time, so a file counts however late it lands.
+    """
+    feed = stream_table(spark, data_dir, "river_levels").drop(*POSITION)
+    with StreamOutputs(spark, output_dir) as out:
+        months = _months_by_load(feed).drop("load")
+        table = out.table("station_monthly_levels", months, F.year("fecha"))
+        out.each_batch("station_monthly_levels", feed, partial(merge_loads, table))
     return table.read().select(STATION, "fecha", "readings", LEVEL, "last_recibido")

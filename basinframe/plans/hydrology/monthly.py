@@ -62,7 +62,12 @@ def fill_and_scale(months: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def basin_levels(levels: DataFrame, basins: DataFrame) -> DataFrame:
     """Every basin's gap-free level and its scaled copy, by month end."""
-    months = ops.complete_periods(observed_basin_levels(levels, basins), ["cuenca"], "fecha")
+    return gap_free_levels(observed_basin_levels(levels, basins))
+
+
+def gap_free_levels(observed: DataFrame) -> DataFrame:
+    """The same, from ``observed_basin_levels``."""
+    months = ops.complete_periods(observed, ["cuenca"], "fecha")
     labelled = months.withColumn("fecha", F.last_day("fecha")).fillna(0, ["readings"])
     return fill_and_scale(labelled, ["cuenca"])
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basinframe import operators as ops
 from basinframe import study
+from basinframe.runtime import materialize
 from basinframe.sinks import Artifacts
 from basinframe.sources import read_table
 
@@ -91,3 +92,30 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     copied = readings.select(STATION, TIME, LEVEL, F.col(LEVEL).alias("capped_level"))
     capped = ops.cap_outliers(copied, "capped_level", [STATION])
     return capped.select(STATION, TIME, LEVEL, "cap_value", "capped_level")
+
+
+def standing_readings(readings: DataFrame) -> DataFrame:
+    """Of several deliveries for one station and time, the last received and then the highest."""
+    delivery = F.max(F.struct("recibido", LEVEL)).alias("delivery")
+    return readings.groupBy(STATION, TIME).agg(delivery).select(STATION, TIME, "delivery.*")
+
+
+def high_water_episodes(spark: SparkSession, data_dir: str, *, percent: int = 95) -> DataFrame:
+    """Find each station's spells above its own 95th percentile, which monthly means hide.
+
+    A spell is a run of consecutive readings, however long the silences between them.
+    """
+    standing = standing_readings(usable_readings(read_levels(spark, data_dir)))
+    readings = materialize(standing.drop("recibido"))
+    limits = ops.discrete_percentile(readings, LEVEL, percent, [STATION])
+    judged = ops.lookup(readings, limits.withColumnRenamed(LEVEL, "threshold"), [STATION])
+    spell = {
+        "start_time": F.min(TIME),
+        "end_time": F.max(TIME),
+        "readings": F.count("*"),
+        "threshold_level": F.max("threshold"),
+        "peak_level": F.max(LEVEL),
+        "peak_time": F.min(F.struct(-F.col(LEVEL), TIME))[TIME],
+    }
+    series = ops.Series([STATION], [TIME]).split_long(readings)
+    return ops.summarise_runs(judged, series, F.col(LEVEL) > F.col("threshold"), spell)

@@ -100,6 +100,15 @@ def materialize_measured(
     return stored, observation.get
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors within a block. What a lost one held is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     shared_folder(spark)

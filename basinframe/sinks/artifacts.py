@@ -124,10 +124,14 @@ class Artifacts:
 
     def set_aside(self, name: str, decoded: DataFrame, identifiers: Sequence[str]) -> DataFrame:
         """List a reader's rows that have a ``problem`` under ``name``, and go on with the rest."""
-        stored, problem = materialize(decoded), F.col("problem")
-        rejects = stored.where(problem.isNotNull()).select(*fn.columns(identifiers), problem)
+        stored = materialize(decoded)
+        self.list_rejects(name, stored.select(*fn.columns(identifiers), "problem"))
+        return stored.where(F.isnull("problem")).drop("problem")
+
+    def list_rejects(self, name: str, records: DataFrame) -> None:
+        """Write the records that have a ``problem``, with a warning if there are any."""
+        rejects = records.where(F.isnotnull("problem"))
         self.write(name, rejects, rules=[Rule.equals("nothing_rejected", F.count("*"), 0)])
-        return stored.where(problem.isNull()).drop("problem")
 
     def _replaceable_path(self, name: str) -> str:
         """An artifact's path, provided that it holds nothing but what Spark wrote there."""

@@ -11,25 +11,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basinframe.runtime import empty_table, materialize_measured
+from basinframe.runtime import empty_table, materialize_measured, session_settings
 from basinframe.sinks.storage import Folder
 from basinframe.sources.files import literal_path
 
 # Takes the stored rows of the touched partitions and the changes; returns those partitions' rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# A position in the source of the changes, such as a batch number, or a batch and a part of it.
+Progress = int | list[int] | None
+
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    progress: int | str | None = None
-    versions: dict[str, str] = field(default_factory=dict)
+    progress: Progress = None
+    versions: dict[str, list[str]] = field(default_factory=dict)
 
 
 class MergedTable:
     """A table in which a merge rewrites only the partitions that its changes fall in.
 
-    They go to a new folder, and a small commit file then names the current folder of every
+    They go to a new folder, and a small commit file then names the current folders of every
     partition. A merge that is cut short therefore changes nothing, and readers never see half of
     one. Superseded folders are kept. One job at a time may write to a table.
 
@@ -44,6 +48,7 @@ class MergedTable:
         self._path = path
         self._schema = schema
         self._partition = (F.lit(0) if partition is None else partition).cast("long")
+        self._is_partitioned = partition is not None
         self._commits = Folder(spark, f"{path}/commits")
         self._current = _Commit()
         if names := self._commits.names():
@@ -54,7 +59,7 @@ class MergedTable:
         return self._current.number > 0
 
     @property
-    def progress(self) -> int | str | None:
+    def progress(self) -> Progress:
         """The position in their source up to which changes have been merged."""
         return self._current.progress
 
@@ -62,20 +67,32 @@ class MergedTable:
         """The table's current rows."""
         return self._read(self._current.versions)
 
-    def create(self, rows: DataFrame, progress: int | str | None = None) -> None:
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of those partitions that ``rows`` fall in."""
+        parts = rows.select(self._partition).distinct().collect() if self.exists else []
+        return self._read(f"part={part}" for (part,) in parts)
+
+    def has_reached(self, progress: Progress) -> bool:
+        """Whether changes up to this position are in the table already."""
+        return None not in (progress, self.progress) and progress <= self.progress
+
+    def append(self, rows: DataFrame, progress: Progress = None) -> None:
+        """Add rows without rewriting any. ``progress`` is as in ``merge``."""
+        if not self.has_reached(progress):
+            self._commit(rows, [], progress)
+
+    def create(self, rows: DataFrame, progress: Progress = None) -> None:
         """Write the table's first rows, unless it exists already."""
         if not self.exists:
             self._commit(rows, [], progress)
 
-    def merge(
-        self, changes: DataFrame, combine: Combine, progress: int | str | None = None
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, progress: Progress = None) -> None:
         """Combine changes with the stored rows. The first changes become the table as they are.
 
         Give ``progress``, such as a batch number, where merging twice would count twice. It is
         committed together with the rows, and changes that do not advance it are skipped.
         """
-        if None not in (progress, self.progress) and progress <= self.progress:
+        if self.has_reached(progress):
             return
         if not self.exists:
             self.create(changes, progress)
@@ -98,25 +115,31 @@ class MergedTable:
 
         That is safe once no merge is running and no reader still holds an earlier state.
         """
-        unused = set(Folder(self._spark, self._path).names()) - set(self._current.versions.values())
+        folders = set(Folder(self._spark, self._path).names())
+        unused = folders.difference(*self._current.versions.values())
         return [f"{self._path}/{name}" for name in sorted(unused) if name.startswith("version-")]
 
     def _read(self, parts: Iterable[str]) -> DataFrame:
         versions = self._current.versions
-        paths = [f"{self._path}/{versions[part]}/{part}" for part in parts if part in versions]
+        paths = [f"{self._path}/{one}/{part}" for part in parts for one in versions.get(part, [])]
         if not paths:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*map(literal_path, paths))
+        # For a few hundred folders, listing them here is quicker than a job with a task for each.
+        with session_settings(self._spark, {_LISTING_THRESHOLD: "512"}):
+            return self._spark.read.schema(self._schema).parquet(*map(literal_path, paths))
 
-    def _commit(self, rows: DataFrame, replaced: Sequence[str], progress: int | str | None) -> None:
+    def _commit(self, rows: DataFrame, replaced: Sequence[str], progress: Progress) -> None:
         number = self._current.number + 1
         version = f"version-{number:010d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self._path}/{version}"
-        rows.withColumn("part", self._partition).write.partitionBy("part").parquet(folder)
+        placed = rows.withColumn("part", self._partition)
+        # Otherwise every task would write a small file to every partition.
+        gathered = placed.hint("rebalance", "part") if self._is_partitioned else placed
+        gathered.write.partitionBy("part").parquet(folder)
 
         written = [name for name in Folder(self._spark, folder).names() if name.startswith("part=")]
         versions = {p: v for p, v in self._current.versions.items() if p not in replaced}
-        versions |= dict.fromkeys(written, version)
+        versions |= {part: [*versions.get(part, []), version] for part in written}
         progress = self.progress if progress is None else progress
         commit = _Commit(number, progress, versions)
         self._commits.write_new(f"{number:010d}.json", json.dumps(asdict(commit)))

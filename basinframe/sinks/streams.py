@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basinframe.runtime import PARTITIONS_SETTING, empty_table, parallelism, session_settings
-from basinframe.sinks import Artifacts, MergedTable
-
-# No reading is too late to count, so there is no watermark and no state is ever dropped. RocksDB
-# keeps that state on disk, and a checkpoint uploads only what a batch changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from basinframe.sinks.artifacts import Artifacts
+
 _POLL_SECONDS = 1
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 class StreamOutputs(Artifacts):
     """An output folder for streaming queries, each with its checkpoint beside its table.
@@ -54,24 +47,21 @@ class StreamOutputs(Artifacts):
         """Append a stream to a Parquet table, each row exactly once."""
         self._start(name, rows.writeStream.format("parquet").option("path", self.path(name)))
 
-    def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame], None]) -> None:
-        """Pass each batch of new or revised rows to ``handle``, which may see a batch twice."""
+    def each_batch(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
+        """Pass each batch of new or revised rows, and its number, to ``handle``.
+
+        After a stop, ``handle`` may see the last batch again, with the same rows and number.
+        """
         # A stateful query plans without adaptive execution. Starting from a table of the job's
         # own session gives the handler ordinary batch plans.
         blank = empty_table(self.spark, rows.schema)
-        writer = rows.writeStream.outputMode("update")
-        self._start(name, writer.foreachBatch(lambda batch, _: handle(blank.unionByName(batch))))
-
-    def keep_current(
-        self, name: str, totals: DataFrame, keys: Sequence[str], partition: Column | None = None
-    ) -> MergedTable:
-        """Keep a stored table equal to a streaming aggregate."""
-        table = self.table(name, totals, partition)
-        self.each_batch(name, totals, lambda revised: table.upsert(revised, keys))
-        return table
+        writer = rows.writeStream.outputMode("update").foreachBatch(
+            lambda batch, number: handle(blank.unionByName(batch), number)
+        )
+        self._start(name, writer)
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.path(f"{name}_checkpoint"))
         stores = {PARTITIONS_SETTING: str(parallelism(self.spark))}
-        with session_settings(self.spark, _STATE_SETTINGS | stores):
+        with session_settings(self.spark, stores):
             self._queries.append(writer.trigger(**self._trigger).start())

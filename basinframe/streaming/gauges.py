@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basinframe import functions as fn
 from basinframe import operators as ops
 from basinframe import study
+from basinframe.plans.hydrology.monthly import observed_basin_levels
 from basinframe.plans.hydrology.readings import (
     LEVEL,
     POSITION,
@@ -18,11 +20,13 @@ from basinframe.plans.hydrology.readings import (
     TIME,
     TYPED_FIELDS,
     read_levels,
+    standing_readings,
     typed_readings,
     usable_readings,
 )
+from basinframe.runtime import cached, empty_table
+from basinframe.sinks import StreamOutputs
 from basinframe.sources import read_table, stream_table
-from basinframe.streaming.outputs import StreamOutputs
 
 EARTH = ops.Box(lat_min=-90, lat_max=90, lon_min=-180, lon_max=180)
 
@@ -51,50 +55,88 @@ def stream_level_ingest(
     """Type and validate arriving readings, storing the good ones and quarantining the rest."""
     judged, good = judge_readings(_feed(spark, data_dir)), F.col("verdict") == "accepted"
     columns = [STATION, *TYPED_FIELDS, "recibido", "verdict"]
-    tables = {
-        "accepted_readings": judged.where(good).select(*columns),
-        "quarantined_readings": judged.where(~good),
-    }
     with StreamOutputs(spark, output_dir, every) as out:
-        for name, rows in tables.items():
-            out.append(name, rows)
-    stored = (out.read(name, rows.schema) for name, rows in tables.items())
-    return ops.union_all(stored).select(*columns)
+        accepted = out.table("accepted_readings", judged.select(*columns))
+        quarantine = out.table("quarantined_readings", judged)
+
+        def record(batch: DataFrame, number: int) -> None:
+            with cached(batch):
+                accepted.append(batch.where(good).select(*columns), number)
+                quarantine.append(batch.where(~good), number)
+
+        texts = {f"{name}_text": F.when(~good, F.col(f"{name}_text")) for name in TYPED_FIELDS}
+        out.each_batch("level_ingest", judged.withColumns(texts), record)
+    return accepted.read().unionByName(quarantine.read().select(*columns))
+
+
+def _pooled(*parts: DataFrame) -> DataFrame:
+    mean = F.sum(F.col(LEVEL) * F.col("readings")) / F.sum("readings")
+    months = ops.union_all(parts).groupBy("cuenca", "fecha")
+    return months.agg(F.sum("readings").alias("readings"), mean.alias(LEVEL))
 
 
 def stream_basin_monthly_levels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Keep every basin's monthly mean level current; a late reading revises its own month."""
-    readings = ops.coerce_types(usable_readings(_feed(spark, data_dir)), numbers=POSITION)
-    months = (
-        ops.assign_boxes(readings, read_table(spark, data_dir, "basins"), "cuenca", *POSITION)
-        .groupBy("cuenca", F.last_day(TIME).alias("fecha"))
-        .agg(F.count("*").alias("readings"), F.avg(LEVEL).alias(LEVEL))
-    )
+    basins = read_table(spark, data_dir, "basins")
+    schema = StructType.fromDDL(f"cuenca string, fecha date, readings long, {LEVEL} double")
     with StreamOutputs(spark, output_dir, every) as out:
-        table = out.keep_current("basin_levels", months, ["cuenca", "fecha"], F.year("fecha"))
+        table = out.table("basin_levels", empty_table(spark, schema), F.year("fecha"))
+
+        def record(batch: DataFrame, number: int) -> None:
+            months = observed_basin_levels(batch, basins).withColumn("fecha", F.last_day("fecha"))
+            table.merge(months, _pooled, number)
+
+        out.each_batch("basin_levels", _feed(spark, data_dir).select(*TYPED_FIELDS), record)
     return table.read()
 
 
-def stream_duplicate_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
-) -> DataFrame:
-    """List the readings that are delivered more than once, however far apart, and any conflicts."""
-    deliveries = (
-        ops.filter_time_range(typed_readings(_feed(spark, data_dir)), TIME)
+def _tally(*parts: DataFrame) -> DataFrame:
+    """Add up what is known about the deliveries of each reading."""
+    return (
+        ops.union_all(parts)
         .groupBy(STATION, TIME)
         .agg(
-            F.count("*").alias("deliveries"),
-            F.min("recibido").alias("first_recibido"),
-            F.max("recibido").alias("last_recibido"),
-            F.coalesce(F.min(LEVEL) < F.max(LEVEL), F.lit(False)).alias("conflicting"),
+            F.sum("deliveries").alias("deliveries"),
+            *[F.min(name).alias(name) for name in ("first_recibido", "lowest")],
+            *[F.max(name).alias(name) for name in ("last_recibido", "highest")],
         )
     )
-    repeated = deliveries.where(F.col("deliveries") > 1)
+
+
+def stream_duplicate_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """List the readings that are delivered more than once, however far apart, and any conflicts.
+
+    The readings seen so far are a table in shared storage, divided by month of observation, and
+    not state on the executors. A batch reads only the months it has readings of, and rewrites
+    nothing: it appends its own readings, and the new totals of those that are now repeated.
+    """
+    deliveries = ops.filter_time_range(typed_readings(_feed(spark, data_dir)), TIME).select(
+        STATION,
+        TIME,
+        F.lit(1).alias("deliveries"),
+        *[F.col("recibido").alias(name) for name in ("first_recibido", "last_recibido")],
+        *[F.col(LEVEL).alias(name) for name in ("lowest", "highest")],
+    )
     with StreamOutputs(spark, output_dir, every) as out:
-        table = out.keep_current("repeated_readings", repeated, [STATION, TIME], F.year(TIME))
-    return table.read()
+        seen = out.table("seen_readings", _tally(deliveries), fn.month_number(F.col(TIME)))
+        repeated = out.table("repeated_readings", _tally(deliveries))
+
+        def record(batch: DataFrame, number: int) -> None:
+            with cached(_tally(batch)) as fresh:
+                earlier = seen.read_around(fresh).join(fresh, [STATION, TIME], "left_semi")
+                # In this order, a batch that is run again never finds itself among the earlier.
+                repeated.append(_tally(fresh, earlier).where(F.col("deliveries") > 1), number)
+                seen.append(fresh, number)
+
+        out.each_batch("repeated_readings", deliveries, record)
+    conflicting = F.coalesce(F.col("lowest") < F.col("highest"), F.lit(False)).alias("conflicting")
+    latest = F.max(F.struct("deliveries", "first_recibido", "last_recibido", conflicting))
+    totals = repeated.read().groupBy(STATION, TIME).agg(latest.alias("latest"))
+    return totals.select(STATION, TIME, "latest.*")
 
 
 def stream_load_gate(
@@ -113,7 +155,7 @@ def stream_load_gate(
     with StreamOutputs(spark, output_dir, every) as out:
         table = out.table("load_gate", days)
 
-        def record(revised: DataFrame) -> None:
+        def record(revised: DataFrame, _: int) -> None:
             table.upsert(revised, ["load_day"])
             none_failed = ops.Rule.equals("no_failed_days", F.count("*"), 0)
             out.write("failed_load_days", table.read().where(~F.col("passed")), rules=[none_failed])
@@ -142,13 +184,8 @@ def stream_scaled_levels(
 
 
 def latest_levels(readings: DataFrame) -> DataFrame:
-    """A row per station with its two latest observation times, newest first, in ``recent``.
-
-    Of several deliveries for one time the last received stands, and then the highest level.
-    """
-    delivery = F.max(F.struct("recibido", LEVEL)).alias("delivery")
-    standing = readings.groupBy(STATION, TIME).agg(delivery).select(STATION, TIME, "delivery.*")
-    newest = ops.sort_head(standing, [F.desc(TIME)], 2, [STATION])
+    """A row per station with its two latest observation times, newest first, in ``recent``."""
+    newest = ops.sort_head(standing_readings(readings), [F.desc(TIME)], 2, [STATION])
     recent = F.sort_array(F.collect_list(F.struct(TIME, "recibido", LEVEL)), asc=False)
     last, previous = F.get("recent", 0), F.get("recent", 1)
     return (
@@ -189,8 +226,8 @@ def stream_station_latest(
     with StreamOutputs(spark, output_dir, every) as out:
         table = out.table("station_latest", latest_levels(readings))
 
-        def update(batch: DataFrame) -> None:
-            table.merge(latest_levels(_newest_per_split(batch)), combine)
+        def update(batch: DataFrame, number: int) -> None:
+            table.merge(latest_levels(_newest_per_split(batch)), combine, number)
 
         out.each_batch("station_latest", readings, update)
     return table.read().drop("recent")

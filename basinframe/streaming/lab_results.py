@@ -7,8 +7,31 @@ from pyspark.sql import functions as F
 
 from basinframe import operators as ops
 from basinframe.plans.quality.samples import PAGE_FIELDS, PARAMETER, on_study_river
+from basinframe.runtime import cached
+from basinframe.sinks import StreamOutputs
 from basinframe.sources import read_json_records, stream_table
-from basinframe.streaming.outputs import StreamOutputs
+
+
+def _add_up(*parts: DataFrame) -> DataFrame:
+    """Months are stored as sums and counts, so that later pages can be added to them."""
+    months = ops.union_all(parts).groupBy("fecha", PARAMETER)
+    sums = months.agg(F.sum("result_count").alias("result_count"), F.sum("total").alias("total"))
+    return sums.withColumn("valor", F.try_divide("total", "result_count"))
+
+
+def _months(records: DataFrame) -> DataFrame:
+    typed = ops.coerce_types(on_study_river(records), measurements=["resultado"], times=["fecha"])
+    results = ops.filter_present(typed, ["fecha", PARAMETER]).select(
+        F.trunc("fecha", "month").alias("fecha"),
+        PARAMETER,
+        F.isnotnull("resultado").cast("long").alias("result_count"),
+        F.col("resultado").alias("total"),
+    )
+    return _add_up(results)
+
+
+def _unusable(records: DataFrame) -> DataFrame:
+    return ops.filter_present(records, ["problem"]).select("pagina_id", "recibido", "problem")
 
 
 def stream_lab_monthly(
@@ -16,14 +39,14 @@ def stream_lab_monthly(
 ) -> DataFrame:
     """Keep the study river's monthly parameter means current as pages land; list unusable ones."""
     records = read_json_records(stream_table(spark, data_dir, "lab_pages"), PAGE_FIELDS)
-    unusable = ops.filter_present(records, ["problem"]).select("pagina_id", "recibido", "problem")
-    typed = ops.coerce_types(on_study_river(records), measurements=["resultado"], times=["fecha"])
-    months = (
-        ops.filter_present(typed, ["fecha", PARAMETER])
-        .groupBy(F.trunc("fecha", "month").alias("fecha"), PARAMETER)
-        .agg(F.count("resultado").alias("result_count"), F.avg("resultado").alias("valor"))
-    )
     with StreamOutputs(spark, output_dir, every) as out:
-        out.append("unusable_lab_page_log", unusable)
-        table = out.keep_current("lab_monthly", months, ["fecha", PARAMETER])
-    return table.read()
+        log = out.table("unusable_lab_page_log", _unusable(records))
+        table = out.table("lab_monthly", _months(records))
+
+        def record(batch: DataFrame, number: int) -> None:
+            with cached(batch):
+                log.append(_unusable(batch), number)
+                table.merge(_months(batch), _add_up, number)
+
+        out.each_batch("lab_monthly", records, record)
+    return table.read().drop("total")

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import json
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
@@ -22,12 +24,12 @@ def sample(sample_data):
     return lambda name, scale="sf0.001": pq.read_table(sample_data / scale / f"{name}.parquet")
 
 
-def fail_commit(monkeypatch, number):
+def fail_commit(monkeypatch, number, table):
     """Stop a job just before it commits a table's ``number``-th version."""
     commit = Folder.write_new
 
     def stop_or_commit(folder, name, text):
-        if int(name.removesuffix(".json")) == number:
+        if int(name.removesuffix(".json")) == number and f"/{table}/" in folder._path:
             raise OSError("stopped")
         commit(folder, name, text)
 
@@ -57,14 +59,26 @@ def test_a_stream_resumes_with_late_rows(spark, sample, tmp_path, name):
     assert_matches_sql(job(spark, str(data_dir), out), name, whole)
 
 
-@pytest.mark.parametrize("job", [streaming.stream_load_gate, streaming.stream_station_latest])
-def test_a_batch_that_failed_is_counted_once(spark, sample, tmp_path, monkeypatch, job):
-    levels, out = sample("river_levels"), str(tmp_path / "out")
-    data_dir = raw_tables(tmp_path, river_levels=levels[3000:])
+@pytest.mark.parametrize(
+    ("job", "last_table"),
+    [
+        (streaming.stream_load_gate, "load_gate"),
+        (streaming.stream_station_latest, "station_latest"),
+        (streaming.stream_level_ingest, "quarantined_readings"),
+        (streaming.stream_duplicate_audit, "seen_readings"),
+        (streaming.stream_lab_monthly, "lab_monthly"),
+    ],
+)
+def test_a_batch_that_failed_is_counted_once(spark, sample, tmp_path, monkeypatch, job, last_table):
+    levels, pages, out = sample("river_levels"), sample("lab_pages", "sf0.01"), str(
+        tmp_path / "out"
+    )
+    data_dir = raw_tables(tmp_path, river_levels=levels[3000:], lab_pages=pages[25:])
     job(spark, data_dir, out)
     land(tmp_path, "river_levels", levels[:3000])
+    land(tmp_path, "lab_pages", pages[:25])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        fail_commit(patch, 2)
+        fail_commit(patch, 2, last_table)
         job(spark, data_dir, out)
     assert_matches_sql(job(spark, data_dir, out), job.__name__, data_dir)
     assert not spark.streams.active
@@ -95,7 +109,7 @@ def test_bad_readings_are_quarantined_and_fail_their_day(spark, tmp_path):
     ]
     data_dir = raw_tables(tmp_path / "in", river_levels=readings)
     streaming.stream_level_ingest(spark, data_dir, str(tmp_path))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantined_readings"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantined_readings" / "version-*"))
     assert_rows(quarantine.select("verdict", "valorobservado_text"), [("bad_level", "1,5")])
     streaming.stream_load_gate(spark, data_dir, str(tmp_path))
     assert report(tmp_path, "failed_load_days")["rows"] == 1
@@ -117,8 +131,8 @@ def test_loads_resume_after_a_stop_and_count_once(spark, sample, tmp_path, monke
     levels = sample("river_levels")
     later = pc.field("recibido") > datetime(2026, 2, 15)
     data_dir = raw_tables(tmp_path, river_levels=levels.filter(~later))
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        fail_commit(patch, 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        fail_commit(patch, 2, "station_monthly_levels")
         job(spark, data_dir, str(out))
     job(spark, data_dir, str(out))
     land(tmp_path, "river_levels", levels.filter(later))
@@ -131,6 +145,49 @@ def test_loads_resume_after_a_stop_and_count_once(spark, sample, tmp_path, monke
     assert any("version-0000000001" in path for path in result.inputFiles())
 
 
+def test_files_count_whatever_arrival_time_they_carry(spark, tmp_path, monkeypatch):
+    def reading(month, level, night):
+        return 1, f"2026-{month}-01", level, "4", "-74", datetime(2026, 3, night)
+
+    job, out = hydrology.hydrology_incremental_update, str(tmp_path / "out")
+    data_dir = raw_tables(tmp_path, river_levels=[reading("01", "1", 9)])
+    job(spark, data_dir, out)
+    land(tmp_path, "river_levels", [reading("01", "2", 9), reading("02", "3", 9)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        fail_commit(patch, 2, "station_monthly_levels")
+        job(spark, data_dir, out)
+    land(tmp_path, "river_levels", [reading("03", "4", 8)])
+    expected = [
+        (1, date(2026, 1, 1), 2, 1.5, datetime(2026, 3, 9)),
+        (1, date(2026, 2, 1), 1, 3.0, datetime(2026, 3, 9)),
+        (1, date(2026, 3, 1), 1, 4.0, datetime(2026, 3, 8)),
+    ]
+    assert_rows(job(spark, data_dir, out), expected)
+
+
+def test_an_upsert_writes_only_where_a_new_request_wins(spark, sample, tmp_path):
+    job, out = climate.climate_refresh_upsert, tmp_path / "out"
+    # A made-up response with one month.
+    months = dict.fromkeys(["PRECTOTCORR", "T2M_MAX", "T2M_MIN"], {"202001": 1})
+    payload = json.dumps({"properties": {"parameter": months}})
+
+    def written_after(*requests):
+        before = set(out.glob("*/version-*/part=*"))
+        land(tmp_path, "climate_payloads", [(n, "A", "Sur", *rest) for n, *rest in requests])
+        assert_matches_sql(job(spark, data_dir, str(out)), job.__name__, data_dir)
+        return Counter(path.parts[-3] for path in set(out.glob("*/version-*/part=*")) - before)
+
+    data_dir = raw_tables(tmp_path, node_climate=sample("node_climate"))
+    first = written_after(
+        (1, datetime(2026, 2, 1), 200, payload), (2, datetime(2026, 2, 1), 500, "")
+    )
+    assert first["node_climate"] > 1
+    assert written_after() == {}
+    assert written_after((3, datetime(2026, 1, 1), 200, payload)) == {"node_climate_inputs": 1}
+    assert written_after((4, datetime(2026, 3, 1), 200, payload))["node_climate"] == 1
+    assert report(out, "unusable_climate_requests")["rows"] == 1
+
+
 def test_older_climate_requests_may_land_later(spark, sample, tmp_path):
     job, out = climate.climate_refresh_upsert, str(tmp_path / "out")
     requests = sample("climate_payloads", "sf0.01").sort_by("recibido")
