@@ -1,10 +1,11 @@
 """Models that are fitted on Spark tables."""
 
-from basinframe.models.linear import fit_classifier, fit_regression
+from basinframe.models.linear import Convergence, fit_classifier, fit_regression
 from basinframe.models.lstm import Lstm
 from basinframe.models.sequence_training import Schedule, TrainedLstm, train_lstm
 
 __all__ = [
+    "Convergence",
     "Lstm",
     "Schedule",
     "TrainedLstm",

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+MAX_CLASSES = 200
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:
@@ -29,18 +31,45 @@ def fit_regression(
     return Pipeline(stages=[_assembler(features), regression]).fit(samples)
 
 
+class Convergence(NamedTuple):
+    """How an iterative fit ended."""
+
+    iterations: int
+    converged: bool
+    objective: float
+
+
 def fit_classifier(
     samples: DataFrame,
     features: Sequence[str],
+    categories: Sequence[str],
     label: str,
-    classes: Sequence[str],
     *,
     ridge: float = 1e-4,
-    iterations: int = 15,
-) -> PipelineModel:
-    """Multinomial logistic regression on text labels. Adds ``predicted``, one of ``classes``."""
-    number = F.array_position(F.lit(list(classes)), F.col(label)) - 1
-    classifier = LogisticRegression(family="multinomial", regParam=ridge, maxIter=iterations)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes))
-    pipeline = Pipeline(stages=[_assembler(features), classifier, namer])
-    return pipeline.fit(samples.withColumn("label", number))
+    tolerance: float = 1e-5,
+    max_iterations: int = 1000,
+) -> tuple[PipelineModel, Convergence]:
+    """Multinomial logistic regression on text labels, run until the objective settles.
+
+    ``categories`` are text features, which are encoded sparsely and may be null or new. The model
+    adds ``predicted``, one of the labels. More than ``MAX_CLASSES`` labels are an error.
+    """
+    classes = samples.select(label).distinct().count()
+    if classes > MAX_CLASSES:
+        raise ValueError(f"{label} has {classes} distinct values, so it is hardly a class")
+    indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc")
+    labels = indexer.fit(samples)
+    numbers, flags = ([f"{name}_{step}" for name in categories] for step in ("number", "flags"))
+    stages = [
+        StringIndexer(inputCols=list(categories), outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags, handleInvalid="keep"),
+        _assembler([*features, *flags]),
+        LogisticRegression(
+            family="multinomial", regParam=ridge, tol=tolerance, maxIter=max_iterations
+        ),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
+    ]
+    model = Pipeline(stages=stages).fit(labels.transform(samples))
+    fit = model.stages[-2].summary
+    steps = fit.totalIterations
+    return model, Convergence(steps, steps < max_iterations, fit.objectiveHistory[-1])

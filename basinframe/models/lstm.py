@@ -1,6 +1,6 @@
 """The arithmetic of a one-layer LSTM with a linear output, on one batch of sequences.
 
-MLlib has no recurrent network. The weights are one flat vector, so that Spark can average them.
+MLlib has no recurrent network. The weights are one flat vector, so that tasks can add up gradients.
 """
 
 from __future__ import annotations
@@ -20,23 +20,34 @@ class Lstm:
     inputs: int
     hidden: int
 
+    @property
+    def size(self) -> int:
+        return (self.inputs + self.hidden + 1) * 4 * self.hidden + self.hidden + 1
+
     def initial_weights(self, seed: int) -> np.ndarray:
-        size = (self.inputs + self.hidden + 1) * 4 * self.hidden + self.hidden + 1
         limit = self.hidden**-0.5
-        weights = np.random.default_rng(seed).uniform(-limit, limit, size).astype(np.float32)
+        weights = np.random.default_rng(seed).uniform(-limit, limit, self.size).astype(np.float32)
         gates, _ = self._unpack(weights)
+        # An input that few series have would otherwise keep its random weights.
+        gates[:, : self.inputs] = 0.0
         # An open forget gate lets gradients reach the first steps from the start.
         gates[self.hidden : 2 * self.hidden, -1] = 1.0
         return weights
 
+    def reading(self, inputs: np.ndarray) -> tuple[Lstm, np.ndarray]:
+        """The part of the network at work when all other inputs are 0, and its weights' places."""
+        gates, output = self._unpack(np.arange(self.size))
+        columns = np.concatenate([inputs, np.arange(self.inputs, gates.shape[1])])
+        return Lstm(len(inputs), self.hidden), np.concatenate([gates[:, columns].ravel(), output])
+
     def predict(self, weights: np.ndarray, sequences: np.ndarray) -> np.ndarray:
         blocks = np.array_split(sequences, len(sequences) // _CACHED_SAMPLES + 1)
         return np.concatenate([self._forward(weights, block)[0] for block in blocks])
 
-    def gradient(
+    def loss_and_gradient(
         self, weights: np.ndarray, sequences: np.ndarray, labels: np.ndarray
-    ) -> np.ndarray:
-        """The gradient of the mean squared error, by backpropagation through time."""
+    ) -> tuple[float, np.ndarray]:
+        """The mean squared error and its gradient, by backpropagation through time."""
         gates, output = self._unpack(weights)
         predictions, state, trace = self._forward(weights, sequences)
         gradient = np.zeros_like(weights)
@@ -57,7 +68,7 @@ class Lstm:
             )
             d_gates += d_sums @ seen.T
             d_state, d_cell = gates[:, self.inputs : -1].T @ d_sums, d_cell * keep
-        return gradient
+        return float(np.mean((predictions - labels) ** 2)), gradient
 
     def _unpack(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Views of the gate matrix and the output vector, each with its bias last."""

@@ -1,162 +1,181 @@
-"""Train an LSTM on a table of sequences by local SGD with model averaging.
+"""Train an LSTM on a table of series, with the exact gradient of all of them at every step.
 
-In each epoch, every task starts from the shared weights and runs Adam over its shard, a batch at
-a time. Spark then averages the tasks' weights by their sample counts (McMahan et al., 2017). Only
-the weights travel, and since the shards are checkpointed a lost task is simply run again.
+As in MLlib's own models, each epoch is one Spark job that sums loss and gradient, and L-BFGS takes
+the step. Every series adds its share in fixed point, where the order of a sum does not matter. So
+partitioning and retried tasks change the speed, but not one bit of the weights.
 
-Samples have ``sequence`` (its steps one after the other, as floats), ``label`` and ``side``, which
-is ``train`` or ``validation``.
+A series is a row with ``inputs`` (which of the network's inputs it has), ``steps`` (their values at
+each step) and the arrays ``train`` and ``validation``. Those hold, for each step, the label of the
+window that ends there, or null. Validation labels are only ever scored.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinframe.models.linear import Convergence
 from basinframe.models.lstm import Lstm
 from basinframe.runtime import materialize, parallelism
 
-# Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
-_MOMENTUM, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 _SIDES = ("train", "validation")
-_VECTOR = "name string, values array<float>, n long"
+_FIXED_POINT = 2.0**20
+_REMEMBERED_STEPS = 10
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train."""
-
-    epochs: int = 12
-    # Training ends early once an epoch changes the training loss by less than this share.
-    min_improvement: float = 0.02
-    batch_size: int = 64
-    learning_rate: float = 0.01
-    rate_decay: float = 0.8
-    # Averaging pays off only if each task takes a fair number of steps in between.
-    min_shard_samples: int = 4_000
+    """Training ends once ``patience`` epochs together gain less than the share ``tolerance``.
+
+    ``ridge`` weighs the squared weights against the sum, not the mean, of the squared errors. It
+    therefore holds back a network with few samples and fades as they grow.
+    """
+
+    tolerance: float = 0.01
+    patience: int = 5
+    max_epochs: int = 500
+    ridge: float = 30.0
     seed: int = 0
 
-    def has_converged(self, losses: Sequence[float]) -> bool:
-        return len(losses) > 1 and math.isclose(*losses[-2:], rel_tol=self.min_improvement)
+    def has_converged(self, objectives: Sequence[float]) -> bool:
+        recent = objectives[-self.patience - 1 :]
+        return len(recent) > self.patience and recent[-1] > (1 - self.tolerance) * recent[0]
 
 
 @dataclass(frozen=True)
 class TrainedLstm:
-    """A network with its weights."""
+    """A network with its weights, and the number of steps that it looks back."""
 
     network: Lstm
+    look_back: int
     weights: np.ndarray
 
     @classmethod
     def from_table(cls, table: DataFrame) -> TrainedLstm:
         row = table.first()
-        return cls(Lstm(row.inputs, row.hidden), np.array(row.weights, dtype=np.float32))
+        return cls(Lstm(row.inputs, row.hidden), row.look_back, np.array(row.weights, np.float32))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row that holds the whole model, to be stored like any other table."""
-        row = {**asdict(self.network), "weights": self.weights}
+        row = {**asdict(self.network), "look_back": self.look_back, "weights": self.weights}
         return spark.createDataFrame(pa.Table.from_pylist([row]))
 
-    def predict(self, sequence: Column) -> Column:
-        """The network's output for a column of flattened sequences."""
-        network, weights = self.network, self.weights
+    def predict(self, inputs: Column, steps: Column) -> Column:
+        """For each step of a series, the network's output for the window that ends there."""
 
-        @F.arrow_udf("double")
-        def output(sequences: pa.Array) -> pa.Array:
-            return pa.array(network.predict(weights, _as_tensor(network, sequences)), pa.float64())
+        @F.arrow_udf("array<double>")
+        def outputs(all_inputs: pa.Array, all_steps: pa.Array) -> pa.Array:
+            found = []
+            for part, places, windows in map(self.prepare, all_inputs, all_steps):
+                found.append(part.predict(self.weights[places], windows).astype(float))
+            return pa.array(found, pa.list_(pa.float64()))
 
-        return output(sequence)
-
-
-def train_lstm(
-    samples: DataFrame, count: int, network: Lstm, schedule: Schedule = Schedule()
-) -> tuple[TrainedLstm, list[dict[str, float | None]]]:
-    """Fit the network on the training side of about ``count`` samples.
+        return outputs(inputs, steps)
 
-    Also returns each epoch's mean squared errors, epoch 0 being before any training. There are
-    none if there was nothing to train on.
-    """
-    shards = min(math.ceil(count / schedule.min_shard_samples), parallelism(samples.sparkSession))
-    # Hashing shuffles the samples the same way in every run, and mixes all series in each shard.
-    shuffled = samples.withColumn("_draw", F.xxhash64(*samples.columns))
-    spread = shuffled.repartition(max(shards, 1), "_draw").sortWithinPartitions("_draw")
-    sharded = materialize(spread.select("sequence", F.col("label").cast("float"), "side"))
-
-    weights, history = network.initial_weights(schedule.seed), []
-    for epoch in range(schedule.epochs + 1):
-        # A pass scores the weights it starts from, so the last one has nothing left to learn.
-        rate = schedule.learning_rate * schedule.rate_decay**epoch * (epoch < schedule.epochs)
-        work = partial(_pass_over_shard, network, weights, rate, schedule.batch_size)
-        means = _weighted_means(sharded.mapInArrow(work, _VECTOR))
-        if "train" not in means:
-            break
-        losses = {f"{side}_loss": means.get(side, [None])[0] for side in _SIDES}
-        history.append({"epoch": epoch, **losses})
-        if schedule.has_converged([entry["train_loss"] for entry in history]):
-            break
-        weights = np.array(means.get("weights", weights), dtype=np.float32)
-    return TrainedLstm(network, weights), history
+    def prepare(self, inputs: pa.Scalar, steps: pa.Scalar) -> tuple[Lstm, np.ndarray, np.ndarray]:
+        """A series' part of the network, and its windows. Steps before its first are all 0."""
+        values = steps.values.flatten().to_numpy().reshape(len(steps), len(inputs))
+        padded = np.pad(values, [(self.look_back - 1, 0), (0, 0)])
+        windows = sliding_window_view(padded, self.look_back, axis=0).transpose(0, 2, 1)
+        return *self.network.reading(inputs.values.to_numpy()), windows
 
 
-def _weighted_means(vectors: DataFrame) -> dict[str, list[float]]:
-    """Average the tasks' vectors element by element. What comes back is the size of the model."""
-    elements = vectors.select("name", "n", F.posexplode("values").alias("index", "value"))
-    mean = F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n")
-    means: dict[str, list[float]] = {}
-    for name, _, value in sorted(elements.groupBy("name", "index").agg(mean).collect()):
-        means.setdefault(name, []).append(value)
-    return means
+class _Point(NamedTuple):
+    weights: np.ndarray
+    objective: float
+    gradient: np.ndarray
+    losses: dict[str, float | None]
 
 
-def _as_tensor(network: Lstm, sequences: pa.Array) -> np.ndarray:
-    return sequences.flatten().to_numpy().reshape(len(sequences), -1, network.inputs)
+def train_lstm(
+    series: DataFrame, network: Lstm, look_back: int, schedule: Schedule = Schedule()
+) -> tuple[TrainedLstm, Convergence, list[dict[str, float | None]]]:
+    """Fit the network. Also returns each epoch's mean squared errors, from before any training."""
+    tasks = parallelism(series.sparkSession)
+    stored = materialize(series.select("inputs", "steps", *_SIDES).repartition(tasks))
+
+    def evaluate(weights: np.ndarray) -> _Point:
+        model = TrainedLstm(network, look_back, weights.astype(np.float32))
+        by_task = stored.mapInArrow(partial(_sum_over_series, model), "sums binary").collect()
+        sums = sum(np.frombuffer(row.sums, np.int64) for row in by_task) / _FIXED_POINT
+        totals = dict(zip(_SIDES, sums[:4].reshape(2, 2).tolist()))
+        losses = {f"{side}_loss": error / n if n else None for side, (n, error) in totals.items()}
+        count, error = max(totals["train"][0], 1), totals["train"][1]
+        objective = (error + schedule.ridge * (weights**2).sum()) / count
+        return _Point(weights, objective, (sums[4:] + 2 * schedule.ridge * weights) / count, losses)
+
+    history, objectives = [], []
+    start = network.initial_weights(schedule.seed).astype(float)
+    for epoch, point in enumerate(_descend(evaluate, start)):
+        history.append({"epoch": epoch, **point.losses})
+        objectives.append(float(point.objective))
+        if schedule.has_converged(objectives) or epoch == schedule.max_epochs:
+            break
+    ending = Convergence(epoch, epoch < schedule.max_epochs, objectives[-1])
+    return TrainedLstm(network, look_back, point.weights.astype(np.float32)), ending, history
 
 
-def _pass_over_shard(
-    network: Lstm, start: np.ndarray, rate: float, batch_size: int, shard: Iterator[pa.RecordBatch]
+def _sum_over_series(
+    model: TrainedLstm, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the errors of the ``start`` weights on each side, then the weights after training."""
-    optimiser = _Adam(start, rate)
-    trained_on = 0
-    for chunk in shard:
-        for side in _SIDES:
-            part = chunk.filter(pc.equal(chunk["side"], side))
-            if not len(part):
-                continue
-            sequences, labels = _as_tensor(network, part["sequence"]), part["label"].to_numpy()
-            error = np.mean((network.predict(start, sequences) - labels) ** 2, keepdims=True)
-            yield _vector(side, error, len(part))
-            if side == "train" and rate:
-                trained_on += len(part)
-                for first in range(0, len(part), batch_size):
-                    batch = slice(first, first + batch_size)
-                    gradient = network.gradient(optimiser.weights, sequences[batch], labels[batch])
-                    optimiser.step(gradient)
-    if trained_on:
-        yield _vector("weights", optimiser.weights, trained_on)
-
-
-def _vector(name: str, values: np.ndarray, samples: int) -> pa.RecordBatch:
-    return pa.record_batch({"name": [name], "values": [values], "n": [samples]})
-
-
-class _Adam:
-    def __init__(self, weights: np.ndarray, rate: float) -> None:
-        self.weights, self._rate, self._steps = weights.copy(), rate, 0
-        self._mean, self._variance = np.zeros_like(weights), np.zeros_like(weights)
-
-    def step(self, gradient: np.ndarray) -> None:
-        self._steps += 1
-        self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
-        self._variance += (1 - _VARIANCE_DECAY) * (gradient**2 - self._variance)
-        mean = self._mean / (1 - _MOMENTUM**self._steps)
-        variance = self._variance / (1 - _VARIANCE_DECAY**self._steps)
-        self.weights -= self._rate * mean / (np.sqrt(variance) + _EPSILON)
+    """One vector per task: each side's count and squared error, then the training gradient."""
+    sums = np.zeros(4 + len(model.weights), np.int64)
+
+    def add(places: np.ndarray | list[int], values: np.ndarray | list[float], count: int) -> None:
+        sums[places] += np.rint(np.asarray(values, float) * count * _FIXED_POINT).astype(np.int64)
+
+    for batch in batches:
+        for inputs, steps, *sides in zip(*batch.columns):
+            part, places, windows = model.prepare(inputs, steps)
+            weights = model.weights[places]
+            train, validation = (side.values.to_numpy(zero_copy_only=False) for side in sides)
+            if (known := ~np.isnan(train)).any():
+                loss, gradient = part.loss_and_gradient(weights, windows[known], train[known])
+                add([0, 1], [1, loss], known.sum())
+                add(4 + places, gradient, known.sum())
+            if (known := ~np.isnan(validation)).any():
+                errors = part.predict(weights, windows[known]) - validation[known].astype(float)
+                add([2, 3], [1, np.mean(errors**2)], known.sum())
+    yield pa.record_batch({"sums": [sums.tobytes()]})
+
+
+def _descend(evaluate: Callable[[np.ndarray], _Point], start: np.ndarray) -> Iterator[_Point]:
+    """The points that L-BFGS (Liu and Nocedal, 1989) accepts, until no step goes downhill."""
+    point, memory = evaluate(start), deque(maxlen=_REMEMBERED_STEPS)
+    while True:
+        yield point
+        direction = -_newton_step(point.gradient, memory)
+        for length in 0.25 ** np.arange(8):
+            trial = evaluate(point.weights + length * direction)
+            if trial.objective < point.objective + 1e-4 * length * (point.gradient @ direction):
+                break
+        else:
+            return
+        step, change = trial.weights - point.weights, trial.gradient - point.gradient
+        if step @ change > 0:
+            memory.append((step, change))
+        point = trial
+
+
+def _newton_step(gradient: np.ndarray, memory: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """The gradient times the inverse curvature that the remembered steps imply."""
+    if not memory:
+        return gradient / max(np.linalg.norm(gradient), 1)
+    result, shares = gradient.copy(), []
+    for step, change in reversed(memory):
+        shares.append(step @ result / (step @ change))
+        result -= shares[-1] * change
+    step, change = memory[-1]
+    result *= step @ change / (change @ change)
+    for (step, change), share in zip(memory, reversed(shares)):
+        result += (share - change @ result / (step @ change)) * step
+    return result

@@ -7,7 +7,12 @@ from basinframe.plans.forecast.imputation import (
     knn_impute_reservoirs,
 )
 from basinframe.plans.forecast.level import imputation_sensitivity, level_forecast
-from basinframe.plans.forecast.recurrent import lstm_level_outlook, lstm_level_training
+from basinframe.plans.forecast.ocean_phases import ocean_phase_response
+from basinframe.plans.forecast.recurrent import (
+    lstm_level_forecast,
+    lstm_level_outlook,
+    lstm_level_training,
+)
 from basinframe.plans.forecast.risk import risk_forecast, risk_level_classifier
 
 __all__ = [
@@ -17,8 +22,10 @@ __all__ = [
     "knn_impute_reservoirs",
     "lagged_rain_correlation",
     "level_forecast",
+    "lstm_level_forecast",
     "lstm_level_outlook",
     "lstm_level_training",
+    "ocean_phase_response",
     "risk_forecast",
     "risk_level_classifier",
     "train_validation_split",

@@ -13,8 +13,12 @@ from basinframe.plans.hydrology.monthly import observed_basin_levels
 from basinframe.plans.hydrology.readings import LEVEL, read_levels
 from basinframe.sources import read_table
 
+# What reports call the three measures.
+VARIABLES = {"rain": RAIN, "level": LEVEL, "volume": VOLUME}
 
-def _rain(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def read_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rain of each basin's nodes, in the months where any has a plausible value."""
     rain = ops.filter_present(plausible_rain(read_panel(spark, data_dir)), [RAIN])
     return ops.period_mean(rain, "fecha", [RAIN], ["cuenca"])
 
@@ -28,7 +32,7 @@ def _volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return basin_volumes(read_volumes(spark, data_dir), read_table(spark, data_dir, "basins"))
 
 
-_READERS = {RAIN: _rain, LEVEL: _level, VOLUME: _volume}
+_READERS = {RAIN: read_rain, LEVEL: _level, VOLUME: _volume}
 
 
 def read_history(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:

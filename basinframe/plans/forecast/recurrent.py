@@ -1,70 +1,182 @@
-"""Train the LSTM that the training matrices are prepared for, and forecast with it."""
+"""Train one LSTM on all basins' leak-free matrices, and forecast the level with it.
+
+The network reads each variable of the causal matrix as a standard score of its basin's observed
+training months, and the season of the month to come. Standard scores do not depend on the matrix's
+own limits, so they are fitted and stored in natural units. A stored network thus reads later data
+exactly as it read the data it was trained on.
+"""
 
 from __future__ import annotations
 
 import logging
+import math
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basinframe import functions as fn
 from basinframe import operators as ops
 from basinframe import study
 from basinframe.models import Lstm, Schedule, TrainedLstm, train_lstm
+from basinframe.plans.forecast.evaluation import repeatable, validation_errors
+from basinframe.plans.forecast.level import MIN_TRAINING_MONTHS
 from basinframe.plans.hydrology.monthly import SCALED_LEVEL
 from basinframe.plans.hydrology.readings import LEVEL
-from basinframe.plans.master.layers import basin_layers
-from basinframe.plans.master.matrix import BASIN, COLUMNS, build_matrix
+from basinframe.plans.master.causal import causal_layers, causal_master, is_training
+from basinframe.plans.master.layers import Layers
+from basinframe.plans.master.matrix import BASIN, COLUMNS, named_cells, with_lab_names
 from basinframe.runtime import concurrently, empty_table, materialize
 from basinframe.sinks import Artifacts
 
 log = logging.getLogger("basinframe")
 
-HIDDEN_UNITS = 16
-# Every variable but the target. A basin's lab parameters take their slots in the order of their
-# names, and a variable that a basin lacks is 0.
-INPUTS = [name for name in COLUMNS if name != SCALED_LEVEL]
+HIDDEN_UNITS = 8
+MAX_VARIABLES = 1000
+SEASON = ["season_sine", "season_cosine"]
 
+# Later values may lie far outside the training range, and must not saturate the network.
+_WIDEST_SCORE = 4.0
 _MONTHS = ops.Series(BASIN, ["fecha"])
 _HISTORY = "epoch int, train_loss double, validation_loss double, persistence_loss double"
 _OUTLOOK = "cuenca string, fecha date, last_level double, predicted double"
+_FORECAST = """
+    cuenca string, fecha date, actual double, baseline double, persistence double,
+    predicted double"""
 
 
-def _step() -> Column:
-    return F.array(*[F.coalesce(name, F.lit(0.0)).cast("float") for name in INPUTS])
-
+def basin_months(layers: Layers) -> DataFrame:
+    """A row per basin and matrix month with its ``cells``, and its level if that was observed.
 
-def level_sequences(matrix: DataFrame) -> DataFrame:
-    """Flat twelve-month sequences with their ``label``, ``side`` and the ``last_level`` in them."""
-    lagged = ops.add_lags(matrix, _MONTHS, {"last_level": SCALED_LEVEL})
-    samples = ops.sliding_windows(lagged, BASIN, "fecha", _step(), SCALED_LEVEL, study.LOOK_BACK)
-    sided = ops.train_validation_split(samples, "fecha", study.LEVEL_VALIDATION_START)
-    sequence = F.flatten("features").alias("sequence")
-    return sided.select(*BASIN, "fecha", "side", sequence, "label", "last_level")
+    ``actual`` is that level, and ``persistence`` the last one observed before.
+    """
+    month = fn.month_start(F.col("fecha")).alias("fecha")
+    observed = layers.level.where(F.col("readings") > 0)
+    seen = observed.select(*BASIN, month, F.col(LEVEL).alias("actual"))
+    master = with_lab_names(causal_master(layers), layers)
+    cells = named_cells([name for name in COLUMNS if name != SCALED_LEVEL])
+    months = master.select(*BASIN, "fecha", F.map_from_entries(cells).alias("cells"))
+    earlier = _MONTHS.window.rowsBetween(Window.unboundedPreceding, -1)
+    last_seen = F.last("actual", ignorenulls=True).over(earlier)
+    labelled = months.join(seen, [*BASIN, "fecha"], "left")
+    return materialize(labelled.withColumn("persistence", last_seen))
+
+
+def fit_scaling(months: DataFrame) -> DataFrame:
+    """Each variable's ``centre`` and ``spread`` over its basin's observed training ``months``."""
+    observed = months.where(is_training() & F.isnotnull("actual"))
+    cells = observed.select(*BASIN, F.explode("cells").alias("variable_name", "valor"))
+    value = F.col("valor")
+    statistics = {"centre": fn.mean(value), "spread": F.stddev_pop(value), "months": F.count(value)}
+    return cells.dropna().groupBy(*BASIN, "variable_name").agg(*fn.named(statistics))
+
+
+def basin_series(months: DataFrame, scaling: DataFrame, names: list[str]) -> DataFrame:
+    """A row per basin that has a scaling, as ``train_lstm`` takes it, with the level's ``scale``.
+
+    Every month is a step, and ``targets`` has for each the month that follows it. A variable that
+    is null or absent counts as being at its centre.
+    """
+    entry = F.struct("variable_name", "centre", "spread", "months")
+    scales = scaling.groupBy(*BASIN).agg(
+        F.sort_array(F.collect_list(entry)).alias("scales"),
+        F.max(F.when(F.col("variable_name") == LEVEL, entry)).alias("scale"),
+    )
+    following = {
+        name: F.lead(name).over(_MONTHS.window) for name in ("fecha", "actual", "persistence")
+    }
+    following["fecha"] = F.coalesce(following["fecha"], F.add_months("fecha", 1))
+    targeted = months.withColumn("target", F.struct(*fn.named(following)))
+
+    def clipped_score(scale: Column) -> Column:
+        score = _score(F.try_element_at("cells", scale["variable_name"]), scale)
+        limited = F.when(F.abs(score) > _WIDEST_SCORE, F.signum(score) * _WIDEST_SCORE)
+        return F.coalesce(limited, score, F.lit(0.0))
+
+    angle = F.month("target.fecha") * math.tau / 12
+    values = F.concat(F.array(F.sin(angle), F.cos(angle)), F.transform("scales", clipped_score))
+    step = F.struct("fecha", values.cast("array<float>").alias("values"), "target")
+    packed = (
+        targeted.join(scales, BASIN)
+        .groupBy(*BASIN, "scales", "scale")
+        .agg(F.sort_array(F.collect_list(step)).alias("months"))
+    )
 
+    def labels(training: bool) -> Column:
+        def label(target: Column) -> Column:
+            score = _score(target["actual"], F.col("scale")).cast("float")
+            return F.when(is_training(target["fecha"]) == training, score)
+
+        return F.transform("months.target", label)
+
+    own_names = F.concat(F.lit(SEASON), "scales.variable_name")
+    inputs = F.transform(own_names, lambda name: F.array_position(F.lit(names), name) - 1)
+    return packed.select(
+        *BASIN,
+        "scale",
+        inputs.alias("inputs"),
+        F.col("months.values").alias("steps"),
+        F.col("months.target").alias("targets"),
+        labels(training=True).alias("train"),
+        labels(training=False).alias("validation"),
+    )
 
-def train_and_store(matrix: DataFrame, out: Artifacts, schedule: Schedule) -> DataFrame:
-    """Train on a computed matrix; store weights, validation forecast and the returned history."""
-    spark, samples = out.spark, level_sequences(matrix)
-    model, losses = train_lstm(samples, matrix.count(), Lstm(len(INPUTS), HIDDEN_UNITS), schedule)
-    if not losses:
-        log.warning("No basin has a training sequence, so no network is stored")
-        return empty_table(spark, StructType.fromDDL(_HISTORY))
 
-    later = samples.where(F.col("side") == "validation")
-    predicted = model.predict(F.col("sequence")).alias("predicted")
-    forecast = later.select(*BASIN, "fecha", "label", "last_level", predicted)
-    persistence = {"persistence_loss": F.avg(F.pow(F.col("label") - F.col("last_level"), 2))}
-    weights = model.to_table(spark).withColumn("input_names", F.lit(INPUTS))
-    scores, _ = concurrently(
+def _score(value: Column, scale: Column) -> Column:
+    return fn.standard_score(value, scale["centre"], scale["spread"])
+
+
+@dataclass(frozen=True)
+class LevelNetwork:
+    """A stored network, the variable that each of its inputs means, and the basins' scaling."""
+
+    model: TrainedLstm
+    names: list[str]
+    scaling: DataFrame
+
+    @classmethod
+    def load(cls, out: Artifacts) -> LevelNetwork:
+        stored, scaling = out.read("lstm_weights"), out.read("lstm_scaling")
+        return cls(TrainedLstm.from_table(stored), stored.first().input_names, scaling)
+
+    def forecast(self, months: DataFrame) -> DataFrame:
+        """For the month after each of ``months``, the ``predicted`` level in metres."""
+        series = basin_series(months, self.scaling, self.names)
+        scored = series.withColumn("output", self.model.predict(F.col("inputs"), F.col("steps")))
+        rows = scored.select(*BASIN, "scale.*", F.inline(F.arrays_zip("targets", "output")))
+        metres = repeatable(F.col("centre") + F.col("spread") * F.col("output"))
+        return rows.select(*BASIN, "targets.*", F.col("centre").alias("baseline"), "months", metres)
+
+
+def train_and_store(months: DataFrame, out: Artifacts, schedule: Schedule) -> DataFrame | None:
+    """Store the weights, scaling and returned loss history, unless there is nothing to train on."""
+    spark, scaling = out.spark, materialize(fit_scaling(months))
+    variables = scaling.select("variable_name").distinct().take(MAX_VARIABLES + 1)
+    if len(variables) > MAX_VARIABLES:
+        raise ValueError(f"Basins name over {MAX_VARIABLES} variables; unify the parameter names")
+    if not variables:
+        log.warning("No basin has an observed training month, so no network is stored")
+        return None
+    names = [*SEASON, *sorted(name for (name,) in variables)]
+    series = materialize(basin_series(months, scaling, names))
+    network = Lstm(len(names), HIDDEN_UNITS)
+    model, ending, losses = train_lstm(series, network, study.LOOK_BACK, schedule)
+
+    later = series.select("scale", F.inline("targets")).where(~is_training())
+    actual, repeated = (_score(F.col(name), F.col("scale")) for name in ("actual", "persistence"))
+    persistence = later.agg(F.avg(F.pow(actual - repeated, 2))).scalar()
+    epochs = pa.Table.from_pylist([epoch | {"persistence_loss": None} for epoch in losses])
+    history = spark.createDataFrame(epochs, _HISTORY).withColumn("persistence_loss", persistence)
+    published, _ = concurrently(
         spark,
-        lambda: out.write("lstm_validation_forecast", forecast, metrics=persistence),
-        lambda: out.write("lstm_weights", weights),
+        lambda: out.publish("lstm_loss_history", history.coalesce(1)),
+        lambda: out.write("lstm_scaling", scaling),
     )
-    epochs = [epoch | {name: scores[name] for name in persistence} for epoch in losses]
-    history = spark.createDataFrame(pa.Table.from_pylist(epochs), _HISTORY)
-    return out.publish("lstm_loss_history", history.coalesce(1))
+    out.write("lstm_weights", model.to_table(spark).withColumn("input_names", F.lit(names)))
+    out.report("lstm_fit", ending._asdict())
+    return published
 
 
 def lstm_level_training(
@@ -74,13 +186,32 @@ def lstm_level_training(
     *,
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
-    """Train one LSTM on all basins' sequences, store its weights, and return its loss history.
+    """Train one LSTM on all basins' observed levels, store it, and return its loss history.
 
-    Losses are mean squared errors of the scaled level. ``persistence_loss`` is what repeating last
-    month's level scores on the validation months, which the network has to beat.
+    Losses are mean squared errors of the standardised level. ``persistence_loss`` is what repeating
+    the last observed level scores on the validation months, which the network has to beat.
     """
-    matrix = materialize(build_matrix(basin_layers(spark, data_dir)))
-    return train_and_store(matrix, Artifacts(spark, output_dir), schedule)
+    months = basin_months(causal_layers(spark, data_dir))
+    history = train_and_store(months, Artifacts(spark, output_dir), schedule)
+    return empty_table(spark, StructType.fromDDL(_HISTORY)) if history is None else history
+
+
+def lstm_level_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schedule: Schedule = Schedule(),
+) -> DataFrame:
+    """Train the LSTM, and score it from 2024 on against the basin's mean and its last level."""
+    out, months = Artifacts(spark, output_dir), basin_months(causal_layers(spark, data_dir))
+    schema = StructType.fromDDL(_FORECAST)
+    if train_and_store(months, out, schedule) is None:
+        return empty_table(spark, schema)
+    is_scored = ~is_training() & F.isnotnull("actual") & (F.col("months") >= MIN_TRAINING_MONTHS)
+    forecast = LevelNetwork.load(out).forecast(months).where(is_scored).select(*schema.names)
+    repeating = {"persistence_rmse": fn.rmse(F.col("actual"), F.col("persistence"))}
+    return out.publish("lstm_level_forecast", forecast, metrics=validation_errors() | repeating)
 
 
 def lstm_level_outlook(
@@ -88,25 +219,20 @@ def lstm_level_outlook(
 ) -> DataFrame:
     """Publish each basin's expected level, in metres, for the month after its last reading.
 
-    The network stored in ``output_dir`` is used. If there is none, it is trained first.
+    The network stored in ``output_dir`` is used. If there is none, it is trained first. A gauged
+    basin that it has no scaling for is listed in ``basins_without_outlook`` instead.
     """
-    out, layers = Artifacts(spark, output_dir), basin_layers(spark, data_dir)
-    matrix = materialize(build_matrix(layers))
-    if not out.exists("lstm_weights") and train_and_store(matrix, out, Schedule()).isEmpty():
-        return empty_table(spark, StructType.fromDDL(_OUTLOOK))
-    model = TrainedLstm.from_table(out.read("lstm_weights"))
-
-    last_year = F.collect_list("step").over(_MONTHS.window.rowsBetween(1 - study.LOOK_BACK, 0))
-    sequences = matrix.select(*BASIN, "fecha", _step().alias("step")).withColumn("steps", last_year)
+    out, layers = Artifacts(spark, output_dir), causal_layers(spark, data_dir)
+    months, outlook = basin_months(layers), empty_table(spark, StructType.fromDDL(_OUTLOOK))
     latest = layers.level.groupBy(*BASIN).agg(
-        F.trunc(F.max("fecha"), "month").alias("fecha"),
-        F.max_by(LEVEL, "fecha").alias("last_level"),
-        F.min(LEVEL).alias("low"),
-        F.max(LEVEL).alias("high"),
-    )
-    current = ops.Lookup(latest).join(sequences, [*BASIN, "fecha"], "inner", bounded=True)
-    metres = F.col("low") + (F.col("high") - F.col("low")) * model.predict(F.flatten("steps"))
-    outlook = current.where(F.size("steps") == study.LOOK_BACK).select(
-        *BASIN, F.add_months("fecha", 1).alias("fecha"), "last_level", metres.alias("predicted")
+        fn.month_start(F.max("fecha")).alias("last"), F.max_by(LEVEL, "fecha").alias("last_level")
     )
-    return out.publish("lstm_level_outlook", outlook)
+    if out.exists("lstm_weights") or train_and_store(months, out, Schedule()) is not None:
+        is_past = F.col("fecha") <= F.col("last")
+        forecast = LevelNetwork.load(out).forecast(months.join(latest, BASIN).where(is_past))
+        outlook = forecast.join(latest, BASIN).where(~is_past).select(*outlook.columns)
+    published = out.publish("lstm_level_outlook", outlook)
+    left_out = latest.select(*BASIN).join(published, BASIN, "left_anti")
+    reason = F.lit("no level among the months that the network was trained on")
+    out.list_rejects("basins_without_outlook", left_out.withColumn("problem", reason))
+    return published

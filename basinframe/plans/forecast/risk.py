@@ -110,21 +110,19 @@ def risk_level_classifier(
     """Learn which risk class a municipality gets next year, and score that on later years."""
     out = Artifacts(spark, output_dir)
     samples, features = class_samples(read_risk(spark, data_dir))
-    seen = {"classes": F.sort_array(F.collect_set(F.when(_is_training(), F.col("actual"))))}
-    samples, found = materialize_measured(samples, seen)
-    classes, result = found["classes"], [MUNICIPALITY, YEAR, "actual", "predicted"]
-    if not classes:
+    samples, found = materialize_measured(samples, {"training": F.count_if(_is_training())})
+    result = [MUNICIPALITY, YEAR, "actual", "predicted"]
+    if not found["training"]:
         return samples.limit(0).withColumn("predicted", F.col("actual")).select(*result)
 
-    last = F.col("last_class")
-    flags = {f"was_{i}": last.eqNullSafe(name).cast("double") for i, name in enumerate(classes)}
-    samples = samples.withColumns(flags)
-    model = fit_classifier(samples.where(_is_training()), [*features, *flags], "actual", classes)
+    model, fit = fit_classifier(samples.where(_is_training()), features, ["last_class"], "actual")
+    out.report("risk_class_fit", fit._asdict())
     # A freshly fitted classifier may hold the session in its training summary, and then cannot be
     # sent to tasks. The stored one has no summary.
     out.save_model("risk_class_model", model)
     stored = PipelineModel.load(out.path("risk_class_model"))
-    scored = stored.transform(samples.where(~_is_training() & last.isNotNull())).select(*result)
+    later = samples.where(~_is_training() & F.isnotnull("last_class"))
+    scored = stored.transform(later).select(*result)
 
     correct = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("row_count")).otherwise(0))
     out.write(

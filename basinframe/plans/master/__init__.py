@@ -5,6 +5,7 @@ from basinframe.plans.master.all_basins import (
     feature_correlation_matrix,
     sliding_windows,
 )
+from basinframe.plans.master.causal import basin_training_matrix_causal
 from basinframe.plans.master.checks import fusion_gap_profile, quality_gate
 from basinframe.plans.master.study_basin import (
     master_enrichment,
@@ -16,6 +17,7 @@ from basinframe.plans.master.study_basin import (
 
 __all__ = [
     "basin_training_matrix",
+    "basin_training_matrix_causal",
     "feature_correlation_matrix",
     "fusion_gap_profile",
     "master_enrichment",

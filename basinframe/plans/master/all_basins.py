@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,36 +18,36 @@ from basinframe.plans.master.matrix import (
     CONTEXT_COLUMNS,
     build_matrix,
     name_if_present,
+    named_cells,
     variable_name,
     with_lab_names,
 )
 from basinframe.runtime import concurrently
 from basinframe.sinks import Artifacts
 
-_CELL = "struct<variable_name: string, valor: double>"
-
-
-def _long_matrix(layers: Layers) -> DataFrame:
-    cells = [F.struct(name_if_present(name), name).cast(_CELL) for name in COLUMNS]
-    matrix = with_lab_names(build_matrix(layers), layers)
-    long = matrix.select(*BASIN, "fecha", F.inline(F.array(*cells)))
-    return ops.filter_present(long, ["variable_name"])
-
 
-def basin_training_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def publish_checked(
+    out: Artifacts, name: str, layers: Layers, merge: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Check every basin's layers, and publish the scaled monthly features of the gauged ones."""
-    out = Artifacts(spark, output_dir)
-    layers = basin_layers(spark, data_dir)
+    """Report on the layers, then publish the matrix that ``merge`` makes, a row per variable."""
     failures = ops.Rule.equals("no_failed_checks", F.count_if(~F.col("passed")), 0)
     # The merge is only planned while the checks run, so their report precedes it.
     _, matrix = concurrently(
-        spark,
+        out.spark,
         lambda: out.write("basin_layer_checks", check_layers(layers), rules=[failures]),
-        lambda: _long_matrix(layers),
+        merge,
     )
-    return out.publish("basin_training_matrix", matrix)
+    labels = [name for name in matrix.columns if name not in (*BASIN, "fecha", *COLUMNS)]
+    long = with_lab_names(matrix, layers).select(*BASIN, "fecha", *labels, F.inline(named_cells()))
+    return out.publish(name, long.select(*BASIN, "fecha", "variable_name", *labels, "valor"))
+
+
+def basin_training_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check every basin's layers, and publish the scaled monthly features of the gauged ones."""
+    out, layers = Artifacts(spark, output_dir), basin_layers(spark, data_dir)
+    return publish_checked(out, "basin_training_matrix", layers, lambda: build_matrix(layers))
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ over one basin's months. Lab parameters sit in numbered slots and get their name
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,20 +45,20 @@ def fill(fused: DataFrame) -> DataFrame:
     return ops.fill_forward_backward(fused, ops.Series(BASIN, ["fecha"]), LAYER_COLUMNS)
 
 
-def add_index(master: DataFrame, layers: Layers) -> DataFrame:
-    """Add the ocean index, with its mean in the months that it lacks."""
-    return ops.enrich_mean_fill(master, "fecha", layers.index, "fecha", INDEX)
+def add_index(master: DataFrame, layers: Layers, fit_on: Column | bool = True) -> DataFrame:
+    """Add the ocean index, with its mean over the months ``fit_on`` in those that it lacks."""
+    return ops.enrich_mean_fill(master, "fecha", layers.index, "fecha", INDEX, fit_on=fit_on)
 
 
-def impute_storage(master: DataFrame) -> DataFrame:
+def impute_storage(master: DataFrame, fit_on: Column | bool = True) -> DataFrame:
     """Fill storage with the basin's seasonal mean, and what is still empty with its mean."""
-    seasonal = ops.impute_seasonal_mean(master, "fecha", VOLUME, BASIN, bounded=True)
-    return ops.impute_mean(seasonal, VOLUME, BASIN, bounded=True)
+    seasonal = ops.impute_seasonal_mean(master, "fecha", VOLUME, BASIN, fit_on=fit_on, bounded=True)
+    return ops.impute_mean(seasonal, VOLUME, BASIN, fit_on=fit_on, bounded=True)
 
 
-def scale(master: DataFrame) -> DataFrame:
-    """Scale every variable to [0, 1] within its basin."""
-    return ops.minmax_scale(master, COLUMNS, BASIN, nulls="keep", bounded=True)
+def scale(master: DataFrame, fit_on: Column | None = None) -> DataFrame:
+    """Scale every variable so that within its basin, in the months ``fit_on``, it spans [0, 1]."""
+    return ops.minmax_scale(master, COLUMNS, BASIN, nulls="keep", fit_on=fit_on, bounded=True)
 
 
 def build_matrix(layers: Layers) -> DataFrame:
@@ -80,3 +82,10 @@ def name_if_present(column: str) -> Column:
     """The same, but null if the row's basin lacks the variable. Empty context still counts."""
     name = variable_name(column)
     return name if column in CONTEXT_COLUMNS else F.when(F.col(column).isNotNull(), name)
+
+
+def named_cells(columns: Sequence[str] = COLUMNS) -> Column:
+    """An array of ``variable_name`` and ``valor`` for the variables that a row's basin has."""
+    cell = "struct<variable_name: string, valor: double>"
+    cells = F.array(*[F.struct(name_if_present(name), name).cast(cell) for name in columns])
+    return F.filter(cells, lambda one: one["variable_name"].isNotNull())

@@ -43,9 +43,18 @@ def top_results(samples: DataFrame, top: ops.Lookup, *, clean_text: bool = True)
     return ops.filter_present(typed, ["fecha", "valor"])
 
 
+def sampled_months(results: DataFrame) -> DataFrame:
+    """Each parameter's mean in the months that it was sampled in, by their first day."""
+    return ops.monthly_mean_of_means(results, "fecha", "valor", ["cuenca", "slot"])
+
+
 def gap_free_months(results: DataFrame) -> DataFrame:
     """Each parameter's mean by month end, interpolated over all months that its basin spans."""
-    sampled = ops.monthly_mean_of_means(results, "fecha", "valor", ["cuenca", "slot"])
+    return interpolated_months(sampled_months(results))
+
+
+def interpolated_months(sampled: DataFrame) -> DataFrame:
+    """The same, from ``sampled_months``."""
     extremes = {"first": F.min("fecha"), "last": F.max("fecha")}
     filled = ops.complete_periods(
         ops.with_group_stats(sampled, ["cuenca"], extremes, bounded=True),

@@ -10,12 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
-from basinframe import functions as fn
-from basinframe.models import Lstm, TrainedLstm
+from basinframe.models import Lstm
 from basinframe.plans import climate, forecast, hydrology
-from basinframe.plans.forecast.recurrent import level_sequences
-from basinframe.plans.master.layers import basin_layers
-from basinframe.plans.master.matrix import build_matrix
 from basinframe.sources import SCHEMAS
 from basinframe.sql import load_sql
 from tests.support import assert_rows, raw_tables, report, rows_of, run_sql
@@ -175,25 +171,47 @@ def test_a_forecast_does_not_depend_on_what_it_predicts(
 
 def test_lstm_gradient_matches_finite_differences():
     network, random = Lstm(inputs=3, hidden=4), np.random.default_rng(0)
-    weights = network.initial_weights(0).astype(float)
+    weights = random.normal(size=network.size) / 2
     sequences, labels = random.normal(size=(5, 6, 3)), random.normal(size=5)
 
     def loss(changed):
         return np.mean((network.predict(changed, sequences) - labels) ** 2)
 
     slopes = [(loss(weights + h) - loss(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
-    assert network.gradient(weights, sequences, labels) == pytest.approx(slopes, abs=1e-7)
+    found, gradient = network.loss_and_gradient(weights, sequences, labels)
+    assert (found, gradient) == (pytest.approx(loss(weights)), pytest.approx(slopes, abs=1e-7))
 
 
-def test_lstm_beats_persistence_on_later_months(spark, data_dir, tmp_path):
-    first, *_, last = sorted(forecast.lstm_level_training(spark, data_dir, str(tmp_path)).collect())
-    assert last.train_loss < first.train_loss / 5
-    assert last.validation_loss < last.persistence_loss
+def test_a_series_without_some_inputs_needs_only_part_of_the_network():
+    network, random = Lstm(inputs=4, hidden=3), np.random.default_rng(0)
+    weights = random.normal(size=network.size)
+    sequences = random.normal(size=(5, 6, 4)) * [1, 0, 0, 1]
+    part, places = network.reading(np.array([3, 0]))
+    whole = network.predict(weights, sequences)
+    assert part.predict(weights[places], sequences[..., [3, 0]]) == pytest.approx(whole)
+
 
-    stored = TrainedLstm.from_table(spark.read.parquet(str(tmp_path / "lstm_weights")))
-    later = level_sequences(build_matrix(basin_layers(spark, data_dir))).where("side != 'train'")
-    [(error,)] = rows_of(later.agg(fn.rmse(later.label, stored.predict(later.sequence))))
-    assert error**2 == pytest.approx(last.validation_loss, rel=1e-4)
+def test_lstm_beats_the_mean_and_persistence_on_observed_months(spark, data_dir, tmp_path):
+    result = forecast.lstm_level_forecast(spark, data_dir, str(tmp_path))
+    query = """
+        SELECT cuenca, fecha, level, avg(level) FILTER (year(fecha) < 2024) OVER b,
+            lag(level) OVER (b ORDER BY fecha)
+        FROM t WHERE level NOTNULL WINDOW b AS (PARTITION BY cuenca)
+        QUALIFY count(*) FILTER (year(fecha) < 2024) OVER b >= 24 AND year(fecha) >= 2024"""
+    assert_rows(result.drop("predicted"), select(data_dir, "basin_history", query))
+    frame = result.toArrow().to_pandas()
+    errors = [rmse(frame, name) for name in ("predicted", "baseline", "persistence")]
+    assert errors[0] < min(0.8 * errors[1], errors[2])
+    reported = report(tmp_path, "lstm_level_forecast")
+    assert [
+        reported[f"{n}_rmse"] for n in ("model", "baseline", "persistence")
+    ] == pytest.approx(errors)
+
+    # Labels are standard scores, so the untrained network already scores about as well as the mean.
+    first, *_, last = sorted(spark.read.parquet(str(tmp_path / "lstm_loss_history")).collect())
+    assert last.train_loss < first.train_loss / 2
+    assert last.validation_loss < last.persistence_loss
+    assert report(tmp_path, "lstm_fit")["converged"]
 
 
 def test_risk_models_cope_with_a_history_that_never_changes(spark, tmp_path):

@@ -1,13 +1,15 @@
 """The learning jobs on a small world whose laws are known. All of its rows are made up."""
 
+import shutil
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from basinframe.models import Schedule
 from basinframe.plans import forecast
-from tests.support import INF, NAN, raw_tables, rows_of
+from tests.support import INF, NAN, land, raw_tables, report, rows_of
 
 MONTHS = [date(year, month, 1) for year in range(2015, 2026) for month in range(1, 13)]
 LANDED = datetime(2026, 1, 1)
@@ -94,8 +96,8 @@ def test_the_holdout_prefers_rain_where_storage_follows_it(spark, world_dir):
 
 
 def test_the_stored_network_forecasts_the_coming_month(spark, world_dir, tmp_path):
-    patient = Schedule(epochs=15, batch_size=16)
-    history = forecast.lstm_level_training(spark, world_dir, str(tmp_path), schedule=patient)
+    noiseless = Schedule(ridge=1.0, tolerance=0.05)
+    history = forecast.lstm_level_training(spark, world_dir, str(tmp_path), schedule=noiseless)
     last = max(history.collect())
     assert last.validation_loss < last.persistence_loss / 20
 
@@ -108,9 +110,35 @@ def test_the_stored_network_forecasts_the_coming_month(spark, world_dir, tmp_pat
         assert predicted == pytest.approx(level_after(basin, rain[-1]), rel=0.1)
 
 
-def test_risk_models_follow_a_slow_drift(spark, world_dir):
+def test_neither_partitioning_nor_later_data_changes_the_network(spark, world_dir, tmp_path):
+    def stored(data_dir, partitions):
+        out, session = tmp_path / f"out{partitions}", spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        found = forecast.lstm_level_forecast(session, data_dir, str(out), schedule=Schedule(0.2))
+        first_month = found.where("fecha = '2024-01-01'").select("cuenca", "predicted")
+        return rows_of(pq.read_table(out / "lstm_weights")), sorted(rows_of(first_month))
+
+    changed = shutil.copytree(world_dir, tmp_path / "changed")
+    floods = [(0, f"{year}-01-01", "4.9", "0.2", "0.2", LANDED) for year in (2024, 2026)]
+    land(changed, "river_levels", floods)
+    land(changed, "lab_samples", [(1, "2024-05-01", "0", None, None, "pH", "7", None, None)])
+    assert stored(world_dir, 2) == stored(str(changed), 16)
+
+
+def test_every_gauged_basin_gets_an_outlook_or_a_reason(spark, tmp_path):
+    basins = [(name, at, at + 1, 0.0, 1.0, None) for name, at in [("short", 0.0), ("new", 5.0)]]
+    readings = [("2023-01-01", "1", "0"), ("2023-02-01", "2", "0"), ("2024-02-01", "2", "5")]
+    levels = [(1, *reading, "0", LANDED) for reading in readings]
+    data_dir = raw_tables(tmp_path / "in", basins=basins, river_levels=levels)
+    [(*row, predicted)] = rows_of(forecast.lstm_level_outlook(spark, data_dir, str(tmp_path)))
+    assert row == ["short", date(2023, 3, 1), 2.0] and 1 <= predicted <= 2
+    assert pq.read_table(tmp_path / "basins_without_outlook")["cuenca"].to_pylist() == ["new"]
+
+
+def test_risk_models_follow_a_slow_drift(spark, world_dir, tmp_path):
     risk = forecast.risk_forecast(spark, world_dir).toArrow().to_pandas()
     errors = {name: ((risk[name] - risk.actual) ** 2).mean() for name in ("predicted", "baseline")}
     assert len(risk) == 180 and errors["predicted"] < errors["baseline"] / 3
-    classes = forecast.risk_level_classifier(spark, world_dir).toArrow().to_pandas()
+    classes = forecast.risk_level_classifier(spark, world_dir, str(tmp_path)).toArrow().to_pandas()
     assert len(classes) == 180 and (classes.actual == classes.predicted).mean() > 0.9
+    assert report(tmp_path, "risk_class_fit")["converged"]
