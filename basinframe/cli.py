@@ -36,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
         for setting in fields(study.Study):
             option, key = setting.name.replace("_", "-"), study.SETTING_PREFIX + setting.name
             settings.add_argument(f"--{option}", dest=key, metavar="", default=argparse.SUPPRESS)
+        if "landing_dir" in inspect.signature(job).parameters:
+            command.add_argument("--landing-dir", required=True, help="folder of landed files")
         if "every" in inspect.signature(job).parameters:
             command.add_argument("--every", help="keep running with this interval, e.g. '1 hour'")
     return parser

@@ -1,5 +1,6 @@
 """Jobs that take stock of the raw data."""
 
+from basinframe.plans.inventory.backfill import landing_folder_backfill
 from basinframe.plans.inventory.tables import (
     audit_table,
     null_profile,
@@ -10,6 +11,7 @@ from basinframe.plans.inventory.tables import (
 
 __all__ = [
     "audit_table",
+    "landing_folder_backfill",
     "null_profile",
     "reconcile_counts",
     "workbook_inventory",

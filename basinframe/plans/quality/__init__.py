@@ -14,13 +14,16 @@ from basinframe.plans.quality.monthly import (
     quality_monthly,
 )
 from basinframe.plans.quality.samples import (
+    conform_lab_history,
     keep_top_categories,
     lab_page_extract,
     parse_measurements,
 )
+from basinframe.plans.quality.trends import quality_trends
 
 __all__ = [
     "basin_quality_monthly",
+    "conform_lab_history",
     "count_by",
     "distinct_values",
     "fold_names",
@@ -31,5 +34,6 @@ __all__ = [
     "period_mean",
     "pivot_monthly_mean",
     "quality_monthly",
+    "quality_trends",
     "top_categories",
 ]

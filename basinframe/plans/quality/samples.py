@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basinframe import functions as fn
 from basinframe import operators as ops
 from basinframe import study
-from basinframe.runtime import concurrently
+from basinframe.runtime import concurrently, materialize
 from basinframe.sinks import Artifacts
 from basinframe.sources import read_json_records, read_table
 
@@ -20,8 +20,10 @@ PAGE_FIELDS = {
     "corriente": "corriente",
     "municipio": "municipio",
     PARAMETER: "obse|para",
-    "resultado": r"\Aresultado\z",
+    "resultado": "^resultado$",
 }
+# The history has two more fields, which a source may lack.
+HISTORY_FIELDS = {"fecha": "fecha", "cuenca": "cuenca", **PAGE_FIELDS, "unidad": "unidad"}
 
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +63,35 @@ def lab_page_extract(
         lambda: out.write("lab_page_values", found),
     )
     return extract
+
+
+def conform_lab_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the lab table and all landed pages as one history, under one set of column names.
+
+    A page that was landed twice counts once. It is listed, like the unusable ones, with the reason.
+    """
+    out, optional = Artifacts(spark, output_dir), HISTORY_FIELDS.keys() - PAGE_FIELDS.keys()
+    stored = read_table(spark, data_dir, "lab_samples", as_stored=True)
+    fields = {"codigo_muestra": "^codigo_muestra$", **HISTORY_FIELDS}
+    samples = ops.conform_columns(stored, fields, optional)
+
+    pages = read_table(spark, data_dir, "lab_pages").drop("recibido")
+    decoded = read_json_records(_with_originals(pages), HISTORY_FIELDS, optional)
+    repeats = F.concat(F.lit("repeats page "), F.col("original").cast("string"))
+    listed_once = decoded.where(repeats.isNull() | (F.coalesce("record_no", F.lit(1)) == 1))
+    judged = listed_once.withColumn("problem", F.coalesce("problem", repeats))
+    records = out.set_aside("unusable_history_pages", judged, ["pagina_id"])
+    both = ops.union_all([samples, records])
+    history = both.select("codigo_muestra", "pagina_id", "record_no", *HISTORY_FIELDS)
+    return out.publish("lab_history", ops.coerce_types(history, times=["fecha"]))
+
+
+def _with_originals(pages: DataFrame) -> DataFrame:
+    """Give a page that repeats an earlier one that page's id. Only digests are shuffled for it."""
+    digest = F.sha2("payload", 256).alias("digest")
+    answered = materialize(pages.where(F.col("http_code") == 200).select("pagina_id", digest))
+    firsts = ops.with_group_stats(answered, ["digest"], {"original": F.min("pagina_id")})
+    copies = firsts.where(F.col("original") < F.col("pagina_id")).drop("digest")
+    return ops.Lookup(copies).join(pages, ["pagina_id"], bounded=True)

@@ -1,14 +1,15 @@
 """Every job against the SQL that states its result, on sound, damaged and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
 from basinframe.cli import jobs
 from basinframe.sql import has_sql
-from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, physical_plan
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql
 
-JOBS = jobs()
+JOBS = {name: job for name, job in jobs().items() if "landing_dir" not in signature(job).parameters}
 WITH_SQL = [name for name in JOBS if has_sql(name)]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
@@ -22,6 +23,12 @@ ROWS_WHEN_EMPTY = {
 }
 
 
+def scalable(df):
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not any(step in plan for step in UNSCALABLE_STEPS), plan
+    return df
+
+
 def run_ahead(request, spark, data_dir):
     """Start the jobs of a class's selected tests, several at a time, as each leaves cores idle.
 
@@ -42,14 +49,19 @@ class TestOnSampleTables:
     @pytest.fixture(scope="class")
     @classmethod
     def results(cls, request, spark, data_dir):
-        yield from run_ahead(request, spark, data_dir)
+        """Jobs hide their plans behind checkpoints and writes, so those are checked on the way."""
+        frame = type(spark.range(0))
+        checkpoint, write = frame.checkpoint, frame.write.fget
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(frame, "checkpoint", lambda df: checkpoint(scalable(df)))
+            patch.setattr(frame, "write", property(lambda df: write(scalable(df))))
+            yield from run_ahead(request, spark, data_dir)
 
     @pytest.mark.parametrize("name", WITH_SQL)
     def test_result(self, results, data_dir, name):
         rows, result = results.pop(name).result()
         assert_matches_sql(rows, name, data_dir)
-        plan = physical_plan(result)
-        assert not any(step in plan for step in UNSCALABLE_STEPS)
+        scalable(result)
 
 
 class TestOnDamagedTablesWithLargeDataPlans:
