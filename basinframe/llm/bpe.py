@@ -32,7 +32,7 @@ from basinframe.llm.tokenizing import (
 # Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Well-formed UTF-8 of several bytes (Unicode, table 3-7): state, least and greatest byte, next state.
+# Well-formed multi-byte UTF-8 (Unicode, table 3-7): state, least and greatest byte, next state.
 _UTF8_ARCS = (
     ("ready", 0xC2, 0xDF, "one more"),
     ("ready", 0xE0, 0xE0, "after E0"),
@@ -51,7 +51,9 @@ _UTF8_ARCS = (
     ("one more", 0x80, 0xBF, "ready"),
 )
 _UTF8_STEP = {
-    (state, byte): target for state, low, high, target in _UTF8_ARCS for byte in range(low, high + 1)
+    (state, byte): target
+    for state, low, high, target in _UTF8_ARCS
+    for byte in range(low, high + 1)
 }
 _TOKENS_PER_FEED = 1024
 
@@ -114,7 +116,7 @@ class Transducer:
         return ids
 
     def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging the bytes of two tokens by rank gives those two. The first may be empty."""
+        """Whether merging two tokens' bytes by rank gives those two. The first may be empty."""
         parts = [bytes([byte]) for byte in b"".join(pair)]
         while merges := [
             (self._ranks[a + b], at)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basinframe.llm.batches import PerWorker, ranks_in_runs, run_starts, runs_of_size
 from basinframe.operators.components import merge_leads
-from basinframe.operators.skew import Lookup
+from basinframe.operators.tiles import deal_into_cells
 from basinframe.runtime import materialize_measured
 
 # Shuffling one probe costs about as much as verifying this many candidates.
@@ -63,13 +63,14 @@ def hamming_links(
             yield from planner.get().entries(batch["fingerprint"].to_numpy())
 
     entries = distinct.mapInArrow(to_entries, "bucket long, probe boolean, fingerprint long")
-    cells = _tiled(entries, tile_rows).repartition("cell").sortWithinPartitions("cell", "probe")
+    dealt = deal_into_cells(entries, "bucket", "probe", F.xxhash64("fingerprint"), tile_rows)
+    cells = dealt.select("cell", "probe", "fingerprint").repartition("cell")
 
     def to_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_cells(batches):
             yield _verify(*(column.to_numpy() for column in table.columns), distance)
 
-    return cells.mapInArrow(to_links, "a long, b long")
+    return cells.sortWithinPartitions("cell", "probe").mapInArrow(to_links, "a long, b long")
 
 
 def group_bits(together: np.ndarray, n_partitions: int) -> Partitions:
@@ -121,7 +122,8 @@ class Planner:
         tables = iter(histograms.reshape(-1, 1 << _HISTOGRAM_BITS))
         self.count = max(histograms[: 1 << _HISTOGRAM_BITS].sum(), 1)
         self.rings = [
-            [self._rings(next(tables), len(block)) for block in _blocks(bits)] for bits in partitions
+            [self._rings(next(tables), len(block)) for block in _blocks(bits)]
+            for bits in partitions
         ]
         self.flips = {len(bits): _flips(len(bits), self.reach) for bits in partitions}
 
@@ -164,23 +166,6 @@ def _entries(buckets: np.ndarray, probe: bool, values: np.ndarray) -> pa.RecordB
     return pa.record_batch({"bucket": buckets, "probe": kind, "fingerprint": values})
 
 
-def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal entries into cells of bounded size, so that each probe meets each member once."""
-    probe = F.col("probe")
-    sides = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(~probe) / tile_rows).alias("member_tiles"),
-        F.ceil(F.count_if(probe) / tile_rows).alias("probe_tiles"),
-    )
-    crowded = Lookup(sides.where(F.greatest("member_tiles", "probe_tiles") > 1))
-    members, probes = F.greatest("member_tiles", F.lit(1)), F.greatest("probe_tiles", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), F.when(probe, probes).otherwise(members))
-    facing = F.sequence(F.lit(0), F.when(probe, members).otherwise(probes) - 1)
-    other = F.col("other")
-    tile = F.when(probe, own * members + other).otherwise(other * members + own)
-    dealt = crowded.join(entries, ["bucket"]).withColumn("other", F.explode(facing))
-    return dealt.select(F.xxhash64("bucket", tile).alias("cell"), probe, "fingerprint")
-
-
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no cell is divided."""
     held: list[pa.RecordBatch] = []

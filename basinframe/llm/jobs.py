@@ -1,8 +1,8 @@
 """Apply each corpus operator to its whole table in a data folder, with production settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html)
-and ``benchmark`` (item_id, text) as Parquet. Results have digests in place of bulky outputs, so that
-they can be kept and compared between runs.
+and ``benchmark`` (item_id, text) as Parquet. Results have digests in place of bulky outputs, so
+that they can be kept and compared between runs.
 """
 
 from __future__ import annotations

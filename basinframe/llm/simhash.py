@@ -65,7 +65,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """
     grouped = _with_first_of_group(docs, settings).where(F.col("first").isNotNull())
     is_first = F.col("first").dropFields("lacks_id").eqNullSafe(F.struct(*ROW_KEY))
-    verdicts = grouped.groupBy(*ROW_KEY).agg(F.max(is_first).alias("stays"), F.count("*").alias("n"))
+    verdicts = grouped.groupBy(*ROW_KEY).agg(
+        F.max(is_first).alias("stays"), F.count("*").alias("n")
+    )
     surplus = Lookup(
         verdicts.where(~F.col("stays") | (F.col("n") > 1)).drop("n"),
         {"repeated": F.count_if("stays")},
@@ -87,7 +89,8 @@ def _with_first_of_group(docs: DataFrame, settings: SimHash) -> DataFrame:
             yield chunk.select(ROW_KEY).append_column("fingerprint", pa.array(found, pa.int64()))
 
     texts = docs.select(*row_key(), whole_text())
-    prints = materialize(texts.mapInArrow(fingerprints, "doc_id long, digest long, fingerprint long"))
+    schema = "doc_id long, digest long, fingerprint long"
+    prints = materialize(texts.mapInArrow(fingerprints, schema))
     leads = connected_components(hamming_links(prints, settings.max_distance))
     led = lookup(prints, leads.withColumnRenamed("id", "fingerprint"), ["fingerprint"])
     grouped = led.withColumn("lead", F.coalesce("lead", "fingerprint"))

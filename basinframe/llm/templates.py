@@ -94,7 +94,8 @@ def _tokens(texts: Sequence[str]) -> Tokens:
     alphabet, codes = alphabet_and_codes(" ".join(["", *plain, " "]))
     kind = np.array(list(map(_character_kind, alphabet)), np.uint8)[codes]
     points = np.flatnonzero(kind == _POINT)
-    kind[points] = np.where((kind[points - 1] == _DIGIT) & (kind[points + 1] == _DIGIT), _DIGIT, _GAP)
+    in_number = (kind[points - 1] == _DIGIT) & (kind[points + 1] == _DIGIT)
+    kind[points] = np.where(in_number, _DIGIT, _GAP)
 
     edges = np.flatnonzero((kind[1:] != kind[:-1]) | (kind[1:] >= _SIGN)) + 1
     is_token = kind[edges[:-1]] != _GAP

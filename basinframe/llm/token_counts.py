@@ -42,7 +42,7 @@ def suffix_sums(counts: DataFrame) -> DataFrame:
         {"n_tokens": length * docs, "block": F.floor(length / _LENGTHS_PER_BLOCK)}
     )
     blocks = rows.groupBy("block").agg(
-        F.sum(docs).alias("n_docs"), F.sum("n_tokens").alias("n_tokens"), F.min(length).alias("least")
+        *[F.sum(name).alias(name) for name in ("n_docs", "n_tokens")], F.min(length).alias("least")
     )
     across = Window.orderBy(F.desc("block"))
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -29,7 +29,8 @@ from basinframe.llm.batches import (
 )
 
 ID_TYPE = np.dtype("<u4")
-ENCODED = "doc_id long, n_tokens long, ids binary"
+COUNTED = "doc_id long, n_tokens long"
+ENCODED = f"{COUNTED}, ids binary"
 Encoder = Callable[[pa.Array], pa.Array]
 
 _LARGEST_VOCABULARY_FILE = 64 << 20
@@ -153,7 +154,7 @@ def encode_documents(
     docs: DataFrame, encoder: PerWorker[Encoder], *, keep_ids: bool = True
 ) -> DataFrame:
     """``doc_id``, ``n_tokens`` and, if wanted, ``ids`` for every row. Nothing is shuffled."""
-    schema = StructType([one for one in StructType.fromDDL(ENCODED) if keep_ids or one.name != "ids"])
+    schema = StructType.fromDDL(ENCODED if keep_ids else COUNTED)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (encoded.select(schema.names) for encoded in encode_batches(batches, encoder))

@@ -240,7 +240,9 @@ def _article_region(box: Placed) -> list[Placed]:
     if best.slot.tag == TEXT or continued or share < _DOMINANT:
         return marked or [box]
     last = next(at for at, part in enumerate(parts) if part is best)
-    titled = [at for at in range(last) if "h1" in parts[at].slot.landmarks and parts[at].slot.weight]
+    titled = [
+        at for at in range(last) if "h1" in parts[at].slot.landmarks and parts[at].slot.weight
+    ]
     if titled and "h1" not in best.slot.landmarks:
         return [*parts[titled[-1] : last], *_article_region(best)]
     return _article_region(best)

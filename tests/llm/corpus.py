@@ -51,7 +51,7 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = "") -> DataFrame:
     """Rows of ``doc_id``, ``text`` and the columns of ``schema``, with clashing columns added."""
-    return with_clashes(table(spark, ", ".join(["doc_id long, text string", schema]).strip(", "), rows))
+    return with_clashes(table(spark, f"doc_id long, text string, {schema}".rstrip(", "), rows))
 
 
 def with_clashes(df: DataFrame) -> DataFrame:

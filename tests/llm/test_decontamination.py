@@ -36,7 +36,9 @@ def test_numbers_names_and_units_become_typed_slots():
 
 def test_copies_and_new_parameters_are_caught_but_mere_likeness_is_not(spark, either_plan):
     words = prose(20, 60).split()
-    renamed = QUESTION.format("Mary Ann", 2.5, "km", "Li", "forty two", "km", "Mary Ann", "Li", "km")
+    renamed = QUESTION.format(
+        "Mary Ann", 2.5, "km", "Li", "forty two", "km", "Mary Ann", "Li", "km"
+    )
     mixed_up = QUESTION.format("Eve", 3, "km", "Dan", 4, "hours", "Fay", "Gus", "kg")
     cases = [
         (ORIGINAL, 1, 1, "verbatim"),
@@ -83,4 +85,6 @@ def test_only_contaminated_rows_go_even_if_they_share_an_id(spark):
 
 def test_either_table_may_be_empty(spark):
     assert llm.find_contamination(documents(spark, []), benchmark(spark)).isEmpty()
-    assert llm.drop_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark(spark, [])).count() == 1
+    assert llm.drop_contaminated(
+        documents(spark, [(1, ORIGINAL)]), benchmark(spark, [])
+    ).count() == 1

@@ -60,7 +60,9 @@ def test_on_the_sample_the_longest_rule_decides(spark, data_dir):
 
 
 def test_the_models_tell_apart_urls_they_have_not_seen(spark):
-    words = {"allow": "river library science museum news", "block": "casino jackpot pills bonus win"}
+    words = {
+        "allow": "river library science museum news", "block": "casino jackpot pills bonus win"
+    }
     labelled = [(url, verdict) for verdict in words for url in made_up_urls(0, words[verdict], 300)]
     model = llm.train_url_model(table(spark, "url string, verdict string", labelled))
     unseen = [(url, verdict) for verdict in words for url in made_up_urls(1, words[verdict], 100)]

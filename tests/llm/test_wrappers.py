@@ -73,7 +73,9 @@ def test_a_headline_and_all_sections_stay_with_the_body():
 
 def test_copies_of_an_article_do_not_make_it_template():
     story = prose(1, 60)
-    copies = [f"<p>{prose(n + 9, 5)}<article>{paragraphs(story)}<p>v{n}</article>" for n in range(9)]
+    copies = [
+        f"<p>{prose(n + 9, 5)}<article>{paragraphs(story)}<p>v{n}</article>" for n in range(9)
+    ]
     assert extracted(*copies) == [f"{story}\nv{n}" for n in range(9)]
 
 
