@@ -82,7 +82,7 @@ def _meet(visits: DataFrame, tiles: DataFrame) -> DataFrame:
         copies = wanted.join(tiles.select("group", "tile", "members").toDF(*own, side), own)
         # These rows are few but each is a lot of work, so they must not be coalesced by size.
         spread = meetings.withColumn("_salt", salt).repartition(tasks, *place)
-        meetings = spread.join(copies.repartition(tasks, *place), place)
+        meetings = spread.join(copies.hint("merge"), place)
     return meetings.drop("tile", *_HOST, "_salt").withColumn("same_tile", F.lit(False))
 
 
