@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+import html
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 TEXT = "#text"
 
-# Elements that are not shown as text.
-_UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+# Text, a comment, an element of raw text, a tag, or a declaration. As in browsers, one that is left
+# open runs to the end of the page, so nothing is ever scanned twice.
+_TOKEN = r"""(?aisx)
+    (?P<text> [^<]++ | <(?![a-z!?/]) )
+  | <!(?=--) .*? (?: --> | \Z )
+  | <(?P<raw> script|style|textarea|title )(?=[\s/>]) .*? (?: </(?P=raw)[^>]*+>? | \Z )
+  | <(?P<closing> /? )(?P<tag> [a-z][^\s/>]*+ )
+    (?P<attributes> (?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+  | <[^>]*+>?
+"""
+_ATTRIBUTE = r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?"""
+_BEYOND_UNICODE = r"&#[0-9]{20,};?"
+
+# Other elements that are not shown as text.
+_UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 # Elements without content or end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks of running text. They make a box of their own only if they have a class, id or role.
-_PROSE = set(
+PROSE = set(
     "address blockquote caption dd dt figcaption h2 h3 h4 h5 h6 legend li p pre summary".split()
 )
 # Blocks that lay a page out.
@@ -41,7 +51,7 @@ _DEEPEST_BOX = 100
 class Node(NamedTuple):
     """A box with ``children``, or a ``TEXT`` leaf with ``blocks``: texts and their linked size.
 
-    ``names`` are the words in the element's class, id and role, without numbers.
+    ``names`` are the words in the element's class, id and role, without serial numbers.
     """
 
     tag: str
@@ -49,6 +59,10 @@ class Node(NamedTuple):
     children: list[Node]
     blocks: list[tuple[str, int]]
 
+    def all_names(self) -> set[str]:
+        """The ``names`` of this node and of all under it."""
+        return {self.names}.union(*(child.all_names() for child in self.children))
+
     @staticmethod
     def from_lists(fields: list) -> Node:
         """The tree that ``json.dumps`` wrote as nested lists."""
@@ -56,54 +70,66 @@ class Node(NamedTuple):
         return Node(tag, names, list(map(Node.from_lists, children)), blocks)
 
 
-def parse_page(html: str) -> Node:
+def parse_page(markup: str) -> Node:
     """The tree of a page. References are decoded, and white space in a block becomes one space."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    builder.close()
+    for token in re.finditer(_TOKEN, markup.removeprefix("\N{BYTE ORDER MARK}")):
+        text, closing, tag, attributes = token.group("text", "closing", "tag", "attributes")
+        if text:
+            builder.add_text(text)
+        elif closing:
+            builder.end_tag(tag.lower())
+        elif tag:
+            builder.start_tag(tag.lower(), attributes)
     builder.end_block()
     return builder.open[0][1]
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.open = [("body", Node("body", "", [], []))]
         self.open_tags: Counter[str] = Counter()
-        self.unseen: list[str] = []
+        # The tags open within an unseen element, beginning with its own.
+        self.unseen: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.in_link, self.linked = False, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, written: str) -> None:
+        found = re.findall(_ATTRIBUTE, written) if written else []
+        attributes = {name.lower(): "".join(value) for name, *value in found}
         if self.unseen:
-            if tag == self.unseen[0]:
-                self.unseen.append(tag)
-        elif tag in _PROSE or tag in _BOXES:
-            self._open_block(tag, _names(dict(attrs)))
+            self.unseen[tag] += 1
+        elif tag in PROSE or tag in _BOXES:
+            self._open_block(tag, _names(attributes) if attributes else "")
         elif tag in ("br", "hr"):
             self.end_block()
-        elif tag in _UNSEEN or tag not in _VOID and _is_hidden(dict(attrs)):
-            self.unseen.append(tag)
+        elif tag in _UNSEEN or _is_hidden(attributes):
+            if tag not in _VOID and not written.endswith("/"):
+                self.unseen[tag] = 1
         elif tag == "a":
-            self.in_link = "href" in dict(attrs)
+            self.in_link = "href" in attributes
 
-    def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            if tag == self.unseen[0]:
-                self.unseen.pop()
+    def end_tag(self, tag: str) -> None:
+        if self.unseen[tag]:
+            self.unseen[tag] -= 1
+            if not next(iter(self.unseen.values())):
+                self.unseen.clear()
         elif tag == "a":
             self.in_link = False
-        elif tag in _PROSE or tag in _BOXES:
+        elif self.open_tags[tag] or tag == "p" and not self.unseen:
+            self.unseen.clear()
             self.end_block()
             self.in_link = False
             still_open = self.open_tags[tag] - 1
             while self.open_tags[tag] > max(still_open, 0):
                 self._close_innermost()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self.unseen:
-            self.pieces.append(data)
-            self.linked += len(data.strip()) if self.in_link else 0
+            if "&" in text:
+                text = html.unescape(re.sub(_BEYOND_UNICODE, "\N{REPLACEMENT CHARACTER}", text))
+            self.pieces.append(text)
+            self.linked += len(text.strip()) if self.in_link else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
@@ -128,15 +154,15 @@ class _TreeBuilder(HTMLParser):
         self.open_tags[self.open.pop()[0]] -= 1
 
 
-def _names(attributes: dict[str, str | None]) -> str:
+def _names(attributes: dict[str, str]) -> str:
     if _is_hidden(attributes):
         return "hidden"
-    given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    given = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     # Classes such as "tag-ads" or "has-sidebar" describe a page's topic or state, not the box.
     own = re.sub(r"(?<!\S)(author|category|has|is|no|tag|with)-\S+", "", given)
-    return " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", own)).lower()
+    return " ".join(re.findall(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[a-z])\d\d?(?!\d)", own)).lower()
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "").lower()
     return "hidden" in attributes or "display:none" in style

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinframe.llm.batches import whole_text
-from basinframe.llm.dom import TEXT, Node, parse_page
+from basinframe.llm.dom import PROSE, TEXT, Node, parse_page
 from basinframe.operators.skew import lookup
 
 # Tags, and words of class names, ids and roles, by which a site marks what surrounds an article.
@@ -32,8 +32,7 @@ _SURROUND_NAMES = set(
 )
 # Long lists of siblings are aligned in stretches of this many, which keeps the time linear.
 _STRETCH = 24
-# The share of a box's varying prose that one child needs to be taken for the article.
-_DOMINANT = 0.6
+_RUNNING_TEXT = PROSE | {TEXT, "dl", "figure", "h1", "ol", "ul"}
 
 
 @dataclass(frozen=True)
@@ -58,11 +57,13 @@ class Slot:
     children: list[Slot] = field(default_factory=list)
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
+    blocks: int = 0
     chars: int = 0
     linked_chars: int = 0
     varying_share: float = 0.0
     landmarks: set[str] = field(default_factory=set)
     surrounds: bool = False
+    is_prose: bool = False
 
     @property
     def weight(self) -> float:
@@ -70,7 +71,7 @@ class Slot:
         return self.varying_share / self.pages
 
 
-@dataclass
+@dataclass(eq=False)
 class Placed:
     """A node of a page together with the slot that it is aligned with."""
 
@@ -85,6 +86,13 @@ class Placed:
             for child in self.children:
                 yield from child.blocks()
 
+    def boxes(self) -> Iterator[Placed]:
+        """This node and those under it in page order, but for the surrounding ones."""
+        if not self.slot.surrounds:
+            yield self
+            for child in self.children:
+                yield from child.boxes()
+
 
 # The matched children of two nodes: position in the page to position in the wrapper, and theirs.
 Matching = dict[int, tuple[int, "Matching"]]
@@ -126,10 +134,14 @@ def extract_main_text(pages: DataFrame, settings: Induction = Induction()) -> Da
 
 def main_texts(trees: Sequence[Node], settings: Induction = Induction()) -> list[str]:
     """Induce one wrapper from the trees of distinct pages, and extract each page with it."""
-    wrapper = Slot("body", "")
+    wrapper, pages = Slot("body", ""), {}
+    # Names that a single page has may be generated afresh for each, so alignment ignores them.
+    uses = Counter(names for tree in trees for names in tree.all_names())
+    ignored = {names for names, count in uses.items() if count == 1 and not _names_surround(names)}
     # Merging in an order that the trees themselves fix makes the result the same on every run.
-    order = sorted(range(len(trees)), key=trees.__getitem__)
-    pages = {at: _merge(trees[at], wrapper, match_trees(trees[at], wrapper)[1]) for at in order}
+    for at in sorted(range(len(trees)), key=trees.__getitem__):
+        pages[at] = _merge(trees[at], wrapper, match_trees(trees[at], wrapper, ignored)[1])
+    _add_up(wrapper)
     _mark_surroundings(wrapper, wrapper.chars, in_article=False)
     for page in pages.values():
         sizes: Counter[Slot] = Counter()
@@ -139,12 +151,13 @@ def main_texts(trees: Sequence[Node], settings: Induction = Induction()) -> list
     return [_article(pages[at], settings) for at in range(len(trees))]
 
 
-def match_trees(node: Node, slot: Slot) -> tuple[int, Matching]:
+def match_trees(node: Node, slot: Slot, ignored: Set[str] = frozenset()) -> tuple[int, Matching]:
     """Simple tree matching: the heaviest matching that keeps ancestors and the order of siblings.
 
-    A pair of nodes weighs 1, and 1 more if it repeats a text, which anchors the template.
+    Nodes match by tag and names, unless the names of both are ``ignored``. A pair weighs 1, and 1
+    more if it repeats a text, which anchors the template.
     """
-    if node.tag != slot.tag or node.names != slot.names:
+    if node.tag != slot.tag or node.names != slot.names and not ignored >= {node.names, slot.names}:
         return 0, {}
     if node.tag == TEXT:
         return 1 + (node.blocks[0][0] in slot.texts), {}
@@ -153,7 +166,7 @@ def match_trees(node: Node, slot: Slot) -> tuple[int, Matching]:
         base = max((place + 1 for place, _ in matching.values()), default=0)
         ours = node.children[first : first + _STRETCH]
         theirs = slot.children[base : base + 2 * _STRETCH]
-        pairs = [[match_trees(one, other) for other in theirs] for one in ours]
+        pairs = [[match_trees(one, other, ignored) for other in theirs] for one in ours]
         best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
         for i, row in enumerate(pairs):
             for j, (weight, _) in enumerate(row):
@@ -171,10 +184,15 @@ def match_trees(node: Node, slot: Slot) -> tuple[int, Matching]:
     return total, matching
 
 
+def _names_surround(names: str) -> bool:
+    return not _SURROUND_NAMES.isdisjoint(names.split())
+
+
 def _merge(node: Node, slot: Slot, matching: Matching) -> Placed:
     """Record a page in the wrapper. Unmatched nodes become new slots in their place."""
     slot.pages += 1
     slot.texts.update({text for text, _ in node.blocks})
+    slot.blocks += len(node.blocks)
     slot.chars += sum(len(text) for text, _ in node.blocks)
     slot.linked_chars += sum(linked for _, linked in node.blocks)
     known, taken, placed = slot.children, 0, []
@@ -186,71 +204,96 @@ def _merge(node: Node, slot: Slot, matching: Matching) -> Placed:
         else:
             slot.children += known[taken : place + 1]
             taken = place + 1
-        before = slot.children[-1].chars
         placed.append(_merge(child, slot.children[-1], inner))
-        slot.chars += slot.children[-1].chars - before
     slot.children += known[taken:]
     return Placed(node, slot, placed)
 
 
+def _add_up(slot: Slot) -> None:
+    for child in slot.children:
+        _add_up(child)
+        slot.blocks += child.blocks
+        slot.chars += child.chars
+
+
 def _mark_surroundings(slot: Slot, all_chars: int, in_article: bool) -> None:
     """Mark the slots that are mostly links, or that the site names as not being the article."""
     names = set(slot.names.split())
     own = ({slot.tag} | names & {"main"}) & {"article", "main", "h1"}
-    inside = in_article or bool(own) or bool(names & {"article", "entry", "post"})
+    inside = in_article or bool(own | names & {"article", "entry", "post"})
     for child in slot.children:
         _mark_surroundings(child, all_chars, inside)
         if slot.tag == "h1" and in_article:
             child.surrounds = False
     slot.landmarks = own.union(*(one.landmarks for one in slot.children if not one.surrounds))
-    named = slot.tag in _SURROUND_TAGS or bool(names & _SURROUND_NAMES)
+    named = slot.tag in _SURROUND_TAGS or _names_surround(slot.names)
     named |= not inside and "header" in names | {slot.tag}
     # Some sites put the whole page in a form, or in a box named after the sidebar beside it.
     wraps_page = bool(slot.landmarks & {"main", "h1"}) and 2 * slot.chars > all_chars
-    slot.surrounds = named and not wraps_page or 2 * slot.linked_chars > slot.chars
+    is_menu = slot.tag == TEXT and 2 * slot.linked_chars > slot.chars
+    slot.surrounds = is_menu or named and not wraps_page
+    _mark_prose([child for child in slot.children if not child.surrounds and child.blocks])
+
+
+def _mark_prose(siblings: list[Slot]) -> None:
+    """Tell running text from layout. Boxes count as text if they repeat like paragraphs do."""
+    twins = Counter((one.tag, one.names) for one in siblings)
+    long_twins = {(one.tag, one.names) for one in siblings if one.blocks > one.pages}
+    for slot in siblings:
+        label = slot.tag, slot.names
+        repeats = twins[label] > 1 and bool(slot.names or label not in long_twins)
+        is_flat = all(one.is_prose or one.surrounds or not one.blocks for one in slot.children)
+        is_cell = slot.tag in ("td", "th") and label not in long_twins
+        continues = repeats or is_cell or label == ("section", "") or slot.tag in ("table", "tr")
+        slot.is_prose = slot.tag in _RUNNING_TEXT or is_flat and continues and slot.tag != "article"
 
 
 def _is_constant(slot: Slot, text: str, settings: Induction, least: int = 2) -> bool:
     return slot.texts[text] >= max(least, settings.constant_share * slot.pages)
 
 
-def _varying_chars(placed: Placed, settings: Induction, sizes: Counter[Slot]) -> int:
+def _varying_chars(placed: Placed, settings: Induction, sizes: Counter[Slot]) -> float:
+    """Sum up a page's varying text by slot. A text that n pages have there counts for 1 / n."""
     slot = placed.slot
     if not slot.surrounds:
         own = (text for text, _ in placed.node.blocks if not _is_constant(slot, text, settings))
         below = (_varying_chars(child, settings, sizes) for child in placed.children)
-        sizes[slot] = sum(map(len, own)) + sum(below)
+        sizes[slot] = sum(len(text) / slot.texts[text] for text in own) + sum(below)
     return sizes[slot]
 
 
-def _article_region(box: Placed) -> list[Placed]:
-    """Descend to the marked article, or for as long as one box holds most of the varying prose."""
-    parts = [part for part in box.children if not part.slot.surrounds and part.slot.chars]
-    if box.slot.tag == "article" or not parts:
-        return [box]
-    marked = [part for part in parts if part.slot.landmarks & {"article", "main"}]
-    best = max(marked or parts, key=lambda part: part.slot.weight)
-    if len(marked) == 1:
-        return _article_region(best)
-    rivals = [part for part in marked or parts if part is not best and part.slot.weight]
-    label = best.slot.tag, best.slot.names
-    is_section = label != ("div", "") and label != ("td", "") and not marked
-    continued = is_section and any((one.slot.tag, one.slot.names) == label for one in rivals)
-    share = best.slot.weight / (best.slot.weight + sum(one.slot.weight for one in rivals) or 1)
-    if best.slot.tag == TEXT or continued or share < _DOMINANT:
-        return marked or [box]
-    last = next(at for at, part in enumerate(parts) if part is best)
-    titled = [
-        at for at in range(last) if "h1" in parts[at].slot.landmarks and parts[at].slot.weight
-    ]
-    if titled and "h1" not in best.slot.landmarks:
-        return [*parts[titled[-1] : last], *_article_region(best)]
-    return _article_region(best)
+def _prose_weight(slot: Slot) -> float:
+    """The varying prose directly in a slot. Repeated boxes, which may be comments, count half."""
+    own = [one for one in slot.children if one.is_prose]
+    shares = sum(one.varying_share / (1 if one.tag in _RUNNING_TEXT else 2) for one in own)
+    has_headline = any(one.tag == "h1" and one.weight for one in own)
+    return shares / slot.pages * (4 if has_headline else 1) * (not slot.is_prose)
+
+
+def _article_region(page: Placed) -> list[Placed]:
+    """The marked article, or the running text of the slot with most of it, under its headline."""
+    boxes = list(page.boxes())
+    best = max(boxes, key=lambda box: _prose_weight(box.slot))
+    marked = [box for box in boxes if box.slot.tag == "article"]
+    headlines = [box for box in boxes if box.slot.tag == "h1" and box.slot.weight]
+    titled = [box for box in marked if "h1" in box.slot.landmarks]
+    around_best = [box for box in marked if best in box.boxes()]
+    prose = [at for at, one in enumerate(best.children) if one.slot.is_prose and one.slot.weight]
+    if articles := titled or around_best or marked * (len(marked) == 1 and not headlines):
+        region = [max(articles, key=lambda box: box.slot.weight)]
+    elif prose:
+        region = best.children[prose[0] : prose[-1] + 1]
+    else:
+        return [best]
+    if any("h1" in part.slot.landmarks for part in region):
+        return region
+    before = set(boxes[: boxes.index(region[0])])
+    return [box for box in headlines if box in before][-1:] + region
 
 
 def _article(page: Placed, settings: Induction) -> str:
     region = _article_region(page)
-    is_marked = any(part.slot.tag == "article" for part in region)
+    is_marked = region[-1].slot.tag == "article"
     least = settings.min_article_pages if is_marked else 2
     blocks = [block for part in region for block in part.blocks()]
     whole = "\n".join(text for _, text in blocks)

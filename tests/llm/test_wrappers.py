@@ -2,6 +2,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from basinframe import llm
 from basinframe.llm import jobs
@@ -71,6 +73,35 @@ def test_a_headline_and_all_sections_stay_with_the_body():
     assert extracted(page) == [f"Title\n{body}\n{more}"]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=c1>{menu}</div><div class=c2><div class=c3><h1>{title}</h1>{story}</div>"
+        "<div class=c4>{advert}</div><div class=c5>{comments}</div></div>",
+        "<div class=x{noise}>{notice}</div><div class=y{noise}><h2>{title}</h2>{story}</div>",
+        "<table><tr><td>{menu}<td><h2>{title}</h2>{story}<td>{advert}<tr><td>{notice}</table>",
+        "<main><h1>{title}</h1>{story}<section><h3>Your say</h3><div>{comments}</div></section>",
+        "<article><h1>{title}</h1>{story}</article><div><article>{advert}</article></div>",
+        "{menu}<h1>{title}</h1>{story}<div>{advert}<button>never closed</div><p>{notice}",
+    ],
+)
+def test_varying_adverts_and_comments_are_not_the_article(layout):
+    def page(n):
+        replies = (f"<div><p>Sam<p>{prose(n + k + 300, 30)}</div>" for k in range(n % 5))
+        return layout.format(
+            title=prose(n + 100, 5),
+            story=paragraphs(prose(n, 15 + 30 * (n % 4))),
+            menu=f"<ul><li><a href=/>{prose(n + 200, 3)}</a></ul>",
+            advert=prose(n + 400, 14),
+            comments="".join(replies),
+            notice=NOTICE,
+            noise="abcdefghij"[n],
+        )
+
+    expected = [f"{prose(n + 100, 5)}\n{prose(n, 15 + 30 * (n % 4))}" for n in range(10)]
+    assert extracted(*map(page, range(10))) == expected
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     story = prose(1, 60)
     copies = [
@@ -79,6 +110,20 @@ def test_copies_of_an_article_do_not_make_it_template():
     assert extracted(*copies) == [f"{story}\nv{n}" for n in range(9)]
 
 
+SCRAPS = (
+    "<div>|</div>|<p>|</p>|<article>|</article>|<h1>|</h1>|<a href=x>|</a>|<nav>|<td>|<tr>|<li>|"
+    "<div class=ad>|<b hidden>|</b>|<svg>|<script>|</script>|<!--|-->|<![|<|&#|&#x110000;|\0|word "
+).split("|")
+
+
+@settings(max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=25).map("".join), max_size=4))
+def test_any_soup_of_tags_gives_trimmed_blocks(markup):
+    texts = extracted(*markup)
+    assert len(texts) == len(markup)
+    assert all(line == " ".join(line.split()) != "" for text in texts for line in text.splitlines())
+
+
 def test_on_the_sample_exactly_the_articles_are_extracted(spark, data_dir):
     expected = []
     for page_id, url, markup in stored(data_dir, "pages", "page_id", "url", "html"):
@@ -102,6 +147,7 @@ def test_odd_pages_have_defined_texts(spark):
         ("", ""),
         ("just text", "just text"),
         ("</div></p>a < b<![if x]><p>c<script>never closed", "a < b\nc"),
+        (f"<p title='a>b'>&#{'9' * 5000};" + "<a " * 50_000, "\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         (paragraphs(long), long),
         ("<table>" + "".join(f"<tr><td>{cell}" for cell in cells), "\n".join(cells)),
