@@ -16,6 +16,11 @@ from basinframe.runtime import build_session, session_settings
 from basinframe.sinks import Artifacts
 
 _JOB_PACKAGES = (master, climate, hydrology, quality, context, risk, forecast, inventory, streaming)
+_JOB_OPTIONS = {
+    "every": "keep running with this interval, e.g. '1 hour'",
+    "landing_dir": "folder of landed xlsx and CSV files",
+    "matrix_dir": "a published basin_training_matrix to start from",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -36,10 +41,13 @@ def _parser() -> argparse.ArgumentParser:
         for setting in fields(study.Study):
             option, key = setting.name.replace("_", "-"), study.SETTING_PREFIX + setting.name
             settings.add_argument(f"--{option}", dest=key, metavar="", default=argparse.SUPPRESS)
-        if "landing_dir" in inspect.signature(job).parameters:
-            command.add_argument("--landing-dir", required=True, help="folder of landed files")
-        if "every" in inspect.signature(job).parameters:
-            command.add_argument("--every", help="keep running with this interval, e.g. '1 hour'")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name in _JOB_OPTIONS:
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    required=parameter.default is parameter.empty,
+                    help=_JOB_OPTIONS[parameter.name],
+                )
     return parser
 
 

@@ -55,7 +55,7 @@ def basin_months(layers: Layers) -> DataFrame:
     month = fn.month_start(F.col("fecha")).alias("fecha")
     observed = layers.level.where(F.col("readings") > 0)
     seen = observed.select(*BASIN, month, F.col(LEVEL).alias("actual"))
-    master = with_lab_names(causal_master(layers), layers)
+    master = with_lab_names(causal_master(layers), layers.parameters)
     cells = named_cells([name for name in COLUMNS if name != SCALED_LEVEL])
     months = master.select(*BASIN, "fecha", F.map_from_entries(cells).alias("cells"))
     earlier = _MONTHS.window.rowsBetween(Window.unboundedPreceding, -1)

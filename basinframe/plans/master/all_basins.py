@@ -17,6 +17,7 @@ from basinframe.plans.master.matrix import (
     COLUMNS,
     CONTEXT_COLUMNS,
     build_matrix,
+    from_published,
     name_if_present,
     named_cells,
     variable_name,
@@ -24,6 +25,7 @@ from basinframe.plans.master.matrix import (
 )
 from basinframe.runtime import concurrently
 from basinframe.sinks import Artifacts
+from basinframe.sources.files import literal_path
 
 
 def publish_checked(
@@ -38,7 +40,8 @@ def publish_checked(
         merge,
     )
     labels = [name for name in matrix.columns if name not in (*BASIN, "fecha", *COLUMNS)]
-    long = with_lab_names(matrix, layers).select(*BASIN, "fecha", *labels, F.inline(named_cells()))
+    named = with_lab_names(matrix, layers.parameters)
+    long = named.select(*BASIN, "fecha", *labels, F.inline(named_cells()))
     return out.publish(name, long.select(*BASIN, "fecha", "variable_name", *labels, "valor"))
 
 
@@ -50,10 +53,22 @@ def basin_training_matrix(
     return publish_checked(out, "basin_training_matrix", layers, lambda: build_matrix(layers))
 
 
-def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full correlation matrix of every basin's final features."""
+def _matrix(spark: SparkSession, data_dir: str, matrix_dir: str | None) -> tuple[DataFrame, ...]:
+    if matrix_dir:
+        return from_published(spark.read.parquet(literal_path(matrix_dir)))
     layers = basin_layers(spark, data_dir)
-    cells = ops.correlation_matrix(build_matrix(layers), COLUMNS, BASIN, bounded=True)
+    return build_matrix(layers), layers.parameters
+
+
+def feature_correlation_matrix(
+    spark: SparkSession, data_dir: str, *, matrix_dir: str | None = None
+) -> DataFrame:
+    """The full correlation matrix of every basin's final features.
+
+    ``matrix_dir`` is a published ``basin_training_matrix`` to use instead of building one.
+    """
+    matrix, parameters = _matrix(spark, data_dir, matrix_dir)
+    cells = ops.correlation_matrix(matrix, COLUMNS, BASIN, bounded=True)
     # A basin has a variable if the diagonal of its matrix counts values for it.
     on_diagonal = (F.col("column_a") == F.col("column_b")) & (F.col("n") > 0)
     filled = {"filled": F.collect_list(F.when(on_diagonal, F.col("column_a")))}
@@ -63,15 +78,19 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     names = F.map_from_arrays(F.lit(COLUMNS), F.array(*map(variable_name, COLUMNS)))
     pair = [names[F.col(f"column_{side}")].alias(f"variable_{side}") for side in "ab"]
-    return with_lab_names(own, layers).select(*BASIN, *pair, "n", "r")
+    return with_lab_names(own, parameters).select(*BASIN, *pair, "n", "r")
 
 
-def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every basin's matrix into twelve-month sequences, labelled with the next scaled level."""
+def sliding_windows(
+    spark: SparkSession, data_dir: str, *, matrix_dir: str | None = None
+) -> DataFrame:
+    """Cut every basin's matrix into twelve-month sequences, labelled with the next scaled level.
+
+    ``matrix_dir`` is a published ``basin_training_matrix`` to use instead of building one.
+    """
     # Slots are in the order of their names and sort before all other columns, as those names do.
     features = sorted(name for name in COLUMNS if name != SCALED_LEVEL)
-    layers = basin_layers(spark, data_dir)
-    matrix = with_lab_names(build_matrix(layers), layers)
+    matrix = with_lab_names(*_matrix(spark, data_dir, matrix_dir))
     matrix = matrix.withColumn("names", F.array(*map(name_if_present, features)))
     step = F.filter(F.array(*features), lambda _, index: F.col("names")[index].isNotNull())
     samples = ops.sliding_windows(matrix, BASIN, "fecha", step, SCALED_LEVEL, study.LOOK_BACK)

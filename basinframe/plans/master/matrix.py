@@ -67,10 +67,22 @@ def build_matrix(layers: Layers) -> DataFrame:
     return scale(impute_storage(add_index(gauged, layers)))
 
 
-def with_lab_names(table: DataFrame, layers: Layers) -> DataFrame:
+def from_published(long: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Make a published matrix wide again. Also returns the parameters in its slots."""
+    name = F.col("variable_name")
+    cells = F.map_from_entries(F.collect_list(F.struct(name, "valor"))).alias("cells")
+    lab_names = F.sort_array(F.filter(F.map_keys("cells"), lambda key: key.startswith(LAB_PREFIX)))
+    months = long.repartition(*BASIN).groupBy(*BASIN, "fecha").agg(cells)
+    values = {column: F.try_element_at("cells", variable_name(column)) for column in COLUMNS}
+    wide = months.withColumn("lab_names", lab_names).select(*BASIN, "fecha", *fn.named(values))
+    parameter = F.substr(name, F.lit(len(LAB_PREFIX) + 1)).alias(PARAMETER)
+    return wide, long.where(name.startswith(LAB_PREFIX)).select(*BASIN, parameter)
+
+
+def with_lab_names(table: DataFrame, parameters: DataFrame) -> DataFrame:
     """Add ``lab_names``, the variable names of the slots of each row's basin."""
     names = F.sort_array(F.collect_set(F.concat(F.lit(LAB_PREFIX), PARAMETER))).alias("lab_names")
-    return table.join(layers.parameters.groupBy(*BASIN).agg(names), BASIN, "left")
+    return table.join(parameters.groupBy(*BASIN).agg(names), BASIN, "left")
 
 
 def variable_name(column: str) -> Column:

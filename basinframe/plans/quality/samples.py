@@ -85,7 +85,9 @@ def conform_lab_history(
     records = out.set_aside("unusable_history_pages", judged, ["pagina_id"])
     both = ops.union_all([samples, records])
     history = both.select("codigo_muestra", "pagina_id", "record_no", *HISTORY_FIELDS)
-    return out.publish("lab_history", ops.coerce_types(history, times=["fecha"]))
+    dated = ops.coerce_types(history, times=["fecha"]).withColumn("a_o", F.year("fecha"))
+    by_year = dated.hint("rebalance", "a_o")
+    return out.publish("lab_history", by_year, partition_by=["a_o"]).drop("a_o")
 
 
 def _with_originals(pages: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def stream_level_ingest(
     judged, good = judge_readings(_feed(spark, data_dir)), F.col("verdict") == "accepted"
     columns = [STATION, *TYPED_FIELDS, "recibido", "verdict"]
     with StreamOutputs(spark, output_dir, every) as out:
-        accepted = out.table("accepted_readings", judged.select(*columns))
+        accepted = out.table("accepted_readings", judged.select(*columns), F.year(TIME))
         quarantine = out.table("quarantined_readings", judged)
 
         def record(batch: DataFrame, number: int) -> None:

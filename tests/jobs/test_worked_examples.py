@@ -119,6 +119,14 @@ def test_sliding_windows(spark, tmp_path):
     assert_rows(master.sliding_windows(spark, data_dir), expected)
 
 
+def test_a_published_matrix_stands_in_for_the_raw_tables(spark, sample_data, tmp_path):
+    data_dir = str(sample_data / "sf0.001")
+    master.basin_training_matrix(spark, data_dir, str(tmp_path))
+    for job in (master.sliding_windows, master.feature_correlation_matrix):
+        result = job(spark, "nowhere", matrix_dir=str(tmp_path / "basin_training_matrix"))
+        assert_matches_sql(result, job.__name__, data_dir)
+
+
 def test_validation_months_use_only_the_past(spark, tmp_path):
     data_dir = basin_a(
         tmp_path,
