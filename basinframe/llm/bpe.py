@@ -161,8 +161,9 @@ def bpe_encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 def _transducer_encoder(content: bytes) -> SegmentEncoder:
     encode, pieces = Transducer(parse_ranks(content)).encode, regex.compile(SPLIT_PATTERN).findall
 
-    def segments(raw: list[bytes]) -> list[bytes]:
-        return [b"".join([encode(piece.encode()) for piece in pieces(one.decode())]) for one in raw]
+    def segments(texts: pa.Array) -> pa.Array:
+        split = map(pieces, texts.to_numpy(zero_copy_only=False))
+        return pa.array([b"".join(map(encode, map(str.encode, one))) for one in split], pa.binary())
 
     return SegmentEncoder(segments)
 

@@ -15,18 +15,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from basinframe.llm.batches import (
-    Memo,
-    PerWorker,
-    bytes_and_offsets,
-    chunks,
-    cut_bytes,
-    id_and_text,
-)
+from basinframe.llm.batches import PerWorker, bytes_and_offsets, chunks, cut_bytes, id_and_text
 
 ID_TYPE = np.dtype("<u4")
 COUNTED = "doc_id long, n_tokens long"
@@ -34,7 +28,8 @@ ENCODED = f"{COUNTED}, ids binary"
 Encoder = Callable[[pa.Array], pa.Array]
 
 _LARGEST_VOCABULARY_FILE = 64 << 20
-_REMEMBERED_SEGMENTS = 650_000
+_KEY_BYTES, _IDS_BYTES = 24, 40
+_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=_KEY_BYTES // 8, dtype=np.uint64) | 1
 # In UTF-8, every white-space character beyond ASCII begins with one of these bytes.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -52,30 +47,56 @@ def read_vocabulary(path: str) -> bytes:
 
 
 class SegmentEncoder:
-    """Encodes texts by segments, about a word each, and remembers the ids of those it has seen.
+    """Encodes texts by segments, about a word each, and remembers the ids of recent ones.
 
     Texts are cut only where the usual split pattern of byte-level BPE is sure to end a piece:
     before a space that a non-space follows, and between an ASCII letter and an ASCII non-letter.
     ``encode_segments`` still applies the pattern itself, so the ids are those of the whole text.
+
+    The memory is a table of fixed size, in which a segment and its ids fill one cache line at the
+    place that its hash names. Those too long for a line are encoded each time.
     """
 
-    def __init__(self, encode_segments: Callable[[list[bytes]], list[bytes]]) -> None:
-        self._encode_segments = encode_segments
-        self._known = Memo(lambda segment: encode_segments([segment])[0], _REMEMBERED_SEGMENTS)
+    def __init__(self, encode_segments: Encoder, table_bits: int = 21) -> None:
+        self._encode_segments, self._shift = encode_segments, 64 - table_bits
+        self._table = np.zeros((1 << table_bits, _KEY_BYTES + _IDS_BYTES), np.uint8)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = bytes_and_offsets(texts)
         bounds = _segment_bounds(data, text_bounds)
         segments = cut_bytes(data, bounds).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(new, self._encode_segments([distinct[at] for at in new])):
-            encoded[at] = self._known[distinct[at]] = ids
-        self._known.make_room()
-        ids, id_bounds = bytes_and_offsets(pa.array(encoded, pa.binary()).take(segments.indices))
+        ids, id_bounds = bytes_and_offsets(self._ids(segments.dictionary).take(segments.indices))
         return cut_bytes(ids, id_bounds[np.searchsorted(bounds, text_bounds)])
 
+    def _ids(self, distinct: pa.Array) -> pa.Array:
+        keys = _padded(distinct, _KEY_BYTES)
+        places = (keys.view(np.uint64) @ _MULTIPLIERS >> self._shift).view(np.int64)
+        held_keys, held_ids = np.hsplit(self._table.take(places, axis=0), [_KEY_BYTES])
+        is_new = (held_keys.view(np.uint64) != keys.view(np.uint64)).any(axis=1)
+        fresh = self._encode_segments(distinct.filter(is_new).cast(pa.string()))
+        lines = np.hstack([keys[is_new], _padded(fresh, _IDS_BYTES)])
+        fits = (lines[:, _KEY_BYTES - 1] < _KEY_BYTES) & (lines[:, -1] < _IDS_BYTES)
+        taken, first = np.unique(places[is_new][fits], return_index=True)
+        self._table[taken] = lines[fits][first]
+        order = np.where(is_new, is_new.cumsum(), len(fresh) + (~is_new).cumsum()) - 1
+        return pa.concat_arrays([fresh, _unpadded(held_ids[~is_new])]).take(order)
+
+
+def _padded(values: pa.Array, width: int) -> np.ndarray:
+    """A row of ``width`` bytes per value. The last is its size, or ``width`` if it does not fit."""
+    data, bounds = bytes_and_offsets(values)
+    sizes = np.minimum(np.diff(bounds), width)
+    rows = sliding_window_view(np.pad(data, (0, width)), width)[bounds[:-1]]
+    rows *= np.tri(width + 1, width, -1, np.uint8).take(sizes, axis=0)
+    rows[:, -1] = sizes
+    return rows
+
+
+def _unpadded(rows: np.ndarray) -> pa.Array:
+    starts = np.arange(len(rows)) * rows.shape[1]
+    bounds = np.append(np.column_stack([starts, starts + rows[:, -1]]), rows.size)
+    return cut_bytes(rows.ravel(), bounds).take(2 * np.arange(len(rows)))
+
 
 def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
@@ -116,15 +137,13 @@ def _library_encoder(definition: bytes) -> Encoder:
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def segments(raw: list[bytes]) -> list[bytes]:
-        words = [segment.decode() for segment in raw]
+    def segments(texts: pa.Array) -> pa.Array:
+        words = texts.to_numpy(zero_copy_only=False).tolist()
         groups = [words[at : at + 64] for at in range(0, len(words), 64)]
         found = tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(one.ids for one in found), ID_TYPE)
-        byte_bounds = np.cumsum([0, *map(len, raw)])
-        bounds = np.searchsorted(np.cumsum(token_bytes[ids]), byte_bounds, "right")
-        encoded = cut_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize)
-        return encoded.to_numpy(zero_copy_only=False).tolist()
+        bounds = np.searchsorted(np.cumsum(token_bytes[ids]), bytes_and_offsets(texts)[1], "right")
+        return cut_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize)
 
     return SegmentEncoder(segments)
 

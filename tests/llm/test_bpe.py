@@ -54,8 +54,11 @@ def test_transitions_are_built_on_demand_and_lookahead_stays_short():
 @settings(max_examples=500)
 @given(st.lists(st.text(TRICKY, max_size=30), min_size=1, max_size=4))
 def test_cutting_texts_into_segments_never_changes_their_ids(library, texts):
-    encoder = SegmentEncoder(lambda segments: [library(one.decode()) for one in segments])
-    assert encoder(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(library, texts))
+    def one_by_one(segments):
+        return pa.array(map(library, segments.to_pylist()), pa.binary())
+
+    encoder, sliced = SegmentEncoder(one_by_one, table_bits=3), pa.array(["skipped", *texts])[1:]
+    assert encoder(sliced) == encoder(sliced) == one_by_one(sliced)
 
 
 @settings(max_examples=500)
