@@ -124,7 +124,7 @@ def train_url_model(
     """Learn from all rows whose ``url`` has the ``verdict`` allow or block. Repeats count once.
 
     A context grows up to ``order - 1`` characters for as long as it has ``min_count`` uses, and the
-    model keeps the ``max_grams`` most frequent, which bounds its size. A fifth of the URLs, chosen
+    model keeps at most ``max_grams``, the most frequent ones. A fifth of the URLs, chosen
     by hash, is held out for calibration. If that leaves no example of a verdict on either side,
     every URL gets the probability 0.5.
     """
@@ -146,15 +146,12 @@ def train_url_model(
         .agg(F.count_if(~blocked).alias("allow"), F.count_if(blocked).alias("block"))
     )
     endings = F.array(*[F.right("gram", F.lit(size + 1)) for size in range(order)])
-    uses = F.col("allow") + F.col("block")
     grams = (
         longest.select(F.explode(endings).alias("gram"), "allow", "block")
         .groupBy("gram")
         .agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-        .where((uses >= min_count) | (F.length("gram") == 1))
-        .orderBy(uses.desc(), F.length("gram"), "gram")
     )
-    counts = {gram: (allow, block) for gram, allow, block in grams.take(max_grams)}
+    counts = _most_used(grams, min_count, max_grams)
     ratio = PerWorker(labelled.sparkSession, lambda known: MarkovRatio(*known), (order, counts))
     model = UrlModel(ratio)
     if not all(found.values()):
@@ -167,6 +164,17 @@ def train_url_model(
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _most_used(grams: DataFrame, min_count: int, max_grams: int) -> dict[str, tuple[int, int]]:
+    """Raise the least count until at most ``max_grams`` reach it, and fetch only those."""
+    uses = F.col("allow") + F.col("block")
+    kept, found = materialize_measured(grams.where(uses >= min_count), {"grams": F.count("*")})
+    if found["grams"] > max_grams:
+        levels, sizes = np.array(sorted(kept.groupBy(uses).count().collect(), reverse=True)).T
+        kept = kept.where(uses > int(levels[sizes.cumsum() > max_grams][0]))
+    texts, *sides = kept.toArrow().to_pydict().values()
+    return dict(zip(texts, zip(*sides)))
+
+
 def fit_logistic(score: np.ndarray, allow: np.ndarray, block: np.ndarray) -> tuple[float, float]:
     """Platt scaling from counts by score, with both verdicts weighing the same.
 

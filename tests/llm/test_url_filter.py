@@ -59,12 +59,15 @@ def test_on_the_sample_the_longest_rule_decides(spark, data_dir):
     assert not found
 
 
-def test_the_models_tell_apart_urls_they_have_not_seen(spark):
+@pytest.mark.parametrize("max_grams", [200_000, 300])
+def test_the_models_tell_apart_urls_they_have_not_seen(spark, max_grams):
     words = {
         "allow": "river library science museum news", "block": "casino jackpot pills bonus win"
     }
     labelled = [(url, verdict) for verdict in words for url in made_up_urls(0, words[verdict], 300)]
-    model = llm.train_url_model(table(spark, "url string, verdict string", labelled))
+    examples = table(spark, "url string, verdict string", labelled)
+    model = llm.train_url_model(examples, max_grams=max_grams)
+    assert len(model.ratio.get().counts) <= max_grams
     unseen = [(url, verdict) for verdict in words for url in made_up_urls(1, words[verdict], 100)]
     found = llm.judge_urls(pages(spark, enumerate(url for url, _ in unseen)), [], model)
     assert_rows(found.select("url", "verdict"), unseen)
