@@ -37,6 +37,7 @@ _LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 _SETTINGS_LOCK = RLock()
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def build_session(
@@ -79,6 +80,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get(PARTITIONS_SETTING)), context.defaultParallelism)
 
 
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Deal a table of a few megabytes per core over all cores, for work that is costly per byte.
+
+    Such a table is often one row group, which only one task can read. Larger ones are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else df
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that, unlike one made from an empty list, starts no Python workers."""
     blanks = {field.name: F.lit(None).cast(field.dataType) for field in schema}
