@@ -21,6 +21,7 @@ from basinframe.llm.token_shards import read_token_shards, write_token_shards
 from basinframe.llm.tokenizing import vocabulary_file
 from basinframe.llm.url_filter import UrlRule, judge_urls
 from basinframe.llm.wrappers import extract_main_text
+from basinframe.runtime import spread_if_small
 from basinframe.sinks import Artifacts
 from basinframe.sources.files import literal_path
 
@@ -36,7 +37,8 @@ URL_RULES = (
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables, with the columns it is stored with."""
-    return spark.read.parquet(f"{literal_path(data_dir)}/{name}.parquet")
+    table = spark.read.parquet(f"{literal_path(data_dir)}/{name}.parquet")
+    return spread_if_small(table) if name == "documents" else table
 
 
 def token_store_index(

@@ -75,5 +75,5 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_texts_are_judged_without_python_and_without_a_shuffle(spark, data_dir):
-    plan = physical_plan(llm.filter_quality(jobs.read_corpus(spark, data_dir)))
-    assert not re.search("Python|Pandas|Arrow|hashpartitioning", plan)
+    plan = physical_plan(llm.filter_quality(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    assert not re.search("Python|Pandas|Arrow|hashpartitioning|RoundRobin", plan)
