@@ -45,6 +45,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert redacted.where(F.length("text") != F.col("n_chars")).isEmpty()
 
 
+def test_an_empty_corpus_gives_no_tokens(spark, folder):
+    corpus(spark, []).write.parquet(str(folder / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(folder)).isEmpty()
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_and_empty_tables(spark, folder, name, stage):
     docs = corpus(spark, ODD_ROWS)
@@ -53,3 +58,12 @@ def test_each_stage_takes_odd_and_empty_tables(spark, folder, name, stage):
     assert len(rows_of(result)) == left
     assert result.dtypes == docs.dtypes or name == "bpe_encoding"
     assert rows_of(stage(spark, corpus(spark, []), str(folder))) == []
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, folder):
+    # Deliberately corrupted for the test.
+    broken = F.concat(F.lit(prose(1, 30).encode()), F.lit(b" \xff\xc3")).cast("string")
+    docs = corpus(spark, [(1, "")]).withColumn("text", broken)
+    docs.write.parquet(str(folder / "documents.parquet"))
+    mended = sha256(f"{prose(1, 30)} \ufffd\ufffd".encode()).hexdigest()
+    assert_rows(corpus_pipeline.run(spark, str(folder)).select("decoded_sha256"), [(mended,)])
