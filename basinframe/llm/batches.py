@@ -19,15 +19,28 @@ Built = TypeVar("Built")
 # A row is known by its id and a hash of its text, so null and reused ids do not mix documents up.
 ROW_KEY = ["doc_id", "digest"]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null read as empty, and bytes that are not UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have Spark send texts to Python 8 MB at a time, unless the session has chosen a size.
+
+    A task holds each batch several times over, all outside the heap. The setting stays, because
+    plans are lazy. It affects no result.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "8m")
+    return docs
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text())
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), whole_text())
 
 
 def row_key() -> list[Column]:
@@ -104,14 +117,11 @@ class Memo(dict):
         self.compute, self.capacity = compute, capacity
 
     def __missing__(self, key: Hashable) -> Any:
-        self.make_room()
-        self[key] = value = self.compute(key)
-        return value
-
-    def make_room(self) -> None:
         if len(self) >= self.capacity:
-            for _ in range(len(self) - self.capacity * 7 // 8):
+            for _ in range(self.capacity // 8):
                 self.popitem()
+        self[key] = value = self.compute(key)
+        return value
 
 
 class PerWorker(Generic[Built]):

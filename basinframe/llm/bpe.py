@@ -75,7 +75,7 @@ class Transducer:
     At most ``capacity`` transitions are kept.
     """
 
-    def __init__(self, ranks: dict[bytes, int], capacity: int = 300_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], capacity: int = 150_000) -> None:
         self._ranks = ranks
         self._ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self._prefixes = {token[: end + 1] for token in ranks for end in range(len(token))}
@@ -165,7 +165,8 @@ def _transducer_encoder(content: bytes) -> SegmentEncoder:
         split = map(pieces, texts.to_numpy(zero_copy_only=False))
         return pa.array([b"".join(map(encode, map(str.encode, one))) for one in split], pa.binary())
 
-    return SegmentEncoder(segments)
+    # The transducer has its own memory, so the table of segments gets half the usual size.
+    return SegmentEncoder(segments, table_bits=20)
 
 
 def bpe_decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinframe.llm.batches import ROW_KEY, chunks, row_key, whole_row, whole_text
+from basinframe.llm.batches import ROW_KEY, chunks, in_small_batches, row_key, whole_row, whole_text
 from basinframe.llm.templates import Tokens, readings
 from basinframe.operators.skew import Lookup, lookup
 from basinframe.runtime import materialize
@@ -127,7 +127,7 @@ def _candidate_windows(docs: DataFrame, bloom: np.ndarray, widths: Sequence[int]
             yield chunk.select(ROW_KEY).append_column("windows", by_row)
 
     schema = f"doc_id long, digest long, windows array<struct<{_WINDOW}>>"
-    return docs.select(*row_key(), whole_text()).mapInArrow(cut, schema)
+    return in_small_batches(docs).select(*row_key(), whole_text()).mapInArrow(cut, schema)
 
 
 def _windows(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from basinframe.llm.batches import whole_text
+from basinframe.llm.batches import in_small_batches, whole_text
 from basinframe.llm.key_formats import is_signed_token, private_key
 
 # For each base kind: its pattern, and which group of a match must have how many characters.
@@ -124,7 +124,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([secret_spans(text) if text else [] for text in _candidates(texts)], _SPANS)
 
-    return docs.select("doc_id", scan(whole_text()).alias("spans"))
+    return in_small_batches(docs).select("doc_id", scan(whole_text()).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
@@ -145,4 +145,4 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
     def changed(texts: pa.Array) -> pa.Array:
         return pa.array([text and redacted(text) for text in _candidates(texts)], pa.string())
 
-    return docs.withColumn("text", F.coalesce(changed(whole_text()), "text"))
+    return in_small_batches(docs).withColumn("text", F.coalesce(changed(whole_text()), "text"))

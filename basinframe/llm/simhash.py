@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from basinframe.llm.batches import ROW_KEY, chunks, row_key, whole_row, whole_text
+from basinframe.llm.batches import ROW_KEY, chunks, in_small_batches, row_key, whole_row, whole_text
 from basinframe.llm.hamming import hamming_links
 from basinframe.operators.components import connected_components
 from basinframe.operators.skew import Lookup, lookup
@@ -88,7 +88,7 @@ def _with_first_of_group(docs: DataFrame, settings: SimHash) -> DataFrame:
             found = map(settings.fingerprint, chunk["text"].cast(pa.binary()).to_pylist())
             yield chunk.select(ROW_KEY).append_column("fingerprint", pa.array(found, pa.int64()))
 
-    texts = docs.select(*row_key(), whole_text())
+    texts = in_small_batches(docs).select(*row_key(), whole_text())
     schema = "doc_id long, digest long, fingerprint long"
     prints = materialize(texts.mapInArrow(fingerprints, schema))
     leads = connected_components(hamming_links(prints, settings.max_distance))
