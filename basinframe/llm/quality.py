@@ -52,11 +52,11 @@ def boilerplate_lines(
     line, n_docs = F.col("line"), F.col("n_docs")
     # Every document also has the null line, whose count is then the size of the host.
     hashes = F.array_union(F.transform(_lines(_text()), _line_hash), F.array(F.lit(None)))
-    seen = docs.select(
-        fn.column(host).alias("host"),
-        F.xxhash64(_text()).alias("digest"),
-        F.explode(hashes).alias("line"),
+    hashed = docs.select(
+        fn.column(host).alias("host"), F.xxhash64(_text()).alias("digest"), hashes.alias("lines")
     )
+    # In one select with the explode, the whole text would be hashed again for each of its lines.
+    seen = hashed.select("host", "digest", F.explode_outer("lines").alias("line"))
     counts = seen.groupBy("host", line).agg(F.count_distinct("digest").alias("n_docs"))
     common = materialize(counts.where(n_docs > rules.max_line_docs))
     sizes = common.where(line.isNull()).select("host", n_docs.alias("host_docs"))
@@ -90,7 +90,7 @@ def _judged(docs: DataFrame, rules: QualityRules, host: str, carried: Column) ->
     # A host has at most 100 / max_line_percent times as many such lines as its mean document has
     # lines, whatever its size. So they fit in one row, and texts need no shuffle to meet them.
     lines = boilerplate_lines(docs, rules, host)
-    per_host = lines.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    per_host = lines.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     rows = docs.select(carried, fn.column(host).alias("host"), _text().alias("text"))
     name, text = rows.columns[0], F.col("text")
 
@@ -185,9 +185,20 @@ def _covered(window: int) -> Callable[[Column], Column]:
     return count
 
 
+def _is_among(value: Column, ordered: Column) -> Column:
+    """Binary search. With ``array_contains``, a long text of boilerplate takes quadratic time."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        probe = at + F.pow(2, bit).cast("int")
+        return F.when(F.get(ordered, probe) <= value, probe).otherwise(at)
+
+    bits = F.sequence(F.floor(F.log2(F.size(ordered))), F.lit(0))
+    return F.coalesce(F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == value, F.lit(False))
+
+
 def _without_lines(text: Column, boilerplate: Column) -> Column:
     def mark(line: Column) -> Column:
-        goes = F.coalesce(F.array_contains(boilerplate, _line_hash(line)), F.lit(False))
+        goes = _let(_line_hash(line), lambda value: _is_among(value, boilerplate))
         return F.struct(line.alias("line"), goes.alias("goes"))
 
     def outcome(marked: Column) -> Column:

@@ -70,6 +70,14 @@ def test_copies_and_lines_that_are_rare_for_their_host_are_not_boilerplate(spark
     assert_rows(found, [("large", 9, 401)])
 
 
+def test_very_many_lines_of_boilerplate_are_each_found(spark):
+    shared = prose(0, 60_000, per_line=3)
+    rows = [(n, f"{prose(n + 1, 15)}\n{shared}\n{prose(n + 9, 15)}", "mirror") for n in range(6)]
+    found = llm.judge_quality(sourced(spark, rows))
+    expected = [(n, 20_000, f"{prose(n + 1, 15)}\n{prose(n + 9, 15)}", True) for n in range(6)]
+    assert_rows(found.select("doc_id", "n_removed_lines", "text", "depleted"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert llm.filter_quality(sourced(spark, [])).isEmpty()
 
