@@ -13,7 +13,7 @@ from basinframe.llm.secret_scan import find_secrets, redact_secrets
 from basinframe.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
 from basinframe.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from basinframe.llm.token_shards import read_token_range, read_token_shards, write_token_shards
-from basinframe.llm.url_filter import UrlRule, judge_urls, train_url_model
+from basinframe.llm.url_filter import UrlRule, judge_urls, label_urls, train_url_model
 from basinframe.llm.wrappers import Induction, extract_main_text
 
 __all__ = [
@@ -36,6 +36,7 @@ __all__ = [
     "identify_languages",
     "judge_quality",
     "judge_urls",
+    "label_urls",
     "length_histogram",
     "length_quantiles",
     "near_duplicate_groups",

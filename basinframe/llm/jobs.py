@@ -19,7 +19,7 @@ from basinframe.llm.simhash import near_duplicate_groups
 from basinframe.llm.token_counts import length_histogram
 from basinframe.llm.token_shards import read_token_shards, write_token_shards
 from basinframe.llm.tokenizing import vocabulary_file
-from basinframe.llm.url_filter import UrlRule, judge_urls
+from basinframe.llm.url_filter import UrlRule, judge_urls, label_urls, train_url_model
 from basinframe.llm.wrappers import extract_main_text
 from basinframe.runtime import spread_if_small
 from basinframe.sinks import Artifacts
@@ -64,8 +64,10 @@ def token_length_histogram(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by a rule or else by its URL's likeness to ruled ones."""
-    return judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES).drop("url")
+    """Allow or block every page, by a rule or else by its URL's likeness to rejected ones."""
+    pages = read_corpus(spark, data_dir, "pages")
+    model = train_url_model(label_urls(pages, URL_RULES))
+    return judge_urls(pages, URL_RULES, model).drop("url")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 from basinframe.llm.batches import Memo, PerWorker, whole_text
 from basinframe.runtime import materialize_measured
 
+# Words by which hosts of gambling, pornography, drug spam and advertising name themselves.
+UNWANTED_WORDS = """
+    bet bets betting casino casinos gambling jackpot lottery poker slots
+    adult escort escorts hentai porn porno xxx
+    cialis pills viagra
+    ads adserver spam warez""".split()
+
 # Control characters that stand for the places before a URL's start and after its end.
 _START, _END = "\x02", "\x03"
 _UNSEEN_PROBABILITY = 1 / 256
@@ -118,6 +125,21 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return parsed.withColumn("winner", winner).select(*parsed.columns, "winner.*")
 
 
+def label_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], unwanted_words: Sequence[str] = UNWANTED_WORDS
+) -> DataFrame:
+    """Every ``url`` with a ``verdict`` to train on, for a crawl that nobody has judged.
+
+    A rule's verdict stands. Any other URL, be it null, is an example of an accepted one unless a
+    whole word of its host is unwanted. Rules alone make poor examples: having seen only the blocked
+    section of a site, the models would reject the rest of it too.
+    """
+    words = F.lit(list(unwanted_words)).cast("array<string>")
+    is_unwanted = F.arrays_overlap(F.split("host", "[^a-z]+"), words)
+    verdict = F.coalesce("verdict", F.when(is_unwanted, "block").otherwise("allow"))
+    return apply_url_rules(pages, rules).select("url", verdict.alias("verdict"))
+
+
 def train_url_model(
     labelled: DataFrame, *, order: int = 5, min_count: int = 2, max_grams: int = 200_000
 ) -> UrlModel:

@@ -73,6 +73,32 @@ def test_the_models_tell_apart_urls_they_have_not_seen(spark, max_grams):
     assert_rows(found.select("url", "verdict"), unseen)
 
 
+def test_labels_come_from_rules_and_then_from_whole_words_of_the_host(spark):
+    labelled = [
+        ("http://casino.example.net/en/", "allow"),
+        ("http://news.net/", "block"),
+        ("http://best-CASINO7.example/", "block"),
+        ("http://alphabet.example/casino", "allow"),
+        ("", "allow"),
+    ]
+    crawl = pages(spark, enumerate(url or None for url, _ in labelled))
+    assert_rows(llm.label_urls(crawl, jobs.URL_RULES), labelled)
+
+
+def test_models_learn_beyond_the_words_and_spare_the_rest_of_a_partly_blocked_site(spark):
+    urls = [f"http://news.example.com/{lang}/{n}" for lang in ("de", "en") for n in range(200)]
+    urls += made_up_urls(0, "river library science museum", 300)
+    urls += made_up_urls(0, "casino jackpot poker", 100)
+    model = llm.train_url_model(llm.label_urls(pages(spark, enumerate(urls)), jobs.URL_RULES))
+    unseen = [
+        ("http://news.example.com/en/7777", "allow"),
+        ("http://sciencemuseum.example/river", "allow"),
+        ("http://jackpotcasino.example/poker", "block"),
+    ]
+    found = llm.judge_urls(pages(spark, enumerate(url for url, _ in unseen)), jobs.URL_RULES, model)
+    assert_rows(found.select("url", "verdict"), unseen)
+
+
 def test_smoothed_probabilities_sum_to_one_in_any_context():
     model = MarkovRatio(3, {"a": (5, 1), "b": (2, 0), "ab": (2, 0), "aa": (3, 1), "aab": (2, 0)})
     for context, side in [("aa", 0), ("aa", 1), ("ba", 0), ("zz", 1)]:
