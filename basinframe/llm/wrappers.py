@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinframe.llm.batches import whole_text
+from basinframe.llm.batches import in_small_batches, whole_text
 from basinframe.llm.dom import PROSE, TEXT, Node, parse_page
 from basinframe.operators.skew import lookup
 
@@ -121,10 +121,10 @@ def extract_main_text(pages: DataFrame, settings: Induction = Induction()) -> Da
         return cohort.select(["page_id", "url"]).append_column("text", texts.take(stored.indices))
 
     host = F.lower(F.regexp_extract(whole_text("url"), r"://([^/?#]*)", 1))
-    rows = pages.select("page_id", "url", whole_text("html"), host.alias("host"))
+    rows = in_small_batches(pages).select("page_id", "url", whole_text("html"), host.alias("host"))
     cohorts = F.ceil(F.count("*") / settings.cohort_pages).alias("cohorts")
     large_hosts = rows.groupBy("host").agg(cohorts).where(F.col("cohorts") > 1)
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
+    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
     trees = lookup(rows, large_hosts, ["host"]).select(
         "page_id", "url", "host", cohort.alias("cohort"), to_tree("html").alias("tree")
     )
