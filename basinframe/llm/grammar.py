@@ -57,37 +57,47 @@ def compress(ids: np.ndarray) -> Grammar:
     places = np.arange(len(sequence) - 1)
     while len(places) >= _LEAST_USES:
         rank = _pair_ranks(sequence, places, len(length))
-        at = _winners(rank)
-        pays = np.bincount(rank[at]) >= _LEAST_USES
-        at = at[pays[rank[at]]]
-        rule = (np.cumsum(pays) - 1)[rank[at]]
-        example = np.empty(pays.sum(), np.int64)
+        at, rule = _replacements(rank)
+        example = np.empty(rule.max(initial=-1) + 1, np.int64)
         example[rule] = at
         lefts.append(sequence[example])
         rights.append(sequence[example + 1])
         sequence[at] = len(length) + rule
         length = np.concatenate([length, length[lefts[-1]] + length[rights[-1]]])
 
+        stays = np.ones(len(sequence), bool)
+        stays[1:][at] = False
+        kept = np.flatnonzero(stays)
         # A pair that was rare stays rare, and so does any longer pair that spans the same gap.
-        sequence, places = np.delete(sequence, at + 1), np.flatnonzero(np.delete(rank > 0, at))
+        sequence, places = sequence.take(kept), np.flatnonzero((rank > 0).take(kept[1:] - 1))
         if len(at) < _LEAST_GAIN * len(sequence):
             break
     rules = np.concatenate(lefts), np.concatenate(rights)
     return Grammar(n_terminals, *rules, length[n_terminals:], sequence)
 
 
-def _pair_ranks(sequence: np.ndarray, places: np.ndarray, n_symbols: int) -> np.ndarray:
-    """Number the distinct pairs at ``places`` from 1 by rising frequency. Rare ones get 0."""
-    pairs = sequence[places].astype(np.int64) * n_symbols + sequence[1:][places]
+def _sorted_pairs(
+    sequence: np.ndarray, places: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs at ``places``, each as one number, in ascending order and with their places."""
+    pairs = np.multiply(sequence.take(places), n_symbols, dtype=np.int64)
+    pairs += sequence[1:].take(places)
     place_bits = len(sequence).bit_length()
-    if (n_symbols**2).bit_length() + place_bits < 64:
-        # Sorting values that carry their place is three times as fast as an argsort.
-        packed = pairs << place_bits | places
-        packed.sort()
-        pairs, places = packed >> place_bits, packed & (1 << place_bits) - 1
-    else:
+    if (n_symbols**2).bit_length() + place_bits >= 64:
         order = np.argsort(pairs)
-        pairs, places = pairs[order], places[order]
+        return pairs[order], places[order]
+    # Sorting values that carry their place is three times as fast as an argsort.
+    pairs <<= place_bits
+    pairs |= places
+    pairs.sort()
+    places = pairs & ((1 << place_bits) - 1)
+    pairs >>= place_bits
+    return pairs, places
+
+
+def _pair_ranks(sequence: np.ndarray, places: np.ndarray, n_symbols: int) -> np.ndarray:
+    """Number the distinct pairs at ``places`` from 1 by rising frequency. Rare ones get 0."""
+    pairs, places = _sorted_pairs(sequence, places, n_symbols)
     counts = np.diff(run_starts(pairs), append=len(pairs))
     frequent = np.flatnonzero(counts >= _LEAST_USES)
     number = np.zeros(len(counts), np.int32)
@@ -97,6 +107,15 @@ def _pair_ranks(sequence: np.ndarray, places: np.ndarray, n_symbols: int) -> np.
     return rank
 
 
+def _replacements(rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The winning places of pairs that win often enough, and for each its new rule's number."""
+    at = _winners(rank)
+    pair = rank.take(at).astype(np.int64)
+    pays = np.bincount(pair) >= _LEAST_USES
+    chosen = np.flatnonzero(pays.take(pair))
+    return at.take(chosen), (np.cumsum(pays) - 1).take(pair.take(chosen))
+
+
 def _winners(rank: np.ndarray) -> np.ndarray:
     """Places that outrank both neighbours. In a run of one symbol, every second place wins."""
     beside = np.pad(rank, 1)

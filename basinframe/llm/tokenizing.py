@@ -98,18 +98,30 @@ def _unpadded(rows: np.ndarray) -> pa.Array:
     return cut_bytes(rows.ravel(), bounds).take(2 * np.arange(len(rows)))
 
 
-def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    cut = np.zeros(len(data) + 1, bool)
-    before, after = data[:-1], data[1:]
-    opens_word = (before == ord(" ")) & (after > ord(" "))
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    """For every offset up to the end, whether a space lies there that a non-space follows."""
+    opens, after = np.zeros(len(data) + 1, bool), data[1:]
+    opens[: len(after)] = (data[:-1] == ord(" ")) & (after > ord(" "))
     for lead in _MAYBE_SPACE:
-        opens_word &= after != lead
-    cut[: len(before)] = opens_word
-    cut[1:-1] |= ((before | 0x20) - np.uint8(ord("a")) < 26) & (after < ord("A"))
+        opens[: len(after)] &= after != lead
+    return opens
+
+
+def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    cut = _opens_word(data)
+    is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+    cut[1:-1] |= is_letter & (data[1:] < ord("A"))
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 
 
+def _phrases(segments: pa.Array) -> list[str]:
+    """Segments end to end in fewer strings. They are joined where the pattern cuts them again."""
+    data, bounds = bytes_and_offsets(segments)
+    joins = _opens_word(data)[bounds] & (np.diff(bounds, append=0) > 1) & (bounds > 0)
+    return cut_bytes(data, bounds[~joins]).cast(pa.string()).to_pylist()
+
+
 def library_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[Encoder]:
     """An encoder for a file of the ``tokenizers`` library.
 
@@ -138,8 +150,8 @@ def _library_encoder(definition: bytes) -> Encoder:
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def segments(texts: pa.Array) -> pa.Array:
-        words = texts.to_numpy(zero_copy_only=False).tolist()
-        groups = [words[at : at + 64] for at in range(0, len(words), 64)]
+        phrases = _phrases(texts)
+        groups = [phrases[at : at + 16] for at in range(0, len(phrases), 16)]
         found = tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(one.ids for one in found), ID_TYPE)
         bounds = np.searchsorted(np.cumsum(token_bytes[ids]), bytes_and_offsets(texts)[1], "right")
