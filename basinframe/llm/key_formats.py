@@ -20,6 +20,7 @@ _DER_KEYS = {
 }
 _DEEPEST_NESTING = 16
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+_PEM_FILE = rb"-----BEGIN [A-Z ]++-----([A-Za-z0-9+/=\s]++)-----END [A-Z ]++-----\r?\n?"
 # OpenPGP public-key algorithms: RSA, ElGamal, DSA, ECDH, ECDSA, and the Edwards curves.
 _PGP_ALGORITHMS = {1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28}
 # Signature sizes in bytes for the token algorithms that fix one. RSA signatures take 128 or more.
@@ -38,7 +39,7 @@ _SIGNATURE_BYTES = {
 def private_key(data: memoryview) -> tuple[str, int] | None:
     """The kind and size of the private key that ``data`` begins with, if it begins with one."""
     try:
-        return _der_key(data) or _openssh_key(data) or _pgp_key(data)
+        return _der_key(data) or _openssh_key(data) or _pgp_key(data) or _pem_file(data)
     except (ValueError, IndexError):
         return None
 
@@ -59,6 +60,13 @@ def _unpadded(part: str) -> bytes:
     return base64.urlsafe_b64decode(part + "=" * (-len(part) % 4))
 
 
+def _pem_file(data: memoryview) -> tuple[str, int] | None:
+    """A whole key file that was encoded once more, as in cluster and build settings."""
+    armoured = re.match(_PEM_FILE, data)
+    key = armoured and private_key(memoryview(base64.b64decode(armoured[1])))
+    return key and (key[0], armoured.end())
+
+
 def _der_key(data: memoryview) -> tuple[str, int] | None:
     if data[0] != 0x30:
         return None

@@ -83,6 +83,14 @@ def test_other_encoded_data_is_left_alone(name):
     assert secret_spans(base64.encodebytes(NOT_KEYS[name]).decode()) == []
 
 
+@pytest.mark.parametrize("content, kinds", [(RSA, ["rsa_private_key"]), (RSA[:-9], [])])
+def test_a_key_file_that_is_encoded_again_counts_by_its_content(content, kinds):
+    label = b"RSA PRIVATE KEY-----\n"
+    file = b"-----BEGIN " + label + base64.encodebytes(content) + b"-----END " + label
+    encoded = base64.b64encode(file).decode()
+    assert secret_spans(f"key-data: {encoded}") == [(kind, 10, 10 + len(encoded)) for kind in kinds]
+
+
 def test_a_token_needs_a_header_and_a_signature_that_fit():
     for signed in [token({"alg": "HS256"}, 32), token({"typ": "JWT", "alg": "RS256"}, 256)]:
         assert secret_spans(f"Bearer {signed}.") == [("signed_token", 7, 7 + len(signed))]
