@@ -39,6 +39,10 @@ class QualityRules:
     max_repeat_percent: float = 30
     repeat_window: int = 8
 
+    def __post_init__(self) -> None:
+        if self.max_line_percent <= 0:
+            raise ValueError("Only a positive max_line_percent bounds the boilerplate of a host")
+
 
 def boilerplate_lines(
     docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source"
