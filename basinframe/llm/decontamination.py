@@ -22,8 +22,8 @@ from basinframe.operators.skew import Lookup, lookup
 from basinframe.runtime import materialize
 
 _WINDOW = "reading string, hash long, start long, n_tokens long, slots array<long>"
-# The Bloom filter has a 64-bit word per benchmark window, but from 512 KB to 16 MB in all.
-_FILTER_INDEX_BITS = (16, 21)
+# The Bloom filter has a 64-bit word per benchmark window, but from 512 KB to 128 MB in all.
+_FILTER_INDEX_BITS = (16, 24)
 
 
 @dataclass(frozen=True)

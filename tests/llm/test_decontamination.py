@@ -85,6 +85,5 @@ def test_only_contaminated_rows_go_even_if_they_share_an_id(spark):
 
 def test_either_table_may_be_empty(spark):
     assert llm.find_contamination(documents(spark, []), benchmark(spark)).isEmpty()
-    assert llm.drop_contaminated(
-        documents(spark, [(1, ORIGINAL)]), benchmark(spark, [])
-    ).count() == 1
+    quoting = documents(spark, [(1, ORIGINAL)])
+    assert llm.drop_contaminated(quoting, benchmark(spark, [])).count() == 1
