@@ -7,11 +7,15 @@ the operators' docstrings say how null, empty, long and repeated rows are read.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinframe.llm import drop_contaminated, drop_near_duplicates, filter_quality, redact_secrets
 from basinframe.llm.jobs import encode_and_decode, read_corpus
+from basinframe.runtime import build_session
 from basinframe.sinks import Artifacts
 
 
@@ -65,3 +69,16 @@ def _with_current_lengths(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output-dir", required=True, help="folder for each stage's table")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

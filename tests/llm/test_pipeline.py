@@ -50,6 +50,13 @@ def test_an_empty_corpus_gives_no_tokens(spark, folder):
     assert corpus_pipeline.run(spark, str(folder)).isEmpty()
 
 
+def test_the_command_line_passes_on_its_folders(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "run", lambda *arguments: calls.append(arguments))
+    corpus_pipeline.main(["--data-dir", "raw", "--output-dir", "out"])
+    assert calls == [(spark, "raw", "out")]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_and_empty_tables(spark, folder, name, stage):
     docs = corpus(spark, ODD_ROWS)
