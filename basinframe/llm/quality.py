@@ -1,7 +1,7 @@
 """Quality rules: remove the lines that a host repeats, and reject documents left with too little.
 
 Everything here is built-in Spark functions. Texts are read twice, once to count lines and once to
-judge, and only hashes are shuffled for the count.
+judge. Only hashes are shuffled to count the lines and to find their places in each document.
 """
 
 from __future__ import annotations
@@ -25,47 +25,33 @@ SYMBOL = r"[#*$%&|<>]"
 class QualityRules:
     """The limits that a document is held to.
 
-    A line is boilerplate on a host if more than ``max_line_docs`` of the host's documents have it,
-    and also more than ``max_line_percent`` of them. A document is depleted if, without such lines,
-    it has fewer than ``min_words`` or under ``min_kept_percent`` of its words. It fails the base
-    rules if it had fewer than ``min_words`` to begin with, or if over ``max_repeat_percent`` of its
-    words lie in windows of ``repeat_window`` words that it has more than once.
+    A line is boilerplate on a host of any size if more than ``max_line_docs`` of its documents have
+    it. With ``max_line_percent``, so is a repeated line that more than that share of them have;
+    on a small host this also takes what two near copies share. A document is depleted if, without
+    such lines, it has fewer than ``min_words`` or under ``min_kept_percent`` of its words. It fails
+    the base rules if it had fewer than ``min_words`` to begin with, or if over
+    ``max_repeat_percent`` of its words lie in windows of ``repeat_window`` words that it has more
+    than once.
     """
 
     max_line_docs: int = 5
-    max_line_percent: float = 2
+    max_line_percent: float | None = None
     min_kept_percent: float = 50
     min_words: int = 20
     max_repeat_percent: float = 30
     repeat_window: int = 8
 
-    def __post_init__(self) -> None:
-        if self.max_line_percent <= 0:
-            raise ValueError("Only a positive max_line_percent bounds the boilerplate of a host")
-
 
 def boilerplate_lines(
     docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source"
 ) -> DataFrame:
-    """Each ``host`` and ``line`` hash above the limits, with its ``n_docs`` out of ``host_docs``.
+    """Each ``host`` and ``line`` hash above a limit, with its ``n_docs`` out of ``host_docs``.
 
     Lines are compared without case, digits and white space, and those with nothing else are never
     boilerplate. Documents with the same text count once: being copied does not make an article
     boilerplate, and choosing among copies is left to deduplication. Null hosts form one host.
     """
-    line, n_docs = F.col("line"), F.col("n_docs")
-    # Every document also has the null line, whose count is then the size of the host.
-    hashes = F.array_union(F.transform(_lines(_text()), _line_hash), F.array(F.lit(None)))
-    hashed = docs.select(
-        fn.column(host).alias("host"), F.xxhash64(_text()).alias("digest"), hashes.alias("lines")
-    )
-    # In one select with the explode, the whole text would be hashed again for each of its lines.
-    seen = hashed.select("host", "digest", F.explode_outer("lines").alias("line"))
-    counts = seen.groupBy("host", line).agg(F.count_distinct("digest").alias("n_docs"))
-    common = materialize(counts.where(n_docs > rules.max_line_docs))
-    sizes = common.where(line.isNull()).select("host", n_docs.alias("host_docs"))
-    compared = lookup(common.where(line.isNotNull()), sizes, ["host"], "inner")
-    return compared.where(100 * n_docs > rules.max_line_percent * F.col("host_docs"))
+    return _frequent_lines(_hashed(docs, host), rules)
 
 
 def judge_quality(
@@ -90,12 +76,43 @@ def filter_quality(
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _keys(host: str) -> list[Column]:
+    return [fn.column(host).alias("host"), F.xxhash64(_text()).alias("digest")]
+
+
+def _hashed(docs: DataFrame, host: str) -> DataFrame:
+    # In one select with an explode, the whole text would be hashed again for each of its lines.
+    return docs.select(*_keys(host), F.transform(_lines(_text()), _line_hash).alias("lines"))
+
+
+def _frequent_lines(hashed: DataFrame, rules: QualityRules) -> DataFrame:
+    line, n_docs = F.col("line"), F.col("n_docs")
+    may_go = goes = n_docs > rules.max_line_docs
+    if rules.max_line_percent is not None:
+        may_go |= n_docs > 1
+        goes |= 100 * n_docs > rules.max_line_percent * F.col("host_docs")
+    # Every document also has the null line, whose count is then the size of the host.
+    lines = F.array_union("lines", F.array(F.lit(None)))
+    seen = hashed.select("host", "digest", F.explode_outer(lines).alias("line"))
+    counts = seen.groupBy("host", line).agg(F.count_distinct("digest").alias("n_docs"))
+    common = materialize(counts.where(may_go))
+    sizes = common.where(line.isNull()).select("host", n_docs.alias("host_docs"))
+    return lookup(common.where(line.isNotNull()), sizes, ["host"], "inner").where(goes)
+
+
+def _boilerplate_places(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
+    """For each ``host`` and text ``digest`` with ``boilerplate``, the positions of those lines."""
+    hashed = materialize(_hashed(docs, host))
+    frequent = _frequent_lines(hashed, rules).select("host", "line")
+    placed = hashed.select("host", "digest", F.posexplode("lines").alias("place", "line"))
+    found = lookup(placed.where(F.isnotnull("line")), frequent, ["host", "line"], "inner")
+    places = F.sort_array(F.collect_set("place")).alias("boilerplate")
+    return found.groupBy("host", "digest").agg(places)
+
+
 def _judged(docs: DataFrame, rules: QualityRules, host: str, carried: Column) -> DataFrame:
-    # A host has at most 100 / max_line_percent times as many such lines as its mean document has
-    # lines, whatever its size. So they fit in one row, and texts need no shuffle to meet them.
-    lines = boilerplate_lines(docs, rules, host)
-    per_host = lines.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
-    rows = docs.select(carried, fn.column(host).alias("host"), _text().alias("text"))
+    places = _boilerplate_places(docs, rules, host)
+    rows = docs.select(carried, *_keys(host), _text().alias("text"))
     name, text = rows.columns[0], F.col("text")
 
     # A generator's output is computed once, while a filter on a projection would repeat the work.
@@ -103,7 +120,8 @@ def _judged(docs: DataFrame, rules: QualityRules, host: str, carried: Column) ->
         _measures(text, rules.repeat_window).alias("base"),
         _without_lines(text, F.col("boilerplate")).alias("cleaned"),
     )
-    measured = lookup(rows, per_host, ["host"]).select(name, F.inline_outer(F.array(measures)))
+    marked = lookup(rows, places, ["host", "digest"])
+    measured = marked.select(name, F.inline_outer(F.array(measures)))
     words, left = F.col("n_words"), F.col("n_words") - F.col("n_removed_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     base_failed = (words < rules.min_words) | repetitive
@@ -201,9 +219,8 @@ def _is_among(value: Column, ordered: Column) -> Column:
 
 
 def _without_lines(text: Column, boilerplate: Column) -> Column:
-    def mark(line: Column) -> Column:
-        goes = _let(_line_hash(line), lambda value: _is_among(value, boilerplate))
-        return F.struct(line.alias("line"), goes.alias("goes"))
+    def mark(line: Column, place: Column) -> Column:
+        return F.struct(line.alias("line"), _is_among(place, boilerplate).alias("goes"))
 
     def outcome(marked: Column) -> Column:
         removed = F.filter(marked, lambda one: one["goes"])["line"]

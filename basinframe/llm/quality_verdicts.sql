@@ -7,12 +7,9 @@ WITH texts AS (
         len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
         regexp_replace(lower(line), '[\x20\x09-\x0D0-9]', '', 'g') AS bare
     FROM (SELECT doc_id, source, md5(text) AS text, unnest(string_split(text, chr(10))) AS line FROM texts)
-), hosts AS (
-    SELECT source, count(DISTINCT text) AS host_docs FROM texts GROUP BY source
 ), shared AS (
-    SELECT lines.*, bare <> '' AND count(DISTINCT text) OVER (PARTITION BY lines.source, bare)
-        > greatest(5, host_docs * 0.02) AS goes
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+    SELECT *, bare <> '' AND count(DISTINCT text) OVER (PARTITION BY source, bare) > 5 AS goes
+    FROM lines
 ), by_lines AS (
     SELECT doc_id,
         count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,

@@ -61,13 +61,30 @@ def test_lines_go_only_on_the_host_that_repeats_them(spark, either_plan):
     assert_rows(kept.select("doc_id", "text"), [*cleaned, rows[6][:2]])
 
 
-def test_copies_and_lines_that_are_rare_for_their_host_are_not_boilerplate(spark):
+def test_copies_and_lines_within_the_count_limit_are_not_boilerplate(spark):
     rows = [(n, prose(0, 30), "copies") for n in range(50)]
-    rows += [(n, prose(n, 30) + "\nsee also" * (n < 58), "large") for n in range(50, 450)]
+    rows += [(n, prose(n, 30) + "\nsee also" * (n < 55), "large") for n in range(50, 450)]
     assert llm.boilerplate_lines(sourced(spark, rows)).isEmpty()
     one_more = sourced(spark, [*rows, (450, "see also", "large")])
     found = llm.boilerplate_lines(one_more).select("host", "n_docs", "host_docs")
-    assert_rows(found, [("large", 9, 401)])
+    assert_rows(found, [("large", 6, 401)])
+
+
+def test_a_passage_in_a_small_share_of_a_large_host_depletes_its_documents(spark, either_plan):
+    rows = [(n, f"{prose(999, 60)}\n" * (n < 7) + prose(n, 30), "large") for n in range(500)]
+    found = llm.judge_quality(sourced(spark, rows * 2))
+    expected = [(n, 4 * (n < 7), prose(n, 30), n < 7) for n in range(500)]
+    assert_rows(found.select("doc_id", "n_removed_lines", "text", "depleted"), expected * 2)
+
+
+def test_either_the_count_or_the_share_makes_a_line_boilerplate(spark):
+    rows = [
+        (n, prose(n, 30) + "\nsee also" * (n < having), host)
+        for host, having, size in [("count", 6, 100), ("share", 2, 3), ("neither", 5, 100)]
+        for n in range(size)
+    ]
+    found = llm.boilerplate_lines(sourced(spark, rows), llm.QualityRules(max_line_percent=10))
+    assert_rows(found.select("host", "n_docs"), [("count", 6), ("share", 2)])
 
 
 def test_very_many_lines_of_boilerplate_are_each_found(spark):
