@@ -7,20 +7,18 @@ held-out URLs turns it into the probability that the URL is like the rejected on
 
 from __future__ import annotations
 
-import math
 import string
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basinframe.llm.batches import Memo, PerWorker, whole_text
-from basinframe.runtime import materialize_measured
+from basinframe.llm.batches import whole_text
+from basinframe.operators.skew import Lookup, lookup
+from basinframe.runtime import materialize, materialize_measured, parallelism
 
 # Words by which hosts of gambling, pornography, drug spam and advertising name themselves.
 UNWANTED_WORDS = """
@@ -33,6 +31,7 @@ UNWANTED_WORDS = """
 _START, _END = "\x02", "\x03"
 _UNSEEN_PROBABILITY = 1 / 256
 _CALIBRATION_FOLDS = 5
+_SIDES = ("allow", "block")
 
 
 @dataclass(frozen=True)
@@ -52,54 +51,63 @@ class UrlRule:
 class UrlModel:
     """The two language models, and the logistic curve that calibrates their ratio."""
 
-    ratio: PerWorker[MarkovRatio]
+    ratio: MarkovRatio
     slope: float = 0.0
     intercept: float = 0.0
 
-    def score(self, url: Column) -> Column:
-        """Log-likelihood per character under the rejected model, less that under the accepted."""
-        ratio = self.ratio
-
-        @F.arrow_udf("double")
-        def score_urls(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for urls in columns:
-                yield pa.array(map(ratio.get().score, urls.to_pylist()), pa.float64())
-
-        return score_urls(url)
-
     def block_probability(self, score: Column) -> Column:
         return 1 / (1 + F.exp(-self.slope * score - self.intercept))
 
 
 class MarkovRatio:
-    """Both models, smoothed by Witten-Bell interpolation from the longest context they know."""
-
-    def __init__(self, order: int, counts: dict[str, tuple[int, int]]) -> None:
-        self.order, self.counts = order, counts
-        self.contexts: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
-        for gram, pair in counts.items():
-            for side in (side for side in (0, 1) if pair[side]):
-                self.contexts[gram[:-1], side][0] += pair[side]
-                self.contexts[gram[:-1], side][1] += 1
-        self._log_ratios = Memo(self._log_ratio, 500_000)
-
-    def probability(self, gram: str, side: int) -> float:
-        """Of the last character after the others, under the accepted (0) or rejected (1) model."""
-        probability = _UNSEEN_PROBABILITY
-        for start in reversed(range(len(gram))):
-            if (gram[start:-1], side) not in self.contexts:
-                break
-            total, kinds = self.contexts[gram[start:-1], side]
-            seen = self.counts.get(gram[start:], (0, 0))[side]
-            probability = (seen + kinds * probability) / (total + kinds)
-        return probability
-
-    def _log_ratio(self, gram: str) -> float:
-        return math.log(self.probability(gram, 1) / self.probability(gram, 0))
-
-    def score(self, url: str) -> float:
-        padded, steps = _START * (self.order - 1) + url + _END, len(url) + 1
-        return sum(self._log_ratios[padded[at : at + self.order]] for at in range(steps)) / steps
+    """Both models, smoothed by Witten-Bell interpolation from the longest context they know.
+
+    ``counts`` has each ``gram`` with its uses under ``allow`` and ``block``. It grows with the
+    crawl, so it stays a table, as do the totals of its contexts.
+    """
+
+    def __init__(self, order: int, counts: DataFrame) -> None:
+        self.order, self.counts = order, Lookup(counts)
+        totals = self.counts.table.groupBy(_context(F.col("gram"))).agg(
+            *[F.sum(side).alias(f"{side}_total") for side in _SIDES],
+            *[F.count_if(F.col(side) > 0).alias(f"{side}_kinds") for side in _SIDES],
+        )
+        self.contexts = Lookup(totals)
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """For each distinct ``gram``, of its last character after the others, under both models."""
+        wanted = grams.select(F.col("gram").alias("whole")).distinct()
+        endings = wanted.select("whole", _endings(F.col("whole"), self.order))
+        counted = self.counts.join(endings.select("*", _context(F.col("gram"))), ["gram"])
+        known = self.contexts.join(counted, ["context"])
+        figures = [side + part for side in _SIDES for part in ("", "_total", "_kinds")]
+        steps = F.sort_array(F.collect_list(F.struct(F.length("gram"), *figures))).alias("steps")
+
+        def smoothed(side: str) -> Column:
+            def refine(shorter: Column, step: Column) -> Column:
+                total, kinds = step[f"{side}_total"], step[f"{side}_kinds"]
+                longer = (F.coalesce(step[side], F.lit(0)) + kinds * shorter) / (total + kinds)
+                return F.when(kinds > 0, longer).otherwise(shorter)
+
+            return F.aggregate("steps", F.lit(_UNSEEN_PROBABILITY), refine).alias(side)
+
+        by_gram = known.groupBy("whole").agg(steps)
+        return by_gram.select(F.col("whole").alias("gram"), *map(smoothed, _SIDES))
+
+    def with_scores(self, rows: DataFrame, url: Column) -> DataFrame:
+        """Add the ``score``: log-likelihood per character if rejected, less that if accepted."""
+        # A digest stands for the URL, which would otherwise be copied to each of its n-grams.
+        digest = F.unhex(F.md5(url)).alias("digest")
+        # URLs are small beside their n-grams, so adaptive execution would leave them to few tasks.
+        dealt = rows.select(digest, url.alias("url")).distinct()
+        urls = materialize(dealt.repartition(parallelism(rows.sparkSession), "digest"))
+        grams = urls.select("digest", _grams(F.col("url"), self.order))
+        # Decimals add up to the same score in any order.
+        log_ratio = F.log(F.col("block") / F.col("allow")).cast("decimal(18, 14)")
+        ratios = self.probabilities(grams).select("gram", log_ratio.alias("log_ratio"))
+        score = (F.sum("log_ratio").cast("double") / F.count("*")).alias("score")
+        scores = lookup(grams, ratios, ["gram"]).groupBy("digest").agg(score)
+        return lookup(rows.select("*", digest), scores, ["digest"]).drop("digest")
 
 
 def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -140,13 +148,11 @@ def label_urls(
     return apply_url_rules(pages, rules).select("url", verdict.alias("verdict"))
 
 
-def train_url_model(
-    labelled: DataFrame, *, order: int = 5, min_count: int = 2, max_grams: int = 200_000
-) -> UrlModel:
+def train_url_model(labelled: DataFrame, *, order: int = 5, min_count: int = 2) -> UrlModel:
     """Learn from all rows whose ``url`` has the ``verdict`` allow or block. Repeats count once.
 
     A context grows up to ``order - 1`` characters for as long as it has ``min_count`` uses, and the
-    model keeps at most ``max_grams``, the most frequent ones. A fifth of the URLs, chosen
+    model keeps every such n-gram, however many there are. A fifth of the URLs, chosen
     by hash, is held out for calibration. If that leaves no example of a verdict on either side,
     every URL gets the probability 0.5.
     """
@@ -159,42 +165,43 @@ def train_url_model(
         {"allow": F.count_if(~blocked & ~held_out), "block": F.count_if(blocked & ~held_out)},
     )
 
-    padded = F.concat(F.lit(_START * (order - 1)), url, F.lit(_END))
-    every_gram = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{order}}}))."), 1)
     longest = (
         examples.where(~held_out)
-        .select(blocked, F.explode(every_gram).alias("gram"))
+        .select(blocked, _grams(url, order))
         .groupBy("gram")
         .agg(F.count_if(~blocked).alias("allow"), F.count_if(blocked).alias("block"))
     )
-    endings = F.array(*[F.right("gram", F.lit(size + 1)) for size in range(order)])
     grams = (
-        longest.select(F.explode(endings).alias("gram"), "allow", "block")
+        longest.select(_endings(F.col("gram"), order), "allow", "block")
         .groupBy("gram")
         .agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
     )
-    counts = _most_used(grams, min_count, max_grams)
-    ratio = PerWorker(labelled.sparkSession, lambda known: MarkovRatio(*known), (order, counts))
+    ratio = MarkovRatio(order, grams.where(F.col("allow") + F.col("block") >= min_count))
     model = UrlModel(ratio)
     if not all(found.values()):
         return model
 
     # A score is a mean of bounded log-ratios, so this histogram has a few thousand rows at most.
-    scored = examples.where(held_out).select(F.round(model.score(url), 2).alias("score"), blocked)
-    bins = scored.groupBy("score").agg(F.count_if(~blocked), F.count_if(blocked)).collect()
-    slope, intercept = fit_logistic(*np.array(sorted(bins), float).reshape(-1, 3).T)
+    scored = ratio.with_scores(examples.where(held_out), url)
+    bins = scored.groupBy(F.round("score", 2)).agg(F.count_if(~blocked), F.count_if(blocked))
+    slope, intercept = fit_logistic(*np.array(sorted(bins.collect()), float).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _most_used(grams: DataFrame, min_count: int, max_grams: int) -> dict[str, tuple[int, int]]:
-    """Raise the least count until at most ``max_grams`` reach it, and fetch only those."""
-    uses = F.col("allow") + F.col("block")
-    kept, found = materialize_measured(grams.where(uses >= min_count), {"grams": F.count("*")})
-    if found["grams"] > max_grams:
-        levels, sizes = np.array(sorted(kept.groupBy(uses).count().collect(), reverse=True)).T
-        kept = kept.where(uses > int(levels[sizes.cumsum() > max_grams][0]))
-    texts, *sides = kept.toArrow().to_pydict().values()
-    return dict(zip(texts, zip(*sides)))
+def _grams(url: Column, order: int) -> Column:
+    """One row for each character of a URL and for its end, with the characters before it."""
+    padded = F.concat(F.lit(_START * (order - 1)), url, F.lit(_END))
+    every_gram = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{order}}}))."), 1)
+    return F.explode(every_gram).alias("gram")
+
+
+def _endings(gram: Column, order: int) -> Column:
+    endings = F.array(*[F.right(gram, F.lit(size + 1)) for size in range(order)])
+    return F.explode(endings).alias("gram")
+
+
+def _context(gram: Column) -> Column:
+    return F.left(gram, F.length(gram) - 1).alias("context")
 
 
 def fit_logistic(score: np.ndarray, allow: np.ndarray, block: np.ndarray) -> tuple[float, float]:
@@ -233,7 +240,7 @@ def judge_urls(
     model = model or train_url_model(ruled)
     probability = model.block_probability(F.col("score"))
     learned = F.when(probability > block_above, "block").otherwise("allow")
-    return ruled.withColumn("score", model.score(_modelled(F.col("url")))).withColumns(
+    return model.ratio.with_scores(ruled, _modelled(F.col("url"))).withColumns(
         {"verdict": F.coalesce("verdict", learned), "block_probability": probability}
     )
 

@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -59,15 +61,13 @@ def test_on_the_sample_the_longest_rule_decides(spark, data_dir):
     assert not found
 
 
-@pytest.mark.parametrize("max_grams", [200_000, 300])
-def test_the_models_tell_apart_urls_they_have_not_seen(spark, max_grams):
+def test_the_models_tell_apart_urls_they_have_not_seen(spark, either_plan):
     words = {
         "allow": "river library science museum news", "block": "casino jackpot pills bonus win"
     }
     labelled = [(url, verdict) for verdict in words for url in made_up_urls(0, words[verdict], 300)]
     examples = table(spark, "url string, verdict string", labelled)
-    model = llm.train_url_model(examples, max_grams=max_grams)
-    assert len(model.ratio.get().counts) <= max_grams
+    model = llm.train_url_model(examples)
     unseen = [(url, verdict) for verdict in words for url in made_up_urls(1, words[verdict], 100)]
     found = llm.judge_urls(pages(spark, enumerate(url for url, _ in unseen)), [], model)
     assert_rows(found.select("url", "verdict"), unseen)
@@ -99,12 +99,47 @@ def test_models_learn_beyond_the_words_and_spare_the_rest_of_a_partly_blocked_si
     assert_rows(found.select("url", "verdict"), unseen)
 
 
-def test_smoothed_probabilities_sum_to_one_in_any_context():
-    model = MarkovRatio(3, {"a": (5, 1), "b": (2, 0), "ab": (2, 0), "aa": (3, 1), "aab": (2, 0)})
+def test_smoothed_probabilities_sum_to_one_in_any_context(spark):
+    counts = [("a", 5, 1), ("b", 2, 0), ("ab", 2, 0), ("aa", 3, 1), ("aab", 2, 0)]
+    model = MarkovRatio(3, table(spark, "gram string, allow long, block long", counts))
+    grams = [(context + chr(code),) for context in ("aa", "ba", "zz") for code in range(256)]
+    found = model.probabilities(table(spark, "gram string", grams))
+    chances = {gram: sides for gram, *sides in found.collect()}
     for context, side in [("aa", 0), ("aa", 1), ("ba", 0), ("zz", 1)]:
-        total = sum(model.probability(context + chr(code), side) for code in range(256))
+        total = sum(chances[context + chr(code)][side] for code in range(256))
         assert total == pytest.approx(1)
-    assert model.probability("aab", 0) > model.probability("bab", 0) > model.probability("zzb", 0)
+    assert chances["aab"][0] > chances["bab"][0] > chances["zzb"][0]
+
+
+def test_scores_rest_on_every_repeated_gram_however_many_there_are(spark):
+    def steps(url):
+        padded = f"\x02\x02\x02\x02{url}\x03"
+        return [[padded[at - n : at + 1] for n in range(5)] for at in range(4, len(padded))]
+
+    def likelihood(url, side):
+        for endings in steps(url):
+            chance = 1 / 256
+            for gram in (gram for gram in endings if kinds[gram[:-1], side]):
+                known, total = kinds[gram[:-1], side], totals[gram[:-1], side]
+                chance = (kept.get((gram, side), 0) + known * chance) / (total + known)
+            yield math.log(chance) / (len(url) + 1)
+
+    # Made-up URLs, each with a random slug twice over.
+    rng, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz0123456789"
+    urls = [f"a.example/{''.join(rng.choices(letters, k=200)) * 2}" for _ in range(700)]
+    labelled = [(url, "allow" if n % 10 else "block") for n, url in enumerate(urls)]
+    examples = table(spark, "url string, verdict string", labelled)
+    learned = rows_of(examples.where("pmod(xxhash64(url), 5) > 0"))
+    uses = Counter((gram, side) for url, side in learned for step in steps(url) for gram in step)
+    kept = {key: n for key, n in uses.items() if uses[key[0], "allow"] + uses[key[0], "block"] > 1}
+    assert len({gram for gram, _ in kept}) > 250_000
+    totals, kinds = Counter(), Counter((gram[:-1], side) for gram, side in kept)
+    for (gram, side), count in kept.items():
+        totals[gram[:-1], side] += count
+
+    found = llm.judge_urls(pages(spark, enumerate(urls[:30])), [], llm.train_url_model(examples))
+    scores = {u: sum(likelihood(u, "block")) - sum(likelihood(u, "allow")) for u in urls[:30]}
+    assert dict(found.select("url", "score").collect()) == pytest.approx(scores, abs=1e-9)
 
 
 def test_calibration_recovers_the_true_odds_whatever_the_class_sizes():
