@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence, Set
+from collections.abc import Callable, Iterator, Sequence, Set
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basinframe.llm.batches import in_small_batches, whole_text
 from basinframe.llm.dom import PROSE, TEXT, Node, parse_page
-from basinframe.operators.skew import lookup
+from basinframe.llm.layouts import COHORT, LargeHosts, layout_of, leaves_of
 
 # Tags, and words of class names, ids and roles, by which a site marks what surrounds an article.
 _SURROUND_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
@@ -79,10 +79,10 @@ class Placed:
     slot: Slot
     children: list[Placed]
 
-    def blocks(self) -> Iterator[tuple[Slot, str]]:
+    def blocks(self) -> Iterator[tuple[Placed, str]]:
         """The texts under this node in page order, but for those in surrounding slots."""
         if not self.slot.surrounds:
-            yield from ((self.slot, text) for text, _ in self.node.blocks)
+            yield from ((self, text) for text, _ in self.node.blocks)
             for child in self.children:
                 yield from child.blocks()
 
@@ -96,44 +96,58 @@ class Placed:
 
 # The matched children of two nodes: position in the page to position in the wrapper, and theirs.
 Matching = dict[int, tuple[int, "Matching"]]
+# For a text in its place: how many pages have it there, and on how many it is constant, if it is.
+Tally = Callable[[Placed, str], tuple[int, int]]
 
 
 def extract_main_text(pages: DataFrame, settings: Induction = Induction()) -> DataFrame:
     """For every row its ``page_id``, ``url`` and the article's blocks joined into one ``text``.
 
-    A large host is dealt by hash into cohorts that each induce a wrapper, so every page takes part
-    and no host fills one task. Only compressed trees are shuffled, not the markup. A page alone on
-    its host is all varying text, and pages without a host are aligned with each other. Null or
-    empty markup gives an empty text, and long pages are read whole. Repeated rows and null ids pass
-    through, other columns are ignored, and an empty table gives no rows.
+    A large host is sorted by layout and dealt into cohorts that each induce a wrapper, so no host
+    fills one task, while its texts are counted over all its pages. Only hashes and compressed trees
+    are shuffled, not the markup. A page alone on its host is all varying text, and pages without a
+    host are aligned with each other. Null or empty markup gives an empty text, and long pages are
+    read whole. Repeated rows and null ids pass through, other columns are ignored, and an empty
+    table gives no rows.
     """
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<tree: binary, layout: long>")
     def to_tree(markup: pa.Array) -> pa.Array:
-        trees = (json.dumps(parse_page(html.as_py()), ensure_ascii=False) for html in markup)
         compress = zstandard.ZstdCompressor().compress
-        return pa.array([compress(tree.encode()) for tree in trees], pa.binary())
+        stored = [
+            (compress(json.dumps(tree, ensure_ascii=False).encode()), layout_of(tree))
+            for tree in (parse_page(html.as_py()) for html in markup)
+        ]
+        return pa.array(stored, pa.struct({"tree": pa.binary(), "layout": pa.int64()}))
 
-    def extract(cohort: pa.Table) -> pa.Table:
+    def extract(cohort: pa.Table, counts: pa.Table) -> pa.Table:
         stored = cohort["tree"].combine_chunks().dictionary_encode()
         trees = [json.loads(zstandard.decompress(tree)) for tree in stored.dictionary.to_pylist()]
-        texts = pa.array(main_texts(list(map(Node.from_lists, trees)), settings), pa.string())
-        return cohort.select(["page_id", "url"]).append_column("text", texts.take(stored.indices))
+        found = main_texts(list(map(Node.from_lists, trees)), settings, counts)
+        texts = pa.array(found, pa.string()).take(stored.indices)
+        return cohort.select(["page_id", "url"]).append_column("text", texts)
 
     host = F.lower(F.regexp_extract(whole_text("url"), r"://([^/?#]*)", 1))
     rows = in_small_batches(pages).select("page_id", "url", whole_text("html"), host.alias("host"))
-    cohorts = F.ceil(F.count("*") / settings.cohort_pages).alias("cohorts")
-    large_hosts = rows.groupBy("host").agg(cohorts).where(F.col("cohorts") > 1)
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
-    trees = lookup(rows, large_hosts, ["host"]).select(
-        "page_id", "url", "host", cohort.alias("cohort"), to_tree("html").alias("tree")
-    )
+    rows = rows.withColumn("draw", F.xxhash64("page_id", "url", "html"))
+    hosts = LargeHosts(rows, settings.cohort_pages)
+    parsed = rows.withColumn("parsed", to_tree("html"))
+    trees = hosts.deal(parsed.select("page_id", "url", "host", "draw", "parsed.*"))
+    # Both sides stem from the same rows, and a cogroup needs to tell their columns apart.
+    counts = hosts.counts()
+    counts = counts.toDF(*counts.columns)
     schema = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return trees.groupBy("host", "cohort").applyInArrow(extract, schema)
+    return trees.groupBy(*COHORT).cogroup(counts.groupBy(*COHORT)).applyInArrow(extract, schema)
 
 
-def main_texts(trees: Sequence[Node], settings: Induction = Induction()) -> list[str]:
-    """Induce one wrapper from the trees of distinct pages, and extract each page with it."""
+def main_texts(
+    trees: Sequence[Node], settings: Induction = Induction(), counts: pa.Table | None = None
+) -> list[str]:
+    """Induce one wrapper from the trees of distinct pages, and extract each page with it.
+
+    Where the trees are only a part of their host, ``counts`` has its ``LargeHosts.counts``.
+    """
+    tally = _host_tally(trees, counts, settings) if counts else _wrapper_tally(settings)
     wrapper, pages = Slot("body", ""), {}
     # Names that a single page has may be generated afresh for each, so alignment ignores them.
     uses = Counter(names for tree in trees for names in tree.all_names())
@@ -145,10 +159,10 @@ def main_texts(trees: Sequence[Node], settings: Induction = Induction()) -> list
     _mark_surroundings(wrapper, wrapper.chars, in_article=False)
     for page in pages.values():
         sizes: Counter[Slot] = Counter()
-        total = _varying_chars(page, settings, sizes)
+        total = _varying_chars(page, tally, sizes)
         for slot, size in sizes.items():
             slot.varying_share += size / max(total, 1)
-    return [_article(pages[at], settings) for at in range(len(trees))]
+    return [_article(pages[at], tally, settings) for at in range(len(trees))]
 
 
 def match_trees(node: Node, slot: Slot, ignored: Set[str] = frozenset()) -> tuple[int, Matching]:
@@ -248,17 +262,35 @@ def _mark_prose(siblings: list[Slot]) -> None:
         slot.is_prose = slot.tag in _RUNNING_TEXT or is_flat and continues and slot.tag != "article"
 
 
-def _is_constant(slot: Slot, text: str, settings: Induction, least: int = 2) -> bool:
-    return slot.texts[text] >= max(least, settings.constant_share * slot.pages)
+def _wrapper_tally(settings: Induction) -> Tally:
+    def tally(placed: Placed, text: str) -> tuple[int, int]:
+        uses = placed.slot.texts[text]
+        return uses, uses * (uses >= settings.constant_share * placed.slot.pages)
+
+    return tally
+
+
+def _host_tally(trees: Sequence[Node], counts: pa.Table, settings: Induction) -> Tally:
+    uses, constant, known = {}, Counter(), {}
+    for row in counts.to_pylist():
+        uses[row["text"]] = row["uses"]
+        if row["alike"] >= settings.constant_share * (row["pages"] or 1):
+            constant[row["slot"], row["text"]] = row["alike"]
+    for leaf in (leaf for tree in trees for leaf in leaves_of(tree)[1]):
+        for (text, _), key in zip(leaf.node.blocks, leaf.texts):
+            if key in uses:
+                alike = max(constant[slot, key] for slot in leaf.slots)
+                known[id(leaf.node), text] = uses[key], alike
+    return lambda placed, text: known.get((id(placed.node), text), (1, 0))
 
 
-def _varying_chars(placed: Placed, settings: Induction, sizes: Counter[Slot]) -> float:
+def _varying_chars(placed: Placed, tally: Tally, sizes: Counter[Slot]) -> float:
     """Sum up a page's varying text by slot. A text that n pages have there counts for 1 / n."""
     slot = placed.slot
     if not slot.surrounds:
-        own = (text for text, _ in placed.node.blocks if not _is_constant(slot, text, settings))
-        below = (_varying_chars(child, settings, sizes) for child in placed.children)
-        sizes[slot] = sum(len(text) / slot.texts[text] for text in own) + sum(below)
+        own = ((len(text), *tally(placed, text)) for text, _ in placed.node.blocks)
+        below = (_varying_chars(child, tally, sizes) for child in placed.children)
+        sizes[slot] = sum(size / uses for size, uses, alike in own if alike < 2) + sum(below)
     return sizes[slot]
 
 
@@ -291,13 +323,13 @@ def _article_region(page: Placed) -> list[Placed]:
     return [box for box in headlines if box in before][-1:] + region
 
 
-def _article(page: Placed, settings: Induction) -> str:
+def _article(page: Placed, tally: Tally, settings: Induction) -> str:
     region = _article_region(page)
     is_marked = region[-1].slot.tag == "article"
     least = settings.min_article_pages if is_marked else 2
     blocks = [block for part in region for block in part.blocks()]
     whole = "\n".join(text for _, text in blocks)
-    varying = "\n".join(t for slot, t in blocks if not _is_constant(slot, t, settings, least))
+    varying = "\n".join(text for placed, text in blocks if tally(placed, text)[1] < least)
     # Where a cohort is copies of one article, the constant text is that article.
     constant = len(whole) - len(varying)
     usual = sum(part.slot.chars / part.slot.pages for part in region)

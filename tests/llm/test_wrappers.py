@@ -140,6 +140,23 @@ def test_a_large_host_is_split_into_cohorts_with_the_same_result(spark, either_p
     assert_rows(found.select("page_id", "text"), [(n, prose(n, 45)) for n in range(90)])
 
 
+def test_a_rare_layout_of_a_large_host_keeps_its_stories(spark):
+    markup = [unmarked_page(n, prose(n, 45)) for n in range(3)]
+    markup += [f"<article>{paragraphs(prose(n, 45))}</article>" for n in range(3, 900)]
+    rows = [(n, f"http://big.example/{n}", page) for n, page in enumerate(markup)]
+    found = llm.extract_main_text(pages(spark, rows))
+    assert_rows(found.select("page_id", "text"), [(n, prose(n, 45)) for n in range(900)])
+
+
+def test_constancy_is_decided_over_the_distinct_pages_of_the_whole_host(spark):
+    stories = [prose(n, 45) + "\nOften said" * (n % 10 < 7) for n in range(100)]
+    stories += stories[:1] * 500
+    markup = [f"<article>{paragraphs(story)}<p>Tell a friend</article>" for story in stories]
+    rows = [(n, f"http://big.example/{n}", page) for n, page in enumerate(markup)]
+    found = llm.extract_main_text(pages(spark, rows), llm.Induction(cohort_pages=16))
+    assert_rows(found.select("page_id", "text"), list(enumerate(stories)))
+
+
 def test_odd_pages_have_defined_texts(spark):
     long, cells = prose(1, 40_000), [f"cell{n}" for n in range(1500)]
     cases = [
