@@ -9,10 +9,11 @@ teasers vary too, the article is the part of the wrapper where the varying prose
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence, Set
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -30,8 +31,8 @@ _SURROUND_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe".split()
 )
-# Long lists of siblings are aligned in stretches of this many, which keeps the time linear.
-_STRETCH = 24
+# Up to this many siblings are compared pair by pair. It affects only the time taken.
+_FEW = 24
 _RUNNING_TEXT = PROSE | {TEXT, "dl", "figure", "h1", "ol", "ul"}
 
 
@@ -175,27 +176,81 @@ def match_trees(node: Node, slot: Slot, ignored: Set[str] = frozenset()) -> tupl
         return 0, {}
     if node.tag == TEXT:
         return 1 + (node.blocks[0][0] in slot.texts), {}
-    total, matching = 1, {}
-    for first in range(0, len(node.children), _STRETCH):
-        base = max((place + 1 for place, _ in matching.values()), default=0)
-        ours = node.children[first : first + _STRETCH]
-        theirs = slot.children[base : base + 2 * _STRETCH]
-        pairs = [[match_trees(one, other, ignored) for other in theirs] for one in ours]
-        best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-        for i, row in enumerate(pairs):
-            for j, (weight, _) in enumerate(row):
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + weight)
-        i, j = len(ours), len(theirs)
-        total += best[i][j]
-        while best[i][j]:
-            if best[i][j] == best[i][j - 1]:
-                j -= 1
-            elif best[i][j] == best[i - 1][j]:
-                i -= 1
-            else:
-                i, j = i - 1, j - 1
-                matching[first + i] = base + j, pairs[i][j][1]
-    return total, matching
+    ours, theirs = node.children, slot.children
+    if not (ours and theirs):
+        return 1, {}
+    pairings = _pairings(ours, theirs, ignored)
+    if len(ours) <= _FEW:
+        # Mostly each child's best slot lies behind that of the one before, and nothing competes.
+        pairings, total, matching, last = list(pairings), 1, {}, -1
+        for i, (weights, pairs, _) in enumerate(pairings):
+            if weight := max(weights):
+                if (j := weights.index(weight)) <= last:
+                    break
+                total, last, matching[i] = total + weight, j, (j, pairs[j][1])
+        else:
+            return total, matching
+    # Each pair leaves two bits: whether the best matching so far needs the slot, and the child.
+    best, rows, matching = np.zeros(len(theirs) + 1, int), [], {}
+    for weights, pairs, own in pairings:
+        above = best.copy()
+        best[1:] = np.maximum.accumulate(np.maximum(above[1:], above[:-1] + weights))
+        needs = np.packbits([best[1:] > best[:-1], best[1:] > above[1:]], 1, "little")
+        rows.append((needs, pairs, own))
+    i, j = len(ours) - 1, len(theirs) - 1
+    while min(i, j) >= 0:
+        needs, pairs, own = rows[i]
+        if not needs.item(0, j // 8) >> j % 8 & 1:
+            j -= 1
+        elif not needs.item(1, j // 8) >> j % 8 & 1:
+            i -= 1
+        else:
+            matching[i] = j, own.get(j, pairs[j])[1]
+            i, j = i - 1, j - 1
+    return 1 + int(best[-1]), matching
+
+
+def _pairings(ours: list[Node], theirs: list[Slot], ignored: Set[str]) -> Iterator[tuple]:
+    """For each child: its weights with all slots, its shape's matchings, and its own by slot.
+
+    In a long list, children that differ only in rare texts are matched once for all, and then each
+    with the few slots that have its texts.
+    """
+
+    def with_all(node: Node) -> tuple[list[int], list[tuple[int, Matching]]]:
+        pairs = [match_trees(node, other, ignored) for other in theirs]
+        return [weight for weight, _ in pairs], pairs
+
+    def shape_of(node: Node, sharing: set[int]) -> Node:
+        blocks = tuple((text, 0) for text, _ in node.blocks[:1])
+        if blocks and len(held := holders.get(blocks[0][0], ())) <= _FEW:
+            sharing.update(held)
+            blocks = (("", 0),)
+        children = tuple([shape_of(one, sharing) for one in node.children])
+        return Node(node.tag, node.names, children, blocks)
+
+    if min(len(ours), len(theirs)) <= _FEW:
+        for child in ours:
+            yield *with_all(child), {}
+        return
+    holders, shapes = defaultdict(list), {}
+    for at, other in enumerate(theirs):
+        for text in _all_texts(other):
+            holders[text].append(at)
+    for child in ours:
+        sharing: set[int] = set()
+        if (shape := shape_of(child, sharing)) not in shapes:
+            weights, pairs = with_all(shape)
+            shapes[shape] = np.array(weights), pairs
+        weights, pairs = shapes[shape]
+        own = {at: match_trees(child, theirs[at], ignored) for at in sharing}
+        weights = weights.copy()
+        weights[list(own)] = [weight for weight, _ in own.values()]
+        yield weights, pairs, own
+
+
+def _all_texts(slot: Slot) -> set[str]:
+    return set(slot.texts).union(*map(_all_texts, slot.children))
 
 
 def _names_surround(names: str) -> bool:

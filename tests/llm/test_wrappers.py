@@ -48,6 +48,24 @@ def test_tree_matching_keeps_order_and_ancestors():
     assert match_trees(page, as_wrapper(other)) == (3, {1: (0, {0: (0, {})})})
 
 
+@pytest.mark.parametrize("boxes", [2, 30, 400])
+def test_nodes_behind_a_long_list_of_siblings_are_matched(boxes):
+    page, other = (parse_page("<div>box</div>" * n + "<ul>End</ul>") for n in (boxes, 200))
+    weight, matching = match_trees(page, as_wrapper(other))
+    assert (weight, matching[boxes][0]) == (3 + 2 * min(boxes, 200), 200)
+
+
+def test_a_closing_block_is_template_behind_lists_of_any_length():
+    stories = [prose(n, 15 * boxes) for n, boxes in enumerate([150, 3, 90, 5, 30, 200, 4])]
+    parts = ("".join(f"<div>{line}</div>" for line in story.split("\n")) for story in stories)
+    markup = (f"<article>{part}<div>Tell a friend</div></article>" for part in parts)
+    assert extracted(*markup) == stories
+
+
+def test_deeply_nested_pages_are_aligned():
+    assert extracted(*("<div><ul></ul>" * 200 + word for word in ("one", "two"))) == ["one", "two"]
+
+
 @pytest.mark.parametrize("count", [2, 3, 12])
 def test_constant_nodes_are_template_and_varying_slots_are_content(count):
     stories = [prose(n, 30 + 15 * (n % 4)) for n in range(count)]
