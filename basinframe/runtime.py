@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from threading import RLock
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basinframe.functions import named
+from basinframe.functions import columns, named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+TASK_BYTES_SETTING = "spark.basinframe.taskBytes"
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,6 +40,10 @@ _LOCAL_SETTINGS = {
 }
 _SETTINGS_LOCK = RLock()
 _SMALL_BYTES_PER_CORE = 4 << 20
+# Rows take over ten times as much room in a hash table as in Parquet.
+_TASK_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def build_session(
@@ -90,6 +96,32 @@ def spread_if_small(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else df
 
 
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks give each ``spark.basinframe.taskBytes`` of the tables that ``df`` reads."""
+    tables, total = df._jdf.queryExecution().optimizedPlan().collectLeaves(), 0
+    for table in map(tables.apply, range(tables.size())):
+        size = table.stats().sizeInBytes()
+        if size == _UNKNOWN_BYTES:
+            continue
+        if table.nodeName() == "LogicalRDD":
+            # A checkpoint keeps the estimate of its plan, which after a join is far too high.
+            size = min(size, table.rdd().getNumPartitions() * _LARGEST_SPLIT_BYTES)
+        total += size
+    return math.ceil(total / int(df.sparkSession.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES))))
+
+
+def spread_if_large(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal a large table by nearly unique ``keys`` into shares that do not grow with it.
+
+    Grouping by such keys saves nothing before the shuffle, yet holds a whole input split in memory
+    there, and a fixed fraction of the table after it. Small tables are left alone.
+    """
+    spark, tasks = df.sparkSession, tasks_for(df)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(max(tasks, parallelism(spark)), *columns(keys))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that, unlike one made from an empty list, starts no Python workers."""
     blanks = {field.name: F.lit(None).cast(field.dataType) for field in schema}

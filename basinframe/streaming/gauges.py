@@ -24,12 +24,16 @@ from basinframe.plans.hydrology.readings import (
     typed_readings,
     usable_readings,
 )
-from basinframe.runtime import cached, empty_table
+from basinframe.runtime import cached, empty_table, spread_if_large, tasks_for
 from basinframe.sinks import StreamOutputs
 from basinframe.sources import read_table, stream_table
 
 EARTH = ops.Box(lat_min=-90, lat_max=90, lon_min=-180, lon_max=180)
 
+_READING = [STATION, TIME]
+# A batch that fills no more tasks than this is broadcast to the readings seen before.
+_BROADCAST_TASKS = 4
+
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "river_levels")
@@ -95,8 +99,8 @@ def stream_basin_monthly_levels(
 def _tally(*parts: DataFrame) -> DataFrame:
     """Add up what is known about the deliveries of each reading."""
     return (
-        ops.union_all(parts)
-        .groupBy(STATION, TIME)
+        spread_if_large(ops.union_all(parts), _READING)
+        .groupBy(*_READING)
         .agg(
             F.sum("deliveries").alias("deliveries"),
             *[F.min(name).alias(name) for name in ("first_recibido", "lowest")],
@@ -105,6 +109,13 @@ def _tally(*parts: DataFrame) -> DataFrame:
     )
 
 
+def _delivered_again(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``stored`` rows of the readings in ``fresh``. Only a large batch has them shuffled."""
+    if tasks_for(fresh) <= _BROADCAST_TASKS:
+        return stored.join(F.broadcast(fresh), _READING, "left_semi")
+    return spread_if_large(stored, _READING).join(fresh, _READING, "left_semi")
+
+
 def stream_duplicate_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -121,22 +132,25 @@ def stream_duplicate_audit(
         *[F.col("recibido").alias(name) for name in ("first_recibido", "last_recibido")],
         *[F.col(LEVEL).alias(name) for name in ("lowest", "highest")],
     )
+    tallies = _tally(empty_table(spark, deliveries.schema))
     with StreamOutputs(spark, output_dir, every) as out:
-        seen = out.table("seen_readings", _tally(deliveries), fn.month_number(F.col(TIME)))
-        repeated = out.table("repeated_readings", _tally(deliveries))
+        seen = out.table("seen_readings", tallies, fn.month_number(F.col(TIME)))
+        repeated = out.table("repeated_readings", tallies)
 
         def record(batch: DataFrame, number: int) -> None:
             with cached(_tally(batch)) as fresh:
-                earlier = seen.read_around(fresh).join(fresh, [STATION, TIME], "left_semi")
+                totals = fresh
+                if seen.exists:
+                    totals = _tally(fresh, _delivered_again(seen.read_around(fresh), fresh))
                 # In this order, a batch that is run again never finds itself among the earlier.
-                repeated.append(_tally(fresh, earlier).where(F.col("deliveries") > 1), number)
+                repeated.append(totals.where(F.col("deliveries") > 1), number)
                 seen.append(fresh, number)
 
         out.each_batch("repeated_readings", deliveries, record)
     conflicting = F.coalesce(F.col("lowest") < F.col("highest"), F.lit(False)).alias("conflicting")
     latest = F.max(F.struct("deliveries", "first_recibido", "last_recibido", conflicting))
-    totals = repeated.read().groupBy(STATION, TIME).agg(latest.alias("latest"))
-    return totals.select(STATION, TIME, "latest.*")
+    by_reading = spread_if_large(repeated.read(), _READING).groupBy(*_READING)
+    return by_reading.agg(latest.alias("latest")).select(*_READING, "latest.*")
 
 
 def stream_load_gate(

@@ -15,6 +15,8 @@ from pyspark.errors import StreamingQueryException
 
 from basinframe import streaming
 from basinframe.plans import climate, context, hydrology
+from basinframe.runtime import session_settings
+from basinframe.sinks import MergedTable
 from basinframe.sinks.storage import Folder
 from tests.support import assert_matches_sql, assert_rows, land, raw_tables, report, rows_of
 
@@ -250,3 +252,26 @@ def test_sample_publications_read_as_with_the_csv_module(spark, sample, data_dir
                     )
                 )
     assert_rows(context.reservoir_csv_load(spark, data_dir), expected)
+
+
+def test_a_larger_batch_of_deliveries_is_tallied_by_more_tasks(spark, tmp_path, monkeypatch):
+    job, out = streaming.stream_duplicate_audit, tmp_path / "out"
+    append, tasks = MergedTable.append, []
+
+    def counting(table, rows, progress):
+        tasks.append(rows.rdd.getNumPartitions())
+        append(table, rows, progress)
+
+    def delivery(stations, level, month):
+        received = datetime(2024, month, 1)
+        return [(station, "2024-01-01", level, "0", "0", received) for station in range(stations)]
+
+    monkeypatch.setattr(MergedTable, "append", counting)
+    cores = spark.sparkContext.defaultParallelism
+    data_dir = raw_tables(tmp_path, river_levels=delivery(500 * cores, "1", 1))
+    with session_settings(spark, {"spark.basinframe.taskBytes": "1500"}, exclusive=False):
+        assert_rows(job(spark, data_dir, str(out)), [])
+        first = tasks[-1]
+        land(tmp_path, "river_levels", delivery(2000 * cores, "1", 2) + delivery(5, "2", 3))
+        assert_matches_sql(job(spark, data_dir, str(out)), job.__name__, data_dir)
+    assert tasks[-1] > 2 * first
