@@ -22,14 +22,13 @@ from basinframe.plans.hydrology.monthly import observed_basin_levels
 from basinframe.plans.hydrology.readings import LEVEL, TIME, read_levels
 from basinframe.runtime import concurrently
 from basinframe.sinks import Artifacts
-from basinframe.sources import read_binary_files, read_table, read_text_files, read_workbooks
+from basinframe.sources import as_text_files, read_files_by_suffix, read_table, read_workbooks
 
 _WORKBOOK_PLACE = "/(clima|nivel)/cuenca=([^/]*)/[^/]+$"
 
 
-def _workbook_rows(out: Artifacts, landing_dir: str) -> DataFrame:
+def _workbook_rows(out: Artifacts, files: DataFrame) -> DataFrame:
     """The rows of all workbooks with their ``tipo`` and ``cuenca``. Each file is opened once."""
-    files = read_binary_files(out.spark, landing_dir, "*.xlsx")
     kind, basin = (F.regexp_extract("archivo", _WORKBOOK_PLACE, group) for group in (1, 2))
     decoded = F.try_url_decode(F.replace(basin, F.lit("+"), F.lit("%2B")))
     placed = {
@@ -58,12 +57,11 @@ def landing_folder_backfill(
     out = Artifacts(spark, output_dir)
     basins = read_table(spark, data_dir, "basins") if basins is None else basins
     max_level = study.of(spark).max_level if max_level is None else max_level
+    workbooks, publications = read_files_by_suffix(spark, landing_dir, [".xlsx", ".csv"])
     sheets, reports, gauged = concurrently(
         spark,
-        lambda: _workbook_rows(out, landing_dir),
-        lambda: published_records(
-            read_text_files(spark, landing_dir, "*.csv"), out, "rejected_landed_records"
-        ),
+        lambda: _workbook_rows(out, workbooks),
+        lambda: published_records(as_text_files(publications), out, "rejected_landed_records"),
         lambda: observed_basin_levels(read_levels(spark, data_dir), basins, max_level),
     )
     rain = plausible_rain(clean_panel(sheets.where(F.col("tipo") == "clima")))

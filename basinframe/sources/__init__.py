@@ -1,7 +1,13 @@
 """Readers for the raw tables and for the files and payloads that land in them."""
 
 from basinframe.sources.csv_text import read_csv, read_csv_records
-from basinframe.sources.files import read_binary_files, read_lines, read_text_files
+from basinframe.sources.files import (
+    as_text_files,
+    read_binary_files,
+    read_files_by_suffix,
+    read_lines,
+    read_text_files,
+)
 from basinframe.sources.index_text import (
     read_index_text,
     read_whitespace_table,
@@ -14,11 +20,13 @@ from basinframe.sources.workbooks import SheetColumn, list_sheets, read_workbook
 __all__ = [
     "SCHEMAS",
     "SheetColumn",
+    "as_text_files",
     "flatten_parameter_json",
     "list_sheets",
     "read_binary_files",
     "read_csv",
     "read_csv_records",
+    "read_files_by_suffix",
     "read_index_text",
     "read_json_records",
     "read_lines",

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinframe.runtime import parallelism, session_settings, tasks_for
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def literal_path(path: str) -> str:
     """A path that Spark's readers take as it is written, not as a pattern."""
@@ -15,13 +20,24 @@ def literal_path(path: str) -> str:
 
 def read_binary_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The path (``archivo``) and bytes (``contenido``) of every matching file under ``path``."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select("path", "content").toDF("archivo", "contenido")
+    return _contents(_list_files(spark, path, pattern))
 
 
 def read_text_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The same, with the content as UTF-8 text."""
-    files = read_binary_files(spark, path, pattern)
+    return as_text_files(read_binary_files(spark, path, pattern))
+
+
+def read_files_by_suffix(
+    spark: SparkSession, path: str, suffixes: Sequence[str]
+) -> list[DataFrame]:
+    """A table like that of ``read_binary_files`` for each suffix, from one listing of ``path``."""
+    files, name = _list_files(spark, path, "*"), F.col("_metadata.file_name")
+    return [_contents(files.where(name.endswith(suffix))) for suffix in suffixes]
+
+
+def as_text_files(files: DataFrame) -> DataFrame:
+    """Take the bytes of a table of files as UTF-8 text."""
     return files.withColumn("contenido", F.col("contenido").cast("string"))
 
 
@@ -32,3 +48,15 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return numbered.select(
         "archivo", (F.col("pos") + 1).cast("long").alias("linea_no"), F.col("col").alias("linea")
     )
+
+
+def _list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    # Left alone, Spark starts a task per folder, whose report outweighs the few names in it.
+    with session_settings(spark, {_LISTING_TASKS: str(parallelism(spark))}):
+        return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
+def _contents(files: DataFrame) -> DataFrame:
+    # Spark counts 4 MB for opening a file, and so starts a task for every 32 small ones.
+    tasks = max(tasks_for(files), parallelism(files.sparkSession))
+    return files.select("path", "content").toDF("archivo", "contenido").coalesce(tasks)

@@ -162,3 +162,26 @@ def test_sheets_are_listed_in_workbook_order(spark):
     files = table(spark, "id int, content binary", [(0, content), (1, b"PK")])
     expected = [(0, 1, "Z", ["a", "2024"], 2), (0, 2, "Empty", [], 0), (1, None, None, None, None)]
     assert_rows(sources.list_sheets(files, "content").drop("problem"), expected)
+
+
+def test_many_small_files_and_folders_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    most = max(context.defaultParallelism, 8)
+    for number in range(40 * most):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "rain.xlsx").write_text(str(number))
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    files = sources.read_binary_files(spark, str(tmp_path), "*.xlsx")
+    assert sorted(int(content) for _, content in rows_of(files)) == list(range(40 * most))
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    assert max(tracker.getStageInfo(one).numTasks for job in jobs for one in job.stageIds) <= most
+
+
+def test_one_listing_gives_a_table_for_each_suffix(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    for name in ("a b/1.xlsx", "2.csv", "3.csv.txt", "a b/4.xlsx.csv"):
+        (tmp_path / name).write_text(name)
+    tables = sources.read_files_by_suffix(spark, str(tmp_path), [".xlsx", ".csv", ".json"])
+    found = [sorted(text for _, text in rows_of(sources.as_text_files(one))) for one in tables]
+    assert found == [["a b/1.xlsx"], ["2.csv", "a b/4.xlsx.csv"], []]
