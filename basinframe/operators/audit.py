@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from basinframe import functions as fn
 from basinframe.operators.reshape import melt
+from basinframe.runtime import spread_if_large
 
 # A scaled value is out of range only if it still is at nine decimals.
 _RANGE_SLACK = 5e-10
@@ -47,7 +48,8 @@ def audit_table(
     Missing equals missing, whether null or NaN. ``extra`` aggregates see each distinct row once.
     """
     cells = [F.when(~_is_missing(df, name), fn.column(name)).alias(name) for name in df.columns]
-    distinct = df.groupBy(*cells).agg(F.count("*").alias("_copies"))
+    rows = spread_if_large(df.select(*cells), df.columns)
+    distinct = rows.groupBy(*fn.columns(df.columns)).agg(F.count("*").alias("_copies"))
     copies = F.col("_copies")
     missing = sum(value.isNull().cast("long") for value in fn.columns(df.columns))
 

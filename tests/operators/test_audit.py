@@ -1,8 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from basinframe import operators as ops
-from tests.support import NAN, assert_rows, table
+from basinframe.runtime import session_settings
+from tests.support import NAN, assert_rows, physical_plan, table
 
 
 @pytest.fixture
@@ -50,3 +53,18 @@ def test_each_stage_starts_from_the_one_before(spark):
     ]
     assert_rows(ops.reconcile_counts(df, stages), [("a", 4, 2, 1), ("b", 2, 1, 0)])
     assert_rows(ops.reconcile_merge("join", df, df.union(df), "x"), [("join", 4, 8, 2)])
+
+
+def test_a_larger_table_is_audited_by_more_tasks_not_by_larger_ones(spark):
+    def tasks(rows):
+        number = F.col("id") % (rows - 10)
+        values = spark.range(rows).select(number.alias("k"), F.when(number > 0, 1.0).alias("x.y"))
+        with session_settings(spark, {"spark.basinframe.taskBytes": "800"}):
+            audit = ops.audit_table(values)
+        plan = physical_plan(audit)
+        assert_rows(audit, [(rows, 2, 2, 10)])
+        assert plan.index(") Exchange") < plan.index(") HashAggregate")
+        return int(re.search(r"hashpartitioning\(.*?, (\d+)\)", plan)[1])
+
+    cores = spark.sparkContext.defaultParallelism
+    assert (tasks(800 * cores), tasks(1600 * cores)) == (8 * cores, 16 * cores)
