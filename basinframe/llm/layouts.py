@@ -152,11 +152,14 @@ class LargeHosts:
         texts = distinct.select("host", F.inline("texts"))
         repeated = Lookup(texts.groupBy("host", "text").agg(size.alias("uses")).where("uses > 1"))
 
-        def in_slots(blocks: DataFrame) -> DataFrame:
-            found = repeated.join(blocks, ["host", "text"], "inner")
-            return found.withColumn("slot", F.explode("slots"))
-
-        alike = in_slots(texts).groupBy("host", "slot", "text", "uses").agg(size.alias("alike"))
-        held = in_slots(self.deal(self._outlines).select(*COHORT, F.inline("texts")))
-        wanted = held.select(*COHORT, "slot", "text").distinct()
+        def among_repeated(blocks: DataFrame) -> DataFrame:
+            return repeated.join(blocks, ["host", "text"], "inner")
+
+        slot = F.explode("slots").alias("slot")
+        in_slots = among_repeated(texts).select("host", slot, "text", "uses")
+        alike = in_slots.groupBy(*in_slots.columns).agg(size.alias("alike"))
+        held = among_repeated(self.deal(self._outlines).select(*COHORT, F.inline("texts")))
+        # A text goes to its cohort's task once, with all its slots, and is spelled out only there.
+        dealt = held.select(*COHORT, "text", "slots").repartition(*COHORT)
+        wanted = dealt.select(*COHORT, slot, "text").distinct()
         return lookup(wanted, lookup(alike, pages, ["host", "slot"]), ["host", "slot", "text"])

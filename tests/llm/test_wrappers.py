@@ -10,7 +10,7 @@ from basinframe.llm import jobs
 from basinframe.llm.dom import parse_page
 from basinframe.llm.wrappers import Slot, main_texts, match_trees
 from tests.llm.corpus import prose, stored, with_clashes
-from tests.support import assert_rows, table
+from tests.support import assert_rows, physical_plan, table
 
 NOTICE = prose(99, 300, per_line=300)
 
@@ -192,3 +192,9 @@ def test_odd_pages_have_defined_texts(spark):
     found = llm.extract_main_text(pages(spark, [row[:3] for row in rows]))
     assert_rows(found, [(n, url, text) for n, url, _, text in rows])
     assert llm.extract_main_text(pages(spark, [])).isEmpty()
+
+
+def test_trees_and_counts_each_reach_their_cohort_in_one_shuffle(spark):
+    pages = [(at, f"https://example.org/{at}", f"<p>Story {at}</p><p>End</p>") for at in range(70)]
+    texts = llm.extract_main_text(table(spark, "page_id long, url string, html string", pages))
+    assert len(re.findall(r"Arguments: hashpartitioning\(.*cohort#", physical_plan(texts))) == 2
