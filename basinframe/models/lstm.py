@@ -15,7 +15,11 @@ _CACHED_SAMPLES = 512
 
 @dataclass(frozen=True)
 class Lstm:
-    """The shape of the network. Sequences are arrays of samples by steps by inputs."""
+    """The shape of the network. Sequences are arrays of samples by steps by inputs.
+
+    All arguments may have a further first axis, to stack several series of one shape. Each then
+    gets exactly the result that it would get alone.
+    """
 
     inputs: int
     hidden: int
@@ -37,25 +41,27 @@ class Lstm:
     def reading(self, inputs: np.ndarray) -> tuple[Lstm, np.ndarray]:
         """The part of the network at work when all other inputs are 0, and its weights' places."""
         gates, output = self._unpack(np.arange(self.size))
-        columns = np.concatenate([inputs, np.arange(self.inputs, gates.shape[1])])
-        return Lstm(len(inputs), self.hidden), np.concatenate([gates[:, columns].ravel(), output])
+        stack, recurrent = inputs.shape[:-1], np.arange(self.inputs, gates.shape[1])
+        columns = np.concatenate([inputs, np.tile(recurrent, (*stack, 1))], -1)
+        chosen = np.moveaxis(gates[:, columns], 0, -2).reshape(*stack, -1)
+        places = np.concatenate([chosen, np.tile(output, (*stack, 1))], -1)
+        return Lstm(inputs.shape[-1], self.hidden), places
 
     def predict(self, weights: np.ndarray, sequences: np.ndarray) -> np.ndarray:
-        blocks = np.array_split(sequences, len(sequences) // _CACHED_SAMPLES + 1)
-        return np.concatenate([self._forward(weights, block)[0] for block in blocks])
+        blocks = np.array_split(sequences, sequences.shape[-3] // _CACHED_SAMPLES + 1, -3)
+        return np.concatenate([self._forward(weights, block)[0] for block in blocks], -1)
 
     def loss_and_gradient(
         self, weights: np.ndarray, sequences: np.ndarray, labels: np.ndarray
-    ) -> tuple[float, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The mean squared error and its gradient, by backpropagation through time."""
         gates, output = self._unpack(weights)
         predictions, state, trace = self._forward(weights, sequences)
-        gradient = np.zeros_like(weights)
-        d_gates, d_output = self._unpack(gradient)
+        d_gates, recurrent = np.zeros(gates.shape, gates.dtype), gates[..., self.inputs : -1].mT
 
-        d_prediction = 2 * (predictions - labels) / len(labels)
-        d_output[:-1], d_output[-1] = state @ d_prediction, d_prediction.sum()
-        d_state, d_cell = np.outer(output[:-1], d_prediction), 0.0
+        d_prediction = 2 * (predictions - labels) / labels.shape[-1]
+        d_output = (state @ d_prediction[..., None])[..., 0], d_prediction.sum(-1, keepdims=True)
+        d_state, d_cell = output[..., :-1, None] * d_prediction[..., None, :], 0.0
         for seen, (write, keep, show), proposal, earlier_cell, shown in reversed(trace):
             d_cell = d_cell + d_state * show * (1 - shown**2)
             d_sums = np.concatenate(
@@ -64,29 +70,37 @@ class Lstm:
                     d_cell * earlier_cell * keep * (1 - keep),
                     d_state * shown * show * (1 - show),
                     d_cell * write * (1 - proposal**2),
-                ]
+                ],
+                -2,
             )
-            d_gates += d_sums @ seen.T
-            d_state, d_cell = gates[:, self.inputs : -1].T @ d_sums, d_cell * keep
-        return float(np.mean((predictions - labels) ** 2)), gradient
+            d_gates += d_sums @ seen.mT
+            d_state, d_cell = recurrent @ d_sums, d_cell * keep
+        gradient = np.concatenate([d_gates.reshape(*weights.shape[:-1], -1), *d_output], -1)
+        return np.mean((predictions - labels) ** 2, -1), gradient
 
     def _unpack(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Views of the gate matrix and the output vector, each with its bias last."""
-        return weights[: -self.hidden - 1].reshape(4 * self.hidden, -1), weights[-self.hidden - 1 :]
+        gates, output = weights[..., : -self.hidden - 1], weights[..., -self.hidden - 1 :]
+        return gates.reshape(*weights.shape[:-1], 4 * self.hidden, -1), output
 
     def _forward(
         self, weights: np.ndarray, sequences: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
         gates, output = self._unpack(weights)
-        state = cell = np.zeros((self.hidden, len(sequences)), weights.dtype)
-        bias, trace = np.ones((1, len(sequences)), weights.dtype), []
-        for step in sequences.transpose(1, 2, 0):
-            seen = np.concatenate([step, state, bias])
-            sums = (gates @ seen).reshape(4, self.hidden, -1)
-            write, keep, show = openings = 0.5 + 0.5 * np.tanh(0.5 * sums[:3])
-            proposal, earlier_cell = np.tanh(sums[3]), cell
+        *stack, samples, steps, _ = sequences.shape
+        state = cell = np.zeros((*stack, self.hidden, samples), weights.dtype)
+        # What the gates see at each step: the inputs, the state and a bias.
+        all_seen, trace = np.empty((steps, *stack, gates.shape[-1], samples), weights.dtype), []
+        all_seen[..., : self.inputs, :], all_seen[..., -1, :] = np.moveaxis(sequences, -2, 0).mT, 1
+        for seen in all_seen:
+            seen[..., self.inputs : -1, :] = state
+            sums = (gates @ seen).reshape(*stack, 4, self.hidden, samples).swapaxes(0, -3)
+            openings = np.tanh(np.multiply(0.5, sums[:3], order="C"))
+            openings *= 0.5
+            openings += 0.5
+            (write, keep, show), proposal, earlier_cell = openings, np.tanh(sums[3]), cell
             cell = keep * earlier_cell + write * proposal
             shown = np.tanh(cell)
             state = show * shown
             trace.append((seen, openings, proposal, earlier_cell, shown))
-        return output[:-1] @ state + output[-1], state, trace
+        return (output[..., None, :-1] @ state)[..., 0, :] + output[..., -1:], state, trace

@@ -11,7 +11,7 @@ window that ends there, or null. Validation labels are only ever scored.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -19,7 +19,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,8 @@ from basinframe.runtime import materialize, parallelism
 _SIDES = ("train", "validation")
 _FIXED_POINT = 2.0**20
 _REMEMBERED_STEPS = 10
+# With fewer windows at once, calling NumPy takes longer than the arithmetic does.
+_STACKED_WINDOWS = 1024
 
 
 @dataclass(frozen=True)
@@ -74,19 +75,47 @@ class TrainedLstm:
 
         @F.arrow_udf("array<double>")
         def outputs(all_inputs: pa.Array, all_steps: pa.Array) -> pa.Array:
-            found = []
-            for part, places, windows in map(self.prepare, all_inputs, all_steps):
-                found.append(part.predict(self.weights[places], windows).astype(float))
-            return pa.array(found, pa.list_(pa.float64()))
+            series = _arrays(all_inputs), [_values(one) for one in all_steps]
+            ends, found = [np.arange(len(one)) for one in all_steps], {}
+            for rows, part, places, windows in self.stacks(*series, ends):
+                found.update(zip(rows, part.predict(self.weights[places], windows).astype(float)))
+            return pa.array([found.get(at, []) for at in range(len(ends))], pa.list_(pa.float64()))
 
         return outputs(inputs, steps)
 
-    def prepare(self, inputs: pa.Scalar, steps: pa.Scalar) -> tuple[Lstm, np.ndarray, np.ndarray]:
-        """A series' part of the network, and its windows. Steps before its first are all 0."""
-        values = steps.values.flatten().to_numpy().reshape(len(steps), len(inputs))
-        padded = np.pad(values, [(self.look_back - 1, 0), (0, 0)])
-        windows = sliding_window_view(padded, self.look_back, axis=0).transpose(0, 2, 1)
-        return *self.network.reading(inputs.values.to_numpy()), windows
+    def stacks(
+        self, inputs: list[np.ndarray], values: list[np.ndarray], ends: list[np.ndarray]
+    ) -> Iterator[tuple[list[int], Lstm, np.ndarray, np.ndarray]]:
+        """Stack series that have equally many inputs and equally many ``ends`` of windows.
+
+        Gives their rows, their part of the network, its weights' places and their windows. Steps
+        before the first of a series are all 0.
+        """
+        shapes = defaultdict(list)
+        for row, own in enumerate(ends):
+            if len(own):
+                shapes[len(inputs[row]), len(own)].append(row)
+        for (width, count), alike in shapes.items():
+            padding = np.zeros((self.look_back - 1) * width, np.float32)
+            size = max(_STACKED_WINDOWS // count, 1)
+            for rows in (alike[at : at + size] for at in range(0, len(alike), size)):
+                padded = np.concatenate([piece for row in rows for piece in (padding, values[row])])
+                starts = np.cumsum([0, *(len(padding) + len(values[row]) for row in rows[:-1])])
+                firsts = starts[:, None] // width + np.array([ends[row] for row in rows])
+                steps = firsts[..., None] + np.arange(self.look_back)
+                part, places = self.network.reading(np.array([inputs[row] for row in rows]))
+                yield rows, part, places, padded.reshape(-1, width).take(steps, 0)
+
+
+def _arrays(lists: pa.Array) -> list[np.ndarray]:
+    """Each list as an array, with NaN for null."""
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return np.split(values, lists.value_lengths().to_numpy().cumsum())[:-1]
+
+
+def _values(steps: pa.Scalar) -> np.ndarray:
+    """The values of a series, step after step."""
+    return np.asarray(steps.values.flatten().to_numpy(), np.float32)
 
 
 class _Point(NamedTuple):
@@ -100,8 +129,7 @@ def train_lstm(
     series: DataFrame, network: Lstm, look_back: int, schedule: Schedule = Schedule()
 ) -> tuple[TrainedLstm, Convergence, list[dict[str, float | None]]]:
     """Fit the network. Also returns each epoch's mean squared errors, from before any training."""
-    tasks = parallelism(series.sparkSession)
-    stored = materialize(series.select("inputs", "steps", *_SIDES).repartition(tasks))
+    stored = materialize(_packed_by_shape(series))
 
     def evaluate(weights: np.ndarray) -> _Point:
         model = TrainedLstm(network, look_back, weights.astype(np.float32))
@@ -124,27 +152,50 @@ def train_lstm(
     return TrainedLstm(network, look_back, point.weights.astype(np.float32)), ending, history
 
 
+def _packed_by_shape(series: DataFrame) -> DataFrame:
+    """Equal shares of the series for all tasks, with those that can be stacked side by side.
+
+    Steps become bytes, which every epoch can hand to Python without converting each number.
+    """
+
+    @F.arrow_udf("binary")
+    def as_bytes(all_steps: pa.Array) -> pa.Array:
+        return pa.array([_values(one).tobytes() for one in all_steps], pa.binary())
+
+    train, validation = (F.size(F.array_compact(side)) for side in _SIDES)
+    # Hashes mix long and short series in every task, and let a common shape span several tasks.
+    order = F.struct(F.hash(F.size("inputs"), train), validation, F.xxhash64("inputs", "steps"))
+    shaped = series.select("inputs", "steps", *_SIDES, order.alias("order"))
+    dealt = shaped.repartitionByRange(parallelism(series.sparkSession), "order")
+    packed = as_bytes("steps").alias("steps")
+    return dealt.sortWithinPartitions("order").select("inputs", packed, *_SIDES)
+
+
 def _sum_over_series(
     model: TrainedLstm, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One vector per task: each side's count and squared error, then the training gradient."""
     sums = np.zeros(4 + len(model.weights), np.int64)
 
-    def add(places: np.ndarray | list[int], values: np.ndarray | list[float], count: int) -> None:
-        sums[places] += np.rint(np.asarray(values, float) * count * _FIXED_POINT).astype(np.int64)
+    def fixed(means: np.ndarray, count: int) -> np.ndarray:
+        return np.rint(means.astype(float) * count * _FIXED_POINT).astype(np.int64).ravel()
 
     for batch in batches:
-        for inputs, steps, *sides in zip(*batch.columns):
-            part, places, windows = model.prepare(inputs, steps)
-            weights = model.weights[places]
-            train, validation = (side.values.to_numpy(zero_copy_only=False) for side in sides)
-            if (known := ~np.isnan(train)).any():
-                loss, gradient = part.loss_and_gradient(weights, windows[known], train[known])
-                add([0, 1], [1, loss], known.sum())
-                add(4 + places, gradient, known.sum())
-            if (known := ~np.isnan(validation)).any():
-                errors = part.predict(weights, windows[known]) - validation[known].astype(float)
-                add([2, 3], [1, np.mean(errors**2)], known.sum())
+        inputs = _arrays(batch["inputs"])
+        values = [np.frombuffer(steps.as_buffer(), np.float32) for steps in batch["steps"]]
+        for side, totals in zip(_SIDES, sums[:4].reshape(2, 2)):
+            all_labels = _arrays(batch[side])
+            ends = [np.flatnonzero(~np.isnan(labels)) for labels in all_labels]
+            for rows, part, places, windows in model.stacks(inputs, values, ends):
+                labels = np.array([all_labels[row][ends[row]] for row in rows])
+                weights, count = model.weights[places], labels.shape[1]
+                if side == "train":
+                    losses, gradients = part.loss_and_gradient(weights, windows, labels)
+                    np.add.at(sums[4:], places.ravel(), fixed(gradients, count))
+                else:
+                    errors = part.predict(weights, windows) - labels.astype(float)
+                    losses = np.mean(errors**2, -1)
+                totals += labels.size * int(_FIXED_POINT), fixed(losses, count).sum()
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
