@@ -27,7 +27,7 @@ from basinframe.plans.hydrology.monthly import SCALED_LEVEL
 from basinframe.plans.hydrology.readings import LEVEL
 from basinframe.plans.master.causal import causal_layers, causal_master, is_training
 from basinframe.plans.master.layers import Layers
-from basinframe.plans.master.matrix import BASIN, COLUMNS, named_cells, with_lab_names
+from basinframe.plans.master.matrix import BASIN, COLUMNS, variable_name, with_lab_names
 from basinframe.runtime import concurrently, empty_table, materialize
 from basinframe.sinks import Artifacts
 
@@ -40,6 +40,7 @@ SEASON = ["season_sine", "season_cosine"]
 # Later values may lie far outside the training range, and must not saturate the network.
 _WIDEST_SCORE = 4.0
 _MONTHS = ops.Series(BASIN, ["fecha"])
+_CELLS = [name for name in COLUMNS if name != SCALED_LEVEL]
 _HISTORY = "epoch int, train_loss double, validation_loss double, persistence_loss double"
 _OUTLOOK = "cuenca string, fecha date, last_level double, predicted double"
 _FORECAST = """
@@ -50,27 +51,36 @@ _FORECAST = """
 def basin_months(layers: Layers) -> DataFrame:
     """A row per basin and matrix month with its ``cells``, and its level if that was observed.
 
-    ``actual`` is that level, and ``persistence`` the last one observed before.
+    ``actual`` is that level, and ``persistence`` the last one observed before. Cells are in the
+    order of the matrix's columns, and ``lab_names`` says what the basin's lab slots hold.
     """
     month = fn.month_start(F.col("fecha")).alias("fecha")
     observed = layers.level.where(F.col("readings") > 0)
     seen = observed.select(*BASIN, month, F.col(LEVEL).alias("actual"))
-    master = with_lab_names(causal_master(layers), layers.parameters)
-    cells = named_cells([name for name in COLUMNS if name != SCALED_LEVEL])
-    months = master.select(*BASIN, "fecha", F.map_from_entries(cells).alias("cells"))
+    months = causal_master(layers).select(*BASIN, "fecha", F.array(*_CELLS).alias("cells"))
     earlier = _MONTHS.window.rowsBetween(Window.unboundedPreceding, -1)
     last_seen = F.last("actual", ignorenulls=True).over(earlier)
     labelled = months.join(seen, [*BASIN, "fecha"], "left")
-    return materialize(labelled.withColumn("persistence", last_seen))
+    labelled = labelled.withColumn("persistence", last_seen)
+    return materialize(with_lab_names(labelled, layers.parameters))
+
+
+def _cell_names(months: DataFrame) -> DataFrame:
+    """A row per basin with the variable ``names`` of its cells."""
+    names = F.array(*map(variable_name, _CELLS)).alias("names")
+    return months.select(*BASIN, "lab_names").distinct().select(*BASIN, names)
 
 
 def fit_scaling(months: DataFrame) -> DataFrame:
     """Each variable's ``centre`` and ``spread`` over its basin's observed training ``months``."""
     observed = months.where(is_training() & F.isnotnull("actual"))
-    cells = observed.select(*BASIN, F.explode("cells").alias("variable_name", "valor"))
+    cells = observed.select(*BASIN, F.posexplode("cells").alias("cell", "valor"))
     value = F.col("valor")
     statistics = {"centre": fn.mean(value), "spread": F.stddev_pop(value), "months": F.count(value)}
-    return cells.dropna().groupBy(*BASIN, "variable_name").agg(*fn.named(statistics))
+    fitted = cells.dropna().groupBy(*BASIN, "cell").agg(*fn.named(statistics))
+    name = F.get("names", F.col("cell")).alias("variable_name")
+    named = fitted.join(_cell_names(months), BASIN).select(*BASIN, name, *statistics)
+    return named.where(F.isnotnull("variable_name"))
 
 
 def basin_series(months: DataFrame, scaling: DataFrame, names: list[str]) -> DataFrame:
@@ -79,8 +89,10 @@ def basin_series(months: DataFrame, scaling: DataFrame, names: list[str]) -> Dat
     Every month is a step, and ``targets`` has for each the month that follows it. A variable that
     is null or absent counts as being at its centre.
     """
-    entry = F.struct("variable_name", "centre", "spread", "months")
-    scales = scaling.groupBy(*BASIN).agg(
+    cell = (F.array_position("names", F.col("variable_name")) - 1).cast("int")
+    placed = scaling.join(_cell_names(months), BASIN).withColumn("cell", cell)
+    entry = F.struct("variable_name", "centre", "spread", "months", "cell")
+    scales = placed.groupBy(*BASIN).agg(
         F.sort_array(F.collect_list(entry)).alias("scales"),
         F.max(F.when(F.col("variable_name") == LEVEL, entry)).alias("scale"),
     )
@@ -91,18 +103,16 @@ def basin_series(months: DataFrame, scaling: DataFrame, names: list[str]) -> Dat
     targeted = months.withColumn("target", F.struct(*fn.named(following)))
 
     def clipped_score(scale: Column) -> Column:
-        score = _score(F.try_element_at("cells", scale["variable_name"]), scale)
-        limited = F.when(F.abs(score) > _WIDEST_SCORE, F.signum(score) * _WIDEST_SCORE)
-        return F.coalesce(limited, score, F.lit(0.0))
+        score = F.coalesce(_score(F.get("cells", scale["cell"]), scale), F.lit(0.0))
+        return F.least(F.greatest(score, F.lit(-_WIDEST_SCORE)), F.lit(_WIDEST_SCORE))
 
     angle = F.month("target.fecha") * math.tau / 12
     values = F.concat(F.array(F.sin(angle), F.cos(angle)), F.transform("scales", clipped_score))
     step = F.struct("fecha", values.cast("array<float>").alias("values"), "target")
-    packed = (
-        targeted.join(scales, BASIN)
-        .groupBy(*BASIN, "scales", "scale")
-        .agg(F.sort_array(F.collect_list(step)).alias("months"))
-    )
+    # Collecting sorts the months, so they carry their scores but neither cells nor scales into it.
+    steps = ops.compute_once(targeted.join(scales, BASIN), {"step": step})
+    in_order = F.sort_array(F.collect_list("step")).alias("months")
+    packed = steps.groupBy(*BASIN).agg(in_order).join(scales, BASIN)
 
     def labels(training: bool) -> Column:
         def label(target: Column) -> Column:

@@ -1,5 +1,6 @@
 """The learning jobs on a small world whose laws are known. All of its rows are made up."""
 
+import re
 import shutil
 from datetime import date, datetime
 
@@ -9,7 +10,9 @@ import pytest
 
 from basinframe.models import Schedule
 from basinframe.plans import forecast
-from tests.support import INF, NAN, land, raw_tables, report, rows_of
+from basinframe.plans.forecast.recurrent import SEASON, basin_months, basin_series
+from basinframe.plans.master.causal import causal_layers
+from tests.support import INF, NAN, land, physical_plan, raw_tables, report, rows_of, table
 
 MONTHS = [date(year, month, 1) for year in range(2015, 2026) for month in range(1, 13)]
 LANDED = datetime(2026, 1, 1)
@@ -135,6 +138,24 @@ def test_every_gauged_basin_gets_an_outlook_or_a_reason(spark, tmp_path):
     assert pq.read_table(tmp_path / "basins_without_outlook")["cuenca"].to_pylist() == ["new"]
 
 
+def test_a_stored_scaling_is_matched_by_name_and_is_no_grouping_key(spark, tmp_path):
+    data_dir = raw_tables(
+        tmp_path,
+        basins=[("a", 0.0, 1.0, 0.0, 1.0, None)],
+        river_levels=[(1, f"2023-0{at}-01", str(at), "0", "0", LANDED) for at in (1, 2)],
+        lab_samples=[(1, "2023-01-01", "a", None, None, "pH", "7", None, None)],
+    )
+    spreads = {"lab:gone": 1.0, "lab:pH": 2.0, "valorobservado": 0.1}
+    schema = "cuenca string, variable_name string, centre double, spread double, months long"
+    scaling = table(spark, schema, [("a", name, 1.0, one, 2) for name, one in spreads.items()])
+    months = basin_months(causal_layers(spark, data_dir))
+    series = basin_series(months, scaling, [*SEASON, *spreads])
+    assert not re.search(r"Keys \[\d+\]: .*scales#", physical_plan(series))
+    [basin] = series.collect()
+    assert basin.inputs == [0, 1, 2, 3, 4]
+    assert [step[2:] for step in basin.steps] == [[0.0, 3.0, 0.0], [0.0, 3.0, 4.0]]
+
+
 def test_risk_models_follow_a_slow_drift(spark, world_dir, tmp_path):
     risk = forecast.risk_forecast(spark, world_dir).toArrow().to_pandas()
     errors = {name: ((risk[name] - risk.actual) ** 2).mean() for name in ("predicted", "baseline")}
