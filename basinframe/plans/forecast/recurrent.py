@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -151,17 +152,27 @@ class LevelNetwork:
         stored, scaling = out.read("lstm_weights"), out.read("lstm_scaling")
         return cls(TrainedLstm.from_table(stored), stored.first().input_names, scaling)
 
-    def forecast(self, months: DataFrame) -> DataFrame:
-        """For the month after each of ``months``, the ``predicted`` level in metres."""
-        series = basin_series(months, self.scaling, self.names)
+    def series(self, months: DataFrame) -> DataFrame:
+        """The ``basin_series`` of ``months``, as this network reads them."""
+        return basin_series(months, self.scaling, self.names)
+
+    def forecast(self, series: DataFrame) -> DataFrame:
+        """For the month after each step of ``series``, the ``predicted`` level in metres."""
         scored = series.withColumn("output", self.model.predict(F.col("inputs"), F.col("steps")))
         rows = scored.select(*BASIN, "scale.*", F.inline(F.arrays_zip("targets", "output")))
         metres = repeatable(F.col("centre") + F.col("spread") * F.col("output"))
         return rows.select(*BASIN, "targets.*", F.col("centre").alias("baseline"), "months", metres)
 
 
-def train_and_store(months: DataFrame, out: Artifacts, schedule: Schedule) -> DataFrame | None:
-    """Store the weights, scaling and returned loss history, unless there is nothing to train on."""
+class Training(NamedTuple):
+    """The published loss history, and the computed series that the network can forecast from."""
+
+    history: DataFrame
+    series: DataFrame
+
+
+def train_and_store(months: DataFrame, out: Artifacts, schedule: Schedule) -> Training | None:
+    """Store the weights, scaling and loss history, unless there is nothing to train on."""
     spark, scaling = out.spark, materialize(fit_scaling(months))
     variables = scaling.select("variable_name").distinct().take(MAX_VARIABLES + 1)
     if len(variables) > MAX_VARIABLES:
@@ -186,7 +197,7 @@ def train_and_store(months: DataFrame, out: Artifacts, schedule: Schedule) -> Da
     )
     out.write("lstm_weights", model.to_table(spark).withColumn("input_names", F.lit(names)))
     out.report("lstm_fit", ending._asdict())
-    return published
+    return Training(published, series)
 
 
 def lstm_level_training(
@@ -202,8 +213,8 @@ def lstm_level_training(
     the last observed level scores on the validation months, which the network has to beat.
     """
     months = basin_months(causal_layers(spark, data_dir))
-    history = train_and_store(months, Artifacts(spark, output_dir), schedule)
-    return empty_table(spark, StructType.fromDDL(_HISTORY)) if history is None else history
+    training = train_and_store(months, Artifacts(spark, output_dir), schedule)
+    return training.history if training else empty_table(spark, StructType.fromDDL(_HISTORY))
 
 
 def lstm_level_forecast(
@@ -216,10 +227,11 @@ def lstm_level_forecast(
     """Train the LSTM, and score it from 2024 on against the basin's mean and its last level."""
     out, months = Artifacts(spark, output_dir), basin_months(causal_layers(spark, data_dir))
     schema = StructType.fromDDL(_FORECAST)
-    if train_and_store(months, out, schedule) is None:
+    if (training := train_and_store(months, out, schedule)) is None:
         return empty_table(spark, schema)
     is_scored = ~is_training() & F.isnotnull("actual") & (F.col("months") >= MIN_TRAINING_MONTHS)
-    forecast = LevelNetwork.load(out).forecast(months).where(is_scored).select(*schema.names)
+    predictions = LevelNetwork.load(out).forecast(training.series)
+    forecast = predictions.where(is_scored).select(*schema.names)
     repeating = {"persistence_rmse": fn.rmse(F.col("actual"), F.col("persistence"))}
     return out.publish("lstm_level_forecast", forecast, metrics=validation_errors() | repeating)
 
@@ -237,10 +249,16 @@ def lstm_level_outlook(
     latest = layers.level.groupBy(*BASIN).agg(
         fn.month_start(F.max("fecha")).alias("last"), F.max_by(LEVEL, "fecha").alias("last_level")
     )
-    if out.exists("lstm_weights") or train_and_store(months, out, Schedule()) is not None:
-        is_past = F.col("fecha") <= F.col("last")
-        forecast = LevelNetwork.load(out).forecast(months.join(latest, BASIN).where(is_past))
-        outlook = forecast.join(latest, BASIN).where(~is_past).select(*outlook.columns)
+    is_stored = out.exists("lstm_weights")
+    training = None if is_stored else train_and_store(months, out, Schedule())
+    if is_stored or training:
+        network, last = LevelNetwork.load(out), F.col("last")
+        series = training.series if training else network.series(months)
+        past = F.size(F.filter("targets", lambda target: target["fecha"] <= last)) + 1
+        until_last = {name: F.slice(name, 1, past) for name in ("steps", "targets")}
+        forecast = network.forecast(series.join(latest, BASIN).withColumns(until_last))
+        coming = forecast.join(latest, BASIN).where(F.col("fecha") > last)
+        outlook = coming.withColumn("fecha", F.add_months(last, 1)).select(*outlook.columns)
     published = out.publish("lstm_level_outlook", outlook)
     left_out = latest.select(*BASIN).join(published, BASIN, "left_anti")
     reason = F.lit("no level among the months that the network was trained on")

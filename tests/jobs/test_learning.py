@@ -3,6 +3,7 @@
 import re
 import shutil
 from datetime import date, datetime
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -156,6 +157,20 @@ def test_a_stored_scaling_is_matched_by_name_and_is_no_grouping_key(spark, tmp_p
     assert [step[2:] for step in basin.steps] == [[0.0, 3.0, 0.0], [0.0, 3.0, 4.0]]
 
 
+def test_the_outlook_after_training_builds_the_series_once(spark, tmp_path):
+    data_dir = raw_tables(
+        tmp_path / "in",
+        basins=[("a", 0.0, 1.0, 0.0, 1.0, None)],
+        river_levels=[(1, f"2023-0{at}-01", str(at), "0", "0", LANDED) for at in (1, 2)],
+        node_climate=[("a", "Alta", month, 1.0, None, None) for month in (202301, 202406)],
+    )
+    with patch("basinframe.plans.forecast.recurrent.basin_series", wraps=basin_series) as built:
+        fresh = rows_of(forecast.lstm_level_outlook(spark, data_dir, str(tmp_path)))
+    assert built.call_count == 1
+    assert [row[:3] for row in fresh] == [("a", date(2023, 3, 1), 2.0)]
+    assert rows_of(forecast.lstm_level_outlook(spark, data_dir, str(tmp_path))) == fresh
+
+
 def test_risk_models_follow_a_slow_drift(spark, world_dir, tmp_path):
     risk = forecast.risk_forecast(spark, world_dir).toArrow().to_pandas()
     errors = {name: ((risk[name] - risk.actual) ** 2).mean() for name in ("predicted", "baseline")}
