@@ -116,7 +116,14 @@ from basinframe.operators.similarity import (
     near_identical_series,
     redundant_series_groups,
 )
-from basinframe.operators.skew import Lookup, lookup, with_group_stats
+from basinframe.operators.skew import (
+    HeavyKeys,
+    Lookup,
+    heavy_keys,
+    lookup,
+    reduce_per_key,
+    with_group_stats,
+)
 from basinframe.operators.spatial import BOUNDS, Box, assign_boxes, distinct_boxes, touching_boxes
 from basinframe.operators.training import sliding_windows, train_validation_split
 
@@ -124,6 +131,7 @@ __all__ = [
     "BOUNDS",
     "QUARTILES",
     "Box",
+    "HeavyKeys",
     "Likeness",
     "Lookup",
     "Rule",
@@ -173,6 +181,7 @@ __all__ = [
     "fit_minmax",
     "frequent_items",
     "fuse_monthly",
+    "heavy_keys",
     "identical_series",
     "identical_series_groups",
     "impute_chained",
@@ -196,6 +205,7 @@ __all__ = [
     "quality_gate",
     "reconcile_counts",
     "reconcile_merge",
+    "reduce_per_key",
     "redundant_series_groups",
     "resample_monthly",
     "scale_numeric_columns",

@@ -7,6 +7,7 @@ than a quiet one from there on. The windows that follow hold one row per period.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from basinframe import functions as fn
 from basinframe.operators.conform import with_finite
 from basinframe.operators.filters import filter_present
 from basinframe.operators.ordering import Series
-from basinframe.operators.skew import with_group_stats
+from basinframe.operators.skew import HeavyKeys, reduce_per_key, with_group_stats
 from basinframe.runtime import materialize
 
 Grain = Literal["day", "month", "year"]
@@ -52,16 +53,25 @@ def period_mean(
 
 
 def monthly_mean_of_means(
-    df: DataFrame, time: str, measure: str, keys: Sequence[str] = ()
+    df: DataFrame,
+    time: str,
+    measure: str,
+    keys: Sequence[str] = (),
+    *,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Average per exact time and then per month, so that replicates weigh as one sample.
 
-    Rows without a time or a value drop.
+    Rows without a time or a value drop. Given the ``heavy`` values of the first key, the months
+    are computed and stored by that key, which spares later steps on it a shuffle.
     """
     usable = filter_present(with_finite(df, [measure]), [time, measure])
     mean = fn.mean(fn.column(measure)).alias(measure)
     per_time = usable.groupBy(*fn.columns([*keys, time])).agg(mean)
-    return period_mean(per_time, time, [measure], keys)
+    per_month = partial(period_mean, time=time, measures=[measure], keys=keys)
+    if heavy is None:
+        return per_month(per_time)
+    return reduce_per_key(per_time, keys[:1], per_month, heavy)
 
 
 def complete_periods(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basinframe import functions as fn
-from basinframe.runtime import materialize_measured, parallelism
+from basinframe.runtime import (
+    materialize,
+    materialize_by,
+    materialize_measured,
+    parallelism,
+    partition_by,
+)
 
 # Session settings: the largest table to broadcast, and the fewest rows of a key worth splitting.
 BROADCAST_BYTES = "spark.basinframe.broadcastBytes"
@@ -61,18 +67,21 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *fn.columns(keys))
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str]) -> HeavyKeys:
+def heavy_keys(df: DataFrame, keys: Sequence[str], *, by_share: bool = False) -> HeavyKeys:
     """Find the keys that need splitting, by counting the key columns alone.
 
     At most twice as many keys as there are tasks are returned, so any key that is left out
-    holds less than half of one task's fair share of the rows.
+    holds less than half of one task's fair share of the rows. With ``by_share``, a key with more
+    than that whole share is heavy however few rows it has.
     """
     spark, literal_types = df.sparkSession, (T.IntegralType, T.StringType)
     plain = [key for key in keys if isinstance(df.schema[key].dataType, literal_types)]
+    groups = df.groupBy(_key_hash(keys).alias("_hash"), *fn.columns(plain))
+    counts, limit = groups.agg(F.count("*").alias("_rows")), F.lit(_setting(spark, HEAVY_KEY_ROWS))
+    if by_share:
+        limit = F.least(limit, counts.agg(F.sum("_rows")).scalar() / parallelism(spark))
     largest = (
-        df.groupBy(_key_hash(keys).alias("_hash"), *fn.columns(plain))
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > _setting(spark, HEAVY_KEY_ROWS))
+        counts.where(F.col("_rows") > limit)
         .orderBy(F.desc("_rows"), "_hash")
         .take(2 * parallelism(spark))
     )
@@ -80,6 +89,22 @@ def heavy_keys(df: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     return HeavyKeys(tuple(row["_hash"] for row in largest), values)
 
 
+def reduce_per_key(
+    df: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame], heavy: HeavyKeys
+) -> DataFrame:
+    """Compute ``steps`` that reduce each key's rows on their own, with one shuffle for all steps.
+
+    Rows of ``heavy`` keys are too many for one task. They are shuffled as each step needs, and
+    brought together only once they are reduced. The result is stored by ``keys``.
+    """
+    if not heavy:
+        return materialize_by(steps(partition_by(df, keys)), keys)
+    is_heavy = heavy.match(keys)
+    light = steps(partition_by(df.where(~is_heavy), keys))
+    reduced = materialize(steps(df.where(is_heavy)))
+    return materialize_by(light.unionByName(partition_by(reduced, keys)), keys)
+
+
 def _size_in_bytes(value: Column, data_type: T.DataType) -> Column:
     """About how much memory a value takes in one of Spark's rows."""
     if isinstance(data_type, T.StructType):

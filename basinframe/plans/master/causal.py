@@ -8,7 +8,7 @@ has its own value or the last one before it, so no month depends on a later one.
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +24,11 @@ from basinframe.plans.hydrology.monthly import SCALED_LEVEL, gap_free_levels, ob
 from basinframe.plans.hydrology.readings import LEVEL, read_levels
 from basinframe.plans.master import matrix
 from basinframe.plans.master.all_basins import publish_checked
-from basinframe.plans.master.layers import Layers
+from basinframe.plans.master.layers import Layers, heavy_basins
+from basinframe.plans.master.matrix import BASIN
 from basinframe.plans.quality import monthly as lab
 from basinframe.plans.quality.samples import read_samples
-from basinframe.runtime import concurrently, materialize
+from basinframe.runtime import concurrently, materialize, materialize_by, partition_by
 from basinframe.sinks import Artifacts
 from basinframe.sources import read_table
 
@@ -38,33 +39,42 @@ def is_training(day: Column | None = None) -> Column:
 
 
 def causal_layers(spark: SparkSession, data_dir: str) -> Layers:
-    """Every basin's layers, gap-free within the training months only, with rain in millimetres."""
+    """Every basin's layers, gap-free within the training months only, with rain in millimetres.
+
+    They are stored by basin, so merging them takes no shuffle.
+    """
     basins, panel = read_table(spark, data_dir, "basins"), read_panel(spark, data_dir)
+    heavy_in_panel = heavy_basins(panel)
 
     def quality() -> tuple[DataFrame, DataFrame]:
         samples = read_samples(spark, data_dir)
         early = is_training(fn.parse_time(F.col("fecha")).cast("date"))
         top = lab.top_parameters(samples.where(F.coalesce(early, F.lit(True))))
-        sampled = materialize(lab.sampled_months(lab.top_results(samples, top)))
+        sampled = lab.sampled_months(lab.top_results(samples, top), heavy_basins(samples))
         filled = lab.interpolated_months(sampled.where(is_training()))
         months = filled.unionByName(sampled.where(~is_training()))
-        return materialize(lab.slot_matrix(months)), top.table
+        return materialize_by(lab.slot_matrix(months), BASIN), top.table
+
+    def climate() -> DataFrame:
+        early_period = is_training(fn.year_month_to_date(F.col("ano_mes")))
+        master = partial(unscaled_master, fit_on=early_period)
+        return ops.reduce_per_key(panel, BASIN, master, heavy_in_panel)
 
     def level() -> DataFrame:
-        observed = materialize(observed_basin_levels(read_levels(spark, data_dir), basins))
+        means = materialize(observed_basin_levels(read_levels(spark, data_dir), basins))
+        observed = partition_by(means, BASIN)
         filled = gap_free_levels(observed.where(is_training()))
-        return materialize(ops.union_all([filled, observed.where(~is_training())]))
+        return materialize_by(ops.union_all([filled, observed.where(~is_training())]), BASIN)
 
-    early_period = is_training(fn.year_month_to_date(F.col("ano_mes")))
     lab_tables, *others = concurrently(
         spark,
         quality,
-        lambda: materialize(unscaled_master(panel, early_period)),
+        climate,
         level,
         lambda: materialize(read_study_index(spark, data_dir)),
-        lambda: materialize(basin_volumes(read_volumes(spark, data_dir), basins)),
+        lambda: materialize_by(basin_volumes(read_volumes(spark, data_dir), basins), BASIN),
     )
-    return Layers(basins.select("cuenca"), panel, *lab_tables, *others)
+    return Layers(basins.select(*BASIN), panel, *lab_tables, *others, heavy_in_panel=heavy_in_panel)
 
 
 def causal_master(layers: Layers) -> DataFrame:
@@ -73,7 +83,7 @@ def causal_master(layers: Layers) -> DataFrame:
     counts = {f"{name}_count": F.count(F.when(is_training(), F.col(name))) for name in names}
     # Once it is scaled by the training months, the level's scaled copy equals the level.
     fused = matrix.fuse(layers).withColumn(SCALED_LEVEL, F.col(LEVEL))
-    counted = ops.with_group_stats(fused, matrix.BASIN, counts, bounded=True)
+    counted = ops.with_group_stats(fused, BASIN, counts, bounded=True)
     trained = {name: F.when(F.col(f"{name}_count") > 0, F.col(name)) for name in names}
     has_value = reduce(or_, map(F.isnotnull, trained.values()))
     months = counted.where((F.col(f"{LEVEL}_count") > 0) & has_value).withColumns(trained)
@@ -88,9 +98,8 @@ def basin_training_matrix_causal(
     layers = causal_layers(spark, data_dir)
     dated = layers.panel, layers.quality, layers.level
     panel, quality, level = (table.where(is_training()) for table in dated)
-    checked = replace(
-        layers, panel=panel, climate=build_master(panel), quality=quality, level=level
-    )
+    climate = ops.reduce_per_key(panel, BASIN, build_master, layers.heavy_in_panel)
+    checked = replace(layers, panel=panel, climate=climate, quality=quality, level=level)
 
     def merge() -> DataFrame:
         scaled = matrix.scale(causal_master(layers), is_training())

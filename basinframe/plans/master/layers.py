@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from basinframe.plans.hydrology.monthly import basin_levels, fill_and_scale, stu
 from basinframe.plans.hydrology.readings import read_levels
 from basinframe.plans.quality import monthly as lab
 from basinframe.plans.quality.samples import read_samples
-from basinframe.runtime import concurrently, materialize
+from basinframe.runtime import concurrently, materialize, materialize_by
 from basinframe.sources import read_table
 
 
@@ -27,6 +28,7 @@ class Layers:
 
     ``basins`` and ``panel`` are there for the checks. The others have been computed: they have a
     row per month, but for ``parameters``, which names the slots of ``quality``.
+    ``heavy_in_panel`` are the basins with too many climate rows for one task.
     """
 
     basins: DataFrame
@@ -37,6 +39,12 @@ class Layers:
     level: DataFrame
     index: DataFrame | None = None
     storage: DataFrame | None = None
+    heavy_in_panel: ops.HeavyKeys = ops.HeavyKeys()
+
+
+def heavy_basins(rows: DataFrame) -> ops.HeavyKeys:
+    """The basins whose raw rows are too many to bring together in one task."""
+    return ops.heavy_keys(rows, ["cuenca"], by_share=True)
 
 
 def _compute(
@@ -44,22 +52,36 @@ def _compute(
     panel: DataFrame,
     samples: DataFrame,
     clean_text: bool,
+    by_basin: bool = False,
     **builders: Callable[[], DataFrame],
 ) -> Layers:
-    """Plan and compute all layers side by side, since each reads a source of its own."""
+    """Plan and compute all layers side by side, since each reads a source of its own.
+
+    Layers that are stored ``by_basin`` are merged without a shuffle.
+    """
+    heavy_in_panel = heavy_basins(panel) if by_basin else ops.HeavyKeys()
 
     def lab_layer() -> tuple[DataFrame, DataFrame]:
         top = lab.top_parameters(samples)
-        months = lab.gap_free_months(lab.top_results(samples, top, clean_text=clean_text))
-        return materialize(lab.slot_matrix(months)), top.table
+        results = lab.top_results(samples, top, clean_text=clean_text)
+        heavy = heavy_basins(samples) if by_basin else None
+        wide = lab.slot_matrix(lab.gap_free_months(results, heavy))
+        return materialize_by(wide, ["cuenca"]) if by_basin else materialize(wide), top.table
+
+    def climate_layer() -> DataFrame:
+        if by_basin:
+            return ops.reduce_per_key(panel, ["cuenca"], build_master, heavy_in_panel)
+        return materialize(build_master(panel))
 
-    def stored(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        return lambda: materialize(build())
+    def stored(build: Callable[[], DataFrame]) -> DataFrame:
+        layer = materialize(build())
+        is_keyed = by_basin and "cuenca" in layer.columns
+        return materialize_by(layer, ["cuenca"]) if is_keyed else layer
 
-    builders["climate"] = lambda: build_master(panel)
-    actions = [lab_layer, *map(stored, builders.values())]
-    lab_tables, *tables = concurrently(panel.sparkSession, *actions)
-    return Layers(basins, panel, *lab_tables, **dict(zip(builders, tables)))
+    actions = [lab_layer, climate_layer, *[partial(stored, build) for build in builders.values()]]
+    lab_tables, climate, *tables = concurrently(panel.sparkSession, *actions)
+    others = dict(zip(builders, tables))
+    return Layers(basins, panel, *lab_tables, climate, **others, heavy_in_panel=heavy_in_panel)
 
 
 def basin_layers(spark: SparkSession, data_dir: str) -> Layers:
@@ -70,6 +92,7 @@ def basin_layers(spark: SparkSession, data_dir: str) -> Layers:
         read_panel(spark, data_dir),
         read_samples(spark, data_dir),
         clean_text=True,
+        by_basin=True,
         level=lambda: basin_levels(read_levels(spark, data_dir), basins),
         index=lambda: read_study_index(spark, data_dir),
         storage=lambda: basin_volumes(read_volumes(spark, data_dir), basins),

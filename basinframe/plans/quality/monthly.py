@@ -43,14 +43,17 @@ def top_results(samples: DataFrame, top: ops.Lookup, *, clean_text: bool = True)
     return ops.filter_present(typed, ["fecha", "valor"])
 
 
-def sampled_months(results: DataFrame) -> DataFrame:
-    """Each parameter's mean in the months that it was sampled in, by their first day."""
-    return ops.monthly_mean_of_means(results, "fecha", "valor", ["cuenca", "slot"])
+def sampled_months(results: DataFrame, heavy: ops.HeavyKeys | None = None) -> DataFrame:
+    """Each parameter's mean in the months that it was sampled in, by their first day.
+
+    Given the ``heavy`` basins, the means are stored by basin.
+    """
+    return ops.monthly_mean_of_means(results, "fecha", "valor", ["cuenca", "slot"], heavy=heavy)
 
 
-def gap_free_months(results: DataFrame) -> DataFrame:
+def gap_free_months(results: DataFrame, heavy: ops.HeavyKeys | None = None) -> DataFrame:
     """Each parameter's mean by month end, interpolated over all months that its basin spans."""
-    return interpolated_months(sampled_months(results))
+    return interpolated_months(sampled_months(results, heavy))
 
 
 def interpolated_months(sampled: DataFrame) -> DataFrame:

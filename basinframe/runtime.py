@@ -122,6 +122,14 @@ def spread_if_large(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(max(tasks, parallelism(spark)), *columns(keys))
 
 
+def partition_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together, in the same partition for every table with those keys.
+
+    Spark leaves the shuffle out if ``df`` is partitioned so already.
+    """
+    return df.repartition(parallelism(df.sparkSession), *columns(keys))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that, unlike one made from an empty list, starts no Python workers."""
     blanks = {field.name: F.lit(None).cast(field.dataType) for field in schema}
@@ -134,6 +142,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Materialize ``df`` so that it can be grouped, stacked and joined by ``keys`` unshuffled.
+
+    One task gets all rows of a key, so their number must be limited, as with one row per month.
+    ``df`` runs without adaptive execution; ``materialize`` first any part that should have it.
+    """
+    # Spark drops an alias that renames nothing, and a checkpoint then loses track of that key.
+    stored_keys = [f"_stored_key{index}" for index in range(len(keys))]
+    partitioned = partition_by(df, keys).withColumnsRenamed(dict(zip(keys, stored_keys)))
+    # The checkpoint of an adaptive plan forgets its partitioning, so this one is planned up front.
+    # A query that another thread plans at that moment gets a fixed plan too, with the same result.
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        partitioned._jdf.queryExecution().executedPlan()
+    return materialize(partitioned).withColumnsRenamed(dict(zip(stored_keys, keys)))
+
+
 def materialize_measured(
     df: DataFrame, metrics: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
