basin_training_matrix: store filled levels without another shuffle

Symptom: basin_training_matrix and sliding_windows shuffled the monthly river levels by basin twice.
Evidence: The filled levels went through an adaptive checkpoint, which forgets partitioning, and were then repartitioned by the same key.
Fix: Store them by basin straight after the fill, with a fixed plan and one checkpoint instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3045 -> 3193 s, shuffle 4.81 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.60 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 621 -> 352 MB; at 6 GB of input CPU 13408 -> 12244 s, shuffle 34.87 -> 20.80 GB, spill 0.42 -> 0.00 GB, read 8.90 -> 9.85 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 1208 -> 369 MB; with hot keys, at 1 GB of input CPU 3185 -> 3217 s, shuffle 4.91 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.59 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 621 -> 352 MB.

@@ -73,12 +73,15 @@ def _compute(
             return ops.reduce_per_key(panel, ["cuenca"], build_master, heavy_in_panel)
         return materialize(build_master(panel))
 
-    def stored(build: Callable[[], DataFrame]) -> DataFrame:
-        layer = materialize(build())
+    def stored(name: str) -> DataFrame:
+        if by_basin and name == "level":
+            # Filling the gaps brings each basin's months together, so they are stored as they lie.
+            return materialize_by(builders[name](), ["cuenca"])
+        layer = materialize(builders[name]())
         is_keyed = by_basin and "cuenca" in layer.columns
         return materialize_by(layer, ["cuenca"]) if is_keyed else layer
 
-    actions = [lab_layer, climate_layer, *[partial(stored, build) for build in builders.values()]]
+    actions = [lab_layer, climate_layer, *[partial(stored, name) for name in builders]]
     lab_tables, climate, *tables = concurrently(panel.sparkSession, *actions)
     others = dict(zip(builders, tables))
     return Layers(basins, panel, *lab_tables, climate, **others, heavy_in_panel=heavy_in_panel)

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from basinframe import operators as ops
 from basinframe.plans import master
 from basinframe.plans.climate.panel import build_master, read_panel
+from basinframe.plans.hydrology.monthly import SCALED_LEVEL, basin_hydrology_monthly
 from basinframe.plans.master.causal import causal_layers
 from basinframe.plans.master.layers import basin_layers, heavy_basins
 from basinframe.plans.master.matrix import BASIN, fuse
@@ -93,6 +94,22 @@ def test_layers_are_merged_without_a_shuffle(spark, damaged_dir, build_layers):
     assert len(months) == len(set(months)) > 0
 
 
+def test_filled_levels_are_stored_without_another_shuffle(spark, damaged_dir, monkeypatch):
+    expected = basin_hydrology_monthly(spark, damaged_dir)
+    checkpoint, operators = type(expected).checkpoint, []
+
+    def recording(df):
+        if SCALED_LEVEL in df.columns:
+            operators.extend(steps(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(expected), "checkpoint", recording)
+    level = basin_layers(spark, damaged_dir).level
+    # By position and month, by basin and month, and by basin.
+    assert operators.count("Exchange") == 3
+    assert_rows(level, expected)
+
+
 @pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("job", MATRICES)
 def test_odd_rows_drop_and_replicates_weigh_as_one(spark, tmp_path, job):
